@@ -156,3 +156,55 @@ def dim_products(spark: SparkSession, source_dir: str) -> DataFrame:
 def fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sales fact of the extract with surrogate keys from the same snapshot."""
     return star_from_source(spark, source_dir).fact_sales
+
+
+# DuckDB statements of what the star returns, over the bronze tables
+# registered under their own names. ``STAR_CTES`` names every layer so that
+# report statements can build on it.
+
+STAR_CTES = f"""
+sc AS ({silver.SILVER_CUSTOMERS_SQL}),
+sp AS ({silver.SILVER_PRODUCTS_SQL}),
+ss AS ({silver.SILVER_SALES_SQL}),
+sd AS ({silver.SILVER_DEMOGRAPHICS_SQL}),
+sl AS ({silver.SILVER_LOCATIONS_SQL}),
+sg AS ({silver.SILVER_CATEGORIES_SQL}),
+dc AS (
+  SELECT row_number() OVER (ORDER BY customer_id ASC NULLS FIRST, customer_number ASC NULLS FIRST,
+           first_name ASC NULLS FIRST, last_name ASC NULLS FIRST, country ASC NULLS FIRST,
+           marital_status ASC NULLS FIRST, gender ASC NULLS FIRST, birthdate ASC NULLS FIRST,
+           create_date ASC NULLS FIRST) AS customer_key, *
+  FROM (
+    SELECT c.cst_id AS customer_id, c.cst_key AS customer_number, c.cst_firstname AS first_name,
+           c.cst_lastname AS last_name, l.cntry AS country, c.cst_marital_status AS marital_status,
+           coalesce(nullif(c.cst_gndr, 'Unknown'), d.gen, 'Unknown') AS gender,
+           d.bdate AS birthdate, c.cst_create_date AS create_date
+    FROM sc c
+    LEFT JOIN sd d ON upper(rtrim(d.cid, ' ')) = upper(rtrim(c.cst_key, ' '))
+    LEFT JOIN sl l ON upper(rtrim(l.cid, ' ')) = upper(rtrim(c.cst_key, ' ')))),
+dp AS (
+  SELECT row_number() OVER (ORDER BY start_date ASC NULLS FIRST, product_number ASC NULLS FIRST,
+           product_id ASC NULLS FIRST, product_name ASC NULLS FIRST, category_id ASC NULLS FIRST,
+           category ASC NULLS FIRST, subcategory ASC NULLS FIRST, maintenance ASC NULLS FIRST,
+           cost ASC NULLS FIRST, product_line ASC NULLS FIRST) AS product_key, *
+  FROM (
+    SELECT p.prd_id AS product_id, p.prd_key AS product_number, p.prd_nm AS product_name,
+           p.cat_id AS category_id, g.cat AS category, g.subcat AS subcategory, g.maintenance,
+           p.prd_cost AS cost, p.prd_line AS product_line, p.prd_start_dt AS start_date
+    FROM sp p LEFT JOIN sg g ON upper(rtrim(g.id, ' ')) = upper(rtrim(p.cat_id, ' '))
+    WHERE p.prd_end_dt IS NULL)),
+fl AS (
+  SELECT s.*, p.product_key, c.customer_key
+  FROM ss s
+  LEFT JOIN dp p ON upper(rtrim(p.product_number, ' ')) = upper(rtrim(s.sls_prd_key, ' '))
+  LEFT JOIN dc c ON c.customer_id = s.sls_cust_id),
+fs AS (
+  SELECT sls_ord_num AS order_number, product_key, customer_key, sls_order_dt AS order_date,
+         sls_ship_dt AS shipping_date, sls_due_dt AS due_date, sls_sales AS sales_amount,
+         sls_quantity AS quantity, sls_price AS price
+  FROM fl)
+"""
+
+DIM_CUSTOMERS_SQL = f"WITH {STAR_CTES} SELECT * FROM dc"
+DIM_PRODUCTS_SQL = f"WITH {STAR_CTES} SELECT * FROM dp"
+FACT_SALES_SQL = f"WITH {STAR_CTES} SELECT * FROM fs"

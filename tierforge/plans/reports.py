@@ -197,3 +197,98 @@ def distinct_marital_status(spark: SparkSession, source_dir: str) -> DataFrame:
 def distinct_erp_gender(spark: SparkSession, source_dir: str) -> DataFrame:
     """Gender values present in silver ERP demographics."""
     return distinct_values(silver.silver_rows(spark, source_dir, "erp_cust_az12"), "gen")
+
+
+# DuckDB statements of what the reports return (see ``gold.STAR_CTES``).
+
+_W = f"WITH {gold.STAR_CTES}"
+
+TOP_CUSTOMERS_SQL = f"""{_W}
+SELECT first_name || ' ' || last_name AS customer_name, total_spent FROM (
+  SELECT c.first_name, c.last_name, CAST(sum(f.sales_amount) AS BIGINT) AS total_spent
+  FROM fs f JOIN dc c ON f.customer_key = c.customer_key
+  GROUP BY c.first_name, c.last_name
+  ORDER BY total_spent DESC NULLS LAST, first_name ASC NULLS FIRST, last_name ASC NULLS FIRST
+  LIMIT 10)
+"""
+
+MONTHLY_SALES_SQL = f"""{_W}
+SELECT CAST(year(order_date) AS INTEGER) AS year, CAST(month(order_date) AS INTEGER) AS month,
+       CAST(sum(sales_amount) AS BIGINT) AS monthly_sales
+FROM fs GROUP BY 1, 2 ORDER BY 1 NULLS FIRST, 2 NULLS FIRST
+"""
+
+CATEGORY_PERFORMANCE_SQL = f"""{_W}
+SELECT p.category, p.subcategory, CAST(count(*) AS BIGINT) AS transaction_count,
+       CAST(sum(f.sales_amount) AS BIGINT) AS total_sales
+FROM fs f JOIN dp p ON f.product_key = p.product_key
+GROUP BY 1, 2 ORDER BY total_sales DESC NULLS LAST
+"""
+
+TOP_PRODUCTS_SQL = f"""{_W}
+SELECT p.product_name, CAST(count(*) AS BIGINT) AS transaction_count,
+       CAST(sum(f.sales_amount) AS BIGINT) AS total_sales,
+       CAST(sum(f.quantity) AS BIGINT) AS total_quantity
+FROM fs f JOIN dp p ON f.product_key = p.product_key
+GROUP BY 1 ORDER BY total_sales DESC NULLS LAST, product_name ASC NULLS FIRST LIMIT 10
+"""
+
+SALES_BY_COUNTRY_SQL = f"""{_W}
+SELECT c.country, CAST(count(*) AS BIGINT) AS transaction_count,
+       CAST(sum(f.sales_amount) AS BIGINT) AS total_sales
+FROM fs f JOIN dc c ON f.customer_key = c.customer_key
+GROUP BY 1 ORDER BY total_sales DESC NULLS LAST
+"""
+
+MONTHLY_CATEGORY_SALES_SQL = f"""{_W}
+SELECT CAST(year(f.order_date) AS INTEGER) AS year, CAST(month(f.order_date) AS INTEGER) AS month,
+       p.category, CAST(count(*) AS BIGINT) AS transaction_count,
+       CAST(sum(f.sales_amount) AS BIGINT) AS total_sales
+FROM fs f JOIN dp p ON f.product_key = p.product_key
+GROUP BY 1, 2, 3
+"""
+
+MONTHLY_COUNTRY_SALES_SQL = f"""{_W}
+SELECT CAST(year(f.order_date) AS INTEGER) AS year, CAST(month(f.order_date) AS INTEGER) AS month,
+       c.country, CAST(count(*) AS BIGINT) AS transaction_count,
+       CAST(sum(f.sales_amount) AS BIGINT) AS total_sales
+FROM fs f JOIN dc c ON f.customer_key = c.customer_key
+GROUP BY 1, 2, 3
+"""
+
+CUSTOMER_SALES_SUMMARY_SQL = f"""{_W}
+SELECT customer_key, CAST(count(DISTINCT order_number) AS BIGINT) AS orders,
+       CAST(count(*) AS BIGINT) AS lines, CAST(sum(sales_amount) AS BIGINT) AS total_sales,
+       min(order_date) AS first_order_date, max(order_date) AS last_order_date
+FROM fs WHERE customer_key IS NOT NULL GROUP BY customer_key
+"""
+
+ORDER_TOTALS_SQL = f"""
+SELECT sls_ord_num, CAST(count(*) AS BIGINT) AS lines,
+       CAST(count(DISTINCT sls_prd_key) AS BIGINT) AS products,
+       CAST(sum(sls_quantity) AS BIGINT) AS total_quantity,
+       CAST(sum(sls_sales) AS BIGINT) AS total_sales
+FROM ({silver.SILVER_SALES_SQL}) GROUP BY sls_ord_num
+"""
+
+GENDER_DISTRIBUTION_SQL = f"""{_W}
+SELECT gender, CAST(count(*) AS BIGINT) AS cnt FROM dc GROUP BY gender ORDER BY cnt DESC
+"""
+
+COUNTRY_DISTRIBUTION_SQL = f"""
+SELECT cntry, CAST(count(*) AS BIGINT) AS cnt FROM ({silver.SILVER_LOCATIONS_SQL})
+GROUP BY cntry ORDER BY cnt DESC
+"""
+
+CATEGORY_HIERARCHY_SQL = f"""{_W}
+SELECT category, subcategory, CAST(count(*) AS BIGINT) AS product_count
+FROM dp GROUP BY 1, 2 ORDER BY 1 NULLS FIRST, 2 NULLS FIRST
+"""
+
+DISTINCT_MARITAL_STATUS_SQL = f"""
+SELECT DISTINCT cst_marital_status FROM ({silver.SILVER_CUSTOMERS_SQL})
+"""
+
+DISTINCT_ERP_GENDER_SQL = f"""
+SELECT DISTINCT gen FROM ({silver.SILVER_DEMOGRAPHICS_SQL})
+"""
