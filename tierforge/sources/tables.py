@@ -85,7 +85,20 @@ class Warehouse:
         """Points catalog table ``layer.table`` at this warehouse's folder."""
         name = f"{layer}.{table}"
         self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {layer}")
-        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+        drop_catalog_object(self.spark, name)
         location = self.path(layer, table).replace("'", "\\'")
         self.spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{location}'")
         return name
+
+
+def drop_catalog_object(spark: SparkSession, name: str) -> None:
+    """Drops the view or external table called ``name``, if any (never the data files)."""
+    if not spark.catalog.tableExists(name):
+        return
+    kind = spark.catalog.getTable(name).tableType
+    if kind == "VIEW":
+        spark.sql(f"DROP VIEW IF EXISTS {name}")
+    elif kind == "EXTERNAL":
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+    else:
+        raise ValueError(f"{name} is a {kind} table; refusing to replace it")
