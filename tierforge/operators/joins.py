@@ -35,31 +35,57 @@ def bounded_broadcast(df: DataFrame, max_rows: int | None = None) -> DataFrame:
     return F.broadcast(df) if rows <= limit else df
 
 
-def hot_keys(df: DataFrame, key: Column, min_rows: int) -> list:
-    """Key values holding at least ``min_rows`` rows (at most ``MAX_HOT_KEYS``, largest first)."""
-    counts = (df.where(key.isNotNull()).groupBy(key.alias(_HK)).count()
-              .where(F.col("count") >= min_rows)
-              .orderBy(F.col("count").desc(), F.col(_HK)).limit(MAX_HOT_KEYS))
-    return [r[_HK] for r in counts.collect()]
+def _hot_key_counts(df: DataFrame, key: Column, min_rows: int, name: str) -> DataFrame:
+    return (df.where(key.isNotNull()).groupBy(key.cast("string").alias(_HK)).count()
+            .where(F.col("count") >= min_rows)
+            .orderBy(F.col("count").desc(), F.col(_HK)).limit(MAX_HOT_KEYS)
+            .select(F.lit(name).alias("__key_name"), _HK))
+
+
+def hot_keys_of(df: DataFrame, keys: dict[str, Column], min_rows: int) -> dict[str, list[str]]:
+    """Per named key column: values holding at least ``min_rows`` rows, largest first.
+
+    All keys are counted in one job; each count is combined map-side. At most
+    ``MAX_HOT_KEYS`` values per key are returned, each holding at least
+    ``min_rows`` rows, so the lists stay small whatever the data size.
+    """
+    parts = [_hot_key_counts(df, k, min_rows, name) for name, k in keys.items()]
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionByName(p)
+    found: dict[str, list[str]] = {name: [] for name in keys}
+    for row in union.collect():
+        found[row["__key_name"]].append(row[_HK])
+    return found
+
+
+def hot_keys(df: DataFrame, key: Column, min_rows: int) -> list[str]:
+    """Key values (as text) holding at least ``min_rows`` rows."""
+    return hot_keys_of(df, {"key": key}, min_rows)["key"]
+
+
+def hot_key_threshold(spark) -> int:
+    return int_setting(spark, HOT_KEY_ROWS_CONF, DEFAULT_HOT_KEY_ROWS)
 
 
 def salted_join(big: DataFrame, small: DataFrame, big_key: Column, small_key: Column,
                 how: str = "left", hot_rows: int | None = None,
-                buckets: int | None = None) -> DataFrame:
+                buckets: int | None = None, hot: list[str] | None = None) -> DataFrame:
     """``big`` joined to ``small`` on ``big_key == small_key`` with hot keys salted.
 
     ``how`` is 'inner' or 'left' (the large side is the left side). Keys are
-    compared with ``==``, so NULL keys never match.
+    compared with ``==``, so NULL keys never match. ``hot`` may pass hot key
+    values (as text) found beforehand, e.g. by ``hot_keys_of`` for several joins.
     """
     spark = big.sparkSession
-    hot_rows = hot_rows if hot_rows is not None else int_setting(
-        spark, HOT_KEY_ROWS_CONF, DEFAULT_HOT_KEY_ROWS)
+    hot_rows = hot_rows if hot_rows is not None else hot_key_threshold(spark)
     buckets = buckets if buckets is not None else int_setting(
         spark, SALT_BUCKETS_CONF, DEFAULT_SALT_BUCKETS)
-    hot = hot_keys(big, big_key, hot_rows)
+    if hot is None:
+        hot = hot_keys(big, big_key, hot_rows)
     if not hot:
         return big.join(small, big_key == small_key, how)
-    is_hot_big = big_key.isin(hot)
+    is_hot_big = big_key.cast("string").isin(hot)
     # Deterministic salt: a retried task puts every row in the same bucket again.
     row_hash = F.xxhash64(*[F.col(c) for c in big.columns])
     salted_big = big.withColumn(
@@ -67,7 +93,7 @@ def salted_join(big: DataFrame, small: DataFrame, big_key: Column, small_key: Co
     salt_range = F.sequence(F.lit(0).cast("long"), F.lit(buckets - 1).cast("long"))
     salted_small = small.withColumn(
         "__small_salt",
-        F.explode(F.when(small_key.isin(hot), salt_range).otherwise(F.array(F.lit(0).cast("long")))))
+        F.explode(F.when(small_key.cast("string").isin(hot), salt_range).otherwise(F.array(F.lit(0).cast("long")))))
     joined = salted_big.join(
         salted_small,
         (big_key == small_key) & (F.col(_SALT) == F.col("__small_salt")),

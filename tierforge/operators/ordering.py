@@ -15,6 +15,7 @@ values, found by an equi-join on a unique key (no skew whatever the groups).
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -30,9 +31,15 @@ _POS_BITS = 33  # monotonically_increasing_id keeps the row number in the low 33
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Writes the rows to the session's reliable checkpoint folder and cuts lineage."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Writes the rows as Parquet under the session's checkpoint folder and reads them back.
+
+    Cuts lineage like ``checkpoint()``, in one job instead of two, on the
+    shared storage the cluster names for checkpoints.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/tierforge-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def sequence_key(df: DataFrame, order: Sequence[Column], name: str) -> DataFrame:

@@ -14,7 +14,7 @@ from tierforge.functions import int_to_date, key_norm, line_amount, standardize_
 from tierforge.functions.dates import ORDER_DATE_MAX, ORDER_DATE_MIN
 from tierforge.functions.text import starts_with_space
 from tierforge.operators.aggregates import duplicates
-from tierforge.plans import gold, silver
+from tierforge.plans import gold, layers, silver
 from tierforge.plans.common import bronze, run_as_of, union_all
 
 
@@ -165,7 +165,7 @@ def order_date_range_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def incomplete_country_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customer dimension rows with no usable country."""
-    return incomplete_country_rows_of(gold.customer_dimension_only(spark, source_dir))
+    return incomplete_country_rows_of(layers.current_star(spark, source_dir).dim_customers)
 
 
 def orphan_sales_rows(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -177,7 +177,7 @@ def orphan_sales_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def customer_fanout_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customers multiplied in the dimension by repeated ERP records."""
-    dc = gold.customer_dimension_only(spark, source_dir)
+    dc = layers.current_star(spark, source_dir).dim_customers
     return customer_fanout_rows_of(dc, silver.silver_rows(spark, source_dir, "erp_cust_az12"),
                                    silver.silver_rows(spark, source_dir, "erp_loc_a101"))
 
@@ -189,7 +189,7 @@ def product_number_collisions(spark: SparkSession, source_dir: str) -> DataFrame
 
 def unmatched_product_categories(spark: SparkSession, source_dir: str) -> DataFrame:
     """Category ids of current products that have no category row."""
-    return unmatched_product_categories_of(gold.product_dimension_only(spark, source_dir))
+    return unmatched_product_categories_of(layers.current_star(spark, source_dir).dim_products)
 
 
 def duplicate_customer_ids(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -200,8 +200,8 @@ def duplicate_customer_ids(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def duplicate_dimension_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """Surrogate and natural key values repeated in the two dimensions."""
-    return duplicate_dimension_keys_of(gold.customer_dimension_only(spark, source_dir),
-                                       gold.product_dimension_only(spark, source_dir))
+    return duplicate_dimension_keys_of(layers.current_star(spark, source_dir).dim_customers,
+                                       layers.current_star(spark, source_dir).dim_products)
 
 
 def country_standardization_map(spark: SparkSession, source_dir: str) -> DataFrame:

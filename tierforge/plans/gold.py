@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierforge.functions import key_norm, prefer
-from tierforge.operators.joins import bounded_broadcast, salted_join
+from tierforge.operators.joins import bounded_broadcast, hot_key_threshold, hot_keys_of, salted_join
 from tierforge.operators.ordering import sequence_key
 from tierforge.plans import silver
 from tierforge.schemas import GOLD
@@ -86,8 +86,12 @@ def fact_lookup(sales: DataFrame, dim_products: DataFrame,
     p = dim_products.select(key_norm("product_number").alias("__p_key"), "product_key")
     c = dim_customers.select(F.col("customer_id").alias("__c_id"), "customer_key")
     s = sales.withColumn("__s_pkey", key_norm("sls_prd_key"))
-    with_product = salted_join(s, p, F.col("__s_pkey"), F.col("__p_key"), "left")
-    with_customer = salted_join(with_product, c, F.col("sls_cust_id"), F.col("__c_id"), "left")
+    hot = hot_keys_of(s, {"product": F.col("__s_pkey"), "customer": F.col("sls_cust_id")},
+                      hot_key_threshold(sales.sparkSession))
+    with_product = salted_join(s, p, F.col("__s_pkey"), F.col("__p_key"), "left",
+                               hot=hot["product"])
+    with_customer = salted_join(with_product, c, F.col("sls_cust_id"), F.col("__c_id"), "left",
+                                hot=hot["customer"])
     return with_customer.drop("__s_pkey", "__p_key", "__c_id")
 
 

@@ -9,80 +9,19 @@ recording it in the run log (``audit/load_runs``).
 
 from __future__ import annotations
 
-import datetime as _dt
-import time
-import uuid
-
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tierforge.operators.aggregates import row_counts
 from tierforge.operators.profile import approx_column_distincts as _approx
 from tierforge.operators.profile import column_profile as _profile
 from tierforge.operators.profile import text_conformance
-from tierforge.plans import gold, quality, silver
+from tierforge.plans import quality, silver
+from tierforge.plans.layers import (
+    GOLD_TABLES, current_silver, current_star, publish_star, published_star, run_silver_load)
 from tierforge.plans.common import bronze, run_as_of, union_all
-from tierforge.schemas import BRONZE_TABLES, TEXT_LIMIT, source_system
-from tierforge.sources.tables import Warehouse, read_source
-
-AUDIT_SCHEMA = T.StructType([
-    T.StructField("run_id", T.StringType()),
-    T.StructField("layer", T.StringType()),
-    T.StructField("source_system", T.StringType()),
-    T.StructField("table_name", T.StringType()),
-    T.StructField("rows", T.LongType()),
-    T.StructField("seconds", T.DoubleType()),
-    T.StructField("status", T.StringType()),
-    T.StructField("error", T.StringType()),
-])
-
-GOLD_TABLES = ("dim_customers", "dim_products", "fact_sales")
-
-
-class SilverLoad:
-    """Result of one silver load: the written tables and the run log rows."""
-
-    def __init__(self, warehouse: Warehouse, run_id: str, audit: list[tuple]):
-        self.warehouse = warehouse
-        self.run_id = run_id
-        self.audit = audit
-
-    def tables(self) -> dict[str, DataFrame]:
-        return {t: self.warehouse.read("silver", t) for t in BRONZE_TABLES}
-
-    def audit_frame(self) -> DataFrame:
-        return self.warehouse.spark.createDataFrame(self.audit, AUDIT_SCHEMA)
-
-
-def run_silver_load(spark: SparkSession, source_dir: str,
-                    as_of: _dt.datetime | None = None) -> SilverLoad:
-    """Rebuilds the six silver tables, CRM first, then ERP; logs each table."""
-    wh = Warehouse.for_source(spark, source_dir)
-    wh.create_namespaces()
-    stamp = run_as_of(spark, as_of)
-    run_id = uuid.uuid4().hex
-    audit: list[tuple] = []
-    try:
-        for table in BRONZE_TABLES:
-            started = time.monotonic()
-            try:
-                rows = silver.silver_rows(spark, source_dir, table, stamp)
-                obs = Observation(f"silver_{table}_{run_id}")
-                wh.overwrite(rows.observe(obs, F.count(F.lit(1)).alias("rows")), "silver", table)
-                written = int(obs.get["rows"])
-                wh.register("silver", table)
-                audit.append((run_id, "silver", source_system(table), table, written,
-                              time.monotonic() - started, "OK", None))
-            except Exception as exc:
-                audit.append((run_id, "silver", source_system(table), table, None,
-                              time.monotonic() - started, "FAILED", str(exc)[:2000]))
-                raise
-    finally:
-        if audit:
-            wh.append(spark.createDataFrame(audit, AUDIT_SCHEMA), "audit", "load_runs")
-    return SilverLoad(wh, run_id, audit)
-
+from tierforge.schemas import BRONZE_TABLES, TEXT_LIMIT
+from tierforge.sources.tables import drop_catalog_object, read_source
 
 def load_silver_layer(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rebuilds silver from the extract; one row per table with the rows written."""
@@ -97,55 +36,30 @@ def load_run_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     return load.audit_frame().drop("run_id")
 
 
-def publish_star(spark: SparkSession, load: SilverLoad) -> dict[str, DataFrame]:
-    """Builds the star from written silver tables, writes and registers it.
-
-    Dimensions are written first; the fact is then built from the written
-    dimensions, so its keys always match the published ones.
-    """
-    wh = load.warehouse
-    t = load.tables()
-    dc = wh.overwrite(gold.dim_customers_rows(t["crm_cust_info"], t["erp_cust_az12"],
-                                              t["erp_loc_a101"]), "gold", "dim_customers")
-    dp = wh.overwrite(gold.dim_products_rows(t["crm_prd_info"], t["erp_px_cat_g1v2"]),
-                      "gold", "dim_products")
-    fact = wh.overwrite(gold.fact_sales_rows(t["crm_sales_details"], dp, dc), "gold", "fact_sales")
-    for name in GOLD_TABLES:
-        wh.register("gold", name)
-    return {"dim_customers": dc, "dim_products": dp, "fact_sales": fact}
-
-
 def build_gold_star(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Loads silver, builds and publishes the star; one row per gold table with its size."""
-    load = run_silver_load(spark, source_dir)
+    """Builds and publishes the star from current silver; one row per gold table with its size."""
+    load = current_silver(spark, source_dir)
     publish_star(spark, load)
     return row_counts({name: spark.table(f"gold.{name}") for name in GOLD_TABLES})
 
 
-def published_star(spark: SparkSession) -> gold.Star:
-    return gold.Star(spark.table("gold.dim_customers"), spark.table("gold.dim_products"),
-                     spark.table("gold.fact_sales"))
-
-
 def check_silver_quality(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Loads silver and runs the eighteen silver checks on the written tables."""
-    load = run_silver_load(spark, source_dir)
+    """Runs the eighteen silver checks on the written silver tables (loaded if stale)."""
+    load = current_silver(spark, source_dir)
     return quality.silver_results(load.tables(), run_as_of(spark, None))
 
 
 def check_gold_quality(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Loads silver, publishes the star and runs the eighteen gold checks on it."""
-    load = run_silver_load(spark, source_dir)
-    publish_star(spark, load)
-    return quality.gold_results(published_star(spark))
+    """Runs the eighteen gold checks on the published star (built if stale)."""
+    return quality.gold_results(current_star(spark, source_dir))
 
 
 def quality_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Verdict per suite: total of failing-check counts and whether the suite passed."""
-    load = run_silver_load(spark, source_dir)
-    publish_star(spark, load)
+    load = current_silver(spark, source_dir)
+    star = current_star(spark, source_dir)
     return quality.suite_summary(quality.silver_results(load.tables(), run_as_of(spark, None)),
-                                 quality.gold_results(published_star(spark)))
+                                 quality.gold_results(star))
 
 
 def full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -189,3 +103,63 @@ def column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 def approx_column_distincts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per column of every raw feed: HyperLogLog++ estimate of distinct values."""
     return _approx(_raw_tables(spark, source_dir))
+
+
+# Gold as SQL views over silver: always current, recomputed on each read. The
+# numbering is a plain window here because a view cannot hold a materialised
+# step; ``build_gold_star`` is the materialised form for large data.
+
+DIM_CUSTOMERS_VIEW = """
+SELECT CAST(row_number() OVER (ORDER BY customer_id, customer_number, first_name, last_name,
+           country, marital_status, gender, birthdate, create_date) AS BIGINT) AS customer_key, *
+FROM (
+  SELECT c.cst_id AS customer_id, c.cst_key AS customer_number, c.cst_firstname AS first_name,
+         c.cst_lastname AS last_name, l.cntry AS country, c.cst_marital_status AS marital_status,
+         coalesce(nullif(c.cst_gndr, 'Unknown'), d.gen, 'Unknown') AS gender,
+         d.bdate AS birthdate, c.cst_create_date AS create_date
+  FROM silver.crm_cust_info c
+  LEFT JOIN silver.erp_cust_az12 d ON upper(rtrim(d.cid)) = upper(rtrim(c.cst_key))
+  LEFT JOIN silver.erp_loc_a101 l ON upper(rtrim(l.cid)) = upper(rtrim(c.cst_key))) base
+"""
+
+DIM_PRODUCTS_VIEW = """
+SELECT CAST(row_number() OVER (ORDER BY start_date, product_number, product_id, product_name,
+           category_id, category, subcategory, maintenance, cost, product_line) AS BIGINT)
+         AS product_key, *
+FROM (
+  SELECT p.prd_id AS product_id, p.prd_key AS product_number, p.prd_nm AS product_name,
+         p.cat_id AS category_id, g.cat AS category, g.subcat AS subcategory, g.maintenance,
+         p.prd_cost AS cost, p.prd_line AS product_line, p.prd_start_dt AS start_date
+  FROM silver.crm_prd_info p
+  LEFT JOIN silver.erp_px_cat_g1v2 g ON upper(rtrim(g.id)) = upper(rtrim(p.cat_id))
+  WHERE p.prd_end_dt IS NULL) base
+"""
+
+FACT_SALES_VIEW = """
+SELECT s.sls_ord_num AS order_number, p.product_key, c.customer_key,
+       s.sls_order_dt AS order_date, s.sls_ship_dt AS shipping_date, s.sls_due_dt AS due_date,
+       s.sls_sales AS sales_amount, s.sls_quantity AS quantity, s.sls_price AS price
+FROM silver.crm_sales_details s
+LEFT JOIN gold.dim_products p ON upper(rtrim(p.product_number)) = upper(rtrim(s.sls_prd_key))
+LEFT JOIN gold.dim_customers c ON c.customer_id = s.sls_cust_id
+"""
+
+GOLD_VIEWS = {"dim_customers": DIM_CUSTOMERS_VIEW, "dim_products": DIM_PRODUCTS_VIEW,
+              "fact_sales": FACT_SALES_VIEW}
+
+
+def create_gold_views(spark: SparkSession) -> None:
+    """Defines gold.dim_customers, gold.dim_products and gold.fact_sales as views."""
+    spark.sql("CREATE NAMESPACE IF NOT EXISTS gold")
+    for name, body in GOLD_VIEWS.items():
+        drop_catalog_object(spark, f"gold.{name}")
+        spark.sql(f"CREATE VIEW gold.{name} AS {body}")
+
+
+def publish_gold_views(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exposes the star as SQL views over current silver; one row per view with its size."""
+    current_silver(spark, source_dir)
+    create_gold_views(spark)
+    return spark.sql(" UNION ALL ".join(
+        f"SELECT '{name}' AS view_name, CAST(count(*) AS BIGINT) AS row_count FROM gold.{name}"
+        for name in GOLD_VIEWS))

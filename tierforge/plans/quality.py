@@ -19,7 +19,7 @@ from tierforge.functions.dates import ORDER_DATE_MAX, ORDER_DATE_MIN
 from tierforge.functions.text import is_blank, norm, starts_with_space
 from tierforge.operators.checks import (
     FAIL, INFO, WARN, MetricCheck, RepeatedKeyCheck, RowCheck, run_checks, summarize, union_results)
-from tierforge.plans import gold, silver
+from tierforge.plans import gold, layers, silver
 from tierforge.plans.common import run_as_of
 
 # Spellings the country check warns about (aliases and their canonical forms alike).
@@ -214,19 +214,19 @@ def check_silver_erp(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def check_gold_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Six checks on the customer dimension."""
-    return run_checks(gold.customer_dimension_only(spark, source_dir), "dim_customers",
+    return run_checks(layers.current_star(spark, source_dir).dim_customers, "dim_customers",
                       dim_customer_checks())
 
 
 def check_gold_products(spark: SparkSession, source_dir: str) -> DataFrame:
     """Six checks on the product dimension."""
-    return run_checks(gold.product_dimension_only(spark, source_dir), "dim_products",
+    return run_checks(layers.current_star(spark, source_dir).dim_products, "dim_products",
                       dim_product_checks())
 
 
 def check_gold_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     """Six checks on the sales fact."""
-    star = gold.star_from_source(spark, source_dir)
+    star = layers.current_star(spark, source_dir)
     fact = with_orphan_flags(star.fact_sales, star.dim_products, star.dim_customers)
     return run_checks(fact, "fact_sales", fact_checks())
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierforge.operators.aggregates import distinct_values, value_counts
-from tierforge.plans import gold, silver
+from tierforge.plans import gold, layers, silver
 
 TOP_N = 10
 
@@ -124,48 +124,48 @@ def category_hierarchy_rows(dim_products: DataFrame) -> DataFrame:
 
 def top_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ten customer names with the highest total sales."""
-    star = gold.star_from_source(spark, source_dir)
+    star = layers.current_star(spark, source_dir)
     return top_customers_rows(star.fact_sales, star.dim_customers)
 
 
 def monthly_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """Total sales per calendar month of order date."""
-    return monthly_sales_rows(gold.star_from_source(spark, source_dir).fact_sales)
+    return monthly_sales_rows(layers.current_star(spark, source_dir).fact_sales)
 
 
 def category_performance(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sales lines and sales per product category and subcategory, largest first."""
-    star = gold.star_from_source(spark, source_dir)
+    star = layers.current_star(spark, source_dir)
     return category_performance_rows(star.fact_sales, star.dim_products)
 
 
 def top_products(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ten product names with the highest total sales."""
-    star = gold.star_from_source(spark, source_dir)
+    star = layers.current_star(spark, source_dir)
     return top_products_rows(star.fact_sales, star.dim_products)
 
 
 def sales_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sales lines and sales per customer country, largest first."""
-    star = gold.star_from_source(spark, source_dir)
+    star = layers.current_star(spark, source_dir)
     return sales_by_country_rows(star.fact_sales, star.dim_customers)
 
 
 def monthly_category_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sales lines and sales per month of order date and product category."""
-    star = gold.star_from_source(spark, source_dir)
+    star = layers.current_star(spark, source_dir)
     return monthly_category_sales_rows(star.fact_sales, star.dim_products)
 
 
 def monthly_country_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sales lines and sales per month of order date and customer country."""
-    star = gold.star_from_source(spark, source_dir)
+    star = layers.current_star(spark, source_dir)
     return monthly_country_sales_rows(star.fact_sales, star.dim_customers)
 
 
 def customer_sales_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per customer dimension row: orders, lines, sales and first and last order date."""
-    return customer_sales_summary_rows(gold.star_from_source(spark, source_dir).fact_sales)
+    return customer_sales_summary_rows(layers.current_star(spark, source_dir).fact_sales)
 
 
 def order_totals(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -175,7 +175,7 @@ def order_totals(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def gender_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customer dimension rows per gender, largest first."""
-    return value_counts(gold.customer_dimension_only(spark, source_dir), "gender")
+    return value_counts(layers.current_star(spark, source_dir).dim_customers, "gender")
 
 
 def country_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -185,7 +185,7 @@ def country_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def category_hierarchy(spark: SparkSession, source_dir: str) -> DataFrame:
     """Current products per category and subcategory, in name order."""
-    return category_hierarchy_rows(gold.product_dimension_only(spark, source_dir))
+    return category_hierarchy_rows(layers.current_star(spark, source_dir).dim_products)
 
 
 def distinct_marital_status(spark: SparkSession, source_dir: str) -> DataFrame:

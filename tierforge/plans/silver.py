@@ -38,10 +38,13 @@ def customer_order() -> list[Column]:
             + [F.col(c).asc_nulls_first() for c in CUSTOMER_TIEBREAK])
 
 
-def cleanse_customers(df: DataFrame) -> DataFrame:
-    """Column rules of silver customers: names trimmed, codes decoded."""
+def cleanse_customers(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Column rules of silver customers: names trimmed, codes decoded.
+
+    ``keep`` names extra columns passed through in front (e.g. line metadata).
+    """
     return df.select(
-        "cst_id", "cst_key",
+        *keep, "cst_id", "cst_key",
         trim_spaces("cst_firstname").alias("cst_firstname"),
         trim_spaces("cst_lastname").alias("cst_lastname"),
         map_codes("cst_marital_status", MARITAL_STATUS).alias("cst_marital_status"),
@@ -63,17 +66,16 @@ def customer_rejects_rows(raw: DataFrame) -> DataFrame:
     return null_ids.unionByName(superseded)
 
 
-def cleanse_products(df: DataFrame) -> DataFrame:
+def cleanse_products(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Column rules of silver products, except the derived end date."""
     cat_id, number = split_product_key("prd_key")
     return df.select(
-        "prd_id", cat_id.alias("cat_id"), number.alias("prd_key"),
+        *keep, "prd_id", cat_id.alias("cat_id"), number.alias("prd_key"),
         F.col("prd_key").alias("raw_prd_key"), "prd_nm",
         F.coalesce(F.col("prd_cost"), F.lit(0)).alias("prd_cost"),
         map_codes("prd_line", PRODUCT_LINE).alias("prd_line"),
         start_of_day("prd_start_dt").alias("prd_start_dt"),
-        F.col("prd_start_dt").alias("raw_start_dt"),
-        *[c for c in df.columns if c.startswith("__")])
+        F.col("prd_start_dt").alias("raw_start_dt"))
 
 
 def with_end_dates(products: DataFrame) -> DataFrame:
@@ -89,17 +91,18 @@ def with_end_dates(products: DataFrame) -> DataFrame:
 
 
 def silver_products_rows(raw: DataFrame, as_of: _dt.datetime) -> DataFrame:
+    """One row per raw version: key split, codes decoded, end date from the next version."""
     products = with_end_dates(cleanse_products(raw))
     return products.select(
         "prd_id", "cat_id", "prd_key", "prd_nm", "prd_cost", "prd_line",
         "prd_start_dt", "prd_end_dt", ts_literal(as_of).alias(AUDIT_COL))
 
 
-def cleanse_sales(df: DataFrame) -> DataFrame:
+def cleanse_sales(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Column rules of silver sales (dates parsed, amount and price repaired)."""
     s, q, p = "sls_sales", "sls_quantity", "sls_price"
     return df.select(
-        "sls_ord_num", "sls_prd_key", "sls_cust_id",
+        *keep, "sls_ord_num", "sls_prd_key", "sls_cust_id",
         int_to_date("sls_order_dt", guard=True).alias("sls_order_dt"),
         int_to_date("sls_ship_dt", guard=False).alias("sls_ship_dt"),
         int_to_date("sls_due_dt", guard=False).alias("sls_due_dt"),
@@ -112,9 +115,10 @@ def silver_sales_rows(raw: DataFrame, as_of: _dt.datetime) -> DataFrame:
     return cleanse_sales(raw).withColumn(AUDIT_COL, ts_literal(as_of))
 
 
-def cleanse_demographics(df: DataFrame, as_of: _dt.datetime) -> DataFrame:
+def cleanse_demographics(df: DataFrame, as_of: _dt.datetime,
+                         keep: tuple[str, ...] = ()) -> DataFrame:
     return df.select(
-        strip_prefix("cid", "NA", 3).alias("cid"),
+        *keep, strip_prefix("cid", "NA", 3).alias("cid"),
         null_after("bdate", as_of).alias("bdate"),
         map_codes("gen", ERP_GENDER).alias("gen"))
 
@@ -123,8 +127,8 @@ def silver_demographics_rows(raw: DataFrame, as_of: _dt.datetime) -> DataFrame:
     return cleanse_demographics(raw, as_of).withColumn(AUDIT_COL, ts_literal(as_of))
 
 
-def cleanse_locations(df: DataFrame) -> DataFrame:
-    return df.select(remove_chars("cid", "-").alias("cid"),
+def cleanse_locations(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    return df.select(*keep, remove_chars("cid", "-").alias("cid"),
                      standardize_country("cntry").alias("cntry"))
 
 

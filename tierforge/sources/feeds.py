@@ -76,16 +76,39 @@ def _typed(v: Column, dtype: T.DataType) -> Column:
     return v
 
 
-def fault_reason(feed: Feed, arr: Column) -> Column:
-    """NULL for a good line, else 'field_count', or the fault of the first bad field."""
-    schema = feed.schema
-    per_field = []
-    for i, f in enumerate(schema.fields):
-        v = _field(arr, i)
-        kind = TOO_LONG if isinstance(f.dataType, T.StringType) else TYPE
-        per_field.append(F.when(v.isNotNull() & ~_fits(v, f.dataType), F.lit(kind)))
-    first_fault = F.coalesce(*per_field)
-    return F.when(F.size(arr) != len(schema.fields), F.lit(FIELD_COUNT)).otherwise(first_fault)
+_TYPE_CODES = {T.LongType: "bigint", T.IntegerType: "int", T.DateType: "date",
+               T.TimestampNTZType: "timestamp", T.TimestampType: "timestamp",
+               T.StringType: "text"}
+
+
+def type_codes(feed: Feed) -> list[str]:
+    """The feed's column types as short codes, in column order."""
+    return [_TYPE_CODES[type(f.dataType)] for f in feed.schema.fields]
+
+
+def _field_fault(value: Column, code: Column) -> Column:
+    """NULL when one field fits its type code; else 'type' or 'too_long'."""
+    v = F.when(value != "", value)
+    is_int = v.rlike(_INT_RE)
+    fits = (F.when(code == "bigint", is_int & v.try_cast("bigint").isNotNull())
+            .when(code == "int", is_int & v.try_cast("int").isNotNull())
+            .when(code == "date", v.rlike(_DATE_RE) & F.try_to_date(v, "yyyy-MM-dd").isNotNull())
+            .when(code == "timestamp", v.rlike(_TS_RE) & _to_ts(v).isNotNull())
+            .otherwise(F.length(v) <= TEXT_LIMIT))
+    kind = F.when(code == "text", F.lit(TOO_LONG)).otherwise(F.lit(TYPE))
+    return F.when(v.isNotNull() & ~fits, kind)
+
+
+def fault_reason(arr: Column, codes: Column) -> Column:
+    """NULL for a good line, else 'field_count', or the fault of the first bad field.
+
+    One lambda checks every field against its type code, so the expression
+    stays the same size whatever the number of feeds and columns.
+    """
+    pairs = F.arrays_zip(arr.alias("v"), codes.alias("t"))
+    faults = F.transform(pairs, lambda p: _field_fault(p["v"], p["t"]))
+    first_fault = F.get(F.filter(faults, lambda x: x.isNotNull()), 0)
+    return F.when(F.size(arr) != F.size(codes), F.lit(FIELD_COUNT)).otherwise(first_fault)
 
 
 def typed_columns(feed: Feed, arr: Column) -> list[Column]:
@@ -103,17 +126,14 @@ def classify_lines(feed_lines: DataFrame) -> DataFrame:
     """
     feed = feed_name(F.col("file_path"))
     text = line_text(F.col("line"))
+    codes = F.create_map(*[x for f in FEEDS
+                           for x in (F.lit(f.name), F.array(*[F.lit(c) for c in type_codes(f)]))])
     base = (feed_lines
             .select("line_id", "delivered_at", "file_path", "line_no", "line",
                     feed.alias("feed"), text.alias("text"))
             .where((F.col("line_no") != 1) & (F.col("text") != "")
                    & F.col("feed").isin(*[f.name for f in FEEDS])))
-    arr = fields(F.col("text"))
-    reason = None
-    for f in FEEDS:
-        r = fault_reason(f, arr)
-        reason = F.when(F.col("feed") == f.name, r) if reason is None else reason.when(
-            F.col("feed") == f.name, r)
+    reason = fault_reason(fields(F.col("text")), codes[F.col("feed")])
     return (base.withColumn("reason", reason)
             .withColumn("status", F.when(F.col("reason").isNull(), "ok").otherwise("bad")))
 

@@ -8,6 +8,8 @@ tables of the namespaces ``bronze``, ``silver`` and ``gold``.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -16,15 +18,34 @@ from tierforge.config import warehouse_for_source
 LAYERS = ("bronze", "silver", "gold")
 
 
+# Tables large enough that a scan split into fewer tasks than the cluster's
+# cores is worth spreading before the row-wise work.
+LARGE_TABLES = ("crm_sales_details", "feed_lines")
+
+
 def read_source(spark: SparkSession, source_dir: str, table: str,
                 schema: T.StructType | None = None) -> DataFrame:
     """One raw extract table, ``<source_dir>/<table>.parquet``, optionally fitted to ``schema``."""
     df = spark.read.parquet(f"{source_dir.rstrip('/')}/{table}.parquet")
+    if table in LARGE_TABLES:
+        df = spread(df)
     if schema is None:
         return df
     return conform(df, schema)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin repartition when a scan yields fewer tasks than available cores.
+
+    A large table stored as one unsplittable file would otherwise run every
+    row-wise step in a single task. Stored as many files, it is left as it is.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Selects the declared columns, in order, cast to the declared types.
 
@@ -77,6 +98,21 @@ class Warehouse:
     def append(self, df: DataFrame, layer: str, table: str) -> None:
         df.write.mode("append").parquet(self.path(layer, table))
 
+    def mark_built(self, layer: str, fingerprint: str) -> None:
+        """Records which inputs the layer's tables were last built from ('' while rebuilding)."""
+        (self.spark.createDataFrame([(fingerprint,)], "fingerprint string")
+         .coalesce(1).write.mode("overwrite").parquet(self.path(layer, "_built_from")))
+
+    def built_from(self, layer: str) -> str | None:
+        if not self.exists(layer, "_built_from"):
+            return None
+        row = self.read(layer, "_built_from").first()
+        return row["fingerprint"] if row else None
+
+    def is_current(self, layer: str, fingerprint: str) -> bool:
+        """True when the layer was completely built from inputs with this fingerprint."""
+        return bool(fingerprint) and self.built_from(layer) == fingerprint
+
     def create_namespaces(self) -> None:
         for layer in LAYERS:
             self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {layer}")
@@ -102,3 +138,23 @@ def drop_catalog_object(spark: SparkSession, name: str) -> None:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
     else:
         raise ValueError(f"{name} is a {kind} table; refusing to replace it")
+
+
+def source_fingerprint(spark: SparkSession, source_dir: str, tables: list[str],
+                       extra: str = "") -> str:
+    """Digest of the files behind the given extract tables (path, size, modification time).
+
+    Tables built from an extract record it, so a later job can tell whether
+    they are current without reading any data.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    entries = [extra]
+    for table in tables:
+        path = jvm.org.apache.hadoop.fs.Path(f"{source_dir.rstrip('/')}/{table}.parquet")
+        files = path.getFileSystem(conf).listFiles(path, True)
+        while files.hasNext():
+            status = files.next()
+            entries.append(f"{status.getPath().toString()}|{status.getLen()}|"
+                           f"{status.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(entries)).encode("utf-8")).hexdigest()

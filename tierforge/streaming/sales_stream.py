@@ -1,0 +1,104 @@
+"""Structured Streaming ingest of delivered sales lines into a silver sales table.
+
+``feed_lines`` is read as a file stream. Each micro-batch is processed with
+``foreachBatch`` and ordinary batch operators:
+
+1. classify the batch's lines against the sales schema;
+2. keep 'ok' lines of files with at most 10 bad lines (a delivered file
+   arrives whole within one micro-batch);
+3. keep the first line per text within the batch (earliest delivered_at, then
+   smallest line_id), as a map-side-combined aggregation;
+4. drop texts already kept by earlier batches: an anti join on a 64-bit hash
+   plus the text against the target table's two key columns;
+5. cleanse and write the batch into its own ``batch_id`` partition with dynamic
+   partition overwrite.
+
+The stream's checkpoint records which files each batch read. After a stop, the
+restarted query replays the unfinished batch with the same files; its partition
+is overwritten and step 4 ignores that partition, so no line is lost or
+written twice. Late lines are kept however old their order date.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tierforge.plans import silver
+from tierforge.plans.deliveries import MAX_BAD_LINES, first_occurrences
+from tierforge.schemas import FEED_BY_NAME
+from tierforge.sources.feeds import classify_lines, file_bad_counts, typed_rows
+from tierforge.sources.tables import Warehouse
+
+OUTPUT_COLS = ["line_id", "delivered_at", "sls_ord_num", "sls_prd_key", "sls_cust_id",
+               "sls_order_dt", "sls_ship_dt", "sls_due_dt", "sls_sales", "sls_quantity",
+               "sls_price"]
+TARGET = "sales_stream"
+
+
+def kept_batch_lines(batch: DataFrame, seen: DataFrame | None) -> DataFrame:
+    """Lines of one micro-batch to append: accepted, first of their text, not seen before."""
+    lines = classify_lines(batch).where(F.col("feed") == "sales_details")
+    ok_files = file_bad_counts(lines).where(F.col("bad_lines") <= MAX_BAD_LINES).select("file_path")
+    ok = lines.join(ok_files, "file_path", "left_semi").where(F.col("status") == "ok")
+    firsts = first_occurrences(ok, ("text",)).select("first_line_id")
+    unique = ok.join(firsts, ok["line_id"] == firsts["first_line_id"], "left_semi")
+    unique = unique.withColumn("text_hash", F.xxhash64("text"))
+    if seen is not None:
+        unique = unique.join(
+            seen, (unique["text_hash"] == seen["__seen_hash"]) & (unique["text"] == seen["__seen_text"]),
+            "left_anti")
+    return unique
+
+
+def _writer(wh: Warehouse):
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        seen = None
+        if wh.exists("silver", TARGET):
+            seen = (wh.read("silver", TARGET).where(F.col("batch_id") < batch_id)
+                    .select(F.col("text_hash").alias("__seen_hash"),
+                            F.col("text").alias("__seen_text")))
+        kept = kept_batch_lines(batch, seen)
+        typed = typed_rows(kept, FEED_BY_NAME["sales_details"],
+                           extra=["line_id", "delivered_at", "text", "text_hash"])
+        rows = silver.cleanse_sales(typed, keep=("line_id", "delivered_at", "text", "text_hash"))
+        wh.overwrite_partitions(rows.withColumn("batch_id", F.lit(batch_id).cast("long")),
+                                "silver", TARGET, ["batch_id"])
+    return write_batch
+
+
+def stream_location(spark: SparkSession, path: str) -> tuple[str, dict[str, str]]:
+    """A file stream reads a folder: a table folder as it is, a single file via its folder
+    and a name filter."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.getFileStatus(hpath).isDirectory():
+        return path, {}
+    return str(hpath.getParent().toString()), {"pathGlobFilter": hpath.getName()}
+
+
+def run_sales_stream(spark: SparkSession, source_dir: str, wh: Warehouse,
+                     max_files_per_trigger: int | None = None) -> None:
+    """Processes every available feed file, then stops (``availableNow`` trigger)."""
+    source = f"{source_dir.rstrip('/')}/feed_lines.parquet"
+    schema = spark.read.parquet(source).schema
+    folder, options = stream_location(spark, source)
+    reader = spark.readStream.schema(schema).options(**options)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    stream = reader.parquet(folder)
+    query = (stream.writeStream.foreachBatch(_writer(wh))
+             .option("checkpointLocation", f"{wh.root}/_streams/{TARGET}")
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+
+
+def stream_sales_append(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Streams delivered sales lines into silver; returns the table's rows."""
+    wh = Warehouse.for_source(spark, source_dir)
+    run_sales_stream(spark, source_dir, wh)
+    if not wh.exists("silver", TARGET):
+        return spark.createDataFrame([], "line_id bigint").select(
+            *[F.lit(None).alias(c) for c in OUTPUT_COLS]).limit(0)
+    return wh.read("silver", TARGET).select(*OUTPUT_COLS)
