@@ -404,3 +404,208 @@ def incremental_dimension_keys(spark: SparkSession, source_dir: str) -> DataFram
     registry = customers.unionByName(products)
     staged = wh.overwrite(registry, "gold", "key_registry_next")
     return wh.overwrite(staged, "gold", "key_registry")
+
+
+# DuckDB statements of what the delivery jobs return, over ``feed_lines`` and
+# the bronze tables registered under their own names.
+
+def _type_list_sql() -> str:
+    from tierforge.sources.feeds import type_codes
+    whens = " ".join(
+        f"WHEN '{f.name}' THEN [{', '.join(repr(c) for c in type_codes(f))}]" for f in FEEDS)
+    return f"CASE feed {whens} END"
+
+
+_FIELD_FAULT_SQL = """CASE
+    WHEN f[i] IS NULL OR f[i] = '' THEN NULL
+    WHEN t[i] = 'bigint' THEN CASE WHEN regexp_full_match(f[i], '-?[0-9]+')
+                                     AND TRY_CAST(f[i] AS BIGINT) IS NOT NULL THEN NULL ELSE 'type' END
+    WHEN t[i] = 'int' THEN CASE WHEN regexp_full_match(f[i], '-?[0-9]+')
+                                  AND TRY_CAST(f[i] AS INTEGER) IS NOT NULL THEN NULL ELSE 'type' END
+    WHEN t[i] = 'date' THEN CASE WHEN regexp_full_match(f[i], '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                                   AND try_strptime(f[i], '%Y-%m-%d') IS NOT NULL THEN NULL ELSE 'type' END
+    WHEN t[i] = 'timestamp' THEN CASE
+        WHEN regexp_full_match(f[i], '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+             AND try_strptime(f[i], '%Y-%m-%d') IS NOT NULL THEN NULL
+        WHEN regexp_full_match(f[i], '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+             AND try_strptime(f[i], '%Y-%m-%d %H:%M:%S') IS NOT NULL THEN NULL
+        ELSE 'type' END
+    ELSE CASE WHEN length(f[i]) <= 50 THEN NULL ELSE 'too_long' END END"""
+
+CLASSIFIED_LINES_SQL = f"""
+SELECT line_id, delivered_at, file_path, feed, line_no, line, text, f,
+       CASE WHEN len(f) <> len(t) THEN 'field_count'
+            ELSE list_filter(list_transform(range(1, len(t) + 1), lambda i: {_FIELD_FAULT_SQL}),
+                             lambda x: x IS NOT NULL)[1] END AS reason
+FROM (
+  SELECT *, string_split(text, ',') AS f, {_type_list_sql()} AS t
+  FROM (
+    SELECT line_id, delivered_at, file_path, line_no, line,
+           regexp_extract(file_path, '([^/]+)_[0-9]+\\.csv$', 1) AS feed,
+           CASE WHEN ends_with(line, chr(13)) THEN left(line, length(line) - 1) ELSE line END AS text
+    FROM feed_lines)
+  WHERE line_no <> 1 AND text <> ''
+    AND feed IN ({', '.join(repr(f.name) for f in FEEDS)}))
+"""
+
+FEED_LINE_STATUS_SQL = f"""
+SELECT line_id, file_path, feed, line_no,
+       CASE WHEN reason IS NULL THEN 'ok' ELSE 'bad' END AS status
+FROM ({CLASSIFIED_LINES_SQL})
+"""
+
+FEED_REJECT_LINES_SQL = f"""
+SELECT line_id, delivered_at, file_path, line_no, line, reason
+FROM ({CLASSIFIED_LINES_SQL}) WHERE reason IS NOT NULL
+"""
+
+_FEED_ORDER_SQL = "CASE feed " + " ".join(
+    f"WHEN '{f.name}' THEN {i}" for i, f in enumerate(FEEDS)) + " END"
+
+LOAD_BRONZE_FEEDS_SQL = f"""
+SELECT file_path, feed, delivered_at,
+       CAST(CASE WHEN status = 'LOADED' THEN ok_lines ELSE 0 END AS BIGINT) AS rows_loaded,
+       CAST(CASE WHEN status = 'SKIPPED' THEN NULL ELSE bad_lines END AS BIGINT) AS rows_rejected,
+       status
+FROM (
+  SELECT *, CASE WHEN coalesce(max(CAST(bad_lines > {MAX_BAD_LINES} AS INTEGER)) OVER (
+                   ORDER BY delivered_at, {_FEED_ORDER_SQL}, file_path
+                   ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) = 1 THEN 'SKIPPED'
+                 WHEN bad_lines > {MAX_BAD_LINES} THEN 'FAILED' ELSE 'LOADED' END AS status
+  FROM (
+    SELECT file_path, feed, delivered_at,
+           count(*) FILTER (WHERE reason IS NULL) AS ok_lines,
+           count(*) FILTER (WHERE reason IS NOT NULL) AS bad_lines
+    FROM ({CLASSIFIED_LINES_SQL}) GROUP BY file_path, feed, delivered_at))
+"""
+
+RESENT_DELIVERY_LINES_SQL = f"""
+SELECT line_id, file_path, feed, first_line_id FROM (
+  SELECT *, first_value(line_id) OVER (PARTITION BY feed, text ORDER BY delivered_at, line_id)
+              AS first_line_id
+  FROM ({CLASSIFIED_LINES_SQL}))
+WHERE line_id <> first_line_id
+"""
+
+# Ok lines of files with at most the allowed number of bad lines.
+ACCEPTED_LINES_SQL = f"""
+SELECT c.* FROM ({CLASSIFIED_LINES_SQL}) c
+WHERE c.reason IS NULL AND c.file_path IN (
+  SELECT file_path FROM ({CLASSIFIED_LINES_SQL})
+  GROUP BY file_path HAVING count(*) FILTER (WHERE reason IS NOT NULL) <= {MAX_BAD_LINES})
+"""
+
+_TYPED_SALES_SQL = f"""
+SELECT line_id, delivered_at, file_path, line_no,
+       nullif(f[1], '') AS sls_ord_num, nullif(f[2], '') AS sls_prd_key,
+       CAST(nullif(f[3], '') AS BIGINT) AS sls_cust_id,
+       CAST(nullif(f[4], '') AS INTEGER) AS sls_order_dt,
+       CAST(nullif(f[5], '') AS INTEGER) AS sls_ship_dt,
+       CAST(nullif(f[6], '') AS INTEGER) AS sls_due_dt,
+       CAST(nullif(f[7], '') AS INTEGER) AS sls_sales,
+       CAST(nullif(f[8], '') AS INTEGER) AS sls_quantity,
+       CAST(nullif(f[9], '') AS INTEGER) AS sls_price
+FROM (
+  SELECT * FROM ({ACCEPTED_LINES_SQL}) WHERE feed = 'sales_details'
+  QUALIFY row_number() OVER (PARTITION BY text ORDER BY delivered_at, line_id) = 1)
+"""
+
+STREAM_SALES_APPEND_SQL = silver.sales_cleansed_sql(f"({_TYPED_SALES_SQL})",
+                                                    keep="line_id, delivered_at,")
+
+LATE_DELIVERED_SALES_SQL = f"""
+SELECT line_id, delivered_at, sls_ord_num, sls_order_dt,
+       CAST(date_diff('day', sls_order_dt, CAST(delivered_at AS DATE)) AS INTEGER) AS days_late
+FROM ({STREAM_SALES_APPEND_SQL})
+WHERE sls_order_dt IS NOT NULL AND date_diff('day', sls_order_dt, CAST(delivered_at AS DATE)) > {LATE_DAYS}
+"""
+
+_TYPED_CUSTOMERS_SQL = f"""
+SELECT line_id, delivered_at, file_path, line_no,
+       CAST(nullif(f[1], '') AS BIGINT) AS cst_id, nullif(f[2], '') AS cst_key,
+       nullif(f[3], '') AS cst_firstname, nullif(f[4], '') AS cst_lastname,
+       nullif(f[5], '') AS cst_marital_status, nullif(f[6], '') AS cst_gndr,
+       CAST(nullif(f[7], '') AS DATE) AS cst_create_date
+FROM ({ACCEPTED_LINES_SQL}) WHERE feed = 'cust_info'
+"""
+
+DELIVERED_CUSTOMERS_SQL = silver.customers_cleansed_sql(
+    f"({_TYPED_CUSTOMERS_SQL}) WHERE cst_id IS NOT NULL", keep="delivered_at, file_path, line_no,")
+
+APPLY_DELIVERIES_SQL = f"""
+SELECT cst_id, cst_key, cst_firstname, cst_lastname, cst_marital_status, cst_gndr,
+       cst_create_date, delivered_at AS last_delivery
+FROM (
+  SELECT * FROM (
+    SELECT cst_id, cst_key, cst_firstname, cst_lastname, cst_marital_status, cst_gndr,
+           cst_create_date, CAST(NULL AS TIMESTAMP) AS delivered_at, CAST(NULL AS VARCHAR) AS file_path,
+           CAST(NULL AS INTEGER) AS line_no
+    FROM ({silver.SILVER_CUSTOMERS_SQL})
+    UNION ALL
+    SELECT cst_id, cst_key, cst_firstname, cst_lastname, cst_marital_status, cst_gndr,
+           cst_create_date, delivered_at, file_path, line_no
+    FROM ({DELIVERED_CUSTOMERS_SQL}))
+  QUALIFY row_number() OVER (PARTITION BY cst_id ORDER BY delivered_at DESC NULLS LAST,
+                             file_path DESC NULLS LAST, line_no DESC NULLS LAST) = 1)
+"""
+
+CUSTOMER_HISTORY_SCD2_SQL = f"""
+WITH states AS (
+  SELECT cst_id, cst_key, cst_firstname, cst_lastname, cst_marital_status, cst_gndr,
+         CAST(NULL AS TIMESTAMP) AS valid_from
+  FROM ({silver.SILVER_CUSTOMERS_SQL})
+  UNION ALL
+  SELECT cst_id, cst_key, cst_firstname, cst_lastname, cst_marital_status, cst_gndr,
+         delivered_at AS valid_from
+  FROM ({DELIVERED_CUSTOMERS_SQL})
+  QUALIFY row_number() OVER (PARTITION BY cst_id, delivered_at
+                             ORDER BY file_path DESC, line_no DESC) = 1),
+flagged AS (
+  SELECT *, row_number() OVER w = 1
+            OR cst_key IS DISTINCT FROM lag(cst_key) OVER w
+            OR cst_firstname IS DISTINCT FROM lag(cst_firstname) OVER w
+            OR cst_lastname IS DISTINCT FROM lag(cst_lastname) OVER w
+            OR cst_marital_status IS DISTINCT FROM lag(cst_marital_status) OVER w
+            OR cst_gndr IS DISTINCT FROM lag(cst_gndr) OVER w AS opens
+  FROM states
+  WINDOW w AS (PARTITION BY cst_id ORDER BY valid_from ASC NULLS FIRST))
+SELECT cst_id,
+       CAST(row_number() OVER (PARTITION BY cst_id ORDER BY valid_from ASC NULLS FIRST) AS INTEGER)
+         AS version,
+       cst_key, cst_firstname, cst_lastname, cst_marital_status, cst_gndr, valid_from,
+       lead(valid_from) OVER (PARTITION BY cst_id ORDER BY valid_from ASC NULLS FIRST) AS valid_to,
+       lead(valid_from) OVER (PARTITION BY cst_id ORDER BY valid_from ASC NULLS FIRST) IS NULL
+         AS is_current
+FROM flagged WHERE opens
+"""
+
+CUSTOMER_CHANGE_FEED_SQL = f"""
+SELECT cst_id, valid_from AS changed_at,
+       CASE WHEN version = 1 THEN 'insert' ELSE 'update' END AS change_type
+FROM ({CUSTOMER_HISTORY_SCD2_SQL}) WHERE valid_from IS NOT NULL
+"""
+
+_TYPED_PRODUCTS_SQL = f"""
+SELECT delivered_at, file_path, line_no,
+       CAST(nullif(f[1], '') AS BIGINT) AS prd_id, nullif(f[2], '') AS prd_key,
+       nullif(f[3], '') AS prd_nm, CAST(nullif(f[4], '') AS INTEGER) AS prd_cost,
+       nullif(f[5], '') AS prd_line, CAST(nullif(f[6], '') AS TIMESTAMP) AS prd_start_dt,
+       CAST(nullif(f[7], '') AS TIMESTAMP) AS prd_end_dt
+FROM ({ACCEPTED_LINES_SQL}) WHERE feed = 'prd_info'
+"""
+
+_PRODUCT_COLS = "prd_id, prd_key, prd_nm, prd_cost, prd_line, prd_start_dt, prd_end_dt"
+
+MERGED_PRODUCTS_SQL = f"""
+SELECT {_PRODUCT_COLS} FROM crm_prd_info
+WHERE prd_id IS NULL OR prd_id NOT IN (SELECT prd_id FROM ({_TYPED_PRODUCTS_SQL})
+                                       WHERE prd_id IS NOT NULL)
+UNION ALL
+SELECT {_PRODUCT_COLS} FROM ({_TYPED_PRODUCTS_SQL}) WHERE prd_id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY prd_id ORDER BY delivered_at DESC, file_path DESC,
+                           line_no DESC) = 1
+UNION ALL
+SELECT {_PRODUCT_COLS} FROM ({_TYPED_PRODUCTS_SQL}) WHERE prd_id IS NULL
+"""
+
+APPLY_PRODUCT_DELIVERIES_SQL = silver.silver_products_sql(f"({MERGED_PRODUCTS_SQL})")

@@ -207,3 +207,113 @@ def duplicate_dimension_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 def country_standardization_map(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each raw country spelling, what it becomes and how many rows carry it."""
     return country_standardization_map_of(bronze(spark, source_dir, "erp_loc_a101"))
+
+
+# DuckDB statements of what the lists return (see ``gold.STAR_CTES``).
+
+_W = f"WITH {gold.STAR_CTES}"
+
+UNTRIMMED_NAME_ROWS_SQL = """
+SELECT cst_id, cst_firstname, cst_lastname FROM crm_cust_info
+WHERE starts_with(cst_firstname, ' ') OR starts_with(cst_lastname, ' ')
+"""
+
+INVERTED_INTERVAL_ROWS_SQL = f"""
+SELECT * FROM ({silver.SILVER_PRODUCTS_SQL}) WHERE prd_start_dt > prd_end_dt
+"""
+
+SALES_MISMATCH_ROWS_SQL = f"""
+SELECT sls_ord_num, sls_sales, sls_quantity, sls_price,
+       CAST(sls_quantity AS BIGINT) * sls_price AS calculated_sales
+FROM ({silver.SILVER_SALES_SQL})
+WHERE sls_sales IS NOT NULL AND sls_quantity IS NOT NULL AND sls_price IS NOT NULL
+  AND sls_sales <> CAST(sls_quantity AS BIGINT) * sls_price
+"""
+
+FUTURE_BIRTHDATE_ROWS_SQL = """
+SELECT cid, bdate FROM erp_cust_az12 WHERE bdate > DATE '2026-01-01'
+"""
+
+SALES_DATE_ORDER_ROWS_SQL = f"""
+SELECT sls_ord_num, sls_prd_key, sls_order_dt, sls_ship_dt, sls_due_dt,
+       coalesce(sls_order_dt > sls_ship_dt, false) AS ship_before_order,
+       coalesce(sls_order_dt > sls_due_dt, false) AS due_before_order
+FROM ({silver.SILVER_SALES_SQL})
+WHERE sls_order_dt > sls_ship_dt OR sls_order_dt > sls_due_dt
+"""
+
+ORDER_DATE_RANGE_ROWS_SQL = """
+SELECT sls_ord_num, raw_order_dt, sls_order_dt,
+       CASE WHEN raw_order_dt IS NULL THEN 'missing'
+            WHEN raw_order_dt = 0 THEN 'zero'
+            WHEN length(CAST(raw_order_dt AS VARCHAR)) <> 8 OR sls_order_dt IS NULL THEN 'bad_length'
+            ELSE 'out_of_range' END AS reason
+FROM (
+  SELECT sls_ord_num, sls_order_dt AS raw_order_dt,
+         CASE WHEN sls_order_dt = 0 OR length(CAST(sls_order_dt AS VARCHAR)) <> 8 THEN NULL
+              ELSE CAST(try_strptime(CAST(sls_order_dt AS VARCHAR), '%Y%m%d') AS DATE) END
+           AS sls_order_dt
+  FROM crm_sales_details)
+WHERE sls_order_dt IS NULL OR sls_order_dt < DATE '1900-01-01' OR sls_order_dt > DATE '2050-01-01'
+"""
+
+INCOMPLETE_COUNTRY_CUSTOMERS_SQL = f"""{_W}
+SELECT customer_key, customer_id, customer_number, country FROM dc
+WHERE country IS NULL OR country = 'Unknown'
+"""
+
+ORPHAN_SALES_ROWS_SQL = f"""{_W}
+SELECT sls_ord_num AS order_number, sls_prd_key, sls_cust_id,
+       CASE WHEN product_key IS NULL AND customer_key IS NULL THEN 'both'
+            WHEN product_key IS NULL THEN 'product' ELSE 'customer' END AS missing
+FROM fl WHERE product_key IS NULL OR customer_key IS NULL
+"""
+
+CUSTOMER_FANOUT_ROWS_SQL = f"""{_W}
+SELECT g.customer_id, g.customer_number, g.dim_rows,
+       CAST(coalesce(d.n, 0) AS BIGINT) AS demographic_rows,
+       CAST(coalesce(l.n, 0) AS BIGINT) AS location_rows
+FROM (SELECT customer_id, customer_number, CAST(count(*) AS BIGINT) AS dim_rows
+      FROM dc GROUP BY 1, 2 HAVING count(*) > 1) g
+LEFT JOIN (SELECT upper(rtrim(cid, ' ')) AS k, count(*) AS n FROM sd GROUP BY 1) d
+  ON d.k = upper(rtrim(g.customer_number, ' '))
+LEFT JOIN (SELECT upper(rtrim(cid, ' ')) AS k, count(*) AS n FROM sl GROUP BY 1) l
+  ON l.k = upper(rtrim(g.customer_number, ' '))
+"""
+
+PRODUCT_NUMBER_COLLISIONS_SQL = f"""
+SELECT prd_key AS product_number, CAST(count(*) AS BIGINT) AS current_versions,
+       CAST(count(DISTINCT cat_id) AS BIGINT) AS raw_keys
+FROM ({silver.SILVER_PRODUCTS_SQL})
+WHERE prd_end_dt IS NULL AND prd_key IS NOT NULL
+GROUP BY prd_key HAVING count(*) > 1
+"""
+
+UNMATCHED_PRODUCT_CATEGORIES_SQL = f"""{_W}
+SELECT category_id, CAST(count(*) AS BIGINT) AS product_count FROM dp
+WHERE category IS NULL AND subcategory IS NULL GROUP BY category_id
+"""
+
+DUPLICATE_CUSTOMER_IDS_SQL = """
+SELECT cst_id, CAST(count(*) AS BIGINT) AS cnt FROM crm_cust_info GROUP BY cst_id HAVING count(*) > 1
+"""
+
+DUPLICATE_DIMENSION_KEYS_SQL = f"""{_W}
+SELECT 'customer_key' AS key_name, CAST(customer_key AS BIGINT) AS key_value, CAST(count(*) AS BIGINT) AS cnt
+  FROM dc GROUP BY customer_key HAVING count(*) > 1
+UNION ALL
+SELECT 'customer_id', CAST(customer_id AS BIGINT), CAST(count(*) AS BIGINT)
+  FROM dc GROUP BY customer_id HAVING count(*) > 1
+UNION ALL
+SELECT 'product_key', CAST(product_key AS BIGINT), CAST(count(*) AS BIGINT)
+  FROM dp GROUP BY product_key HAVING count(*) > 1
+UNION ALL
+SELECT 'product_id', CAST(product_id AS BIGINT), CAST(count(*) AS BIGINT)
+  FROM dp GROUP BY product_id HAVING count(*) > 1
+"""
+
+COUNTRY_STANDARDIZATION_MAP_SQL = f"""
+SELECT raw_cntry, cntry, rows FROM (
+  SELECT cntry AS raw_cntry, {silver.COUNTRY_SQL} AS cntry, CAST(count(*) AS BIGINT) AS rows
+  FROM erp_loc_a101 GROUP BY cntry)
+"""

@@ -16,11 +16,11 @@ from tierforge.operators.aggregates import row_counts
 from tierforge.operators.profile import approx_column_distincts as _approx
 from tierforge.operators.profile import column_profile as _profile
 from tierforge.operators.profile import text_conformance
-from tierforge.plans import quality, silver
+from tierforge.plans import gold, quality, silver
 from tierforge.plans.layers import (
     GOLD_TABLES, current_silver, current_star, publish_star, published_star, run_silver_load)
 from tierforge.plans.common import bronze, run_as_of, union_all
-from tierforge.schemas import BRONZE_TABLES, TEXT_LIMIT
+from tierforge.schemas import BRONZE, BRONZE_TABLES, TEXT_LIMIT
 from tierforge.sources.tables import drop_catalog_object, read_source
 
 def load_silver_layer(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -163,3 +163,55 @@ def publish_gold_views(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.sql(" UNION ALL ".join(
         f"SELECT '{name}' AS view_name, CAST(count(*) AS BIGINT) AS row_count FROM gold.{name}"
         for name in GOLD_VIEWS))
+
+
+# DuckDB statements of what the runs and profiles return, over the bronze
+# tables registered under their own names.
+
+def _silver_counts_sql() -> str:
+    models = {
+        "crm_cust_info": silver.SILVER_CUSTOMERS_SQL,
+        "crm_prd_info": silver.SILVER_PRODUCTS_SQL,
+        "crm_sales_details": silver.SILVER_SALES_SQL,
+        "erp_cust_az12": silver.SILVER_DEMOGRAPHICS_SQL,
+        "erp_loc_a101": silver.SILVER_LOCATIONS_SQL,
+        "erp_px_cat_g1v2": silver.SILVER_CATEGORIES_SQL,
+    }
+    return "\nUNION ALL\n".join(
+        f"SELECT '{t}' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM ({sql})"
+        for t, sql in models.items())
+
+
+LOAD_SILVER_LAYER_SQL = _silver_counts_sql()
+
+LAYER_ROW_COUNTS_SQL = "\nUNION ALL\n".join(
+    [f"SELECT 'bronze' AS layer, '{t}' AS table_name, CAST(count(*) AS BIGINT) AS row_count "
+     f"FROM {t}" for t in BRONZE_TABLES]
+    + [f"SELECT 'silver', table_name, row_count FROM ({LOAD_SILVER_LAYER_SQL})"])
+
+BUILD_GOLD_STAR_SQL = f"""WITH {gold.STAR_CTES}
+SELECT 'dim_customers' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM dc
+UNION ALL SELECT 'dim_products', CAST(count(*) AS BIGINT) FROM dp
+UNION ALL SELECT 'fact_sales', CAST(count(*) AS BIGINT) FROM fs
+"""
+
+
+def _text_columns(table: str) -> list[str]:
+    return [f.name for f in BRONZE[table].fields if f.dataType.simpleString() == "string"]
+
+
+BRONZE_CONFORMANCE_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{t}' AS table_name, CAST(count(*) AS BIGINT) AS row_count,
+       CAST(count(*) FILTER (WHERE {' OR '.join(f'length({c}) > {TEXT_LIMIT}'
+                                                for c in _text_columns(t))}) AS BIGINT)
+         AS too_long_rows,
+       CASE WHEN count(*) FILTER (WHERE {' OR '.join(f'length({c}) > {TEXT_LIMIT}'
+                                                     for c in _text_columns(t))}) = 0
+            THEN 'PASS' ELSE 'FAIL' END AS status
+FROM {t}""" for t in BRONZE_TABLES)
+
+COLUMN_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, CAST(count(*) AS BIGINT) AS row_count, "
+    f"CAST(count(*) FILTER (WHERE {c} IS NULL) AS BIGINT) AS null_count, "
+    f"CAST(count(DISTINCT {c}) AS BIGINT) AS distinct_count FROM {t}"
+    for t in BRONZE_TABLES for c in BRONZE[t].fieldNames())

@@ -235,3 +235,135 @@ def suite_summary(silver_checks: DataFrame, gold_checks: DataFrame) -> DataFrame
     """One verdict row per suite: total of FAIL counts and whether it is 0."""
     return summarize(silver_checks).select(F.lit("silver").alias("layer"), "*").unionByName(
         summarize(gold_checks).select(F.lit("gold").alias("layer"), "*"))
+
+
+# DuckDB statements of what the suites return (see ``gold.STAR_CTES``). Each
+# check is one SELECT of (check_id, table_name, severity, observed).
+
+def _checks_sql(rows: list[tuple[str, str, str, str]], ctes: str = "") -> str:
+    parts = [f"SELECT '{cid}' AS check_id, '{table}' AS table_name, '{sev}' AS severity, "
+             f"CAST(({expr}) AS BIGINT) AS observed" for cid, table, sev, expr in rows]
+    body = "\nUNION ALL\n".join(parts)
+    inner = f"SELECT *, CASE WHEN severity = 'INFO' THEN 'INFO' WHEN observed = 0 THEN 'PASS' " \
+            f"ELSE severity END AS status FROM ({body})"
+    return f"WITH {ctes} {inner}" if ctes else inner
+
+
+_CUSTOMER_CHECKS = [
+    ("dq_customer_id_unique", "crm_cust_info", "FAIL",
+     "SELECT count(*) FROM (SELECT cst_id FROM sc GROUP BY cst_id HAVING count(*) > 1)"),
+    ("dq_customer_id_present", "crm_cust_info", "FAIL",
+     "SELECT count(*) FROM sc WHERE cst_id IS NULL"),
+    ("dq_names_trimmed", "crm_cust_info", "FAIL",
+     "SELECT count(*) FROM sc WHERE starts_with(cst_firstname, ' ') OR starts_with(cst_lastname, ' ')"),
+    ("dq_marital_domain", "crm_cust_info", "FAIL",
+     "SELECT count(*) FROM sc WHERE cst_marital_status NOT IN ('Married', 'Single', 'Unknown')"),
+    ("dq_crm_gender_domain", "crm_cust_info", "FAIL",
+     "SELECT count(*) FROM sc WHERE cst_gndr NOT IN ('Male', 'Female', 'Unknown')"),
+]
+_PRODUCT_CHECKS = [
+    ("dq_product_id_unique", "crm_prd_info", "FAIL",
+     "SELECT count(*) FROM (SELECT prd_id FROM sp GROUP BY prd_id HAVING count(*) > 1)"),
+    ("dq_product_name_trimmed", "crm_prd_info", "FAIL",
+     "SELECT count(*) FROM sp WHERE starts_with(prd_nm, ' ')"),
+    ("dq_product_cost", "crm_prd_info", "FAIL",
+     "SELECT count(*) FROM sp WHERE prd_cost IS NULL OR prd_cost < 0"),
+    ("dq_product_line_domain", "crm_prd_info", "FAIL",
+     "SELECT count(*) FROM sp WHERE prd_line NOT IN ('Road', 'Mountain', 'Sport', 'Touring', 'Unknown')"),
+    ("dq_product_interval", "crm_prd_info", "FAIL",
+     "SELECT count(*) FROM sp WHERE prd_start_dt > prd_end_dt"),
+]
+_SALES_CHECKS = [
+    ("dq_sales_date_order", "crm_sales_details", "FAIL",
+     "SELECT count(*) FROM ss WHERE sls_order_dt > sls_ship_dt OR sls_order_dt > sls_due_dt"),
+    ("dq_sales_arithmetic", "crm_sales_details", "FAIL",
+     "SELECT count(*) FROM ss WHERE sls_sales IS NULL OR sls_quantity IS NULL OR sls_price IS NULL "
+     "OR sls_sales <= 0 OR sls_quantity <= 0 OR sls_price <= 0 "
+     "OR sls_sales <> CAST(sls_quantity AS BIGINT) * sls_price"),
+    ("dq_order_date_range", "crm_sales_details", "FAIL",
+     "SELECT count(*) FROM ss WHERE sls_order_dt IS NULL OR sls_order_dt < DATE '1900-01-01' "
+     "OR sls_order_dt > DATE '2050-01-01'"),
+]
+_ERP_CHECKS = [
+    ("dq_erp_gender_domain", "erp_cust_az12", "FAIL",
+     "SELECT count(*) FROM sd WHERE gen NOT IN ('Male', 'Female', 'Unknown')"),
+    ("dq_future_birthdate", "erp_cust_az12", "FAIL",
+     "SELECT count(*) FROM sd WHERE bdate > DATE '2026-01-01'"),
+    ("dq_country_patterns", "erp_loc_a101", "WARN",
+     "SELECT count(*) FROM sl WHERE upper(trim(cntry, ' ')) IN ('DE', 'GERMANY', 'USA', 'US', "
+     "'UNITED STATES') OR cntry IS NULL OR trim(cntry, ' ') = ''"),
+    ("dq_category_trimmed", "erp_px_cat_g1v2", "FAIL",
+     "SELECT count(*) FROM sg WHERE starts_with(cat, ' ') OR starts_with(subcat, ' ') "
+     "OR starts_with(maintenance, ' ')"),
+    ("dq_maintenance_cardinality", "erp_px_cat_g1v2", "INFO",
+     "SELECT count(DISTINCT maintenance) FROM sg"),
+]
+_DIM_CUSTOMER_CHECKS = [
+    ("dq_dim_customer_key_unique", "dim_customers", "FAIL",
+     "SELECT count(*) FROM (SELECT customer_key FROM dc GROUP BY 1 HAVING count(*) > 1)"),
+    ("dq_dim_customer_id_unique", "dim_customers", "FAIL",
+     "SELECT count(*) FROM (SELECT customer_id FROM dc GROUP BY 1 HAVING count(*) > 1)"),
+    ("dq_dim_gender_domain", "dim_customers", "FAIL",
+     "SELECT count(*) FROM dc WHERE gender NOT IN ('Male', 'Female', 'Unknown')"),
+    ("dq_dim_country_complete", "dim_customers", "WARN",
+     "SELECT count(*) FROM dc WHERE country IS NULL OR country = 'Unknown'"),
+    ("dq_dim_customer_required", "dim_customers", "FAIL",
+     "SELECT count(*) FROM dc WHERE customer_id IS NULL OR first_name IS NULL OR last_name IS NULL"),
+    ("dq_dim_customer_count", "dim_customers", "INFO", "SELECT count(*) FROM dc"),
+]
+_DIM_PRODUCT_CHECKS = [
+    ("dq_dim_product_key_unique", "dim_products", "FAIL",
+     "SELECT count(*) FROM (SELECT product_key FROM dp GROUP BY 1 HAVING count(*) > 1)"),
+    ("dq_dim_product_id_unique", "dim_products", "FAIL",
+     "SELECT count(*) FROM (SELECT product_id FROM dp GROUP BY 1 HAVING count(*) > 1)"),
+    ("dq_dim_category_complete", "dim_products", "WARN",
+     "SELECT count(*) FROM dp WHERE category IS NULL OR subcategory IS NULL"),
+    ("dq_dim_cost", "dim_products", "FAIL", "SELECT count(*) FROM dp WHERE cost IS NULL OR cost < 0"),
+    ("dq_dim_product_required", "dim_products", "FAIL",
+     "SELECT count(*) FROM dp WHERE product_id IS NULL OR product_name IS NULL "
+     "OR product_number IS NULL"),
+    ("dq_dim_product_count", "dim_products", "INFO", "SELECT count(*) FROM dp"),
+]
+_FACT_CHECKS = [
+    ("dq_fact_product_orphans", "fact_sales", "FAIL",
+     "SELECT count(*) FROM fs WHERE product_key IS NULL "
+     "OR product_key NOT IN (SELECT product_key FROM dp)"),
+    ("dq_fact_customer_orphans", "fact_sales", "FAIL",
+     "SELECT count(*) FROM fs WHERE customer_key IS NULL "
+     "OR customer_key NOT IN (SELECT customer_key FROM dc)"),
+    ("dq_fact_ship_order", "fact_sales", "WARN",
+     "SELECT count(*) FROM fs WHERE order_date > shipping_date"),
+    ("dq_fact_due_order", "fact_sales", "WARN", "SELECT count(*) FROM fs WHERE order_date > due_date"),
+    ("dq_fact_arithmetic", "fact_sales", "FAIL",
+     "SELECT count(*) FROM fs WHERE sales_amount IS NULL OR quantity IS NULL OR price IS NULL "
+     "OR sales_amount <= 0 OR quantity <= 0 OR price <= 0 "
+     "OR sales_amount <> CAST(quantity AS BIGINT) * price"),
+    ("dq_fact_count", "fact_sales", "INFO", "SELECT count(*) FROM fs"),
+]
+
+CHECK_SILVER_CUSTOMERS_SQL = _checks_sql(_CUSTOMER_CHECKS, gold.STAR_CTES)
+CHECK_SILVER_PRODUCTS_SQL = _checks_sql(_PRODUCT_CHECKS, gold.STAR_CTES)
+CHECK_SILVER_SALES_SQL = _checks_sql(_SALES_CHECKS, gold.STAR_CTES)
+CHECK_SILVER_ERP_SQL = _checks_sql(_ERP_CHECKS, gold.STAR_CTES)
+CHECK_GOLD_CUSTOMERS_SQL = _checks_sql(_DIM_CUSTOMER_CHECKS, gold.STAR_CTES)
+CHECK_GOLD_PRODUCTS_SQL = _checks_sql(_DIM_PRODUCT_CHECKS, gold.STAR_CTES)
+CHECK_GOLD_FACT_SQL = _checks_sql(_FACT_CHECKS, gold.STAR_CTES)
+CHECK_SILVER_QUALITY_SQL = _checks_sql(
+    _CUSTOMER_CHECKS + _PRODUCT_CHECKS + _SALES_CHECKS + _ERP_CHECKS, gold.STAR_CTES)
+CHECK_GOLD_QUALITY_SQL = _checks_sql(
+    _DIM_CUSTOMER_CHECKS + _DIM_PRODUCT_CHECKS + _FACT_CHECKS, gold.STAR_CTES)
+QUALITY_SUMMARY_SQL = f"""
+SELECT 'silver' AS layer, CAST(coalesce(sum(observed) FILTER (WHERE status = 'FAIL'), 0) AS BIGINT)
+         AS total_issues,
+       coalesce(sum(observed) FILTER (WHERE status = 'FAIL'), 0) = 0 AS passed
+FROM ({CHECK_SILVER_QUALITY_SQL})
+UNION ALL
+SELECT 'gold', CAST(coalesce(sum(observed) FILTER (WHERE status = 'FAIL'), 0) AS BIGINT),
+       coalesce(sum(observed) FILTER (WHERE status = 'FAIL'), 0) = 0
+FROM ({CHECK_GOLD_QUALITY_SQL})
+"""
+FULL_REFRESH_SQL = f"""
+SELECT 'silver' AS layer, * FROM ({CHECK_SILVER_QUALITY_SQL})
+UNION ALL
+SELECT 'gold' AS layer, * FROM ({CHECK_GOLD_QUALITY_SQL})
+"""

@@ -214,30 +214,36 @@ def customer_dedupe_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
 
 AS_OF_SQL = "TIMESTAMP '2026-01-01 00:00:00'"
 
-SILVER_CUSTOMERS_SQL = f"""
-SELECT cst_id, cst_key,
+def customers_cleansed_sql(source: str, keep: str = "") -> str:
+    """Column rules of silver customers over a relation with the bronze columns."""
+    return f"""
+SELECT {keep} cst_id, cst_key,
        trim(cst_firstname, ' ') AS cst_firstname,
        trim(cst_lastname, ' ') AS cst_lastname,
        CASE upper(trim(cst_marital_status, ' ')) WHEN 'M' THEN 'Married' WHEN 'S' THEN 'Single'
             ELSE 'Unknown' END AS cst_marital_status,
        CASE upper(trim(cst_gndr, ' ')) WHEN 'M' THEN 'Male' WHEN 'F' THEN 'Female'
             ELSE 'Unknown' END AS cst_gndr,
-       cst_create_date,
-       {AS_OF_SQL} AS dwh_create_date
-FROM (
+       cst_create_date
+FROM {source}"""
+
+
+SILVER_CUSTOMERS_SQL = f"""
+SELECT *, {AS_OF_SQL} AS dwh_create_date FROM ({customers_cleansed_sql('''(
   SELECT *, row_number() OVER (
            PARTITION BY cst_id
            ORDER BY cst_create_date DESC NULLS LAST, cst_key ASC NULLS FIRST,
                     cst_firstname ASC NULLS FIRST, cst_lastname ASC NULLS FIRST,
                     cst_marital_status ASC NULLS FIRST, cst_gndr ASC NULLS FIRST) AS rn
-  FROM crm_cust_info WHERE cst_id IS NOT NULL)
-WHERE rn = 1
+  FROM crm_cust_info WHERE cst_id IS NOT NULL) WHERE rn = 1''')})
 """
 
 PRODUCT_LINE_SQL = """CASE upper(trim(prd_line, ' ')) WHEN 'R' THEN 'Road' WHEN 'M' THEN 'Mountain'
             WHEN 'S' THEN 'Sport' WHEN 'T' THEN 'Touring' ELSE 'Unknown' END"""
 
-SILVER_PRODUCTS_SQL = f"""
+def silver_products_sql(source: str) -> str:
+    """Silver product versions over a relation with the bronze product columns."""
+    return f"""
 SELECT prd_id,
        replace(substr(raw_key, 1, 5), '-', '_') AS cat_id,
        substr(raw_key, 7) AS prd_key,
@@ -251,11 +257,16 @@ SELECT prd_id,
                        coalesce(prd_cost, 0) ASC NULLS FIRST, {PRODUCT_LINE_SQL} ASC NULLS FIRST)
             AS DATE) - INTERVAL 1 DAY AS TIMESTAMP) AS prd_end_dt,
        {AS_OF_SQL} AS dwh_create_date
-FROM (SELECT *, prd_key AS raw_key, prd_start_dt AS raw_start FROM crm_prd_info)
+FROM (SELECT *, prd_key AS raw_key, prd_start_dt AS raw_start FROM {source})
 """
 
-SILVER_SALES_SQL = f"""
-SELECT sls_ord_num, sls_prd_key, sls_cust_id,
+
+SILVER_PRODUCTS_SQL = silver_products_sql("crm_prd_info")
+
+def sales_cleansed_sql(source: str, keep: str = "") -> str:
+    """Column rules of silver sales over a relation with the bronze sales columns."""
+    return f"""
+SELECT {keep} sls_ord_num, sls_prd_key, sls_cust_id,
        CASE WHEN sls_order_dt = 0 OR length(CAST(sls_order_dt AS VARCHAR)) <> 8 THEN NULL
             ELSE CAST(try_strptime(CAST(sls_order_dt AS VARCHAR), '%Y%m%d') AS DATE) END AS sls_order_dt,
        CAST(try_strptime(CAST(sls_ship_dt AS VARCHAR), '%Y%m%d') AS DATE) AS sls_ship_dt,
@@ -268,9 +279,12 @@ SELECT sls_ord_num, sls_prd_key, sls_cust_id,
        CASE WHEN sls_price IS NULL OR sls_price < 1
             THEN CAST(CAST(sls_sales AS BIGINT) // nullif(abs(CAST(sls_quantity AS BIGINT)), 0)
                       AS INTEGER)
-            ELSE sls_price END AS sls_price,
-       {AS_OF_SQL} AS dwh_create_date
-FROM crm_sales_details
+            ELSE sls_price END AS sls_price
+FROM {source}"""
+
+
+SILVER_SALES_SQL = f"""
+SELECT *, {AS_OF_SQL} AS dwh_create_date FROM ({sales_cleansed_sql("crm_sales_details")})
 """
 
 SILVER_DEMOGRAPHICS_SQL = f"""
