@@ -45,7 +45,15 @@ class MetricCheck:
     metric: Column
 
 
-Check = RowCheck | RepeatedKeyCheck | MetricCheck
+@dataclass(frozen=True)
+class RowCountCheck:
+    """Reports the number of rows."""
+
+    check_id: str
+    severity: str
+
+
+Check = RowCheck | RepeatedKeyCheck | MetricCheck | RowCountCheck
 
 
 def status(observed: Column, severity: Column) -> Column:
@@ -54,36 +62,70 @@ def status(observed: Column, severity: Column) -> Column:
             .otherwise(severity))
 
 
+def _stacked(wide: DataFrame, ids: list[str]) -> DataFrame:
+    pairs = ", ".join(f"'{cid}', `{cid}`" for cid in ids)
+    return wide.selectExpr(f"stack({len(ids)}, {pairs}) as (check_id, observed)")
+
+
+def _count_if(pred: Column) -> Column:
+    return F.count_if(F.coalesce(pred, F.lit(False)))
+
+
 def run_checks(df: DataFrame, table_name: str, checks: Sequence[Check]) -> DataFrame:
     """Evaluates ``checks`` over ``df``; one result row per check, in the given order.
 
     Columns: check_id, table_name, severity, observed (BIGINT), status.
+
+    The first repeated-key check carries the row checks and the row count: one
+    group-by on its key counts rows and predicate hits per key (combined
+    map-side), and a second, tiny aggregation adds them up. Other repeated-key
+    checks get their own group-by; other metrics one plain aggregation.
     """
     order = {c.check_id: i for i, c in enumerate(checks)}
-    fused = [c for c in checks if isinstance(c, (RowCheck, MetricCheck))]
+    key_checks = [c for c in checks if isinstance(c, RepeatedKeyCheck)]
+    row_like = [c for c in checks if isinstance(c, (RowCheck, RowCountCheck))]
+    metrics = [c for c in checks if isinstance(c, MetricCheck)]
     parts: list[DataFrame] = []
-    if fused:
+    if key_checks:
+        first, rest = key_checks[0], key_checks[1:]
+        rows = [c for c in row_like if isinstance(c, RowCheck)]
+        per_key = df.groupBy(*first.keys).agg(
+            F.count(F.lit(1)).alias("__n"),
+            *[_count_if(c.predicate).alias(c.check_id) for c in rows])
+        totals = [F.count_if(F.col("__n") > 1).cast("long").alias(first.check_id)]
+        totals += [F.coalesce(F.sum(c.check_id), F.lit(0)).cast("long").alias(c.check_id)
+                   for c in rows]
+        totals += [F.coalesce(F.sum("__n"), F.lit(0)).cast("long").alias(c.check_id)
+                   for c in row_like if isinstance(c, RowCountCheck)]
+        parts.append(_stacked(per_key.agg(*totals),
+                              [first.check_id] + [c.check_id for c in row_like]))
+        row_like = []
+    else:
+        rest = []
+    plain = row_like + metrics
+    if plain:
         aggs = []
-        for c in fused:
-            expr = (F.count_if(F.coalesce(c.predicate, F.lit(False)))
-                    if isinstance(c, RowCheck) else c.metric)
+        for c in plain:
+            if isinstance(c, RowCheck):
+                expr = _count_if(c.predicate)
+            elif isinstance(c, RowCountCheck):
+                expr = F.count(F.lit(1))
+            else:
+                expr = c.metric
             aggs.append(expr.cast("long").alias(c.check_id))
-        wide = df.agg(*aggs)
-        pairs = ", ".join(f"'{c.check_id}', `{c.check_id}`" for c in fused)
-        parts.append(wide.selectExpr(f"stack({len(fused)}, {pairs}) as (check_id, observed)"))
-    for c in checks:
-        if isinstance(c, RepeatedKeyCheck):
-            repeated = (df.groupBy(*c.keys).agg(F.count(F.lit(1)).alias("__n"))
-                        .agg(F.count_if(F.col("__n") > 1).cast("long").alias("observed")))
-            parts.append(repeated.select(F.lit(c.check_id).alias("check_id"), "observed"))
+        parts.append(_stacked(df.agg(*aggs), [c.check_id for c in plain]))
+    for c in rest:
+        repeated = (df.groupBy(*c.keys).agg(F.count(F.lit(1)).alias("__n"))
+                    .agg(F.count_if(F.col("__n") > 1).cast("long").alias("observed")))
+        parts.append(repeated.select(F.lit(c.check_id).alias("check_id"), "observed"))
     combined = parts[0]
     for p in parts[1:]:
         combined = combined.unionByName(p)
     severity = F.create_map(*[x for c in checks for x in (F.lit(c.check_id), F.lit(c.severity))])
     rank = F.create_map(*[x for c in checks for x in (F.lit(c.check_id), F.lit(order[c.check_id]))])
-    sev = severity[F.col("check_id")]
     return (combined
-            .select("check_id", F.lit(table_name).alias("table_name"), sev.alias("severity"),
+            .select("check_id", F.lit(table_name).alias("table_name"),
+                    severity[F.col("check_id")].alias("severity"),
                     F.coalesce(F.col("observed"), F.lit(0)).cast("long").alias("observed"),
                     rank[F.col("check_id")].alias("__order"))
             .withColumn("status", status(F.col("observed"), F.col("severity")))

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Callable
+from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,3 +33,22 @@ def union_all(parts: list[DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+R = TypeVar("R")
+
+
+def run_concurrently(jobs: dict[str, Callable[[], R]]) -> dict[str, R]:
+    """Runs independent Spark actions from a few driver threads and returns their results.
+
+    Spark schedules jobs submitted from several threads side by side, so
+    independent table writes share the cluster instead of queueing. The first
+    error is raised after every job has finished.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    if len(jobs) <= 1:
+        return {name: job() for name, job in jobs.items()}
+    with ThreadPoolExecutor(max_workers=min(len(jobs), 6)) as pool:
+        futures = {name: pool.submit(job) for name, job in jobs.items()}
+        return {name: f.result() for name, f in futures.items()}

@@ -23,7 +23,7 @@ from tierforge.operators.joins import salted_join
 from tierforge.operators.dedupe import latest_per_key
 from tierforge.operators.ordering import sequence_key
 from tierforge.plans import silver
-from tierforge.plans.common import bronze, run_as_of, ts_literal
+from tierforge.plans.common import bronze, run_as_of, run_concurrently, ts_literal
 from tierforge.schemas import FEED_BY_NAME, FEEDS
 from tierforge.sources.feeds import classify_lines, file_bad_counts, typed_rows
 from tierforge.sources.tables import Warehouse, read_source
@@ -105,11 +105,15 @@ def load_bronze(spark: SparkSession, source_dir: str) -> DataFrame:
     classified = classify_lines(read_feed_lines(spark, source_dir)).persist()
     outcomes = wh.overwrite(file_outcomes(classified), "audit", "feed_loads")
     loaded = outcomes.where(F.col("status") == "LOADED").select("file_path")
-    for feed in FEEDS:
+
+    def load(feed):
         lines = classified.where(F.col("feed") == feed.name).join(loaded, "file_path", "left_semi")
         rows = typed_rows(lines, feed, extra=["file_path"]).withColumnRenamed(
             "file_path", "source_file")
-        wh.overwrite_partitions(rows, "bronze", f"{feed.table}_deliveries", ["source_file"])
+        return lambda: wh.overwrite_partitions(rows, "bronze", f"{feed.table}_deliveries",
+                                               ["source_file"])
+
+    run_concurrently({feed.name: load(feed) for feed in FEEDS})
     classified.unpersist()
     return outcomes.select("file_path", "feed", "delivered_at", "rows_loaded", "rows_rejected",
                            "status")
@@ -297,13 +301,16 @@ def apply_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
     classified = classify_lines(lines).persist()
     snapshot = silver.silver_rows(spark, source_dir, "crm_cust_info")
     customers = applied_customers_rows(snapshot, delivered_customers(classified))
-    merged = wh.overwrite(customers, "silver", "customers_applied")
-    wh.overwrite(applied_products(spark, source_dir, classified, as_of), "silver",
-                 "products_applied")
     stamp = ts_literal(as_of).alias(silver.AUDIT_COL)
     sales = (delivered_sales_rows(lines, keep=("file_path",)).select("*", stamp)
              .withColumnRenamed("file_path", "source_file"))
-    wh.overwrite_partitions(sales, "silver", "sales_delivered", ["source_file"])
+    products = applied_products(spark, source_dir, classified, as_of)
+    writes = {
+        "customers": lambda: wh.overwrite(customers, "silver", "customers_applied"),
+        "products": lambda: wh.overwrite(products, "silver", "products_applied"),
+        "sales": lambda: wh.overwrite_partitions(sales, "silver", "sales_delivered",
+                                                 ["source_file"]),
+    }
     erp = {
         "CUST_AZ12": ("demographics_delivered",
                       lambda df: silver.cleanse_demographics(df, as_of, keep=("file_path",))),
@@ -313,14 +320,16 @@ def apply_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
                         lambda df: df.select("file_path", "id", "cat", "subcat", "maintenance")),
     }
     for feed_name, (table, rule) in erp.items():
-        rows = rule(accepted_rows(classified, feed_name)).select("*", stamp)
-        wh.overwrite_partitions(rows.withColumnRenamed("file_path", "source_file"), "silver",
-                                table, ["source_file"])
+        rows = rule(accepted_rows(classified, feed_name)).select("*", stamp).withColumnRenamed(
+            "file_path", "source_file")
+        writes[feed_name] = (lambda r, t: lambda: wh.overwrite_partitions(
+            r, "silver", t, ["source_file"]))(rows, table)
     applied = file_bad_counts(classified).withColumn(
         "applied", F.col("bad_lines") <= MAX_BAD_LINES)
-    wh.overwrite(applied, "audit", "applied_files")
+    writes["applied_files"] = lambda: wh.overwrite(applied, "audit", "applied_files")
+    done = run_concurrently(writes)
     classified.unpersist()
-    return merged
+    return done["customers"]
 
 
 def applied_products(spark: SparkSession, source_dir: str, classified: DataFrame,

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tierforge.plans import gold, silver
-from tierforge.plans.common import run_as_of
+from tierforge.plans.common import run_as_of, run_concurrently
 from tierforge.schemas import BRONZE_TABLES, source_system
 from tierforge.sources.tables import Warehouse, source_fingerprint
 
@@ -123,10 +123,13 @@ def publish_star(spark: SparkSession, load: SilverLoad) -> dict[str, DataFrame]:
     wh = load.warehouse
     wh.mark_built("gold", "")
     t = load.tables()
-    dc = wh.overwrite(gold.dim_customers_rows(t["crm_cust_info"], t["erp_cust_az12"],
-                                              t["erp_loc_a101"]), "gold", "dim_customers")
-    dp = wh.overwrite(gold.dim_products_rows(t["crm_prd_info"], t["erp_px_cat_g1v2"]),
-                      "gold", "dim_products")
+    dims = run_concurrently({
+        "dim_customers": lambda: wh.overwrite(gold.dim_customers_rows(
+            t["crm_cust_info"], t["erp_cust_az12"], t["erp_loc_a101"]), "gold", "dim_customers"),
+        "dim_products": lambda: wh.overwrite(gold.dim_products_rows(
+            t["crm_prd_info"], t["erp_px_cat_g1v2"]), "gold", "dim_products"),
+    })
+    dc, dp = dims["dim_customers"], dims["dim_products"]
     fact = wh.overwrite(gold.fact_sales_rows(t["crm_sales_details"], dp, dc), "gold", "fact_sales")
     for name in GOLD_TABLES:
         wh.register("gold", name)

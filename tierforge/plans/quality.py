@@ -18,7 +18,8 @@ from tierforge.functions.amounts import amount_broken
 from tierforge.functions.dates import ORDER_DATE_MAX, ORDER_DATE_MIN
 from tierforge.functions.text import is_blank, norm, starts_with_space
 from tierforge.operators.checks import (
-    FAIL, INFO, WARN, MetricCheck, RepeatedKeyCheck, RowCheck, run_checks, summarize, union_results)
+    FAIL, INFO, WARN, MetricCheck, RepeatedKeyCheck, RowCheck, RowCountCheck, run_checks, summarize,
+    union_results)
 from tierforge.plans import gold, layers, silver
 from tierforge.plans.common import run_as_of
 
@@ -100,7 +101,7 @@ def dim_customer_checks():
         RowCheck("dq_dim_customer_required", FAIL,
                  _any(F.col("customer_id").isNull(), F.col("first_name").isNull(),
                       F.col("last_name").isNull())),
-        MetricCheck("dq_dim_customer_count", INFO, F.count(F.lit(1))),
+        RowCountCheck("dq_dim_customer_count", INFO),
     ]
 
 
@@ -114,7 +115,7 @@ def dim_product_checks():
         RowCheck("dq_dim_product_required", FAIL,
                  _any(F.col("product_id").isNull(), F.col("product_name").isNull(),
                       F.col("product_number").isNull())),
-        MetricCheck("dq_dim_product_count", INFO, F.count(F.lit(1))),
+        RowCountCheck("dq_dim_product_count", INFO),
     ]
 
 
@@ -126,7 +127,7 @@ def fact_checks():
         RowCheck("dq_fact_ship_order", WARN, order > F.col("shipping_date")),
         RowCheck("dq_fact_due_order", WARN, order > F.col("due_date")),
         RowCheck("dq_fact_arithmetic", FAIL, amount_broken("sales_amount", "quantity", "price")),
-        MetricCheck("dq_fact_count", INFO, F.count(F.lit(1))),
+        RowCountCheck("dq_fact_count", INFO),
     ]
 
 

@@ -17,6 +17,9 @@ from tierforge.config import warehouse_for_source
 
 LAYERS = ("bronze", "silver", "gold")
 
+# Catalog tables this process pointed at a folder, per session: (session, name) -> folder.
+_REGISTERED: dict[tuple[int, str], str] = {}
+
 
 # Tables large enough that a scan split into fewer tasks than the cluster's
 # cores is worth spreading before the row-wise work.
@@ -98,16 +101,33 @@ class Warehouse:
     def append(self, df: DataFrame, layer: str, table: str) -> None:
         df.write.mode("append").parquet(self.path(layer, table))
 
+    def _hadoop_path(self, layer: str, name: str):
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(self.path(layer, name))
+        return path, path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+
     def mark_built(self, layer: str, fingerprint: str) -> None:
-        """Records which inputs the layer's tables were last built from ('' while rebuilding)."""
-        (self.spark.createDataFrame([(fingerprint,)], "fingerprint string")
-         .coalesce(1).write.mode("overwrite").parquet(self.path(layer, "_built_from")))
+        """Records which inputs the layer's tables were last built from ('' while rebuilding).
+
+        The marker is one small text file, written through the cluster file system.
+        """
+        path, fs = self._hadoop_path(layer, "_BUILT_FROM")
+        out = fs.create(path, True)
+        try:
+            out.writeBytes(fingerprint)  # a hex digest: plain ASCII
+        finally:
+            out.close()
 
     def built_from(self, layer: str) -> str | None:
-        if not self.exists(layer, "_built_from"):
+        path, fs = self._hadoop_path(layer, "_BUILT_FROM")
+        if not fs.exists(path):
             return None
-        row = self.read(layer, "_built_from").first()
-        return row["fingerprint"] if row else None
+        stream = fs.open(path)
+        try:
+            return self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(
+                stream, "US-ASCII")
+        finally:
+            stream.close()
 
     def is_current(self, layer: str, fingerprint: str) -> bool:
         """True when the layer was completely built from inputs with this fingerprint."""
@@ -120,8 +140,14 @@ class Warehouse:
     def register(self, layer: str, table: str) -> str:
         """Points catalog table ``layer.table`` at this warehouse's folder."""
         name = f"{layer}.{table}"
+        location = self.path(layer, table)
+        key = (id(self.spark), name)
+        if _REGISTERED.get(key) == location and self.spark.catalog.tableExists(name):
+            self.spark.sql(f"REFRESH TABLE {name}")
+            return name
         self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {layer}")
         drop_catalog_object(self.spark, name)
+        _REGISTERED[key] = location
         location = self.path(layer, table).replace("'", "\\'")
         self.spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{location}'")
         return name
@@ -129,6 +155,7 @@ class Warehouse:
 
 def drop_catalog_object(spark: SparkSession, name: str) -> None:
     """Drops the view or external table called ``name``, if any (never the data files)."""
+    _REGISTERED.pop((id(spark), name), None)
     if not spark.catalog.tableExists(name):
         return
     kind = spark.catalog.getTable(name).tableType
