@@ -49,3 +49,17 @@ def test_reports_in_contract_order(spark, sf001):
     assert rows[0]["year"] is None
     years = [(r["year"], r["month"]) for r in rows[1:]]
     assert years == sorted(years)
+
+
+def test_fact_with_salted_hot_keys_matches_sql(spark, sf001):
+    # A low threshold makes the trade account and the busiest products hot.
+    spark.conf.set("spark.tierforge.hotKeyRows", "1000")
+    spark.conf.set("spark.tierforge.saltBuckets", "8")
+    try:
+        star = gold.star_from_source(spark, sf001)
+        plan = star.fact_sales._jdf.queryExecution().optimizedPlan().toString()
+        assert "__salt" in plan
+        assert_same_rows(star.fact_sales, duck(sf001), gold.FACT_SALES_SQL)
+    finally:
+        spark.conf.unset("spark.tierforge.hotKeyRows")
+        spark.conf.unset("spark.tierforge.saltBuckets")

@@ -9,8 +9,12 @@ recording it in the run log (``audit/load_runs``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import time
+import uuid
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tierforge.operators.aggregates import row_counts
 from tierforge.operators.profile import approx_column_distincts as _approx
@@ -20,8 +24,9 @@ from tierforge.plans import gold, quality, silver
 from tierforge.plans.layers import (
     GOLD_TABLES, current_silver, current_star, publish_star, published_star, run_silver_load)
 from tierforge.plans.common import bronze, run_as_of, union_all
-from tierforge.schemas import BRONZE, BRONZE_TABLES, TEXT_LIMIT
-from tierforge.sources.tables import drop_catalog_object, read_source
+from tierforge.schemas import BRONZE, BRONZE_TABLES, FEEDS, TEXT_LIMIT
+from tierforge.sources.csv import FeedRejected, read_feed
+from tierforge.sources.tables import Warehouse, drop_catalog_object, read_source
 
 def load_silver_layer(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rebuilds silver from the extract; one row per table with the rows written."""
@@ -77,6 +82,49 @@ def full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     return load.warehouse.overwrite(results, "audit", "check_results")
 
 
+def load_bronze_from_files(spark: SparkSession, feed_dir: str, warehouse: Warehouse,
+                           max_errors: int = 10) -> DataFrame:
+    """Reloads the six bronze tables from feed files under ``feed_dir``, CRM first, then ERP.
+
+    Each table is replaced by the rows of its feed's ``<feed>*.csv`` files.
+    The load stops at the first refused file and rethrows the error after
+    logging it. Returns the run log: table, rows, seconds, status, error.
+    """
+    warehouse.create_namespaces()
+    audit = []
+    for feed in FEEDS:
+        started = time.monotonic()
+        try:
+            rows = read_feed(spark, feed_dir, feed, max_errors)
+            obs = Observation(f"bronze_{feed.table}_{uuid.uuid4().hex}")
+            warehouse.overwrite(rows.observe(obs, F.count(F.lit(1)).alias("rows")),
+                                "bronze", feed.table)
+            warehouse.register("bronze", feed.table)
+            audit.append(("bronze", feed.source_system, feed.table, int(obs.get["rows"]),
+                          time.monotonic() - started, "OK", None))
+        except Exception as exc:
+            audit.append(("bronze", feed.source_system, feed.table, None,
+                          time.monotonic() - started, "FAILED", str(exc)[:2000]))
+            break
+    log = spark.createDataFrame(audit, BRONZE_AUDIT_SCHEMA)
+    warehouse.append(log, "audit", "bronze_runs")
+    if audit[-1][5] == "FAILED":
+        raise FeedRejected(audit[-1][6]) if "bad lines" in audit[-1][6] else RuntimeError(
+            audit[-1][6])
+    return log
+
+
+BRONZE_AUDIT_SCHEMA = T.StructType([
+    T.StructField("layer", T.StringType()),
+    T.StructField("source_system", T.StringType()),
+    T.StructField("table_name", T.StringType()),
+    T.StructField("rows", T.LongType()),
+    T.StructField("seconds", T.DoubleType()),
+    T.StructField("status", T.StringType()),
+    T.StructField("error", T.StringType()),
+])
+
+
 def layer_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Row counts of the six bronze tables and of their silver models."""
     bronze_counts = row_counts({t: bronze(spark, source_dir, t) for t in BRONZE_TABLES})
