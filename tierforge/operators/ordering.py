@@ -15,10 +15,12 @@ values, found by an equi-join on a unique key (no skew whatever the groups).
 
 from __future__ import annotations
 
+import threading
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tierforge.config import checkpoint_dir
@@ -30,6 +32,32 @@ _OFFSET = "__offset"
 _POS_BITS = 33  # monotonically_increasing_id keeps the row number in the low 33 bits
 
 
+_scopes: list[list[str]] = []
+_scopes_lock = threading.Lock()
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Deletes, on exit, the scratch folders that ``materialize`` wrote inside the scope.
+
+    Use it around a job whose final tables are written before the scope ends;
+    DataFrames still reading the scratch data must not outlive it.
+    """
+    created: list[str] = []
+    with _scopes_lock:
+        _scopes.append(created)
+    try:
+        yield
+    finally:
+        with _scopes_lock:
+            _scopes.remove(created)
+        jvm = spark.sparkContext._jvm
+        conf = spark.sparkContext._jsc.hadoopConfiguration()
+        for path in created:
+            hpath = jvm.org.apache.hadoop.fs.Path(path)
+            hpath.getFileSystem(conf).delete(hpath, True)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Writes the rows as Parquet under the session's checkpoint folder and reads them back.
 
@@ -39,6 +67,9 @@ def materialize(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     path = f"{checkpoint_dir(spark).rstrip('/')}/tierforge-{uuid.uuid4().hex}"
     df.write.parquet(path)
+    with _scopes_lock:
+        if _scopes:
+            _scopes[-1].append(path)
     return spark.read.parquet(path)
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tierforge.operators.joins import salted_join
 from tierforge.operators.dedupe import latest_per_key
-from tierforge.operators.ordering import sequence_key
+from tierforge.operators.ordering import scratch_scope, sequence_key
 from tierforge.plans import silver
 from tierforge.plans.common import bronze, run_as_of, run_concurrently, ts_literal
 from tierforge.schemas import FEED_BY_NAME, FEEDS
@@ -295,6 +295,11 @@ def apply_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
     and ERP rows (partition per source file, dynamic overwrite), and the list of
     applied and refused files. Re-applying gives the same tables.
     """
+    with scratch_scope(spark):
+        return _apply_deliveries(spark, source_dir)
+
+
+def _apply_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = Warehouse.for_source(spark, source_dir)
     as_of = run_as_of(spark, None)
     lines = read_feed_lines(spark, source_dir)
@@ -343,8 +348,9 @@ def apply_product_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
     """Writes silver product versions with the delivered versions merged in."""
     wh = Warehouse.for_source(spark, source_dir)
     classified = classify_lines(read_feed_lines(spark, source_dir))
-    rows = applied_products(spark, source_dir, classified, run_as_of(spark, None))
-    return wh.overwrite(rows, "silver", "products_applied")
+    with scratch_scope(spark):
+        rows = applied_products(spark, source_dir, classified, run_as_of(spark, None))
+        return wh.overwrite(rows, "silver", "products_applied")
 
 
 def customer_history_scd2(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -408,10 +414,10 @@ def incremental_dimension_keys(spark: SparkSession, source_dir: str) -> DataFram
         F.min("prd_start_dt").alias("__order"))
     prd_delivered = accepted_rows(classified, "prd_info").where(F.col("prd_key").isNotNull()).select(
         F.col("prd_key").alias("natural_key"), F.col("delivered_at").alias("first_seen"))
-    customers = key_registry_rows(existing, cust_snapshot, cust_delivered, "customer")
-    products = key_registry_rows(existing, prd_snapshot, prd_delivered, "product")
-    registry = customers.unionByName(products)
-    staged = wh.overwrite(registry, "gold", "key_registry_next")
+    with scratch_scope(spark):
+        customers = key_registry_rows(existing, cust_snapshot, cust_delivered, "customer")
+        products = key_registry_rows(existing, prd_snapshot, prd_delivered, "product")
+        staged = wh.overwrite(customers.unionByName(products), "gold", "key_registry_next")
     return wh.overwrite(staged, "gold", "key_registry")
 
 

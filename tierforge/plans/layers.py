@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tierforge.plans import gold, silver
+from tierforge.operators.ordering import scratch_scope
 from tierforge.plans.common import run_as_of, run_concurrently
 from tierforge.schemas import BRONZE_TABLES, source_system
 from tierforge.sources.tables import Warehouse, source_fingerprint
@@ -85,9 +86,11 @@ def run_silver_load(spark: SparkSession, source_dir: str,
         for table in BRONZE_TABLES:
             started = time.monotonic()
             try:
-                rows = silver.silver_rows(spark, source_dir, table, stamp)
-                obs = Observation(f"silver_{table}_{run_id}")
-                wh.overwrite(rows.observe(obs, F.count(F.lit(1)).alias("rows")), "silver", table)
+                with scratch_scope(spark):
+                    rows = silver.silver_rows(spark, source_dir, table, stamp)
+                    obs = Observation(f"silver_{table}_{run_id}")
+                    wh.overwrite(rows.observe(obs, F.count(F.lit(1)).alias("rows")),
+                                 "silver", table)
                 written = int(obs.get["rows"])
                 wh.register("silver", table)
                 audit.append((run_id, "silver", source_system(table), table, written,
@@ -123,6 +126,12 @@ def publish_star(spark: SparkSession, load: SilverLoad) -> dict[str, DataFrame]:
     wh = load.warehouse
     wh.mark_built("gold", "")
     t = load.tables()
+    with scratch_scope(spark):
+        return _write_star(spark, wh, t, load.fingerprint)
+
+
+def _write_star(spark: SparkSession, wh: Warehouse, t: dict[str, DataFrame],
+                fingerprint: str) -> dict[str, DataFrame]:
     dims = run_concurrently({
         "dim_customers": lambda: wh.overwrite(gold.dim_customers_rows(
             t["crm_cust_info"], t["erp_cust_az12"], t["erp_loc_a101"]), "gold", "dim_customers"),
@@ -133,7 +142,7 @@ def publish_star(spark: SparkSession, load: SilverLoad) -> dict[str, DataFrame]:
     fact = wh.overwrite(gold.fact_sales_rows(t["crm_sales_details"], dp, dc), "gold", "fact_sales")
     for name in GOLD_TABLES:
         wh.register("gold", name)
-    wh.mark_built("gold", load.fingerprint)
+    wh.mark_built("gold", fingerprint)
     return {"dim_customers": dc, "dim_products": dp, "fact_sales": fact}
 
 

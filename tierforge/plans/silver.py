@@ -23,7 +23,7 @@ from tierforge.functions import (
     standardize_country, start_of_day, strip_prefix, trim_spaces)
 from tierforge.functions.dates import day_before
 from tierforge.operators.dedupe import latest_per_key, superseded_rows
-from tierforge.operators.ordering import next_in_group
+from tierforge.operators.ordering import next_in_group, scratch_scope
 from tierforge.plans.common import bronze, run_as_of, ts_literal
 from tierforge.sources.tables import Warehouse
 
@@ -165,7 +165,8 @@ def silver_tables(spark: SparkSession, source_dir: str,
 def _build(spark: SparkSession, source_dir: str, table: str,
            as_of: _dt.datetime | None) -> DataFrame:
     wh = Warehouse.for_source(spark, source_dir)
-    return wh.overwrite(silver_rows(spark, source_dir, table, as_of), "silver", table)
+    with scratch_scope(spark):
+        return wh.overwrite(silver_rows(spark, source_dir, table, as_of), "silver", table)
 
 
 def build_silver_customers(spark: SparkSession, source_dir: str,
