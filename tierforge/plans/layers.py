@@ -112,7 +112,7 @@ def current_silver(spark: SparkSession, source_dir: str) -> SilverLoad:
     fingerprint = extract_fingerprint(spark, source_dir)
     if wh.is_current("silver", fingerprint):
         for table in BRONZE_TABLES:
-            wh.register("silver", table)
+            wh.register("silver", table, rewritten=False)
         return SilverLoad(wh, "", [], fingerprint)
     return run_silver_load(spark, source_dir)
 
@@ -154,7 +154,7 @@ def current_star(spark: SparkSession, source_dir: str) -> gold.Star:
         publish_star(spark, current_silver(spark, source_dir))
     else:
         for name in GOLD_TABLES:
-            wh.register("gold", name)
+            wh.register("gold", name, rewritten=False)
     return published_star(spark)
 
 

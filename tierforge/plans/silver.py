@@ -166,7 +166,9 @@ def _build(spark: SparkSession, source_dir: str, table: str,
            as_of: _dt.datetime | None) -> DataFrame:
     wh = Warehouse.for_source(spark, source_dir)
     with scratch_scope(spark):
-        return wh.overwrite(silver_rows(spark, source_dir, table, as_of), "silver", table)
+        written = wh.overwrite(silver_rows(spark, source_dir, table, as_of), "silver", table)
+    wh.register("silver", table)
+    return written
 
 
 def build_silver_customers(spark: SparkSession, source_dir: str,

@@ -137,13 +137,18 @@ class Warehouse:
         for layer in LAYERS:
             self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {layer}")
 
-    def register(self, layer: str, table: str) -> str:
-        """Points catalog table ``layer.table`` at this warehouse's folder."""
+    def register(self, layer: str, table: str, rewritten: bool = True) -> str:
+        """Points catalog table ``layer.table`` at this warehouse's folder.
+
+        ``rewritten`` says the folder's files were just replaced, so cached
+        file listings of the catalog table must be dropped.
+        """
         name = f"{layer}.{table}"
         location = self.path(layer, table)
         key = (id(self.spark), name)
         if _REGISTERED.get(key) == location and self.spark.catalog.tableExists(name):
-            self.spark.sql(f"REFRESH TABLE {name}")
+            if rewritten:
+                self.spark.sql(f"REFRESH TABLE {name}")
             return name
         self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {layer}")
         drop_catalog_object(self.spark, name)
