@@ -25,6 +25,8 @@ CASES = [
     (reports.category_hierarchy, reports.CATEGORY_HIERARCHY_SQL),
     (reports.distinct_marital_status, reports.DISTINCT_MARITAL_STATUS_SQL),
     (reports.distinct_erp_gender, reports.DISTINCT_ERP_GENDER_SQL),
+    (reports.customer_age_bands, reports.CUSTOMER_AGE_BANDS_SQL),
+    (reports.shipping_performance, reports.SHIPPING_PERFORMANCE_SQL),
 ]
 
 

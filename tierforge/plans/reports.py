@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tierforge.operators.aggregates import distinct_values, value_counts
 from tierforge.plans import gold, layers, silver
+from tierforge.plans.common import run_as_of
 
 TOP_N = 10
 
@@ -119,6 +120,47 @@ def category_hierarchy_rows(dim_products: DataFrame) -> DataFrame:
             .orderBy(F.col("category").asc_nulls_first(), F.col("subcategory").asc_nulls_first()))
 
 
+# Upper bounds (exclusive) of the age bands, in years at the run date.
+AGE_BANDS = ((18, "0-17"), (30, "18-29"), (45, "30-44"), (60, "45-59"), (75, "60-74"))
+OLDEST_BAND = "75+"
+
+
+def age_band(birthdate, as_of) -> "F.Column":
+    """Age band at ``as_of`` from a birth date; 'Unknown' without one."""
+    years = F.floor(F.months_between(F.lit(as_of.date()), birthdate) / 12)
+    expr = F.when(birthdate.isNull(), F.lit("Unknown"))
+    for upper, label in AGE_BANDS:
+        expr = expr.when(years < upper, F.lit(label))
+    return expr.otherwise(F.lit(OLDEST_BAND))
+
+
+def customer_age_band_rows(fact: DataFrame, dim_customers: DataFrame, as_of) -> DataFrame:
+    """Customers, sales lines and sales per age band (fan-out rows count as customers)."""
+    per_key = _per_key(fact, "customer_key")
+    customers = dim_customers.select("customer_key", age_band(F.col("birthdate"), as_of)
+                                     .alias("age_band"))
+    joined = customers.join(per_key, "customer_key", "left")
+    return (joined.groupBy("age_band")
+            .agg(F.count(F.lit(1)).cast("long").alias("customers"),
+                 F.coalesce(F.sum("__lines"), F.lit(0)).cast("long").alias("transaction_count"),
+                 F.sum("__sales").alias("total_sales"))
+            .orderBy("age_band"))
+
+
+def shipping_performance_rows(fact: DataFrame) -> DataFrame:
+    """Per month of order date: lines, shipped lines, days to ship, lines shipped after due."""
+    days = F.datediff("shipping_date", "order_date")
+    return (fact.where(F.col("order_date").isNotNull())
+            .groupBy(F.year("order_date").alias("year"), F.month("order_date").alias("month"))
+            .agg(F.count(F.lit(1)).cast("long").alias("lines"),
+                 F.count("shipping_date").cast("long").alias("shipped_lines"),
+                 F.avg(days).alias("avg_days_to_ship"),
+                 F.max(days).alias("max_days_to_ship"),
+                 F.count_if(F.col("shipping_date") > F.col("due_date")).cast("long")
+                 .alias("shipped_after_due"))
+            .orderBy("year", "month"))
+
+
 # Jobs over a raw extract ---------------------------------------------------
 
 
@@ -168,6 +210,17 @@ def customer_sales_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return customer_sales_summary_rows(layers.current_star(spark, source_dir).fact_sales)
 
 
+def customer_age_bands(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers, sales lines and sales per age band at the run date."""
+    star = layers.current_star(spark, source_dir)
+    return customer_age_band_rows(star.fact_sales, star.dim_customers, run_as_of(spark, None))
+
+
+def shipping_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order-to-ship days and late shipments per month of order date."""
+    return shipping_performance_rows(layers.current_star(spark, source_dir).fact_sales)
+
+
 def order_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per order number: lines, distinct products, units and cleansed sales."""
     return order_totals_rows(silver.silver_rows(spark, source_dir, "crm_sales_details"))
@@ -292,3 +345,32 @@ SELECT DISTINCT cst_marital_status FROM ({silver.SILVER_CUSTOMERS_SQL})
 DISTINCT_ERP_GENDER_SQL = f"""
 SELECT DISTINCT gen FROM ({silver.SILVER_DEMOGRAPHICS_SQL})
 """
+
+CUSTOMER_AGE_BANDS_SQL = f"""{_W}
+SELECT age_band, CAST(count(*) AS BIGINT) AS customers,
+       CAST(coalesce(sum(n), 0) AS BIGINT) AS transaction_count, CAST(sum(s) AS BIGINT) AS total_sales
+FROM (
+  SELECT c.customer_key,
+         CASE WHEN c.birthdate IS NULL THEN 'Unknown'
+              WHEN date_sub('year', c.birthdate, DATE '2026-01-01') < 18 THEN '0-17'
+              WHEN date_sub('year', c.birthdate, DATE '2026-01-01') < 30 THEN '18-29'
+              WHEN date_sub('year', c.birthdate, DATE '2026-01-01') < 45 THEN '30-44'
+              WHEN date_sub('year', c.birthdate, DATE '2026-01-01') < 60 THEN '45-59'
+              WHEN date_sub('year', c.birthdate, DATE '2026-01-01') < 75 THEN '60-74'
+              ELSE '75+' END AS age_band,
+         f.n, f.s
+  FROM dc c
+  LEFT JOIN (SELECT customer_key, count(*) AS n, sum(sales_amount) AS s FROM fs
+             WHERE customer_key IS NOT NULL GROUP BY customer_key) f
+    ON f.customer_key = c.customer_key)
+GROUP BY age_band ORDER BY age_band
+"""
+
+SHIPPING_PERFORMANCE_SQL = f"""{_W}
+SELECT CAST(year(order_date) AS INTEGER) AS year, CAST(month(order_date) AS INTEGER) AS month,
+       CAST(count(*) AS BIGINT) AS lines, CAST(count(shipping_date) AS BIGINT) AS shipped_lines,
+       avg(date_diff('day', order_date, shipping_date)) AS avg_days_to_ship,
+       CAST(max(date_diff('day', order_date, shipping_date)) AS INTEGER) AS max_days_to_ship,
+       CAST(count(*) FILTER (WHERE shipping_date > due_date) AS BIGINT) AS shipped_after_due
+FROM fs WHERE order_date IS NOT NULL GROUP BY 1, 2 ORDER BY 1, 2
+"""
