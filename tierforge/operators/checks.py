@@ -45,6 +45,15 @@ class MetricCheck:
     metric: Column
 
 
+@dataclass(frozen=True)
+class ValueCheck:
+    """Reports a count computed by its own small DataFrame (one row, one column)."""
+
+    check_id: str
+    severity: str
+    value: DataFrame
+
+
 @dataclass(frozen=True)
 class RowCountCheck:
     """Reports the number of rows."""
@@ -53,7 +62,7 @@ class RowCountCheck:
     severity: str
 
 
-Check = RowCheck | RepeatedKeyCheck | MetricCheck | RowCountCheck
+Check = RowCheck | RepeatedKeyCheck | MetricCheck | RowCountCheck | ValueCheck
 
 
 def status(observed: Column, severity: Column) -> Column:
@@ -118,6 +127,10 @@ def run_checks(df: DataFrame, table_name: str, checks: Sequence[Check]) -> DataF
         repeated = (df.groupBy(*c.keys).agg(F.count(F.lit(1)).alias("__n"))
                     .agg(F.count_if(F.col("__n") > 1).cast("long").alias("observed")))
         parts.append(repeated.select(F.lit(c.check_id).alias("check_id"), "observed"))
+    for c in checks:
+        if isinstance(c, ValueCheck):
+            parts.append(c.value.select(F.lit(c.check_id).alias("check_id"),
+                                        F.col(c.value.columns[0]).cast("long").alias("observed")))
     combined = parts[0]
     for p in parts[1:]:
         combined = combined.unionByName(p)
@@ -132,6 +145,19 @@ def run_checks(df: DataFrame, table_name: str, checks: Sequence[Check]) -> DataF
             .orderBy("__order").drop("__order"))
 
 
+def unmatched_rows(df: DataFrame, key: str, reference_keys: DataFrame) -> DataFrame:
+    """One-value frame: rows of ``df`` whose ``key`` is NULL or absent from ``reference_keys``.
+
+    Rows are first counted per key value (combined map-side, so a key held by
+    a third of the rows arrives as one row per task); only the per-key counts
+    meet the reference keys in an anti join.
+    """
+    per_key = df.groupBy(F.col(key).alias("__k")).agg(F.count(F.lit(1)).alias("__n"))
+    ref = reference_keys.select(F.col(reference_keys.columns[0]).alias("__r")).distinct()
+    missing = per_key.join(ref, per_key["__k"] == ref["__r"], "left_anti")
+    return missing.agg(F.coalesce(F.sum("__n"), F.lit(0)).cast("long").alias("observed"))
+
+
 def union_results(results: Sequence[DataFrame]) -> DataFrame:
     out = results[0]
     for r in results[1:]:

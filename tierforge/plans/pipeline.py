@@ -28,6 +28,7 @@ from tierforge.schemas import BRONZE, BRONZE_TABLES, FEEDS, TEXT_LIMIT
 from tierforge.sources.csv import FeedRejected, read_feed
 from tierforge.sources.tables import Warehouse, drop_catalog_object, read_source
 
+
 def load_silver_layer(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rebuilds silver from the extract; one row per table with the rows written."""
     load = run_silver_load(spark, source_dir)

@@ -18,8 +18,8 @@ from tierforge.functions.amounts import amount_broken
 from tierforge.functions.dates import ORDER_DATE_MAX, ORDER_DATE_MIN
 from tierforge.functions.text import is_blank, norm, starts_with_space
 from tierforge.operators.checks import (
-    FAIL, INFO, WARN, MetricCheck, RepeatedKeyCheck, RowCheck, RowCountCheck, run_checks, summarize,
-    union_results)
+    FAIL, INFO, WARN, MetricCheck, RepeatedKeyCheck, RowCheck, RowCountCheck, ValueCheck, run_checks,
+    summarize, union_results, unmatched_rows)
 from tierforge.plans import gold, layers, silver
 from tierforge.plans.common import run_as_of
 
@@ -119,11 +119,13 @@ def dim_product_checks():
     ]
 
 
-def fact_checks():
+def fact_checks(dim_products: DataFrame, dim_customers: DataFrame, fact: DataFrame):
     order = F.col("order_date")
     return [
-        RowCheck("dq_fact_product_orphans", FAIL, F.col("__product_missing")),
-        RowCheck("dq_fact_customer_orphans", FAIL, F.col("__customer_missing")),
+        ValueCheck("dq_fact_product_orphans", FAIL,
+                   unmatched_rows(fact, "product_key", dim_products.select("product_key"))),
+        ValueCheck("dq_fact_customer_orphans", FAIL,
+                   unmatched_rows(fact, "customer_key", dim_customers.select("customer_key"))),
         RowCheck("dq_fact_ship_order", WARN, order > F.col("shipping_date")),
         RowCheck("dq_fact_due_order", WARN, order > F.col("due_date")),
         RowCheck("dq_fact_arithmetic", FAIL, amount_broken("sales_amount", "quantity", "price")),
@@ -131,22 +133,6 @@ def fact_checks():
     ]
 
 
-def with_orphan_flags(fact: DataFrame, dim_products: DataFrame,
-                      dim_customers: DataFrame) -> DataFrame:
-    """Flags fact rows whose key is NULL or matches no dimension row.
-
-    The dimension sides are reduced to their distinct keys first, so the left
-    joins never multiply fact rows.
-    """
-    pk = dim_products.select(F.col("product_key").alias("__pk")).distinct()
-    ck = dim_customers.select(F.col("customer_key").alias("__ck")).distinct()
-    flagged = (fact.join(pk, fact["product_key"] == pk["__pk"], "left")
-               .join(ck, fact["customer_key"] == ck["__ck"], "left"))
-    return (flagged.withColumn("__product_missing", F.col("__pk").isNull())
-            .withColumn("__customer_missing", F.col("__ck").isNull())
-            .drop("__pk", "__ck"))
-
-
 # Suites over given tables ------------------------------------------------
 
 
@@ -167,11 +153,12 @@ def erp_results(tables: dict[str, DataFrame], as_of: _dt.datetime) -> DataFrame:
 
 
 def gold_suite(star: gold.Star) -> dict[str, DataFrame]:
-    fact = with_orphan_flags(star.fact_sales, star.dim_products, star.dim_customers)
+    fact = star.fact_sales
     return {
         "customers": run_checks(star.dim_customers, "dim_customers", dim_customer_checks()),
         "products": run_checks(star.dim_products, "dim_products", dim_product_checks()),
-        "fact": run_checks(fact, "fact_sales", fact_checks()),
+        "fact": run_checks(fact, "fact_sales",
+                           fact_checks(star.dim_products, star.dim_customers, fact)),
     }
 
 
@@ -227,9 +214,7 @@ def check_gold_products(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def check_gold_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     """Six checks on the sales fact."""
-    star = layers.current_star(spark, source_dir)
-    fact = with_orphan_flags(star.fact_sales, star.dim_products, star.dim_customers)
-    return run_checks(fact, "fact_sales", fact_checks())
+    return gold_suite(layers.current_star(spark, source_dir))["fact"]
 
 
 def suite_summary(silver_checks: DataFrame, gold_checks: DataFrame) -> DataFrame:
