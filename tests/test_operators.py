@@ -66,6 +66,8 @@ def test_salted_join_equals_plain_join(spark):
         plain = big.join(small, big["key"] == small["k"], how).collect()
         salted = salted_join(big, small, big["key"], small["k"], how, hot_rows=50, buckets=4).collect()
         assert canon_rows(salted) == canon_rows(plain)
+        nulls_spread = salted_join(big, small, big["key"], small["k"], how, buckets=4, hot=[])
+        assert canon_rows(nulls_spread.collect()) == canon_rows(plain)
 
 
 def test_orphans_and_bounded_broadcast(spark):

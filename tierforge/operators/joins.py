@@ -75,7 +75,12 @@ def salted_join(big: DataFrame, small: DataFrame, big_key: Column, small_key: Co
 
     ``how`` is 'inner' or 'left' (the large side is the left side). Keys are
     compared with ``==``, so NULL keys never match. ``hot`` may pass hot key
-    values (as text) found beforehand, e.g. by ``hot_keys_of`` for several joins.
+    values (as text) found beforehand, e.g. by ``hot_keys_of`` for several
+    joins; an empty list skips the search.
+
+    Rows of ``big`` with a NULL key can match nothing, but a left join keeps
+    them, and hashing would send them all to one task; they get a spread salt
+    too, so a key column that is mostly NULL costs no more than any other.
     """
     spark = big.sparkSession
     hot_rows = hot_rows if hot_rows is not None else hot_key_threshold(spark)
@@ -83,17 +88,22 @@ def salted_join(big: DataFrame, small: DataFrame, big_key: Column, small_key: Co
         spark, SALT_BUCKETS_CONF, DEFAULT_SALT_BUCKETS)
     if hot is None:
         hot = hot_keys(big, big_key, hot_rows)
-    if not hot:
+    if how == "inner" and not hot:
         return big.join(small, big_key == small_key, how)
-    is_hot_big = big_key.cast("string").isin(hot)
+    spread = big_key.isNull()
+    if hot:
+        spread = spread | big_key.cast("string").isin(hot)
     # Deterministic salt: a retried task puts every row in the same bucket again.
     row_hash = F.xxhash64(*[F.col(c) for c in big.columns])
     salted_big = big.withColumn(
-        _SALT, F.when(is_hot_big, F.pmod(row_hash, F.lit(buckets))).otherwise(F.lit(0)).cast("long"))
-    salt_range = F.sequence(F.lit(0).cast("long"), F.lit(buckets - 1).cast("long"))
-    salted_small = small.withColumn(
-        "__small_salt",
-        F.explode(F.when(small_key.cast("string").isin(hot), salt_range).otherwise(F.array(F.lit(0).cast("long")))))
+        _SALT, F.when(spread, F.pmod(row_hash, F.lit(buckets))).otherwise(F.lit(0)).cast("long"))
+    if hot:
+        salt_range = F.sequence(F.lit(0).cast("long"), F.lit(buckets - 1).cast("long"))
+        small_salts = F.explode(F.when(small_key.cast("string").isin(hot), salt_range)
+                                .otherwise(F.array(F.lit(0).cast("long"))))
+    else:
+        small_salts = F.lit(0).cast("long")
+    salted_small = small.withColumn("__small_salt", small_salts)
     joined = salted_big.join(
         salted_small,
         (big_key == small_key) & (F.col(_SALT) == F.col("__small_salt")),

@@ -41,8 +41,9 @@ def dim_customers_rows(customers: DataFrame, demographics: DataFrame,
                             F.col("gen").alias("__erp_gen"))
     loc = locations.select(key_norm("cid").alias("__l_key"), "cntry")
     c = customers.withColumn("__c_key", key_norm("cst_key"))
-    joined = (c.join(d, F.col("__c_key") == F.col("__d_key"), "left")
-              .join(loc, F.col("__c_key") == F.col("__l_key"), "left"))
+    with_demographics = salted_join(c, d, F.col("__c_key"), F.col("__d_key"), "left", hot=[])
+    joined = salted_join(with_demographics, loc, F.col("__c_key"), F.col("__l_key"), "left",
+                         hot=[])
     rows = joined.select(
         F.col("cst_id").alias("customer_id"),
         F.col("cst_key").alias("customer_number"),
