@@ -49,15 +49,34 @@ def build_gold_star(spark: SparkSession, source_dir: str) -> DataFrame:
     return row_counts({name: spark.table(f"gold.{name}") for name in GOLD_TABLES})
 
 
+def _record_suite(wh: Warehouse, layer: str, results: DataFrame) -> DataFrame:
+    """Keeps a suite's results and its verdict in the audit area; returns the results."""
+    written = wh.overwrite(results, "audit", f"{layer}_checks")
+    verdict = quality.summarize(written).select(F.lit(layer).alias("layer"), "*")
+    wh.overwrite(verdict, "audit", f"{layer}_verdict")
+    return written
+
+
 def check_silver_quality(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Runs the eighteen silver checks on the written silver tables (loaded if stale)."""
+    """Runs the eighteen silver checks on the written silver tables (loaded if stale).
+
+    The results and the verdict (passed only if the FAIL checks add up to 0)
+    are kept in ``audit/silver_checks`` and ``audit/silver_verdict``.
+    """
     load = current_silver(spark, source_dir)
-    return quality.silver_results(load.tables(), run_as_of(spark, None))
+    results = quality.silver_results(load.tables(), run_as_of(spark, None))
+    return _record_suite(load.warehouse, "silver", results)
 
 
 def check_gold_quality(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Runs the eighteen gold checks on the published star (built if stale)."""
-    return quality.gold_results(current_star(spark, source_dir))
+    """Runs the eighteen gold checks on the published star (built if stale).
+
+    The results and the verdict are kept in ``audit/gold_checks`` and
+    ``audit/gold_verdict``.
+    """
+    star = current_star(spark, source_dir)
+    results = quality.gold_results(star)
+    return _record_suite(Warehouse.for_source(spark, source_dir), "gold", results)
 
 
 def quality_summary(spark: SparkSession, source_dir: str) -> DataFrame:
