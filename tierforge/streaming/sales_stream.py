@@ -1,70 +1,93 @@
 """Structured Streaming ingest of delivered sales lines into a silver sales table.
 
-``feed_lines`` is read as a file stream. Each micro-batch is processed with
-``foreachBatch`` and ordinary batch operators:
-
-1. classify the batch's lines against the sales schema;
-2. keep 'ok' lines of files with at most 10 bad lines (a delivered file
-   arrives whole within one micro-batch);
-3. keep the first line per text within the batch (earliest delivered_at, then
-   smallest line_id), as a map-side-combined aggregation;
-4. drop texts already kept by earlier batches: an anti join on a 64-bit hash
-   plus the text against the target table's two key columns;
-5. cleanse and write the batch into its own ``batch_id`` partition with dynamic
-   partition overwrite.
-
-The stream's checkpoint records which files each batch read. After a stop, the
-restarted query replays the unfinished batch with the same files; its partition
-is overwritten and step 4 ignores that partition, so no line is lost or
-written twice. Late lines are kept however old their order date.
+Two chained streaming queries, each restartable from its own checkpoint:
+
+1. **Accept.** ``feed_lines`` is read as a file stream. Each micro-batch is
+   classified against the sales layout with batch operators (``foreachBatch``):
+   'ok' lines of files with at most 10 bad lines are typed, cleansed and
+   appended to a staging table. A delivered file arrives whole within one
+   micro-batch, so the per-file refusal rule sees all of its lines.
+2. **Deduplicate.** The staging table is read as a file stream and grouped by
+   line text with ``applyInPandasWithState``: the first time a text is seen,
+   its earliest line (earliest delivered_at, then smallest line_id) is
+   emitted and the text's state is set; later copies of the text emit
+   nothing. The state store holds one small value per distinct text and is
+   checkpointed, so each batch costs the same however long the history is.
+   The file sink appends exactly once.
+
+A replayed accept batch may append its lines to staging again; the
+deduplicating stage drops such copies by text, so no line is lost or written
+twice. Late lines are kept however old their order date.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tierforge.plans import silver
-from tierforge.plans.deliveries import MAX_BAD_LINES, first_occurrences
-from tierforge.schemas import FEED_BY_NAME
+from tierforge.plans.deliveries import MAX_BAD_LINES
+from tierforge.schemas import FEED_BY_NAME, SILVER
 from tierforge.sources.feeds import classify_lines, file_bad_counts, typed_rows
 from tierforge.sources.tables import Warehouse
 
 OUTPUT_COLS = ["line_id", "delivered_at", "sls_ord_num", "sls_prd_key", "sls_cust_id",
                "sls_order_dt", "sls_ship_dt", "sls_due_dt", "sls_sales", "sls_quantity",
                "sls_price"]
+STAGING = "sales_stream_accepted"
 TARGET = "sales_stream"
 
+_SALES_FIELDS = [f for f in SILVER["crm_sales_details"].fields if f.name != "dwh_create_date"]
+OUTPUT_SCHEMA = T.StructType(
+    [T.StructField("line_id", T.LongType()), T.StructField("delivered_at", T.TimestampNTZType())]
+    + _SALES_FIELDS)
+STAGING_SCHEMA = T.StructType(OUTPUT_SCHEMA.fields + [T.StructField("text", T.StringType())])
+STATE_SCHEMA = T.StructType([T.StructField("first_line_id", T.LongType())])
+
 
-def kept_batch_lines(batch: DataFrame, seen: DataFrame | None) -> DataFrame:
-    """Lines of one micro-batch to append: accepted, first of their text, not seen before."""
+def accepted_batch_lines(batch: DataFrame) -> DataFrame:
+    """Accepted sales lines of one micro-batch, typed and cleansed, with their text."""
     lines = classify_lines(batch).where(F.col("feed") == "sales_details")
     ok_files = file_bad_counts(lines).where(F.col("bad_lines") <= MAX_BAD_LINES).select("file_path")
     ok = lines.join(ok_files, "file_path", "left_semi").where(F.col("status") == "ok")
-    firsts = first_occurrences(ok, ("text",)).select("first_line_id")
-    unique = ok.join(firsts, ok["line_id"] == firsts["first_line_id"], "left_semi")
-    unique = unique.withColumn("text_hash", F.xxhash64("text"))
-    if seen is not None:
-        unique = unique.join(
-            seen, (unique["text_hash"] == seen["__seen_hash"]) & (unique["text"] == seen["__seen_text"]),
-            "left_anti")
-    return unique
-
-
-def _writer(wh: Warehouse):
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        seen = None
-        if wh.exists("silver", TARGET):
-            seen = (wh.read("silver", TARGET).where(F.col("batch_id") < batch_id)
-                    .select(F.col("text_hash").alias("__seen_hash"),
-                            F.col("text").alias("__seen_text")))
-        kept = kept_batch_lines(batch, seen)
-        typed = typed_rows(kept, FEED_BY_NAME["sales_details"],
-                           extra=["line_id", "delivered_at", "text", "text_hash"])
-        rows = silver.cleanse_sales(typed, keep=("line_id", "delivered_at", "text", "text_hash"))
-        wh.overwrite_partitions(rows.withColumn("batch_id", F.lit(batch_id).cast("long")),
-                                "silver", TARGET, ["batch_id"])
-    return write_batch
+    typed = typed_rows(ok, FEED_BY_NAME["sales_details"], extra=["line_id", "delivered_at", "text"])
+    cleansed = silver.cleanse_sales(typed, keep=("line_id", "delivered_at", "text"))
+    return cleansed.select(*STAGING_SCHEMA.fieldNames())
+
+
+def first_line_of_text():
+    """The per-text state function: emits a text's earliest line the first time the
+    text is seen, and nothing afterwards.
+
+    Built by a factory so that the function travels to the executors by value
+    and needs only pandas there.
+    """
+    def emit_first(key: tuple, batches: Iterator[pd.DataFrame],
+                   state: GroupState) -> Iterator[pd.DataFrame]:
+        if state.exists:
+            for _ in batches:
+                pass
+            return
+        best = None
+        for pdf in batches:
+            candidates = pdf if best is None else pd.concat([best, pdf])
+            best = candidates.sort_values(["delivered_at", "line_id"], kind="stable").head(1)
+        if best is None or best.empty:
+            return
+        state.update((int(best["line_id"].iloc[0]),))
+        yield best.drop(columns=["text"])
+    return emit_first
+
+
+def _ensure_folder(spark: SparkSession, path: str) -> None:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(hpath)
 
 
 def stream_location(spark: SparkSession, path: str) -> tuple[str, dict[str, str]]:
@@ -80,18 +103,31 @@ def stream_location(spark: SparkSession, path: str) -> tuple[str, dict[str, str]
 
 def run_sales_stream(spark: SparkSession, source_dir: str, wh: Warehouse,
                      max_files_per_trigger: int | None = None) -> None:
-    """Processes every available feed file, then stops (``availableNow`` trigger)."""
+    """Processes every available feed file through both stages, then stops."""
     source = f"{source_dir.rstrip('/')}/feed_lines.parquet"
     schema = spark.read.parquet(source).schema
     folder, options = stream_location(spark, source)
     reader = spark.readStream.schema(schema).options(**options)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(folder)
-    query = (stream.writeStream.foreachBatch(_writer(wh))
-             .option("checkpointLocation", f"{wh.root}/_streams/{TARGET}")
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
+    staging = wh.path("silver", STAGING)
+    _ensure_folder(spark, staging)
+
+    def accept(batch: DataFrame, batch_id: int) -> None:
+        accepted_batch_lines(batch).write.mode("append").parquet(staging)
+
+    (reader.parquet(folder).writeStream.foreachBatch(accept)
+     .option("checkpointLocation", f"{wh.root}/_streams/{STAGING}")
+     .trigger(availableNow=True).start().awaitTermination())
+
+    deduplicated = (spark.readStream.schema(STAGING_SCHEMA).parquet(staging)
+                    .groupBy("text")
+                    .applyInPandasWithState(first_line_of_text(), OUTPUT_SCHEMA, STATE_SCHEMA,
+                                            "append", GroupStateTimeout.NoTimeout))
+    (deduplicated.writeStream.format("parquet").outputMode("append")
+     .option("path", wh.path("silver", TARGET))
+     .option("checkpointLocation", f"{wh.root}/_streams/{TARGET}")
+     .trigger(availableNow=True).start().awaitTermination())
 
 
 def stream_sales_append(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -99,6 +135,5 @@ def stream_sales_append(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = Warehouse.for_source(spark, source_dir)
     run_sales_stream(spark, source_dir, wh)
     if not wh.exists("silver", TARGET):
-        return spark.createDataFrame([], "line_id bigint").select(
-            *[F.lit(None).alias(c) for c in OUTPUT_COLS]).limit(0)
+        return spark.createDataFrame([], OUTPUT_SCHEMA).select(*OUTPUT_COLS)
     return wh.read("silver", TARGET).select(*OUTPUT_COLS)
