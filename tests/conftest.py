@@ -55,8 +55,8 @@ def sf0001() -> str:
 
 @pytest.fixture(scope="session")
 def odd_dir() -> str:
-    return os.path.join(os.path.dirname(data_dir().rstrip("/")), "odd") if not os.path.isdir(
-        os.path.join(data_dir(), "odd")) else os.path.join(data_dir(), "odd")
+    """Extract with NULLs, repeated rows and repeated keys."""
+    return os.path.join(data_dir(), "odd")
 
 
 def duck(source_dir: str) -> duckdb.DuckDBPyConnection:
