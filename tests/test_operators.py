@@ -140,3 +140,20 @@ def test_approx_distincts_within_five_percent(spark, sf001):
     for key, n in exact.items():
         assert abs(approx[key] - n) <= 0.05 * n, key
     assert pipeline.approx_column_distincts(spark, sf001).count() == len(exact)
+
+
+def test_customer_dedupe_is_idempotent(spark, odd_dir):
+    raw = spark.read.parquet(f"{odd_dir}/crm_cust_info.parquet").where("cst_id is not null")
+    once = latest_per_key(raw, ["cst_id"], silver.customer_order())
+    twice = latest_per_key(once, ["cst_id"], silver.customer_order())
+    assert canon_rows(twice.collect()) == canon_rows(once.collect())
+    assert once.count() == raw.select("cst_id").distinct().count()
+
+
+def test_each_raw_product_key_has_one_open_version(spark, odd_dir):
+    raw = spark.read.parquet(f"{odd_dir}/crm_prd_info.parquet")
+    versions = silver.with_end_dates(silver.cleanse_products(raw))
+    per_key = versions.groupBy("raw_prd_key").agg(
+        F.count_if(F.col("prd_end_dt").isNull()).alias("open"), F.count(F.lit(1)).alias("n"))
+    assert per_key.where("open != 1").count() == 0
+    assert per_key.agg(F.sum("n")).first()[0] == raw.count()
