@@ -46,7 +46,7 @@ def test_surrogate_keys_are_one_to_n(spark, sf001):
     assert keys == list(range(1, len(keys) + 1))
 
 
-def test_reports_in_contract_order(spark, sf001):
+def test_monthly_sales_in_time_order(spark, sf001):
     rows = reports.monthly_sales(spark, sf001).collect()
     assert rows[0]["year"] is None
     years = [(r["year"], r["month"]) for r in rows[1:]]

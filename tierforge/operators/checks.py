@@ -145,15 +145,15 @@ def run_checks(df: DataFrame, table_name: str, checks: Sequence[Check]) -> DataF
             .orderBy("__order").drop("__order"))
 
 
-def unmatched_rows(df: DataFrame, key: str, reference_keys: DataFrame) -> DataFrame:
-    """One-value frame: rows of ``df`` whose ``key`` is NULL or absent from ``reference_keys``.
+def unmatched_rows(df: DataFrame, key: str, parent_keys: DataFrame) -> DataFrame:
+    """One-value frame: rows of ``df`` whose ``key`` is NULL or absent from ``parent_keys``.
 
     Rows are first counted per key value (combined map-side, so a key held by
     a third of the rows arrives as one row per task); only the per-key counts
-    meet the reference keys in an anti join.
+    meet the parent keys in an anti join.
     """
     per_key = df.groupBy(F.col(key).alias("__k")).agg(F.count(F.lit(1)).alias("__n"))
-    ref = reference_keys.select(F.col(reference_keys.columns[0]).alias("__r")).distinct()
+    ref = parent_keys.select(F.col(parent_keys.columns[0]).alias("__r")).distinct()
     missing = per_key.join(ref, per_key["__k"] == ref["__r"], "left_anti")
     return missing.agg(F.coalesce(F.sum("__n"), F.lit(0)).cast("long").alias("observed"))
 
