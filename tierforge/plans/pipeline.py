@@ -23,7 +23,7 @@ from tierforge.operators.profile import text_conformance
 from tierforge.plans import gold, quality, silver
 from tierforge.plans.layers import (
     GOLD_TABLES, current_silver, current_star, publish_star, published_star, run_silver_load)
-from tierforge.plans.common import bronze, run_as_of, union_all
+from tierforge.plans.common import bronze, run_as_of, run_concurrently, union_all
 from tierforge.schemas import BRONZE, BRONZE_TABLES, FEEDS, TEXT_LIMIT
 from tierforge.sources.csv import FeedRejected, read_feed
 from tierforge.sources.tables import Warehouse, drop_catalog_object, read_source
@@ -90,16 +90,21 @@ def quality_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 def full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sets up the layers, rebuilds silver, publishes the star and runs both suites.
 
-    Returns the 36 check rows with their layer; the results are also kept in
-    ``audit/check_results``.
+    The silver suite runs while the star is built (both only read silver);
+    the gold suite runs on the published star. Returns the 36 check rows with
+    their layer; they are also kept in ``audit/check_results``.
     """
     load = run_silver_load(spark, source_dir)
-    publish_star(spark, load)
-    silver_checks = quality.silver_results(load.tables(), run_as_of(spark, None))
-    gold_checks = quality.gold_results(published_star(spark))
-    results = union_all([silver_checks.select(F.lit("silver").alias("layer"), "*"),
-                         gold_checks.select(F.lit("gold").alias("layer"), "*")])
-    return load.warehouse.overwrite(results, "audit", "check_results")
+    wh = load.warehouse
+    silver_checks = quality.silver_results(load.tables(), run_as_of(spark, None)).select(
+        F.lit("silver").alias("layer"), "*")
+    done = run_concurrently({
+        "star": lambda: publish_star(spark, load),
+        "silver": lambda: wh.overwrite(silver_checks, "audit", "silver_refresh_checks"),
+    })
+    gold_checks = quality.gold_results(published_star(spark)).select(
+        F.lit("gold").alias("layer"), "*")
+    return wh.overwrite(union_all([done["silver"], gold_checks]), "audit", "check_results")
 
 
 def load_bronze_from_files(spark: SparkSession, feed_dir: str, warehouse: Warehouse,
