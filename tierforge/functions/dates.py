@@ -43,8 +43,3 @@ def null_after(c: str | Column, limit: _dt.date | _dt.datetime) -> Column:
 def day_before(c: str | Column) -> Column:
     """Midnight of the day before the timestamp's day."""
     return F.date_sub(col(c).cast("date"), 1).cast("timestamp_ntz")
-
-
-def year_month(c: str | Column) -> tuple[Column, Column]:
-    c = col(c)
-    return F.year(c).alias("year"), F.month(c).alias("month")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -80,7 +82,7 @@ def proper_case(c: str | Column) -> Column:
     a JVM expression. NULL stays NULL; '' stays ''.
     """
     lowered = F.lower(F.rtrim(col(c)))
-    pieces = F.split(lowered, "(?<=[ .'(-])")
+    pieces = F.split(lowered, f"(?<=[{re.escape(WORD_BREAKS)}])")
     capitalised = F.transform(
         pieces, lambda p: F.concat(F.upper(F.substring(p, 1, 1)), tail_from(p, 2)))
     return F.array_join(capitalised, "")

@@ -10,7 +10,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -114,12 +113,3 @@ def salted_join(big: DataFrame, small: DataFrame, big_key: Column, small_key: Co
 def orphans(child: DataFrame, parent: DataFrame, child_key: Column, parent_key: Column) -> DataFrame:
     """Child rows whose key matches no parent row; NULL keys are orphans."""
     return child.join(parent, child_key == parent_key, "left_anti")
-
-
-def left_lookup(df: DataFrame, lookup: DataFrame, left_key: Column, right_key: Column) -> DataFrame:
-    """Left join that keeps every row of ``df`` and multiplies it by repeated lookup rows."""
-    return df.join(lookup, left_key == right_key, "left")
-
-
-def key_columns(df: DataFrame, names: Sequence[str]) -> list[Column]:
-    return [df[n] for n in names]

@@ -27,7 +27,6 @@ from tierforge.schemas import GOLD
 
 DIM_CUSTOMER_COLS = GOLD["dim_customers"].fieldNames()
 DIM_PRODUCT_COLS = GOLD["dim_products"].fieldNames()
-FACT_COLS = GOLD["fact_sales"].fieldNames()
 
 
 def _asc(cols: list[str]):

@@ -161,5 +161,3 @@ def current_star(spark: SparkSession, source_dir: str) -> gold.Star:
 def published_star(spark: SparkSession) -> gold.Star:
     return gold.Star(spark.table("gold.dim_customers"), spark.table("gold.dim_products"),
                      spark.table("gold.fact_sales"))
-
-

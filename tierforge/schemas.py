@@ -17,7 +17,6 @@ _I = T.IntegerType()
 _L = T.LongType()
 _D = T.DateType()
 _TS = T.TimestampNTZType()
-_B = T.BooleanType()
 
 
 def _schema(*fields: tuple[str, T.DataType]) -> T.StructType:
@@ -75,10 +74,6 @@ GOLD = {
         ("sales_amount", _I), ("quantity", _I), ("price", _I)),
 }
 
-CHECK_RESULT = _schema(
-    ("check_id", _S), ("table_name", _S), ("severity", _S), ("observed", _L), ("status", _S))
-
-
 @dataclass(frozen=True)
 class Feed:
     """One delivered CSV feed: its file-name stem, bronze table and source system."""

@@ -50,17 +50,6 @@ def _field(arr: Column, i: int) -> Column:
     return F.when(v != "", v)
 
 
-def _fits(v: Column, dtype: T.DataType) -> Column:
-    """True when a non-NULL field fits ``dtype``."""
-    if isinstance(dtype, (T.LongType, T.IntegerType)):
-        return v.rlike(_INT_RE) & v.try_cast(dtype).isNotNull()
-    if isinstance(dtype, T.DateType):
-        return v.rlike(_DATE_RE) & F.try_to_date(v, "yyyy-MM-dd").isNotNull()
-    if isinstance(dtype, (T.TimestampNTZType, T.TimestampType)):
-        return v.rlike(_TS_RE) & _to_ts(v).isNotNull()
-    return F.length(v) <= TEXT_LIMIT
-
-
 def _to_ts(v: Column) -> Column:
     with_time = F.when(F.length(v) == 10, F.concat(v, F.lit(" 00:00:00"))).otherwise(v)
     return F.try_to_timestamp(with_time, F.lit("yyyy-MM-dd HH:mm:ss")).cast("timestamp_ntz")
