@@ -12,6 +12,9 @@ recomputing it.
 from __future__ import annotations
 
 import datetime as _dt
+import functools
+import hashlib
+import pathlib
 import time
 import uuid
 
@@ -41,17 +44,23 @@ AUDIT_SCHEMA = T.StructType([
 GOLD_TABLES = ("dim_customers", "dim_products", "fact_sales")
 
 
-# Bumped when a change to the rules changes what the layers contain, so that
-# tables built by an earlier version are never taken as current.
-RULES_VERSION = "1"
+@functools.lru_cache(maxsize=1)
+def rules_digest() -> str:
+    """Digest of this package's source files: tables built by other code are never current."""
+    package = pathlib.Path(__file__).resolve().parent.parent
+    digest = hashlib.sha1()
+    for path in sorted(package.rglob("*.py")):
+        digest.update(path.relative_to(package).as_posix().encode("utf-8"))
+        digest.update(path.read_bytes())
+    return digest.hexdigest()
 
 
 def extract_fingerprint(spark: SparkSession, source_dir: str,
                         as_of: _dt.datetime | None = None) -> str:
-    """Identifies the extract and settings a warehouse's layers are built from."""
+    """Identifies the extract, business date and code a warehouse's layers are built from."""
     stamp = run_as_of(spark, as_of).isoformat()
     return source_fingerprint(spark, source_dir, BRONZE_TABLES,
-                              extra=f"rules={RULES_VERSION};as_of={stamp}")
+                              extra=f"rules={rules_digest()};as_of={stamp}")
 
 
 class SilverLoad:
