@@ -18,6 +18,10 @@ Two chained streaming queries, each restartable from its own checkpoint:
 A replayed accept batch may append its lines to staging again; the
 deduplicating stage drops such copies by text, so no line is lost or written
 twice. Late lines are kept however old their order date.
+
+The stream's tables and checkpoints are kept per version of the rules (a
+digest of the package's code): new rules start a new stream over all files
+instead of resuming one whose rows were cleansed differently.
 """
 
 from __future__ import annotations
@@ -32,6 +36,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tierforge.plans import silver
 from tierforge.plans.deliveries import MAX_BAD_LINES
+from tierforge.plans.layers import rules_digest
 from tierforge.schemas import FEED_BY_NAME, SILVER
 from tierforge.sources.feeds import classify_lines, file_bad_counts, typed_rows
 from tierforge.sources.tables import Warehouse
@@ -101,23 +106,29 @@ def stream_location(spark: SparkSession, path: str) -> tuple[str, dict[str, str]
     return str(hpath.getParent().toString()), {"pathGlobFilter": hpath.getName()}
 
 
+def _names() -> tuple[str, str]:
+    version = rules_digest()[:12]
+    return f"{STAGING}_{version}", f"{TARGET}_{version}"
+
+
 def run_sales_stream(spark: SparkSession, source_dir: str, wh: Warehouse,
                      max_files_per_trigger: int | None = None) -> None:
     """Processes every available feed file through both stages, then stops."""
+    staging_name, target_name = _names()
     source = f"{source_dir.rstrip('/')}/feed_lines.parquet"
     schema = spark.read.parquet(source).schema
     folder, options = stream_location(spark, source)
     reader = spark.readStream.schema(schema).options(**options)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    staging = wh.path("silver", STAGING)
+    staging = wh.path("silver", staging_name)
     _ensure_folder(spark, staging)
 
     def accept(batch: DataFrame, batch_id: int) -> None:
         accepted_batch_lines(batch).write.mode("append").parquet(staging)
 
     (reader.parquet(folder).writeStream.foreachBatch(accept)
-     .option("checkpointLocation", f"{wh.root}/_streams/{STAGING}")
+     .option("checkpointLocation", f"{wh.root}/_streams/{staging_name}")
      .trigger(availableNow=True).start().awaitTermination())
 
     deduplicated = (spark.readStream.schema(STAGING_SCHEMA).parquet(staging)
@@ -125,8 +136,8 @@ def run_sales_stream(spark: SparkSession, source_dir: str, wh: Warehouse,
                     .applyInPandasWithState(first_line_of_text(), OUTPUT_SCHEMA, STATE_SCHEMA,
                                             "append", GroupStateTimeout.NoTimeout))
     (deduplicated.writeStream.format("parquet").outputMode("append")
-     .option("path", wh.path("silver", TARGET))
-     .option("checkpointLocation", f"{wh.root}/_streams/{TARGET}")
+     .option("path", wh.path("silver", target_name))
+     .option("checkpointLocation", f"{wh.root}/_streams/{target_name}")
      .trigger(availableNow=True).start().awaitTermination())
 
 
@@ -134,6 +145,7 @@ def stream_sales_append(spark: SparkSession, source_dir: str) -> DataFrame:
     """Streams delivered sales lines into silver; returns the table's rows."""
     wh = Warehouse.for_source(spark, source_dir)
     run_sales_stream(spark, source_dir, wh)
-    if not wh.exists("silver", TARGET):
+    target = _names()[1]
+    if not wh.exists("silver", target):
         return spark.createDataFrame([], OUTPUT_SCHEMA).select(*OUTPUT_COLS)
-    return wh.read("silver", TARGET).select(*OUTPUT_COLS)
+    return wh.read("silver", target).select(*OUTPUT_COLS)
