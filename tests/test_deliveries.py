@@ -23,6 +23,7 @@ CASES = [
     (dv.customer_history_scd2, dv.CUSTOMER_HISTORY_SCD2_SQL),
     (dv.customer_change_feed, dv.CUSTOMER_CHANGE_FEED_SQL),
     (sales_stream.stream_sales_append, dv.STREAM_SALES_APPEND_SQL),
+    (dv.sales_with_deliveries, dv.SALES_WITH_DELIVERIES_SQL),
 ]
 
 

@@ -282,6 +282,22 @@ def late_delivered_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     return late_sales_rows(delivered_sales_rows(read_feed_lines(spark, source_dir)))
 
 
+def sales_with_deliveries_rows(snapshot_sales: DataFrame, delivered_sales: DataFrame) -> DataFrame:
+    """Silver sales of the snapshot and kept delivered lines, with where each came from."""
+    cols = [c for c in snapshot_sales.columns if c != silver.AUDIT_COL]
+    base = snapshot_sales.select(*cols, F.lit("snapshot").alias("source"),
+                                 F.lit(None).cast("timestamp_ntz").alias("delivered_at"))
+    delivered = delivered_sales.select(*cols, F.lit("delivery").alias("source"), "delivered_at")
+    return base.unionByName(delivered)
+
+
+def sales_with_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All cleansed sales lines: the snapshot's and the delivered ones kept after re-sends."""
+    return sales_with_deliveries_rows(
+        silver.silver_rows(spark, source_dir, "crm_sales_details"),
+        delivered_sales_rows(read_feed_lines(spark, source_dir)))
+
+
 def _customer_inputs(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
     snapshot = silver.silver_rows(spark, source_dir, "crm_cust_info")
     classified = classify_lines(read_feed_lines(spark, source_dir))
@@ -624,3 +640,13 @@ SELECT {_PRODUCT_COLS} FROM ({_TYPED_PRODUCTS_SQL}) WHERE prd_id IS NULL
 """
 
 APPLY_PRODUCT_DELIVERIES_SQL = silver.silver_products_sql(f"({MERGED_PRODUCTS_SQL})")
+
+SALES_WITH_DELIVERIES_SQL = f"""
+SELECT sls_ord_num, sls_prd_key, sls_cust_id, sls_order_dt, sls_ship_dt, sls_due_dt, sls_sales,
+       sls_quantity, sls_price, 'snapshot' AS source, CAST(NULL AS TIMESTAMP) AS delivered_at
+FROM ({silver.SILVER_SALES_SQL})
+UNION ALL
+SELECT sls_ord_num, sls_prd_key, sls_cust_id, sls_order_dt, sls_ship_dt, sls_due_dt, sls_sales,
+       sls_quantity, sls_price, 'delivery', delivered_at
+FROM ({STREAM_SALES_APPEND_SQL})
+"""
