@@ -56,3 +56,12 @@ def test_suites_have_expected_severities(spark, sf001):
             count(silver_rows, "INFO")) == (18, 16, 1, 1)
     assert (len(gold_rows), count(gold_rows, "FAIL"), count(gold_rows, "WARN"),
             count(gold_rows, "INFO")) == (18, 11, 4, 3)
+
+
+def test_suites_report_checks_in_order(spark, sf001):
+    silver_ids = [r.check_id for r in pipeline.check_silver_quality(spark, sf001).collect()]
+    gold_ids = [r.check_id for r in pipeline.check_gold_quality(spark, sf001).collect()]
+    assert tuple(silver_ids) == quality.SILVER_CHECK_IDS
+    assert tuple(gold_ids) == quality.GOLD_CHECK_IDS
+    refresh = [r.check_id for r in pipeline.full_refresh(spark, sf001).collect()]
+    assert tuple(refresh) == quality.SILVER_CHECK_IDS + quality.GOLD_CHECK_IDS

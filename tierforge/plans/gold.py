@@ -40,6 +40,7 @@ def dim_customers_rows(customers: DataFrame, demographics: DataFrame,
                             F.col("gen").alias("__erp_gen"))
     loc = locations.select(key_norm("cid").alias("__l_key"), "cntry")
     c = customers.withColumn("__c_key", key_norm("cst_key"))
+    # Customers without a customer number are spread over salt buckets, not one task.
     with_demographics = salted_join(c, d, F.col("__c_key"), F.col("__d_key"), "left", hot=[])
     joined = salted_join(with_demographics, loc, F.col("__c_key"), F.col("__l_key"), "left",
                          hot=[])

@@ -54,7 +54,7 @@ def _record_suite(wh: Warehouse, layer: str, results: DataFrame) -> DataFrame:
     written = wh.overwrite(results, "audit", f"{layer}_checks")
     verdict = quality.summarize(written).select(F.lit(layer).alias("layer"), "*")
     wh.overwrite(verdict, "audit", f"{layer}_verdict")
-    return written
+    return quality.in_report_order(written)
 
 
 def check_silver_quality(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -104,7 +104,8 @@ def full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     })
     gold_checks = quality.gold_results(published_star(spark)).select(
         F.lit("gold").alias("layer"), "*")
-    return wh.overwrite(union_all([done["silver"], gold_checks]), "audit", "check_results")
+    written = wh.overwrite(union_all([done["silver"], gold_checks]), "audit", "check_results")
+    return quality.in_report_order(written)
 
 
 def load_bronze_from_files(spark: SparkSession, feed_dir: str, warehouse: Warehouse,

@@ -23,6 +23,28 @@ from tierforge.operators.checks import (
 from tierforge.plans import gold, layers, silver
 from tierforge.plans.common import run_as_of
 
+# Check ids of each suite, in report order.
+SILVER_CHECK_IDS = (
+    "dq_customer_id_unique", "dq_customer_id_present", "dq_names_trimmed", "dq_marital_domain",
+    "dq_crm_gender_domain", "dq_product_id_unique", "dq_product_name_trimmed", "dq_product_cost",
+    "dq_product_line_domain", "dq_product_interval", "dq_sales_date_order", "dq_sales_arithmetic",
+    "dq_order_date_range", "dq_erp_gender_domain", "dq_future_birthdate", "dq_country_patterns",
+    "dq_category_trimmed", "dq_maintenance_cardinality")
+GOLD_CHECK_IDS = (
+    "dq_dim_customer_key_unique", "dq_dim_customer_id_unique", "dq_dim_gender_domain",
+    "dq_dim_country_complete", "dq_dim_customer_required", "dq_dim_customer_count",
+    "dq_dim_product_key_unique", "dq_dim_product_id_unique", "dq_dim_category_complete",
+    "dq_dim_cost", "dq_dim_product_required", "dq_dim_product_count", "dq_fact_product_orphans",
+    "dq_fact_customer_orphans", "dq_fact_ship_order", "dq_fact_due_order", "dq_fact_arithmetic",
+    "dq_fact_count")
+
+
+def in_report_order(results: DataFrame) -> DataFrame:
+    """Silver checks, then gold checks, each in report order."""
+    ids = F.array(*[F.lit(i) for i in SILVER_CHECK_IDS + GOLD_CHECK_IDS])
+    return results.orderBy(F.array_position(ids, F.col("check_id")))
+
+
 # Spellings the country check warns about (aliases and their canonical forms alike).
 COUNTRY_PATTERNS = ("DE", "GERMANY", "USA", "US", "UNITED STATES")
 
