@@ -115,8 +115,8 @@ def load_bronze(spark: SparkSession, source_dir: str) -> DataFrame:
 
     run_concurrently({feed.name: load(feed) for feed in FEEDS})
     classified.unpersist()
-    return outcomes.select("file_path", "feed", "delivered_at", "rows_loaded", "rows_rejected",
-                           "status")
+    return (outcomes.orderBy("delivered_at", _feed_rank(), "file_path")
+            .select("file_path", "feed", "delivered_at", "rows_loaded", "rows_rejected", "status"))
 
 
 # Re-sent lines ---------------------------------------------------------------
