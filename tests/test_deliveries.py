@@ -80,3 +80,18 @@ def test_stream_restart_neither_loses_nor_repeats(spark, sf001):
     assert 0 < first < len(rows)
     assert canon_rows(rows) == canon_rows(want)
     assert canon_rows(again) == canon_rows(rows)
+
+
+def test_stream_over_many_micro_batches(spark, sf001):
+    scratch = tempfile.mkdtemp(prefix="stream-batches-")
+    source = os.path.join(scratch, "extract")
+    feed_dir = os.path.join(source, "feed_lines.parquet")
+    os.makedirs(feed_dir)
+    _split_by_delivery(sf001, feed_dir)
+    wh = sales_stream.Warehouse.for_source(spark, source)
+    # One delivery file per micro-batch: re-sent lines meet their first copy
+    # through the state store, not within a batch.
+    sales_stream.run_sales_stream(spark, source, wh, max_files_per_trigger=1)
+    rows = sales_stream.stream_sales_append(spark, source).collect()
+    want = duck(sf001).execute(dv.STREAM_SALES_APPEND_SQL).fetchall()
+    assert canon_rows(rows) == canon_rows(want)

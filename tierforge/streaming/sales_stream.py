@@ -113,7 +113,10 @@ def _names() -> tuple[str, str]:
 
 def run_sales_stream(spark: SparkSession, source_dir: str, wh: Warehouse,
                      max_files_per_trigger: int | None = None) -> None:
-    """Processes every available feed file through both stages, then stops."""
+    """Processes every available feed file through both stages, then stops.
+
+    ``max_files_per_trigger`` caps the files each micro-batch of either stage reads.
+    """
     staging_name, target_name = _names()
     source = f"{source_dir.rstrip('/')}/feed_lines.parquet"
     schema = spark.read.parquet(source).schema
@@ -131,7 +134,10 @@ def run_sales_stream(spark: SparkSession, source_dir: str, wh: Warehouse,
      .option("checkpointLocation", f"{wh.root}/_streams/{staging_name}")
      .trigger(availableNow=True).start().awaitTermination())
 
-    deduplicated = (spark.readStream.schema(STAGING_SCHEMA).parquet(staging)
+    staged = spark.readStream.schema(STAGING_SCHEMA)
+    if max_files_per_trigger:
+        staged = staged.option("maxFilesPerTrigger", max_files_per_trigger)
+    deduplicated = (staged.parquet(staging)
                     .groupBy("text")
                     .applyInPandasWithState(first_line_of_text(), OUTPUT_SCHEMA, STATE_SCHEMA,
                                             "append", GroupStateTimeout.NoTimeout))
