@@ -11,6 +11,7 @@ import datetime as _dt
 import hashlib
 import os
 import re
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -83,3 +84,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     target = configured or f"{warehouse_root(spark)}/_checkpoints"
     sc.setCheckpointDir(target)
     return sc.getCheckpointDir() or target
+
+
+def scratch_path(spark: SparkSession, name: str) -> str:
+    """A new folder name for data between two steps of a job, on the shared checkpoint storage."""
+    return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
