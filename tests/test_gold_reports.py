@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from conftest import assert_same_rows, duck
-from tierforge.plans import gold, reports
+from tierforge.plans import gold, pipeline, reports
 
 CASES = [
     (gold.dim_customers, gold.DIM_CUSTOMERS_SQL),
@@ -53,15 +53,16 @@ def test_monthly_sales_in_time_order(spark, sf001):
     assert years == sorted(years)
 
 
-def test_fact_with_salted_hot_keys_matches_sql(spark, sf001):
-    # A low threshold makes the trade account and the busiest products hot.
-    spark.conf.set("spark.tierforge.hotKeyRows", "1000")
-    spark.conf.set("spark.tierforge.saltBuckets", "8")
-    try:
-        star = gold.star_from_source(spark, sf001)
-        plan = star.fact_sales._jdf.queryExecution().optimizedPlan().toString()
-        assert "__salt" in plan
-        assert_same_rows(star.fact_sales, duck(sf001), gold.FACT_SALES_SQL)
-    finally:
-        spark.conf.unset("spark.tierforge.hotKeyRows")
-        spark.conf.unset("spark.tierforge.saltBuckets")
+def test_a_held_report_survives_a_rebuild(spark, sf0001):
+    held = reports.monthly_sales(spark, sf0001)
+    pipeline.full_refresh(spark, sf0001).collect()
+    assert_same_rows(held, duck(sf0001), reports.MONTHLY_SALES_SQL)
+
+
+def test_gold_names_stay_views_of_the_current_star(spark, sf0001):
+    pipeline.publish_gold_views(spark, sf0001)
+    reports.top_customers(spark, sf0001).collect()
+    pipeline.load_silver_layer(spark, sf0001)
+    reports.monthly_sales(spark, sf0001).collect()
+    assert spark.catalog.getTable("gold.fact_sales").tableType == "VIEW"
+    assert_same_rows(spark.table("gold.dim_customers"), duck(sf0001), gold.DIM_CUSTOMERS_SQL)

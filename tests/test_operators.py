@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from conftest import canon_rows
 from tierforge.operators.checks import FAIL, INFO, WARN, MetricCheck, RepeatedKeyCheck, RowCheck, run_checks
 from tierforge.operators.dedupe import latest_per_key, superseded_rows
-from tierforge.operators.joins import bounded_broadcast, orphans, salted_join
+from tierforge.operators.joins import orphans
 from tierforge.operators.ordering import next_in_group, sequence_key
 from tierforge.operators.profile import approx_column_distincts, column_profile
 from tierforge.plans import gold, pipeline, quality, silver
@@ -58,26 +58,30 @@ def test_dedupe_keeps_newest_and_lists_the_rest(spark):
     assert sorted((r.id, r.v) for r in lost) == [(1, "a"), (1, "b"), (1, "c"), (2, "z")]
 
 
-def test_salted_join_equals_plain_join(spark):
-    big = spark.createDataFrame([(k % 3 if k % 7 else None, k) for k in range(300)],
-                                "key long, v long")
-    small = spark.createDataFrame([(0, "x"), (0, "x2"), (1, "y"), (5, "w")], "k long, label string")
-    for how in ("left", "inner"):
-        plain = big.join(small, big["key"] == small["k"], how).collect()
-        salted = salted_join(big, small, big["key"], small["k"], how, hot_rows=50, buckets=4).collect()
-        assert canon_rows(salted) == canon_rows(plain)
-        nulls_spread = salted_join(big, small, big["key"], small["k"], how, buckets=4, hot=[])
-        assert canon_rows(nulls_spread.collect()) == canon_rows(plain)
-
-
-def test_orphans_and_bounded_broadcast(spark):
+def test_a_dominant_key_is_split(spark):
+    small = {"spark.sql.autoBroadcastJoinThreshold": "-1",
+             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k"}
+    before = {k: spark.conf.get(k) for k in small}
+    for k, v in small.items():
+        spark.conf.set(k, v)
+    try:
+        many = spark.range(0, 400_000, 1, 8).select(
+            F.when(F.col("id") % 10 < 8, 0).otherwise(F.col("id")).alias("key"), F.sha1(F.col("id").cast("string")).alias("v"))
+        joined = many.join(spark.range(1000).withColumnRenamed("id", "key"), "key", "left")
+        assert joined.agg(F.count("v")).first()[0] == 400_000
+        executed = joined.groupBy(F.length("v")).count()
+        executed.collect()
+        assert "skew=true" in executed._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+
+
+def test_orphans(spark):
     child = spark.createDataFrame([(1,), (2,), (None,)], "k long")
     parent = spark.createDataFrame([(1,)], "p long")
     assert sorted(r.k or 0 for r in orphans(child, parent, child["k"], parent["p"]).collect()) == [0, 2]
-    small = bounded_broadcast(parent, max_rows=5)
-    assert small.count() == 1
-    big = bounded_broadcast(child, max_rows=1)
-    assert big.count() == 3
 
 
 def test_checks_fire_and_pass(spark):

@@ -57,7 +57,7 @@ def test_full_refresh_twice_is_identical(spark, sf0001):
 def _copy_extract(source: str) -> str:
     target = tempfile.mkdtemp(prefix="extract-")
     for t in TABLES:
-        shutil.copy(os.path.join(source, f"{t}.parquet"), os.path.join(target, f"{t}.parquet"))
+        shutil.copyfile(os.path.join(source, f"{t}.parquet"), os.path.join(target, f"{t}.parquet"))
     return target
 
 

@@ -23,19 +23,6 @@ DEFAULT_AS_OF = _dt.datetime(2026, 1, 1, 0, 0, 0)
 # Root folder of the warehouse tables; defaults to <spark.sql.warehouse.dir>/tierforge.
 WAREHOUSE_CONF = "spark.tierforge.warehouseDir"
 
-# Largest number of rows a side may have to be broadcast on its size check.
-BROADCAST_ROWS_CONF = "spark.tierforge.broadcastMaxRows"
-DEFAULT_BROADCAST_ROWS = 1_000_000
-
-# A join key holding at least this many rows on the large side is salted.
-HOT_KEY_ROWS_CONF = "spark.tierforge.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 5_000_000
-
-# Number of salt buckets a hot key is spread over.
-SALT_BUCKETS_CONF = "spark.tierforge.saltBuckets"
-DEFAULT_SALT_BUCKETS = 64
-
-
 def as_of(spark: SparkSession) -> _dt.datetime:
     """The run's business date and time (``spark.tierforge.asOf``)."""
     raw = spark.conf.get(AS_OF_CONF, None)
@@ -44,11 +31,6 @@ def as_of(spark: SparkSession) -> _dt.datetime:
     return _dt.datetime.fromisoformat(raw)
 
 
-def int_setting(spark: SparkSession, key: str, default: int) -> int:
-    raw = spark.conf.get(key, None)
-    return int(raw) if raw else default
-
-
 def warehouse_root(spark: SparkSession) -> str:
     """Root folder for warehouse tables, on the storage the session names."""
     raw = spark.conf.get(WAREHOUSE_CONF, None)

@@ -1,113 +1,13 @@
-"""Lookups, skew-safe joins and orphan detection.
+"""Orphan detection.
 
-- ``bounded_broadcast`` broadcasts a side only after a bounded count proves it
-  small; otherwise the join is left to the planner (sort-merge, AQE).
-- ``salted_join`` finds the keys that hold many rows on the large side and
-  spreads each over several salt buckets, replicating only the small side's
-  rows of those keys. Other keys join as usual. No row is dropped or capped.
-- ``orphans`` is a left anti join: child rows with no parent row.
+Joins are plain equi-joins throughout the library: adaptive execution splits a
+key that holds a large share of the rows, and broadcasts a side when its measured
+size allows.
 """
 
 from __future__ import annotations
 
-
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-from tierforge.config import (
-    BROADCAST_ROWS_CONF, DEFAULT_BROADCAST_ROWS, DEFAULT_HOT_KEY_ROWS, DEFAULT_SALT_BUCKETS,
-    HOT_KEY_ROWS_CONF, SALT_BUCKETS_CONF, int_setting)
-
-_SALT = "__salt"
-_HK = "__hot_key"
-# At most this many keys are salted; each of them holds at least the hot-key
-# threshold of rows, so the list stays small whatever the data size.
-MAX_HOT_KEYS = 1000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int | None = None) -> DataFrame:
-    """``broadcast(df)`` if ``df`` has at most ``max_rows`` rows, else ``df`` unchanged."""
-    spark = df.sparkSession
-    limit = max_rows if max_rows is not None else int_setting(
-        spark, BROADCAST_ROWS_CONF, DEFAULT_BROADCAST_ROWS)
-    rows = df.limit(limit + 1).count()
-    return F.broadcast(df) if rows <= limit else df
-
-
-def _hot_key_counts(df: DataFrame, key: Column, min_rows: int, name: str) -> DataFrame:
-    return (df.where(key.isNotNull()).groupBy(key.cast("string").alias(_HK)).count()
-            .where(F.col("count") >= min_rows)
-            .orderBy(F.col("count").desc(), F.col(_HK)).limit(MAX_HOT_KEYS)
-            .select(F.lit(name).alias("__key_name"), _HK))
-
-
-def hot_keys_of(df: DataFrame, keys: dict[str, Column], min_rows: int) -> dict[str, list[str]]:
-    """Per named key column: values holding at least ``min_rows`` rows, largest first.
-
-    All keys are counted in one job; each count is combined map-side. At most
-    ``MAX_HOT_KEYS`` values per key are returned, each holding at least
-    ``min_rows`` rows, so the lists stay small whatever the data size.
-    """
-    parts = [_hot_key_counts(df, k, min_rows, name) for name, k in keys.items()]
-    union = parts[0]
-    for p in parts[1:]:
-        union = union.unionByName(p)
-    found: dict[str, list[str]] = {name: [] for name in keys}
-    for row in union.collect():
-        found[row["__key_name"]].append(row[_HK])
-    return found
-
-
-def hot_keys(df: DataFrame, key: Column, min_rows: int) -> list[str]:
-    """Key values (as text) holding at least ``min_rows`` rows."""
-    return hot_keys_of(df, {"key": key}, min_rows)["key"]
-
-
-def hot_key_threshold(spark) -> int:
-    return int_setting(spark, HOT_KEY_ROWS_CONF, DEFAULT_HOT_KEY_ROWS)
-
-
-def salted_join(big: DataFrame, small: DataFrame, big_key: Column, small_key: Column,
-                how: str = "left", hot_rows: int | None = None,
-                buckets: int | None = None, hot: list[str] | None = None) -> DataFrame:
-    """``big`` joined to ``small`` on ``big_key == small_key`` with hot keys salted.
-
-    ``how`` is 'inner' or 'left' (the large side is the left side). Keys are
-    compared with ``==``, so NULL keys never match. ``hot`` may pass hot key
-    values (as text) found beforehand, e.g. by ``hot_keys_of`` for several
-    joins; an empty list skips the search.
-
-    Rows of ``big`` with a NULL key can match nothing, but a left join keeps
-    them, and hashing would send them all to one task; they get a spread salt
-    too, so a key column that is mostly NULL costs no more than any other.
-    """
-    spark = big.sparkSession
-    hot_rows = hot_rows if hot_rows is not None else hot_key_threshold(spark)
-    buckets = buckets if buckets is not None else int_setting(
-        spark, SALT_BUCKETS_CONF, DEFAULT_SALT_BUCKETS)
-    if hot is None:
-        hot = hot_keys(big, big_key, hot_rows)
-    if how == "inner" and not hot:
-        return big.join(small, big_key == small_key, how)
-    spread = big_key.isNull()
-    if hot:
-        spread = spread | big_key.cast("string").isin(hot)
-    # Deterministic salt: a retried task puts every row in the same bucket again.
-    row_hash = F.xxhash64(*[F.col(c) for c in big.columns])
-    salted_big = big.withColumn(
-        _SALT, F.when(spread, F.pmod(row_hash, F.lit(buckets))).otherwise(F.lit(0)).cast("long"))
-    if hot:
-        salt_range = F.sequence(F.lit(0).cast("long"), F.lit(buckets - 1).cast("long"))
-        small_salts = F.explode(F.when(small_key.cast("string").isin(hot), salt_range)
-                                .otherwise(F.array(F.lit(0).cast("long"))))
-    else:
-        small_salts = F.lit(0).cast("long")
-    salted_small = small.withColumn("__small_salt", small_salts)
-    joined = salted_big.join(
-        salted_small,
-        (big_key == small_key) & (F.col(_SALT) == F.col("__small_salt")),
-        how)
-    return joined.drop(_SALT, "__small_salt")
 
 
 def orphans(child: DataFrame, parent: DataFrame, child_key: Column, parent_key: Column) -> DataFrame:

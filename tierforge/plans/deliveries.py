@@ -19,7 +19,6 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tierforge.operators.joins import salted_join
 from tierforge.operators.dedupe import latest_per_key
 from tierforge.operators.ordering import scratch_scope, sequence_key
 from tierforge.plans import silver
@@ -129,17 +128,16 @@ def first_occurrences(lines: DataFrame, group: tuple[str, ...]) -> DataFrame:
     reaches the shuffle once per map task.
     """
     return lines.groupBy(*group).agg(
-        F.min_by("line_id", F.struct("delivered_at", "line_id")).alias("first_line_id"))
+        F.min_by("line_id", F.struct("delivered_at", "line_id")).alias("first_line_id"),
+        F.count("*").alias("lines"))
 
 
 def resent_line_rows(feed_lines: DataFrame) -> DataFrame:
     """Data lines whose text repeats an earlier line of the same feed."""
     lines = classify_lines(feed_lines).select("line_id", "delivered_at", "file_path", "feed", "text")
-    firsts = first_occurrences(lines, ("feed", "text")).select(
+    firsts = first_occurrences(lines, ("feed", "text")).where("lines > 1").select(
         F.col("feed").alias("__f"), F.col("text").alias("__t"), "first_line_id")
-    key_big = F.concat_ws("\u0000", F.col("feed"), F.col("text"))
-    key_small = F.concat_ws("\u0000", F.col("__f"), F.col("__t"))
-    joined = salted_join(lines, firsts, key_big, key_small, "inner")
+    joined = lines.join(firsts, (F.col("feed") == F.col("__f")) & (F.col("text") == F.col("__t")))
     return (joined.where(F.col("line_id") != F.col("first_line_id"))
             .select("line_id", "file_path", "feed", "first_line_id"))
 
@@ -245,7 +243,8 @@ def merged_product_rows(raw_products: DataFrame, delivered: DataFrame) -> DataFr
     """
     cols = raw_products.columns
     with_id = delivered.where(F.col("prd_id").isNotNull())
-    latest = latest_per_key(with_id, ["prd_id"], _delivery_order())
+    latest = latest_per_key(with_id, ["prd_id"], [F.col(c).desc_nulls_last() for c in
+                                                  ("delivered_at", "line_no", "file_path")])
     kept_snapshot = raw_products.join(latest.select("prd_id"), "prd_id", "left_anti")
     return (kept_snapshot.select(*cols)
             .unionByName(latest.select(*cols))
@@ -401,8 +400,11 @@ def key_registry_rows(existing: DataFrame | None, snapshot_keys: DataFrame,
     else:
         base = existing.where(F.col("dimension") == dimension)
     top = base.agg(F.max("surrogate_key")).first()[0] or 0
-    new = (delivered_keys.join(base.select("natural_key"), "natural_key", "left_anti")
-           .groupBy("natural_key").agg(F.min("first_seen").alias("assigned_at")))
+    # Natural keys that the snapshot gained since count as seen before any delivery.
+    seen = delivered_keys.unionByName(snapshot_keys.select(
+        "natural_key", F.lit(None).cast("timestamp_ntz").alias("first_seen")))
+    new = (seen.join(base.select("natural_key"), "natural_key", "left_anti")
+           .where("natural_key IS NOT NULL").groupBy("natural_key").agg(F.min("first_seen").alias("assigned_at")))
     numbered = sequence_key(new, [F.col("assigned_at").asc_nulls_first(),
                                   F.col("natural_key").asc_nulls_first()], "__n")
     added = numbered.select(F.lit(dimension).alias("dimension"), "natural_key",
@@ -433,8 +435,7 @@ def incremental_dimension_keys(spark: SparkSession, source_dir: str) -> DataFram
     with scratch_scope(spark):
         customers = key_registry_rows(existing, cust_snapshot, cust_delivered, "customer")
         products = key_registry_rows(existing, prd_snapshot, prd_delivered, "product")
-        staged = wh.overwrite(customers.unionByName(products), "gold", "key_registry_next")
-    return wh.overwrite(staged, "gold", "key_registry")
+        return wh.overwrite(customers.unionByName(products), "gold", "key_registry")
 
 
 # DuckDB statements of what the delivery jobs return, over ``feed_lines`` and

@@ -2,9 +2,8 @@
 
 Dimensions are numbered 1..N by ``sequence_key`` (range partition, checkpoint,
 broadcast partition offsets), never by a single-partition window. The fact
-looks both surrogate keys up with ``salted_join``: a customer or product that
-holds a large share of the sales lines is spread over many tasks instead of
-landing in one. Unmatched lines keep a NULL key; repeated dimension rows
+looks both surrogate keys up by plain joins on two-column key maps; adaptive
+execution splits a customer or product that holds a large share of the lines. Unmatched lines keep a NULL key; repeated dimension rows
 multiply lines, as the source data dictates.
 
 String join keys compare upper-cased with trailing spaces ignored
@@ -20,7 +19,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierforge.functions import key_norm, prefer
-from tierforge.operators.joins import bounded_broadcast, hot_key_threshold, hot_keys_of, salted_join
 from tierforge.operators.ordering import sequence_key
 from tierforge.plans import silver
 from tierforge.schemas import GOLD
@@ -40,10 +38,8 @@ def dim_customers_rows(customers: DataFrame, demographics: DataFrame,
                             F.col("gen").alias("__erp_gen"))
     loc = locations.select(key_norm("cid").alias("__l_key"), "cntry")
     c = customers.withColumn("__c_key", key_norm("cst_key"))
-    # Customers without a customer number are spread over salt buckets, not one task.
-    with_demographics = salted_join(c, d, F.col("__c_key"), F.col("__d_key"), "left", hot=[])
-    joined = salted_join(with_demographics, loc, F.col("__c_key"), F.col("__l_key"), "left",
-                         hot=[])
+    joined = (c.join(d, F.col("__c_key") == F.col("__d_key"), "left")
+              .join(loc, F.col("__c_key") == F.col("__l_key"), "left"))
     rows = joined.select(
         F.col("cst_id").alias("customer_id"),
         F.col("cst_key").alias("customer_number"),
@@ -62,8 +58,7 @@ def dim_customers_rows(customers: DataFrame, demographics: DataFrame,
 def dim_products_rows(products: DataFrame, categories: DataFrame) -> DataFrame:
     """Current version of each raw product key with category names."""
     current = products.where(F.col("prd_end_dt").isNull())
-    cats = bounded_broadcast(categories.select(
-        key_norm("id").alias("__cat_key"), "cat", "subcat", "maintenance"))
+    cats = categories.select(key_norm("id").alias("__cat_key"), "cat", "subcat", "maintenance")
     joined = current.join(cats, key_norm("cat_id") == F.col("__cat_key"), "left")
     rows = joined.select(
         F.col("prd_id").alias("product_id"),
@@ -87,13 +82,9 @@ def fact_lookup(sales: DataFrame, dim_products: DataFrame,
     p = dim_products.select(key_norm("product_number").alias("__p_key"), "product_key")
     c = dim_customers.select(F.col("customer_id").alias("__c_id"), "customer_key")
     s = sales.withColumn("__s_pkey", key_norm("sls_prd_key"))
-    hot = hot_keys_of(s, {"product": F.col("__s_pkey"), "customer": F.col("sls_cust_id")},
-                      hot_key_threshold(sales.sparkSession))
-    with_product = salted_join(s, p, F.col("__s_pkey"), F.col("__p_key"), "left",
-                               hot=hot["product"])
-    with_customer = salted_join(with_product, c, F.col("sls_cust_id"), F.col("__c_id"), "left",
-                                hot=hot["customer"])
-    return with_customer.drop("__s_pkey", "__p_key", "__c_id")
+    with_keys = (s.join(p, F.col("__s_pkey") == F.col("__p_key"), "left")
+                 .join(c, F.col("sls_cust_id") == F.col("__c_id"), "left"))
+    return with_keys.drop("__s_pkey", "__p_key", "__c_id")
 
 
 def fact_sales_rows(sales: DataFrame, dim_products: DataFrame,

@@ -12,9 +12,6 @@ recomputing it.
 from __future__ import annotations
 
 import datetime as _dt
-import functools
-import hashlib
-import pathlib
 import time
 import uuid
 
@@ -30,6 +27,9 @@ from tierforge.sources.tables import Warehouse, source_fingerprint
 
 GOLD_TABLES = ("dim_customers", "dim_products", "fact_sales")
 
+# Raise this whenever a rule changes what silver or gold tables hold.
+RULES_VERSION = "2"
+
 AUDIT_SCHEMA = T.StructType([
     T.StructField("run_id", T.StringType()),
     T.StructField("layer", T.StringType()),
@@ -44,15 +44,9 @@ AUDIT_SCHEMA = T.StructType([
 GOLD_TABLES = ("dim_customers", "dim_products", "fact_sales")
 
 
-@functools.lru_cache(maxsize=1)
 def rules_digest() -> str:
-    """Digest of this package's source files: tables built by other code are never current."""
-    package = pathlib.Path(__file__).resolve().parent.parent
-    digest = hashlib.sha1()
-    for path in sorted(package.rglob("*.py")):
-        digest.update(path.relative_to(package).as_posix().encode("utf-8"))
-        digest.update(path.read_bytes())
-    return digest.hexdigest()
+    """Names the version of the cleansing rules: tables built by other rules are never current."""
+    return RULES_VERSION
 
 
 def extract_fingerprint(spark: SparkSession, source_dir: str,
@@ -106,7 +100,7 @@ def run_silver_load(spark: SparkSession, source_dir: str,
                               time.monotonic() - started, "OK", None))
             except Exception as exc:
                 audit.append((run_id, "silver", source_system(table), table, None,
-                              time.monotonic() - started, "FAILED", str(exc)[:2000]))
+                              time.monotonic() - started, "FAILED", str(exc)))
                 raise
     finally:
         if audit:
@@ -121,7 +115,7 @@ def current_silver(spark: SparkSession, source_dir: str) -> SilverLoad:
     fingerprint = extract_fingerprint(spark, source_dir)
     if wh.is_current("silver", fingerprint):
         for table in BRONZE_TABLES:
-            wh.register("silver", table, rewritten=False)
+            wh.register("silver", table)
         return SilverLoad(wh, "", [], fingerprint)
     return run_silver_load(spark, source_dir)
 
@@ -163,8 +157,8 @@ def current_star(spark: SparkSession, source_dir: str) -> gold.Star:
         publish_star(spark, current_silver(spark, source_dir))
     else:
         for name in GOLD_TABLES:
-            wh.register("gold", name, rewritten=False)
-    return published_star(spark)
+            wh.register("gold", name)
+    return gold.Star(*(wh.read("gold", name) for name in GOLD_TABLES))
 
 
 def published_star(spark: SparkSession) -> gold.Star:

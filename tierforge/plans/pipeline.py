@@ -26,7 +26,7 @@ from tierforge.plans.layers import (
 from tierforge.plans.common import bronze, run_as_of, run_concurrently, union_all
 from tierforge.schemas import BRONZE, BRONZE_TABLES, FEEDS, TEXT_LIMIT
 from tierforge.sources.csv import FeedRejected, read_feed
-from tierforge.sources.tables import Warehouse, drop_catalog_object, read_source
+from tierforge.sources.tables import Warehouse, read_source
 
 
 def load_silver_layer(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -130,7 +130,7 @@ def load_bronze_from_files(spark: SparkSession, feed_dir: str, warehouse: Wareho
                           time.monotonic() - started, "OK", None))
         except Exception as exc:
             audit.append(("bronze", feed.source_system, feed.table, None,
-                          time.monotonic() - started, "FAILED", str(exc)[:2000]))
+                          time.monotonic() - started, "FAILED", str(exc)))
             break
     log = spark.createDataFrame(audit, BRONZE_AUDIT_SCHEMA)
     warehouse.append(log, "audit", "bronze_runs")
@@ -179,64 +179,16 @@ def approx_column_distincts(spark: SparkSession, source_dir: str) -> DataFrame:
     return _approx(_raw_tables(spark, source_dir))
 
 
-# Gold as SQL views over silver: always current, recomputed on each read. The
-# numbering is a plain window here because a view cannot hold a materialised
-# step; ``build_gold_star`` is the materialised form for large data.
-
-DIM_CUSTOMERS_VIEW = """
-SELECT CAST(row_number() OVER (ORDER BY customer_id, customer_number, first_name, last_name,
-           country, marital_status, gender, birthdate, create_date) AS BIGINT) AS customer_key, *
-FROM (
-  SELECT c.cst_id AS customer_id, c.cst_key AS customer_number, c.cst_firstname AS first_name,
-         c.cst_lastname AS last_name, l.cntry AS country, c.cst_marital_status AS marital_status,
-         coalesce(nullif(c.cst_gndr, 'Unknown'), d.gen, 'Unknown') AS gender,
-         d.bdate AS birthdate, c.cst_create_date AS create_date
-  FROM silver.crm_cust_info c
-  LEFT JOIN silver.erp_cust_az12 d ON upper(rtrim(d.cid)) = upper(rtrim(c.cst_key))
-  LEFT JOIN silver.erp_loc_a101 l ON upper(rtrim(l.cid)) = upper(rtrim(c.cst_key))) base
-"""
-
-DIM_PRODUCTS_VIEW = """
-SELECT CAST(row_number() OVER (ORDER BY start_date, product_number, product_id, product_name,
-           category_id, category, subcategory, maintenance, cost, product_line) AS BIGINT)
-         AS product_key, *
-FROM (
-  SELECT p.prd_id AS product_id, p.prd_key AS product_number, p.prd_nm AS product_name,
-         p.cat_id AS category_id, g.cat AS category, g.subcat AS subcategory, g.maintenance,
-         p.prd_cost AS cost, p.prd_line AS product_line, p.prd_start_dt AS start_date
-  FROM silver.crm_prd_info p
-  LEFT JOIN silver.erp_px_cat_g1v2 g ON upper(rtrim(g.id)) = upper(rtrim(p.cat_id))
-  WHERE p.prd_end_dt IS NULL) base
-"""
-
-FACT_SALES_VIEW = """
-SELECT s.sls_ord_num AS order_number, p.product_key, c.customer_key,
-       s.sls_order_dt AS order_date, s.sls_ship_dt AS shipping_date, s.sls_due_dt AS due_date,
-       s.sls_sales AS sales_amount, s.sls_quantity AS quantity, s.sls_price AS price
-FROM silver.crm_sales_details s
-LEFT JOIN gold.dim_products p ON upper(rtrim(p.product_number)) = upper(rtrim(s.sls_prd_key))
-LEFT JOIN gold.dim_customers c ON c.customer_id = s.sls_cust_id
-"""
-
-GOLD_VIEWS = {"dim_customers": DIM_CUSTOMERS_VIEW, "dim_products": DIM_PRODUCTS_VIEW,
-              "fact_sales": FACT_SALES_VIEW}
-
-
-def create_gold_views(spark: SparkSession) -> None:
-    """Defines gold.dim_customers, gold.dim_products and gold.fact_sales as views."""
-    spark.sql("CREATE NAMESPACE IF NOT EXISTS gold")
-    for name, body in GOLD_VIEWS.items():
-        drop_catalog_object(spark, f"gold.{name}")
-        spark.sql(f"CREATE VIEW gold.{name} AS {body}")
-
-
 def publish_gold_views(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Exposes the star as SQL views over current silver; one row per view with its size."""
-    current_silver(spark, source_dir)
-    create_gold_views(spark)
+    """Exposes the current star as SQL views in ``gold``; one row per view with its size.
+
+    The views are the same that every other job defines when it builds the star, so
+    they stay in place and always show the last build.
+    """
+    current_star(spark, source_dir)
     return spark.sql(" UNION ALL ".join(
         f"SELECT '{name}' AS view_name, CAST(count(*) AS BIGINT) AS row_count FROM gold.{name}"
-        for name in GOLD_VIEWS))
+        for name in GOLD_TABLES))
 
 
 # DuckDB statements of what the runs and profiles return, over the bronze

@@ -167,6 +167,8 @@ def _build(spark: SparkSession, source_dir: str, table: str,
     wh = Warehouse.for_source(spark, source_dir)
     with scratch_scope(spark):
         written = wh.overwrite(silver_rows(spark, source_dir, table, as_of), "silver", table)
+    if as_of is not None:  # other jobs build their tables with the session's date again
+        wh.mark_built("silver", "")
     wh.register("silver", table)
     return written
 

@@ -1,14 +1,20 @@
 """Reading raw extracts and reading/writing warehouse tables.
 
 A warehouse is a root folder with one sub-folder per layer (``bronze``,
-``silver``, ``gold``, plus ``audit`` for run logs). Tables are Parquet folders;
-``register`` makes them queryable by name in the session catalog as external
-tables of the namespaces ``bronze``, ``silver`` and ``gold``.
+``silver``, ``gold``, plus ``audit`` for run logs). ``register`` makes tables
+queryable by name, as views in the namespaces ``bronze``, ``silver`` and ``gold``.
+
+A table that is built as a whole gets a new version folder with every build,
+and its newest finished version is the current one. Nothing is ever overwritten
+or deleted, so whoever holds an older version, in this process or another, can
+read it to the end. Old versions can expire by a rule of the storage.
 """
 
 from __future__ import annotations
 
 import hashlib
+import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -16,39 +22,21 @@ from pyspark.sql import types as T
 from tierforge.config import warehouse_for_source
 
 LAYERS = ("bronze", "silver", "gold")
+_VERSION = "version-"
 
 # Catalog tables this process pointed at a folder, per session: (session, name) -> folder.
 _REGISTERED: dict[tuple[int, str], str] = {}
 
 
-# Tables large enough that a scan split into fewer tasks than the cluster's
-# cores is worth spreading before the row-wise work.
-LARGE_TABLES = ("crm_sales_details", "feed_lines")
-
-
 def read_source(spark: SparkSession, source_dir: str, table: str,
                 schema: T.StructType | None = None) -> DataFrame:
     """One raw extract table, ``<source_dir>/<table>.parquet``, optionally fitted to ``schema``."""
     df = spark.read.parquet(f"{source_dir.rstrip('/')}/{table}.parquet")
-    if table in LARGE_TABLES:
-        df = spread(df)
     if schema is None:
         return df
     return conform(df, schema)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin repartition when a scan yields fewer tasks than available cores.
-
-    A large table stored as one unsplittable file would otherwise run every
-    row-wise step in a single task. Stored as many files, it is left as it is.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
-
-
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Selects the declared columns, in order, cast to the declared types.
 
@@ -80,17 +68,29 @@ class Warehouse:
         p = jvm.org.apache.hadoop.fs.Path(self.path(layer, table))
         return p.getFileSystem(hconf).exists(p)
 
+    def current_path(self, layer: str, table: str) -> str:
+        """The newest finished version, or the table's own folder if it has no versions."""
+        folder, fs = self._hadoop_path(layer, table)
+        if not fs.exists(folder):
+            return self.path(layer, table)
+        names = sorted((f.getPath().getName() for f in fs.listStatus(folder)
+                        if f.getPath().getName().startswith(_VERSION)), reverse=True)
+        for name in names:
+            finished, _ = self._hadoop_path(layer, f"{table}/{name}/_SUCCESS")
+            if fs.exists(finished):
+                return self.path(layer, f"{table}/{name}")
+        return self.path(layer, table)
+
     def read(self, layer: str, table: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(layer, table))
+        return self.spark.read.parquet(self.current_path(layer, table))
 
     def overwrite(self, df: DataFrame, layer: str, table: str,
                   partition_by: list[str] | None = None) -> DataFrame:
-        """Replaces the table's contents with ``df`` and returns the written table."""
-        writer = df.write.mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.path(layer, table))
-        return self.read(layer, table)
+        """Makes ``df`` the table's current version and returns it as written."""
+        path = self.path(layer, f"{table}/{_VERSION}{time.time_ns():020d}-{uuid.uuid4().hex[:8]}")
+        writer = df.write.partitionBy(*partition_by) if partition_by else df.write
+        writer.parquet(path)
+        return self.spark.read.parquet(path)
 
     def overwrite_partitions(self, df: DataFrame, layer: str, table: str,
                              partition_by: list[str]) -> None:
@@ -137,38 +137,28 @@ class Warehouse:
         for layer in LAYERS:
             self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {layer}")
 
-    def register(self, layer: str, table: str, rewritten: bool = True) -> str:
-        """Points catalog table ``layer.table`` at this warehouse's folder.
-
-        ``rewritten`` says the folder's files were just replaced, so cached
-        file listings of the catalog table must be dropped.
-        """
+    def register(self, layer: str, table: str) -> str:
+        """Makes ``layer.table`` a view of this warehouse's current version."""
         name = f"{layer}.{table}"
-        location = self.path(layer, table)
+        location = self.current_path(layer, table)
         key = (id(self.spark), name)
         if _REGISTERED.get(key) == location and self.spark.catalog.tableExists(name):
-            if rewritten:
-                self.spark.sql(f"REFRESH TABLE {name}")
             return name
         self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {layer}")
-        drop_catalog_object(self.spark, name)
+        drop_external_table(self.spark, name)
+        self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.`{location}`")
         _REGISTERED[key] = location
-        location = self.path(layer, table).replace("'", "\\'")
-        self.spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{location}'")
         return name
 
 
-def drop_catalog_object(spark: SparkSession, name: str) -> None:
-    """Drops the view or external table called ``name``, if any (never the data files)."""
-    _REGISTERED.pop((id(spark), name), None)
+def drop_external_table(spark: SparkSession, name: str) -> None:
+    """Drops the catalog's external table called ``name``, if any (never the data files)."""
     if not spark.catalog.tableExists(name):
         return
     kind = spark.catalog.getTable(name).tableType
-    if kind == "VIEW":
-        spark.sql(f"DROP VIEW IF EXISTS {name}")
-    elif kind == "EXTERNAL":
+    if kind == "EXTERNAL":
         spark.sql(f"DROP TABLE IF EXISTS {name}")
-    else:
+    elif kind != "VIEW":
         raise ValueError(f"{name} is a {kind} table; refusing to replace it")
 
 
