@@ -25,7 +25,6 @@ from tierforge.plans.common import run_as_of, run_concurrently
 from tierforge.schemas import BRONZE_TABLES, source_system
 from tierforge.sources.tables import Warehouse, source_fingerprint
 
-GOLD_TABLES = ("dim_customers", "dim_products", "fact_sales")
 
 # Raise this whenever a rule changes what silver or gold tables hold.
 RULES_VERSION = "2"
