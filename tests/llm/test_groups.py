@@ -74,6 +74,17 @@ def test_shards(spark, docs, texts, none):
     assert shards.write_shards(none, scratch_path(spark, "test")).count() == 0
 
 
+def test_rows_of_one_id_spread_over_buckets(spark):
+    rows = [(None if i % 2 else 7, f"text {i}") for i in range(400)] + [(None, None)] * 3
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    written = shards.write_shards(docs, scratch_path(spark, "test"), 4, bucket_bytes=500).collect()
+    assert sorted((str(r.doc_id), str(r.text)) for r in written) == sorted((str(i), str(t)) for i, t in rows)
+    assert len({(r.shard, r.slot) for r in written}) == len(rows)
+    # Buckets follow one another in the order, so ids that alternate cannot come from one bucket each.
+    nulls = [r.doc_id is None for r in sorted(written, key=lambda r: (r.shard, r.slot))]
+    assert sum(a != b for a, b in zip(nulls, nulls[1:])) > 100
+
+
 def test_top_k(spark):
     rng = np.random.default_rng(4)
     rows = [(i, [float(x) for x in rng.normal(0, 1, 12)]) for i in range(200)]

@@ -1,21 +1,23 @@
 """Random order over any number of rows by a two-pass external shuffle.
 
 The first pass scatters the rows over buckets that fit in memory, by a seeded
-hash of the id. The second shuffles each bucket (Fisher-Yates) and writes it.
+hash of the id and the text. The second shuffles each bucket (Fisher-Yates) and writes it.
 Since the rows of each bucket are counted before, every row gets its place in
 the whole order in the second pass already, and consecutive places form the
 shards, whose row counts differ by at most one.
 
-The same seed gives the same order: buckets are put in order of their ids
-before they are shuffled, so a task that runs again after a lost executor
-writes the same rows. Rows with equal ids share a bucket. A NULL id or text
-does not matter; a NULL text has no bytes.
+The same seed gives the same order: buckets are put in order of their ids and
+texts before they are shuffled, so a task that runs again after a lost executor
+writes the same rows. Copies of a text and rows that share an id, NULL included,
+spread over all buckets; only rows with both in common meet in one. A NULL text
+has no bytes.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,7 +43,7 @@ def write_shards(docs: DataFrame, path: str, shards: int = SHARDS, seed: int = S
     docs = docs.drop("shard", "slot", "bucket")
     total = docs.agg(F.sum(text_bytes(F.col("text")) + 1)).first()[0] or 0
     n_buckets = total // bucket_bytes + 1
-    docs = docs.withColumn("bucket", F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(n_buckets)))
+    docs = docs.withColumn("bucket", F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(n_buckets)))
     rows = np.zeros(n_buckets + 1, np.int64)
     for bucket, n in docs.groupBy("bucket").count().collect():  # one number for each bucket of ``bucket_bytes``
         rows[bucket + 1] = n
@@ -50,7 +52,7 @@ def write_shards(docs: DataFrame, path: str, shards: int = SHARDS, seed: int = S
 
     def shuffle(key: tuple, bucket: pa.Table) -> pa.Table:
         number = key[0].as_py()
-        by_id = np.argsort(bucket["doc_id"].to_numpy(), kind="stable")
+        by_id = pc.sort_indices(bucket, [("doc_id", "ascending"), ("text", "ascending")]).to_numpy()
         order = by_id[np.random.default_rng([seed, number]).permutation(len(by_id))]
         place = places[number] + np.arange(len(order))
         shard = np.searchsorted(cuts, place, "right") - 1
