@@ -24,7 +24,7 @@ LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A"):ord("Z") + 1] += 32
 
 # Text bytes that one step holds as numpy arrays; a longer single text is one step.
-STEP_BYTES = 16 << 20
+STEP_BYTES = 4 << 20
 
 
 class Spans(NamedTuple):
