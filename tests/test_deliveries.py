@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -82,6 +84,40 @@ def test_stream_restart_neither_loses_nor_repeats(spark, sf001):
     assert canon_rows(again) == canon_rows(rows)
 
 
+def test_stream_follows_a_replaced_file(spark, sf0001):
+    source = tempfile.mkdtemp(prefix="stream-replaced-")
+    file = os.path.join(source, "feed_lines.parquet")
+    table = pq.read_table(os.path.join(sf0001, "feed_lines.parquet"))
+    last = max(table.column("delivered_at").to_pylist())
+    pq.write_table(table.filter([d != last for d in table.column("delivered_at").to_pylist()]), file)
+    first = sales_stream.stream_sales_append(spark, source).collect()
+    pq.write_table(table, file)
+    rows = sales_stream.stream_sales_append(spark, source).collect()
+    assert len(first) < len(rows)
+    assert canon_rows(rows) == canon_rows(duck(sf0001).execute(dv.STREAM_SALES_APPEND_SQL).fetchall())
+
+
+def test_stream_keeps_the_first_copy_of_a_line(spark):
+    # Made-up deliveries: the first line comes again in the second file, twice.
+    source = tempfile.mkdtemp(prefix="stream-copies-")
+    folder = os.path.join(source, "feed_lines.parquet")
+    os.makedirs(folder)
+    line = "SO1,AB-1,7,20250101,20250105,20250110,20,2,10\r"
+    other = "SO2,AB-1,7,20250101,20250105,20250110,30,3,10\r"
+    for day, lines in ((1, [line]), (2, [line, other, line])):
+        at = dt.datetime(2025, 10, day)
+        path = f"incoming/2025-10-0{day}/crm/sales_details_0.csv"
+        pq.write_table(pa.table({
+            "line_id": pa.array([100 * day + n for n in range(len(lines) + 1)], pa.int64()),
+            "delivered_at": pa.array([at] * (len(lines) + 1), pa.timestamp("us")),
+            "file_path": [path] * (len(lines) + 1),
+            "line_no": pa.array(range(1, len(lines) + 2), pa.int32()),
+            "line": ["header\r", *lines]}), os.path.join(folder, f"part-{day}.parquet"))
+        rows = sales_stream.stream_sales_append(spark, source).collect()
+        want = [(101, "SO1", 20)] if day == 1 else [(101, "SO1", 20), (202, "SO2", 30)]
+        assert sorted((r.line_id, r.sls_ord_num, r.sls_sales) for r in rows) == want
+
+
 def test_stream_over_many_micro_batches(spark, sf001):
     scratch = tempfile.mkdtemp(prefix="stream-batches-")
     source = os.path.join(scratch, "extract")
@@ -90,7 +126,7 @@ def test_stream_over_many_micro_batches(spark, sf001):
     _split_by_delivery(sf001, feed_dir)
     wh = sales_stream.Warehouse.for_source(spark, source)
     # One delivery file per micro-batch: re-sent lines meet their first copy
-    # through the state store, not within a batch.
+    # in the table, not within a batch.
     sales_stream.run_sales_stream(spark, source, wh, max_files_per_trigger=1)
     rows = sales_stream.stream_sales_append(spark, source).collect()
     want = duck(sf001).execute(dv.STREAM_SALES_APPEND_SQL).fetchall()

@@ -1,92 +1,42 @@
 """Structured Streaming ingest of delivered sales lines into a silver sales table.
 
-Two chained streaming queries, each restartable from its own checkpoint:
-
-1. **Accept.** ``feed_lines`` is read as a file stream. Each micro-batch is
-   classified against the sales layout with batch operators (``foreachBatch``):
-   'ok' lines of files with at most 10 bad lines are typed, cleansed and
-   appended to a staging table. A delivered file arrives whole within one
-   micro-batch, so the per-file refusal rule sees all of its lines.
-2. **Deduplicate.** The staging table is read as a file stream and grouped by
-   line text with ``applyInPandasWithState``: the first time a text is seen,
-   its earliest line (earliest delivered_at, then smallest line_id) is
-   emitted and the text's state is set; later copies of the text emit
-   nothing. The state store holds one small value per distinct text and is
-   checkpointed, so each batch costs the same however long the history is.
-   The file sink appends exactly once.
-
-A replayed accept batch may append its lines to staging again; the
-deduplicating stage drops such copies by text, so no line is lost or written
-twice. Late lines are kept however old their order date.
-
-The stream's tables and checkpoints are kept per version of the rules (a
-digest of the package's code): new rules start a new stream over all files
-instead of resuming one whose rows were cleansed differently.
+``feed_lines`` is read as a file stream. Each micro-batch is classified, cleansed
+and reduced to the earliest line of each text; lines whose text the table already
+holds are left out, and the rest is appended. A delivered file arrives whole
+within one micro-batch, so the rule that refuses files with too many bad lines sees
+all of its lines. Late lines are kept however old their order date.
+
+A micro-batch that runs again after a failure finds in the table what its first
+run had written and adds only what is missing, so no line is lost or written twice.
+
+A file stream reads every path once. The files that a stream was started on are
+therefore recorded with their size and time; when one of them has changed or
+gone, a new stream with a table of its own starts over all files. So does a new
+version of the cleansing rules.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import uuid
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from tierforge.plans import silver
-from tierforge.plans.deliveries import MAX_BAD_LINES
+from tierforge.plans.deliveries import delivered_sales_rows
 from tierforge.plans.layers import rules_digest
-from tierforge.schemas import FEED_BY_NAME, SILVER
-from tierforge.sources.feeds import classify_lines, file_bad_counts, typed_rows
+from tierforge.schemas import SILVER
 from tierforge.sources.tables import Warehouse
 
 OUTPUT_COLS = ["line_id", "delivered_at", "sls_ord_num", "sls_prd_key", "sls_cust_id",
                "sls_order_dt", "sls_ship_dt", "sls_due_dt", "sls_sales", "sls_quantity",
                "sls_price"]
-STAGING = "sales_stream_accepted"
-TARGET = "sales_stream"
+TABLE = "sales_stream"
 
 _SALES_FIELDS = [f for f in SILVER["crm_sales_details"].fields if f.name != "dwh_create_date"]
-OUTPUT_SCHEMA = T.StructType(
+TABLE_SCHEMA = T.StructType(
     [T.StructField("line_id", T.LongType()), T.StructField("delivered_at", T.TimestampNTZType())]
-    + _SALES_FIELDS)
-STAGING_SCHEMA = T.StructType(OUTPUT_SCHEMA.fields + [T.StructField("text", T.StringType())])
-STATE_SCHEMA = T.StructType([T.StructField("first_line_id", T.LongType())])
-
-
-def accepted_batch_lines(batch: DataFrame) -> DataFrame:
-    """Accepted sales lines of one micro-batch, typed and cleansed, with their text."""
-    lines = classify_lines(batch).where(F.col("feed") == "sales_details")
-    ok_files = file_bad_counts(lines).where(F.col("bad_lines") <= MAX_BAD_LINES).select("file_path")
-    ok = lines.join(ok_files, "file_path", "left_semi").where(F.col("status") == "ok")
-    typed = typed_rows(ok, FEED_BY_NAME["sales_details"], extra=["line_id", "delivered_at", "text"])
-    cleansed = silver.cleanse_sales(typed, keep=("line_id", "delivered_at", "text"))
-    return cleansed.select(*STAGING_SCHEMA.fieldNames())
-
-
-def first_line_of_text():
-    """The per-text state function: emits a text's earliest line the first time the
-    text is seen, and nothing afterwards.
-
-    Built by a factory so that the function travels to the executors by value
-    and needs only pandas there.
-    """
-    def emit_first(key: tuple, batches: Iterator[pd.DataFrame],
-                   state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.exists:
-            for _ in batches:
-                pass
-            return
-        best = None
-        for pdf in batches:
-            candidates = pdf if best is None else pd.concat([best, pdf])
-            best = candidates.sort_values(["delivered_at", "line_id"], kind="stable").head(1)
-        if best is None or best.empty:
-            return
-        state.update((int(best["line_id"].iloc[0]),))
-        yield best.drop(columns=["text"])
-    return emit_first
+    + _SALES_FIELDS + [T.StructField("text", T.StringType())])
 
 
 def _ensure_folder(spark: SparkSession, path: str) -> None:
@@ -106,52 +56,52 @@ def stream_location(spark: SparkSession, path: str) -> tuple[str, dict[str, str]
     return str(hpath.getParent().toString()), {"pathGlobFilter": hpath.getName()}
 
 
-def _names() -> tuple[str, str]:
-    version = rules_digest()[:12]
-    return f"{STAGING}_{version}", f"{TARGET}_{version}"
+def _stream_name(files: DataFrame, wh: Warehouse) -> str:
+    """The stream that has read these files so far, or a new one if a file it knew is not the same now."""
+    record = f"{TABLE}_files_{rules_digest()}"
+    name = None
+    if wh.exists("audit", record):
+        known = wh.read("audit", record)
+        last = known.select("stream").first()
+        if last and known.join(files, files.columns, "left_anti").isEmpty():
+            name = last["stream"]
+    name = name or f"{TABLE}_{uuid.uuid4().hex}"
+    wh.overwrite(files.withColumn("stream", F.lit(name)), "audit", record)
+    return name
 
 
 def run_sales_stream(spark: SparkSession, source_dir: str, wh: Warehouse,
-                     max_files_per_trigger: int | None = None) -> None:
-    """Processes every available feed file through both stages, then stops.
+                     max_files_per_trigger: int | None = None) -> DataFrame:
+    """Processes every available feed file, then stops; returns the table with each line's text.
 
-    ``max_files_per_trigger`` caps the files each micro-batch of either stage reads.
+    ``max_files_per_trigger`` caps the files that one micro-batch reads.
     """
-    staging_name, target_name = _names()
     source = f"{source_dir.rstrip('/')}/feed_lines.parquet"
-    schema = spark.read.parquet(source).schema
     folder, options = stream_location(spark, source)
-    reader = spark.readStream.schema(schema).options(**options)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    staging = wh.path("silver", staging_name)
-    _ensure_folder(spark, staging)
+    files = (spark.read.format("binaryFile").options(**options).load(folder)
+             .select("path", "length", "modificationTime"))
+    name = _stream_name(files, wh)
+    target = wh.path("silver", name)
+    _ensure_folder(spark, target)
 
-    def accept(batch: DataFrame, batch_id: int) -> None:
-        accepted_batch_lines(batch).write.mode("append").parquet(staging)
+    def table() -> DataFrame:
+        return spark.read.schema(TABLE_SCHEMA).parquet(target)
 
-    (reader.parquet(folder).writeStream.foreachBatch(accept)
-     .option("checkpointLocation", f"{wh.root}/_streams/{staging_name}")
-     .trigger(availableNow=True).start().awaitTermination())
+    def add(batch: DataFrame, batch_id: int) -> None:
+        lines = delivered_sales_rows(batch, keep=("line_id", "delivered_at", "text"))
+        new = lines.join(table().select("text"), "text", "left_anti")
+        new.select(*TABLE_SCHEMA.fieldNames()).write.mode("append").parquet(target)
 
-    staged = spark.readStream.schema(STAGING_SCHEMA)
+    reader = spark.readStream.schema(spark.read.parquet(source).schema).options(**options)
     if max_files_per_trigger:
-        staged = staged.option("maxFilesPerTrigger", max_files_per_trigger)
-    deduplicated = (staged.parquet(staging)
-                    .groupBy("text")
-                    .applyInPandasWithState(first_line_of_text(), OUTPUT_SCHEMA, STATE_SCHEMA,
-                                            "append", GroupStateTimeout.NoTimeout))
-    (deduplicated.writeStream.format("parquet").outputMode("append")
-     .option("path", wh.path("silver", target_name))
-     .option("checkpointLocation", f"{wh.root}/_streams/{target_name}")
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    (reader.parquet(folder).writeStream.foreachBatch(add)
+     .option("checkpointLocation", f"{wh.root}/_streams/{name}")
      .trigger(availableNow=True).start().awaitTermination())
+    return table()
 
 
 def stream_sales_append(spark: SparkSession, source_dir: str) -> DataFrame:
     """Streams delivered sales lines into silver; returns the table's rows."""
     wh = Warehouse.for_source(spark, source_dir)
-    run_sales_stream(spark, source_dir, wh)
-    target = _names()[1]
-    if not wh.exists("silver", target):
-        return spark.createDataFrame([], OUTPUT_SCHEMA).select(*OUTPUT_COLS)
-    return wh.read("silver", target).select(*OUTPUT_COLS)
+    return run_sales_stream(spark, source_dir, wh).select(*OUTPUT_COLS)
