@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 
 from conftest import assert_same_rows, canon_rows, duck
 from tierforge.plans import deliveries, gold, pipeline, reports
+from tierforge.schemas import FEEDS
 
 TABLES = ["crm_cust_info", "crm_prd_info", "crm_sales_details", "erp_cust_az12",
           "erp_loc_a101", "erp_px_cat_g1v2", "feed_lines"]
@@ -54,6 +55,30 @@ def test_full_refresh_twice_is_identical(spark, sf0001):
     assert first == second and len(first) == 36
 
 
+def test_csv_files_become_a_checked_star(spark):
+    # Made-up feeds: one customer who bought one product twice, once with a wrong amount.
+    folder = tempfile.mkdtemp(prefix="feeds-")
+    feeds = {
+        "cust_info": "1,KC0000000001, Ann,Lee,M,F,2024-01-01",
+        "prd_info": "5,AA-BB-P1,Bolt,3,R,2020-01-01,",
+        "sales_details": "SO1,P1,1,20250101,20250103,20250105,6,2,3\nSO2,P1,1,20250201,20250203,20250205,7,2,3",
+        "CUST_AZ12": "NASKC0000000001,1990-05-01,Female",
+        "LOC_A101": "KC-0000000001,DE",
+        "PX_CAT_G1V2": "AA_BB,Parts,Bolts,Yes",
+    }
+    for feed in FEEDS:
+        with open(os.path.join(folder, f"{feed.name}.csv"), "w") as file:
+            file.write(",".join(feed.schema.fieldNames()) + "\n" + feeds[feed.name] + "\n")
+    extract = os.path.join(tempfile.mkdtemp(prefix="extract-"), "new")
+    checks = pipeline.refresh_from_files(spark, folder, extract).collect()
+    assert len(checks) == 36
+    assert [tuple(r) for r in spark.sql(
+        "SELECT order_number, sales_amount FROM gold.fact_sales ORDER BY order_number").collect()] == [("SO1", 6), ("SO2", 6)]
+    customer = spark.sql("SELECT first_name, country, gender FROM gold.dim_customers").collect()
+    assert [tuple(r) for r in customer] == [("Ann", "Germany", "Female")]
+    assert spark.table("bronze.crm_sales_details").count() == 2
+
+
 def _copy_extract(source: str) -> str:
     target = tempfile.mkdtemp(prefix="extract-")
     for t in TABLES:

@@ -634,8 +634,8 @@ WHERE prd_id IS NULL OR prd_id NOT IN (SELECT prd_id FROM ({_TYPED_PRODUCTS_SQL}
                                        WHERE prd_id IS NOT NULL)
 UNION ALL
 SELECT {_PRODUCT_COLS} FROM ({_TYPED_PRODUCTS_SQL}) WHERE prd_id IS NOT NULL
-QUALIFY row_number() OVER (PARTITION BY prd_id ORDER BY delivered_at DESC, file_path DESC,
-                           line_no DESC) = 1
+QUALIFY row_number() OVER (PARTITION BY prd_id ORDER BY delivered_at DESC, line_no DESC,
+                           file_path DESC) = 1
 UNION ALL
 SELECT {_PRODUCT_COLS} FROM ({_TYPED_PRODUCTS_SQL}) WHERE prd_id IS NULL
 """

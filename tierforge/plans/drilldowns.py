@@ -170,9 +170,9 @@ def incomplete_country_customers(spark: SparkSession, source_dir: str) -> DataFr
 
 def orphan_sales_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fact lines whose product or customer found no dimension row."""
-    t = silver.silver_tables(spark, source_dir)
-    star = gold.star_from_silver(t)
-    return orphan_sales_rows_of(t["crm_sales_details"], star.dim_products, star.dim_customers)
+    star = layers.current_star(spark, source_dir)
+    sales = layers.current_silver(spark, source_dir).tables()["crm_sales_details"]
+    return orphan_sales_rows_of(sales, star.dim_products, star.dim_customers)
 
 
 def customer_fanout_rows(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -25,7 +25,7 @@ from tierforge.plans.layers import (
     GOLD_TABLES, current_silver, current_star, publish_star, published_star, run_silver_load)
 from tierforge.plans.common import bronze, run_as_of, run_concurrently, union_all
 from tierforge.schemas import BRONZE, BRONZE_TABLES, FEEDS, TEXT_LIMIT
-from tierforge.sources.csv import FeedRejected, read_feed
+from tierforge.sources.csv import read_feed
 from tierforge.sources.tables import Warehouse, read_source
 
 
@@ -108,38 +108,51 @@ def full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.in_report_order(written)
 
 
-def load_bronze_from_files(spark: SparkSession, feed_dir: str, warehouse: Warehouse,
+def load_bronze_from_files(spark: SparkSession, feed_dir: str, extract_dir: str,
                            max_errors: int = 10) -> DataFrame:
-    """Reloads the six bronze tables from feed files under ``feed_dir``, CRM first, then ERP.
+    """Turns the feed files under ``feed_dir`` into a new extract, CRM first, then ERP.
 
-    Each table is replaced by the rows of its feed's ``<feed>*.csv`` files.
-    The load stops at the first refused file and rethrows the error after
-    logging it. Returns the run log: table, rows, seconds, status, error.
+    The rows of each feed's ``<feed>*.csv`` files become ``<table>.parquet`` in
+    ``extract_dir``, which every other job can read, and the view
+    ``bronze.<table>``. A table that is there already is an error. The load stops
+    at the first refused file and rethrows the error after logging it. Returns the
+    run log: table, rows, seconds, status, error.
     """
+    warehouse = Warehouse.for_source(spark, extract_dir)
     warehouse.create_namespaces()
-    audit = []
+    audit, error = [], None
     for feed in FEEDS:
         started = time.monotonic()
+        path = f"{extract_dir.rstrip('/')}/{feed.table}.parquet"
         try:
-            rows = read_feed(spark, feed_dir, feed, max_errors)
             obs = Observation(f"bronze_{feed.table}_{uuid.uuid4().hex}")
-            warehouse.overwrite(rows.observe(obs, F.count(F.lit(1)).alias("rows")),
-                                "bronze", feed.table)
-            warehouse.register("bronze", feed.table)
+            rows = read_feed(spark, feed_dir, feed, max_errors)
+            rows.observe(obs, F.count(F.lit(1)).alias("rows")).write.parquet(path)
+            spark.sql(f"CREATE OR REPLACE VIEW bronze.{feed.table} AS SELECT * FROM parquet.`{path}`")
             audit.append(("bronze", feed.source_system, feed.table, int(obs.get["rows"]),
                           time.monotonic() - started, "OK", None))
         except Exception as exc:
             audit.append(("bronze", feed.source_system, feed.table, None,
                           time.monotonic() - started, "FAILED", str(exc)))
+            error = exc
             break
     log = spark.createDataFrame(audit, BRONZE_AUDIT_SCHEMA)
     warehouse.append(log, "audit", "bronze_runs")
-    if audit[-1][5] == "FAILED":
-        raise FeedRejected(audit[-1][6]) if "bad lines" in audit[-1][6] else RuntimeError(
-            audit[-1][6])
+    if error:
+        raise error
     return log
 
 
+def refresh_from_files(spark: SparkSession, feed_dir: str, extract_dir: str,
+                       max_errors: int = 10) -> DataFrame:
+    """From a folder of CSV feed files to a checked star; returns the check rows like ``full_refresh``.
+
+    ``extract_dir`` is a new folder for the typed feeds.
+    """
+    load_bronze_from_files(spark, feed_dir, extract_dir, max_errors)
+    return full_refresh(spark, extract_dir)
+
+
 BRONZE_AUDIT_SCHEMA = T.StructType([
     T.StructField("layer", T.StringType()),
     T.StructField("source_system", T.StringType()),
@@ -154,7 +167,7 @@ BRONZE_AUDIT_SCHEMA = T.StructType([
 def layer_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Row counts of the six bronze tables and of their silver models."""
     bronze_counts = row_counts({t: bronze(spark, source_dir, t) for t in BRONZE_TABLES})
-    silver_counts = row_counts(silver.silver_tables(spark, source_dir))
+    silver_counts = row_counts(current_silver(spark, source_dir).tables())
     return (bronze_counts.select(F.lit("bronze").alias("layer"), "table_name", "row_count")
             .unionByName(silver_counts.select(F.lit("silver").alias("layer"), "table_name",
                                               "row_count")))
