@@ -82,6 +82,16 @@ def test_added_kinds_and_redaction(spark):
     assert hidden == {1: "my account [IBAN].", 2: rows[1][1], 3: "call [LOCAL_PHONE] or [EMAIL]", 4: rows[3][1]}
 
 
+def test_account_numbers_end_where_their_country_says(spark):
+    # Published sample numbers, in made-up sentences.
+    rows = [(1, "IBAN AT61 1904 3002 3457 3201 BIC GIBAATWW"), (2, "BE68 5390 0754 7034 EUR 500"),
+            (3, "ref BE12 3456 AT61 1904 3002 3457 3201 OK"), (4, "é SE4550000000058398257466 A, ES91 2100 0418 4502 0005 1332 2024"),
+            (5, "AT61 1904 3002 3457 3202 BIC")]
+    hidden = {r.doc_id: r.text for r in private_data.redact(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert hidden == {1: "IBAN [IBAN] BIC GIBAATWW", 2: "[IBAN] EUR 500", 3: "ref BE12 3456 [IBAN] OK",
+                      4: "é [IBAN] A, [IBAN] 2024", 5: rows[4][1]}
+
+
 def test_xxh64():
     data = np.frombuffer(bytes(range(256)), np.uint8)
     sizes = np.arange(0, 200)

@@ -4,12 +4,14 @@
 email, ip             pattern; the parts of an address are at most 255
 card                  12 to 19 digits that pass the Luhn check
 phone                 a plus sign and 9 to 15 digits
-iban                  an account number whose remainder by 97 is 1
+iban                  an account number as long as its country's are, whose
+                      remainder by 97 is 1
 local_phone           ten digits grouped 3-3-4 without country code
 ====================  ==========================================================
 
 Within a kind, spans are the leftmost matches that do not overlap; a match that
-fails its check is dropped and not tried again in another length. Every span
+fails its check is dropped and not tried again in another length. Account numbers
+have one length each, and are tried wherever one could start. Every span
 starts with the score of its kind, and a word such as "card" or "call" shortly
 before it adds to that. Spans at or above ``threshold`` count: the first five
 kinds always do, a local number only next to such a word. Local numbers and
@@ -41,6 +43,8 @@ class Kind:
     check: str  # SQL condition on the match {m}
     score: float
     context: str  # words that raise the score, as a pattern
+    # The pattern's own length if it captures the match in a lookahead, so that the next may start inside.
+    step: int | None = None
 
 
 _DIGITS = "regexp_replace({m}, '[^0-9]', '')"
@@ -49,6 +53,17 @@ _LUHN = (f"aggregate(transform(split(reverse({_DIGITS}), ''), (d, i) -> int(d) *
 # The first four characters move to the end and letters count from 10.
 _MOD_97 = ("aggregate(split(substr(replace({m}, ' ', ''), 5) || substr({m}, 1, 4), ''), 0, (r, c) ->"
            " CASE WHEN c <= '9' THEN (r * 10 + int(c)) % 97 ELSE (r * 100 + ascii(c) - 55) % 97 END) = 1")
+# Characters of an account number by country, spaces not counted.
+_IBAN_COUNTRIES = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC",
+    32: "LC", 33: "RU",
+}
+_IBAN = "|".join(
+    f"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?: ?[A-Z0-9]{{4}}){{{length // 4 - 1}}}"
+    + (f" ?[A-Z0-9]{{{length % 4}}}" if length % 4 else "") for length, countries in _IBAN_COUNTRIES.items())
 _OCTET = r"0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9]?)"
 
 BASE_KINDS = (
@@ -64,8 +79,8 @@ BASE_KINDS = (
 )
 ADDED_KINDS = (
     Kind("iban", "text RLIKE '[A-Z]{2}[0-9]{2}'",
-         r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
-         _MOD_97, 0.8, "iban|account|bank"),
+         rf"(?<![A-Za-z0-9])(?=((?:{_IBAN})(?![A-Za-z0-9])))[A-Z]{{2}}",
+         _MOD_97, 0.8, "iban|account|bank", step=2),
     Kind("local_phone", "text RLIKE '[0-9]{3}[ .-][0-9]{4}'",
          r"(?<![0-9.+-])\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![0-9.-])",
          "true", 0.3, "phone|tel|call|mobile|fax"),
@@ -83,13 +98,14 @@ def _proposed(kind: Kind) -> str:
     lengths gives the positions.
     """
     pattern = f"r'{kind.pattern}'"
+    group, step = (0, "length(x.value)") if kind.step is None else (1, kind.step)
     return f"""
         CASE WHEN {kind.needs} THEN filter(aggregate(
-            zip_with(split(text, {pattern}, -1), regexp_extract_all(text, {pattern}, 0),
+            zip_with(split(text, {pattern}, -1), regexp_extract_all(text, {pattern}, {group}),
                      (gap, m) -> struct(length(gap) AS gap, m AS value)),
             struct(0 AS at, CAST(array() AS array<{_SPAN}>) AS found),
             (s, x) -> CASE WHEN x.value IS NULL THEN s ELSE struct(
-                s.at + x.gap + length(x.value) AS at,
+                s.at + x.gap + {step} AS at,
                 concat(s.found, array(struct(
                     s.at + x.gap AS start, {KINDS.index(kind)} AS order, '{kind.name}' AS kind,
                     s.at + x.gap + length(x.value) AS end, x.value AS value,
