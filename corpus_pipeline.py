@@ -50,7 +50,7 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_into_batches(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Deals the documents into batches for training."""
+    """Deals the documents' tokens into batches for training."""
     return pack_texts(docs, ranks_path())
 
 

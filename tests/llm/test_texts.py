@@ -134,6 +134,20 @@ def test_token_counts(texts):
     encode = tiktoken.Encoding("test", pat_str=packing.SPLIT_PATTERN, mergeable_ranks=packing.read_ranks(packing.ranks_path()),
                                special_tokens={}).encode_ordinary
     assert packing.count_tokens(pa.array(texts), encode).tolist() == [len(encode(t or "")) for t in texts]
+    texts = [*texts, "a\u3000 b", "c"]
+    assert packing.token_ids(pa.array(texts), encode).to_pylist() == [encode(t or "") for t in texts]
+
+
+@needs_vocabulary
+def test_batches_hold_the_texts(spark, texts):
+    texts = [*texts, "river stone " * 3000]
+    spelled = {rank: token for token, rank in packing.read_ranks(packing.ranks_path()).items()}
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = collections.defaultdict(bytes)
+    for row in sorted(packing.pack_texts(docs, packing.ranks_path()).collect(), key=lambda r: r.part):
+        assert len(row.tokens) == row.n_tokens <= packing.MAX_LENGTH
+        found[row.doc_id] += b"".join(map(spelled.get, row.tokens))
+    assert {i: text.decode() for i, text in found.items()} == {i: text or "" for i, text in enumerate(texts)}
 
 
 @needs_vocabulary

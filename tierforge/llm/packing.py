@@ -5,16 +5,18 @@ most ``max_length`` numbers, is small enough for dynamic programming to find the
 bucket boundaries with the least padding overall. Each bucket is then cut into
 batches that fill the token budget.
 
+Every sequence carries its token ids, so the batches are all that training reads.
 A text longer than ``max_length`` becomes several sequences in a row, so no token
 is lost. A text without tokens (empty or NULL) gets one row without a bucket.
 
 A batch is made of neighbours in a random order. To number the rows of a bucket
 without bringing them together, they are dealt into cells by a hash and numbered
-per cell, after the rows of the cells before.
+per cell, after the rows of the cells before. The hash covers id and tokens, so
+rows that share an id, NULL included, spread over all cells.
 
-Token counts are those of a byte-level BPE tokenizer. Its tokens never reach
+Tokens are those of a byte-level BPE tokenizer. Its tokens never reach
 from a character into white space behind it, so each distinct word is encoded once
-per batch.
+per batch, and frequent short ones once per task.
 """
 
 from __future__ import annotations
@@ -22,6 +24,7 @@ from __future__ import annotations
 import base64
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -29,13 +32,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tierforge.config import checkpoint_dir
 from tierforge.llm import batches as b
+from tierforge.operators.ordering import materialize
 
 MAX_LENGTH = 2048
 TOKEN_BUDGET = 1 << 16
 BUCKETS = 8
-CELL_ROWS = 100_000
+CELL_ROWS = 10_000  # sequences that are numbered together, at most 80 MB of tokens
 # How the tokenizer cuts a text before it merges bytes.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 _OTHER_SPACE = "[\u0085   -     　]$"
@@ -51,8 +54,8 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
 
 
-def count_tokens(texts: pa.Array, encode) -> np.ndarray:
-    """Number of tokens of each text."""
+def token_ids(texts: pa.Array, encode) -> pa.ListArray:
+    """The tokens of each text."""
     data, bounds = b.utf8(texts)
     space = b.IS_SPACE[data]
     starts = np.zeros(len(data), bool)
@@ -61,27 +64,51 @@ def count_tokens(texts: pa.Array, encode) -> np.ndarray:
     start = np.flatnonzero(starts)
     ids, distinct = b.encoded(b.strings(data, np.diff(start, append=len(data))))
     distinct = distinct.cast(pa.string())
-    counts = np.array([len(encode(unit)) for unit in distinct.to_pylist()], np.int64)
+    units = pa.array([encode(unit) for unit in distinct.to_pylist()], pa.list_(pa.int32()))
     per_text = np.diff(np.searchsorted(start, bounds))
-    tokens = b.sums(counts[ids], per_text)
+    found = units.take(pa.array(ids))
+    ends = found.offsets.to_numpy()[np.concatenate([[0], np.cumsum(per_text)])]
+    tokens = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), found.values)
     # Other white space at the end of a unit belongs to the same run as the space behind it.
     unsure = pc.match_substring_regex(distinct, _OTHER_SPACE).to_numpy(zero_copy_only=False)
-    for k in np.flatnonzero(b.sums(unsure[ids], per_text)) if len(distinct) else []:
-        tokens[k] = len(encode(texts[int(k)].as_py()))
-    return tokens
+    again = np.flatnonzero(b.sums(unsure[ids], per_text)) if len(distinct) else np.zeros(0, np.int64)
+    if not len(again):
+        return tokens
+    place = np.arange(len(texts))
+    place[again] = len(texts) + np.arange(len(again))
+    whole = pa.array([encode(texts[int(k)].as_py()) for k in again], tokens.type)
+    return pa.concat_arrays([tokens, whole]).take(pa.array(place))
+
 
+def count_tokens(texts: pa.Array, encode) -> np.ndarray:
+    """Number of tokens of each text."""
+    return pc.list_value_length(token_ids(texts, encode)).to_numpy().astype(np.int64)
 
-def token_lengths(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
-    """``doc_id`` and ``n_tokens`` of every row."""
+
+def token_sequences(docs: DataFrame, ranks: dict[bytes, int], max_length: int = MAX_LENGTH) -> DataFrame:
+    """The tokens of every row in parts of at most ``max_length``: ``doc_id``, ``part``, ``n_tokens`` and ``tokens``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import tiktoken
 
-        encode = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+        whole = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+        word = lru_cache(1 << 17)(whole)
+
+        def encode(text: str) -> list[int]:
+            return (word if len(text) <= 32 else whole)(text)
+
         for batch in b.steps(batches, "text"):
+            tokens = token_ids(batch.column("text"), encode)
+            bounds = tokens.offsets.to_numpy()
+            parts = np.maximum(-(-np.diff(bounds) // max_length), 1)
+            part = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
+            ends = np.append(np.repeat(bounds[:-1], parts) + part * max_length, bounds[-1])
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(count_tokens(batch.column("text"), encode))], ["doc_id", "n_tokens"])
+                [batch.column("doc_id").take(pa.array(np.repeat(np.arange(len(parts)), parts))), pa.array(part),
+                 pa.array(np.diff(ends)).cast(pa.int64()), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), tokens.values)],
+                ["doc_id", "part", "n_tokens", "tokens"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, n_tokens long")
+    return (docs.select(F.col("doc_id").cast("long"), "text")
+            .mapInArrow(run, "doc_id long, part long, n_tokens long, tokens array<int>"))
 
 
 def boundaries(lengths: np.ndarray, counts: np.ndarray, buckets: int) -> list[int]:
@@ -109,43 +136,50 @@ def boundaries(lengths: np.ndarray, counts: np.ndarray, buckets: int) -> list[in
     return lengths[sorted(ends)].tolist()
 
 
-def pack(lengths: DataFrame, max_length: int = MAX_LENGTH, budget: int = TOKEN_BUDGET, buckets: int = BUCKETS) -> DataFrame:
-    """Deals ``doc_id`` and ``n_tokens`` into batches.
+def deal(parts: DataFrame, budget: int = TOKEN_BUDGET, buckets: int = BUCKETS) -> DataFrame:
+    """Deals sequences into batches.
 
-    Returns one row per sequence: ``doc_id``, ``part`` (from 0), ``n_tokens`` of
-    the part, ``padded_length``, ``batch`` (numbered per padded length) and
-    ``slot`` in the batch.
+    ``parts`` has ``doc_id``, ``part``, ``n_tokens`` and ``order``, a hash that gives
+    their random order. Returns the first three, ``padded_length``,
+    ``batch`` (numbered per padded length) and ``slot`` in the batch; other
+    columns, such as the tokens, follow.
     """
-    last = F.greatest(F.ceil(F.col("n_tokens") / max_length) - 1, F.lit(0))
-    parts = (lengths.select("doc_id", "n_tokens", F.explode(F.sequence(F.lit(0).cast("long"), last)).alias("part"))
-             .withColumn("n_tokens", F.least(F.lit(max_length), F.col("n_tokens") - F.col("part") * max_length)))
+    own = ["doc_id", "part", "n_tokens"]
+    held = [name for name in parts.columns if name not in (*own, "order")]
     histogram = np.array(sorted(map(tuple, parts.groupBy("n_tokens").count().where("n_tokens > 0").collect())),
                          np.int64).reshape(-1, 2)
     ends = boundaries(histogram[:, 0], histogram[:, 1], buckets)
     padded = F.coalesce(*(F.when(F.col("n_tokens") <= end, F.lit(end)) for end in ends), F.lit(None).cast("int"))
     cells = int(histogram[:, 1].sum()) // CELL_ROWS + 1
-    order = F.xxhash64("doc_id", "part")
-    parts = parts.withColumns({"padded_length": F.when(F.col("n_tokens") > 0, padded), "cell": F.pmod(order, F.lit(cells))})
+    parts = parts.withColumns({"padded_length": F.when(F.col("n_tokens") > 0, padded), "cell": F.pmod("order", F.lit(cells))})
     sizes = parts.groupBy("padded_length", "cell").count()
     before = Window.partitionBy("padded_length").orderBy("cell").rowsBetween(Window.unboundedPreceding, -1)
     sizes = sizes.select("padded_length", "cell", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("before"))
-    in_cell = F.row_number().over(Window.partitionBy("padded_length", "cell").orderBy(order, "doc_id", "part"))
+    in_cell = F.row_number().over(Window.partitionBy("padded_length", "cell").orderBy("order", "doc_id", "part"))
     place = F.col("before") + F.col("in_cell") - 1
     capacity = F.greatest(F.floor(F.lit(budget) / F.col("padded_length")), F.lit(1))
     numbered = parts.where("n_tokens > 0").withColumn("in_cell", in_cell).join(sizes, ["padded_length", "cell"])
-    packed = numbered.select("doc_id", "part", "n_tokens", "padded_length", F.floor(place / capacity).alias("batch"),
-                             (place % capacity).cast("int").alias("slot"))
-    nothing = parts.where("n_tokens = 0").select("doc_id", "part", "n_tokens", "padded_length",
-                                                 F.lit(None).cast("long").alias("batch"), F.lit(None).cast("int").alias("slot"))
+    packed = numbered.select(*own, "padded_length", F.floor(place / capacity).alias("batch"),
+                             (place % capacity).cast("int").alias("slot"), *held)
+    nothing = parts.where("n_tokens = 0").select(*own, "padded_length", F.lit(None).cast("long").alias("batch"),
+                                                 F.lit(None).cast("int").alias("slot"), *held)
     return packed.unionByName(nothing)
 
 
+def pack(lengths: DataFrame, max_length: int = MAX_LENGTH, budget: int = TOKEN_BUDGET, buckets: int = BUCKETS) -> DataFrame:
+    """Plans the batches for texts of which only ``doc_id`` and ``n_tokens`` are known, see ``deal``."""
+    last = F.greatest(F.ceil(F.col("n_tokens") / max_length) - 1, F.lit(0))
+    parts = (lengths.select("doc_id", "n_tokens", F.explode(F.sequence(F.lit(0).cast("long"), last)).alias("part"))
+             .withColumn("n_tokens", F.least(F.lit(max_length), F.col("n_tokens") - F.col("part") * max_length)))
+    return deal(parts.withColumn("order", F.xxhash64("doc_id", "part")), budget, buckets)
+
+
 def pack_texts(docs: DataFrame, ranks: str) -> DataFrame:
-    """Counts the tokens of every text and deals them into batches, see ``pack``. ``ranks`` is a file of token ranks."""
-    checkpoint_dir(docs.sparkSession)
-    return pack(token_lengths(docs, read_ranks(ranks)).checkpoint())
+    """Encodes every text and deals its tokens into batches, see ``deal``. ``ranks`` is a file of token ranks."""
+    parts = token_sequences(docs, read_ranks(ranks)).withColumn("order", F.xxhash64("doc_id", "part", "tokens"))
+    return deal(materialize(parts))
 
 
 def length_buckets(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every document's place in the training batches."""
+    """The training batches of all documents, with their tokens."""
     return pack_texts(spark.read.parquet(f"{sf_dir}/documents.parquet"), ranks_path())
