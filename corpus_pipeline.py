@@ -6,8 +6,8 @@ leave the texts. All stages but the last return the columns of ``documents``.
 Each result is written to the shared checkpoint folder before the next stage
 reads it, so a lost executor never sends the work further back than one stage.
 
-Documents with a NULL id pass the near-duplicate stage, as there is nothing to
-tell them apart by; of rows with the same id one stays.
+Ids need not be unique or known: every row is a document of its own. The batches
+hold the tokens of the final texts, so nothing is looked up by id afterwards.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from tierforge.config import scratch_path
 from tierforge.llm.line_rules import clean_lines
 from tierforge.llm.packing import pack_texts, ranks_path
 from tierforge.llm.private_data import redact
-from tierforge.llm.simhash import near_duplicates
+from tierforge.llm.simhash import distinct_documents
 from tierforge.llm.weak_labels import classify
 
 
@@ -39,9 +39,7 @@ def apply_quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps the document with the smallest id of each group of near-duplicates."""
-    first = near_duplicates(docs).where("doc_id = component_id").select("doc_id")
-    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.unionByName(docs.where("doc_id IS NULL")).select(*docs.columns)
+    return distinct_documents(docs)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

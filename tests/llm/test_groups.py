@@ -53,6 +53,15 @@ def test_near_duplicates(docs, texts, none):
 
 
 def test_links_across_tiles(spark):
+def test_one_row_of_each_group_stays_whatever_the_ids(spark):
+    texts = [f"{a} {b} {c} and then {b} {a} {c}" for a, b, c in
+             (("river", "stone", "green"), ("boat", "wind", "wall"), ("spring", "owner", "sea"))]
+    rows = [(7, texts[0]), (7, texts[1]), (3, texts[1]), *[(None, texts[2])] * 3, (None, texts[0]), (7, texts[0])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    assert sorted(map(tuple, simhash.distinct_documents(docs).collect()), key=str) == sorted(
+        [(7, texts[0]), (3, texts[1]), (None, texts[2])], key=str)
+
+
     rng = np.random.default_rng(3)
     prints = rng.integers(0, 1 << 63, 150, dtype=np.uint64)
     near = [int(p) ^ sum(1 << int(b) for b in rng.choice(63, 3, replace=False)) for p in np.repeat(prints[:60], 3)]

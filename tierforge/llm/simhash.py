@@ -33,7 +33,7 @@ from tierforge.config import checkpoint_dir
 from tierforge.llm import batches as b
 from tierforge.llm.components import connected_components
 from tierforge.llm.xxh64 import xxh64
-from tierforge.operators.ordering import sequence_key
+from tierforge.operators.ordering import materialize, sequence_key
 
 SHINGLE = 4
 RADIUS = 4
@@ -192,6 +192,20 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, radius: int = RADIU
     return prints.join(groups, "fingerprint", "left").select("doc_id", "fingerprint", "component_id")
 
 
+def distinct_documents(docs: DataFrame, shingle: int = SHINGLE, radius: int = RADIUS) -> DataFrame:
+    """One row of ``docs`` for each group of near-duplicates: that with the smallest id, a NULL id being the last choice.
+
+    Rows are told apart by a key that is written with them, so it makes no
+    difference how many share an id or have none.
+    """
+    rows = materialize(docs.withColumn("__row", F.monotonically_increasing_id()))
+    groups = near_duplicates(rows.select(F.col("__row").alias("doc_id"), "text"), shingle, radius)
+    ids = rows.select("__row", F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", "__row").alias("order"))
+    first = (ids.join(groups.select(F.col("doc_id").alias("__row"), "component_id"), "__row")
+             .groupBy("component_id").agg(F.min("order").alias("first")).select(F.col("first.__row").alias("__row")))
+    return rows.join(first, "__row", "left_semi").select(*docs.columns)
+
+
 def simhash_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document with its fingerprint in hexadecimal and its group of near-duplicates."""
     found = near_duplicates(spark.read.parquet(f"{sf_dir}/documents.parquet"))
