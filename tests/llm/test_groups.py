@@ -115,6 +115,13 @@ def test_top_k(spark):
 
 
 def test_tool_calls(spark):
+def test_top_k_of_repeated_query_ids(spark):
+    rows = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (0, [0.0, 1.0]), *[(i, [float(i), float(9 - i)]) for i in range(1, 9)]]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    found = [(r["rank"], r.vec_id) for r in nearest.top_k(table, F.col("vec_id") == 0, 5).collect()]
+    assert sorted(found) == sorted([(k + 1, 8 - k) for k in range(5)] + [(k + 1, 1 + k) for k in range(5)])
+
+
     def call(name, *used):  # made-up calls that name each other's results
         return name, "tool", json.dumps({"x": [{"$ref": u} for u in used]})
 

@@ -17,7 +17,9 @@ exact and ties are real; they go to the smaller id.
 
 Vectors that are NULL or hold a NULL or non-finite component take no part.
 Shorter vectors count as ending in zeros. Rows with the query's own id are no
-candidates, and a repeated id is returned once for each of its rows.
+candidates, and a repeated id is returned once for each of its rows. If a query's
+id is on several rows, equal vectors are one query, and each different vector is a
+query of its own with its own ``k`` results and ranks from 1 under that id.
 """
 
 from __future__ import annotations
@@ -78,7 +80,7 @@ def _blocks(vectors: DataFrame, rows: int) -> tuple[DataFrame, int]:
     """The vectors in blocks of about ``rows``: one row with all ids and all components for each block."""
     n_blocks = vectors.count() // rows + 1
     return (vectors.groupBy(F.pmod(F.xxhash64("id", F.lit(rows)), F.lit(n_blocks)).alias("block"))
-            .agg(F.collect_list(F.struct("id", "parts")).alias("held")), n_blocks)
+            .agg(F.collect_list(F.struct(*vectors.columns)).alias("held")), n_blocks)
 
 
 def _matrix(held: pa.StructArray) -> tuple[np.ndarray, np.ndarray]:
@@ -98,7 +100,8 @@ def top_k(vectors: DataFrame, is_query: Column, k: int) -> DataFrame:
     vectors = vectors.where(F.col("vec_id").isNotNull() & whole)
     parts = F.transform("embedding", lambda x: F.floor(x.cast("double") * SCALE).cast("double")).alias("parts")
     rows, n_blocks = _blocks(vectors.select(F.col("vec_id").alias("id"), parts), ROW_BLOCK)
-    queries, _ = _blocks(vectors.where(is_query).select(F.col("vec_id").alias("id"), parts), QUERY_BLOCK)
+    asked = vectors.where(is_query).select(F.col("vec_id").alias("id"), parts).distinct()
+    queries, _ = _blocks(asked.withColumn("vector", F.xxhash64("parts")), QUERY_BLOCK)
     queries = queries.select(F.col("held").alias("queries"), F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))).alias("block"))
     pairs = queries.repartition(n_blocks, "block").join(rows, "block").select("queries", "held")
 
@@ -110,11 +113,12 @@ def top_k(vectors: DataFrame, is_query: Column, k: int) -> DataFrame:
                 width = max(matrix.shape[1], row_matrix.shape[1])
                 matrix, row_matrix = (np.pad(m, ((0, 0), (0, width - m.shape[1]))) for m in (matrix, row_matrix))
                 query, row, score = best_rows(matrix, ids, row_matrix, row_ids, k)
-                yield pa.RecordBatch.from_arrays([pa.array(ids[query]), pa.array(row_ids[row]), pa.array(score)],
-                                                 ["query_id", "vec_id", "score"])
+                vector = batch.column("queries")[n].values.field("vector").take(pa.array(query))
+                yield pa.RecordBatch.from_arrays([pa.array(ids[query]), vector, pa.array(row_ids[row]), pa.array(score)],
+                                                 ["query_id", "vector", "vec_id", "score"])
 
-    found = pairs.mapInArrow(run, "query_id long, vec_id long, score long")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    found = pairs.mapInArrow(run, "query_id long, vector long, vec_id long, score long")
+    rank = F.row_number().over(Window.partitionBy("query_id", "vector").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
