@@ -204,3 +204,6 @@ def test_classifier_finds_bad_texts(spark, none):
     clean = weak_labels.classify(spark.createDataFrame(rows[:300], "doc_id long, text string"))
     assert clean.where("NOT good").count() == 0
     assert weak_labels.classify(none).count() == 0
+    unnamed = spark.createDataFrame([(None, t) for t in good + bad], "doc_id long, text string")
+    judged = {r.text: r.good for r in weak_labels.classify(unnamed, sample_texts=100).collect()}
+    assert all(judged[t] for t in good) and not any(judged[t] for t in bad)

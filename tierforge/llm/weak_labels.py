@@ -11,7 +11,8 @@ which also judges texts on which the heuristics are silent.
 
 There are at most 3^6 different sets of votes, so counts of them are all that
 the estimation needs. The scorer is fitted to about ``sample_texts`` texts,
-never over twice as many, picked by a hash of the id; every text is scored.
+never over twice as many, picked by a hash of id and text, so it does not matter
+how many rows share an id or have none; every text is scored.
 
 NULL and empty texts have no votes and no words: their score is the scorer's
 intercept. Rows are judged each on their own.
@@ -180,8 +181,8 @@ def classify(docs: DataFrame, sample_texts: int = SAMPLE_TEXTS, threshold: float
     model = fit_label_model(np.array([row["votes"] for row in sets]).reshape(-1, len(LABELLERS)),
                             np.array([row["n"] for row in sets], np.int64))
     one_in = sum(row["n"] for row in sets) // sample_texts + 1
-    sample = (docs.select("text").where(F.pmod(F.xxhash64("doc_id"), F.lit(one_in)) == 0)
-              .limit(2 * sample_texts).toArrow())  # the limit only matters if very many rows share an id
+    sample = (docs.select("text").where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(one_in)) == 0)
+              .limit(2 * sample_texts).toArrow())  # the limit only matters if very many rows share id and text
     texts = Hashed(sample["text"].combine_chunks())
     weights = fit_scorer(texts, model.posterior(votes(texts.data, texts.bounds, texts.words, texts.ids)))
 
