@@ -23,13 +23,15 @@ class FeedRejected(ValueError):
 # A feed file is named <feed>.csv or <feed>_<digits>.csv; the name may also
 # be a folder holding the file's parts.
 _FEED_IN_PATH = r"([^/=]+?)(?:_[0-9]+)?\.csv(?:/|$)"
+_FEED_FILE = r"^(.*?\.csv)(?:/|$)"
 
 
 def feed_file_lines(spark: SparkSession, path: str, feeds: list[Feed]) -> DataFrame:
     """Data lines of every feed file under ``path``: file, feed, raw line, text, fault reason.
 
     The header is recognised by its text: the layout's column names, compared
-    case-insensitively. Files of other feeds are ignored.
+    case-insensitively. Files of other feeds are ignored. The parts of a file
+    count as that one file.
     """
     raw = spark.read.option("recursiveFileLookup", "true").text(path)
     decoded = F.url_decode(F.col("_metadata.file_path"))
@@ -38,7 +40,7 @@ def feed_file_lines(spark: SparkSession, path: str, feeds: list[Feed]) -> DataFr
         F.lit(f.name), F.array(*[F.lit(c) for c in type_codes(f)]))])
     headers = F.create_map(*[x for f in feeds for x in (
         F.lit(f.name), F.lit(",".join(f.schema.fieldNames()).lower()))])
-    lines = (raw.select(F.col("_metadata.file_path").alias("file_path"), feed.alias("feed"),
+    lines = (raw.select(F.regexp_extract("_metadata.file_path", _FEED_FILE, 1).alias("file_path"), feed.alias("feed"),
                         F.col("value").alias("line"), line_text(F.col("value")).alias("text"))
              .where(F.col("feed").isin(*[f.name for f in feeds]) & (F.col("text") != "")
                     & (F.lower(F.col("text")) != headers[F.col("feed")])))
