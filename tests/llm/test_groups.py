@@ -7,6 +7,7 @@ import math
 import re
 
 import numpy as np
+import pytest
 import xxhash
 from pyspark.sql import functions as F
 
@@ -52,7 +53,6 @@ def test_near_duplicates(docs, texts, none):
     assert simhash.near_duplicates(none).count() == 0
 
 
-def test_links_across_tiles(spark):
 def test_one_row_of_each_group_stays_whatever_the_ids(spark):
     texts = [f"{a} {b} {c} and then {b} {a} {c}" for a, b, c in
              (("river", "stone", "green"), ("boat", "wind", "wall"), ("spring", "owner", "sea"))]
@@ -62,6 +62,7 @@ def test_one_row_of_each_group_stays_whatever_the_ids(spark):
         [(7, texts[0]), (3, texts[1]), (None, texts[2])], key=str)
 
 
+def test_links_across_tiles(spark):
     rng = np.random.default_rng(3)
     prints = rng.integers(0, 1 << 63, 150, dtype=np.uint64)
     near = [int(p) ^ sum(1 << int(b) for b in rng.choice(63, 3, replace=False)) for p in np.repeat(prints[:60], 3)]
@@ -114,7 +115,6 @@ def test_top_k(spark):
     assert nearest.top_k(table.where("vec_id < 0"), F.lit(True), 5).count() == 0
 
 
-def test_tool_calls(spark):
 def test_top_k_of_repeated_query_ids(spark):
     rows = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (0, [0.0, 1.0]), *[(i, [float(i), float(9 - i)]) for i in range(1, 9)]]
     table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
@@ -122,6 +122,7 @@ def test_top_k_of_repeated_query_ids(spark):
     assert sorted(found) == sorted([(k + 1, 8 - k) for k in range(5)] + [(k + 1, 1 + k) for k in range(5)])
 
 
+def test_tool_calls(spark):
     def call(name, *used):  # made-up calls that name each other's results
         return name, "tool", json.dumps({"x": [{"$ref": u} for u in used]})
 
@@ -141,6 +142,25 @@ def test_top_k_of_repeated_query_ids(spark):
     assert tool_calls.format_tool_calls(spark.createDataFrame([], schema), {}).count() == 0
 
 
+def test_calls_without_an_id_stay(spark):
+    schema = ("conv_id long, turn long, role string, text string,"
+              " tool_calls array<struct<id: string, name: string, arguments: string>>, tool_call_id string")
+    nameless = (None, "tool", '{"x": {"$ref": "b"}}')  # made-up calls
+    rows = [(1, 0, "assistant", None, [nameless, ("b", "tool", "{}")], None)] * 2
+    found = tool_calls.format_tool_calls(spark.createDataFrame(rows, schema), {"tool": {}}).where("entry LIKE '%arguments%'")
+    found = sorted(found.collect(), key=lambda r: r.position)
+    assert [(r.call_id, r.error) for r in found] == [("b", None), (None, "no id"), (None, "no id")]
+    assert json.loads(found[1].entry)["arguments"] == {"x": {"$ref": "b"}}
+
+
+def test_unsupported_schemas_are_refused(spark):
+    for schema in ({"pattern": "a"}, {"properties": {"a": {"minLength": 1}}}, {"items": {"const": 1}}, {"type": ["string", "null"]},
+                   {"additionalProperties": {"type": "string"}}):
+        with pytest.raises(ValueError):
+            tool_calls.require_supported(schema, "tool")
+    tool_calls.require_supported({"type": "object", "description": "d", "properties": {"pattern": {"type": "string"}}}, "tool")
+
+
 def test_schema_violations():
     schema = {"type": "object", "required": ["a"], "additionalProperties": False,
               "properties": {"a": {"type": "integer", "minimum": 1}, "b": {"type": "array", "items": {"enum": ["x"]}}}}

@@ -18,7 +18,8 @@ Rows are numbered by sorting all of them, never by gathering a conversation.
 Defined cases: of calls with the same id the first counts, as does the first
 result, and later ones are dropped; a call without a result has ``result`` null;
 a result without a call is kept as a message of its own with the error
-"no such call"; a reference to an unknown call is an error of the call and does not
+"no such call"; a call without an id is kept without a result, with the error
+"no id"; a reference to an unknown call is an error of the call and does not
 affect the order; calls that refer to each other in a circle stay in log order
 with the error "circular reference". Messages with neither text nor calls
 are kept with null content. A NULL conversation is a conversation like any other.
@@ -39,6 +40,8 @@ from tierforge.operators.ordering import sequence_key
 
 _TYPES = {"object": dict, "array": list, "string": str, "boolean": bool, "integer": int, "number": (int, float),
           "null": type(None)}
+_CHECKED = {"type", "enum", "minimum", "maximum", "properties", "required", "additionalProperties", "items"}
+_DESCRIBING = {"$schema", "$id", "$comment", "title", "description", "default", "examples", "deprecated", "readOnly", "writeOnly"}
 REFERENCE = r'"\$ref"\s*:\s*"([^"]*)"'
 
 
@@ -46,6 +49,22 @@ def canonical(value: Any) -> str:
     return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False, allow_nan=False)
 
 
+def require_supported(schema: Any, at: str) -> None:
+    """Raises ValueError if a JSON schema demands something that ``violation`` does not check."""
+    if not isinstance(schema, dict):
+        raise ValueError(f"{at}: only objects are supported as schemas")
+    if unknown := sorted(set(schema) - _CHECKED - _DESCRIBING):
+        raise ValueError(f"{at}: unsupported schema keywords {', '.join(unknown)}")
+    if "type" in schema and not (isinstance(schema["type"], str) and schema["type"] in _TYPES):
+        raise ValueError(f"{at}: unsupported type {schema['type']}")
+    if not isinstance(schema.get("additionalProperties", True), bool):
+        raise ValueError(f"{at}: additionalProperties must be true or false")
+    for name, inner in schema.get("properties", {}).items():
+        require_supported(inner, f"{at}.{name}")
+    if "items" in schema:
+        require_supported(schema["items"], f"{at}[]")
+
+
 def violation(value: Any, schema: dict, at: str = "arguments") -> str | None:
     """The first way in which a value breaks a JSON schema, or None.
 
@@ -108,18 +127,23 @@ def format_tool_calls(messages: DataFrame, schemas: dict[str, dict]) -> DataFram
     ``messages`` has ``conv_id``, ``turn``, ``role``, ``text``, ``tool_calls``
     (array of id, name and arguments as JSON) and ``tool_call_id`` for results,
     which have the role "tool". ``schemas`` holds the JSON schema of each tool's
-    arguments. Returns ``conv_id``, ``position`` (from 0), ``turn``, ``call_id``,
+    arguments; one with keywords that are not checked raises ValueError. Returns ``conv_id``, ``position`` (from 0), ``turn``, ``call_id``,
     ``entry`` (canonical JSON) and ``error``.
     """
+    for tool, schema in schemas.items():
+        require_supported(schema, tool)
     conv = F.to_json(F.struct("conv_id")).alias("conv")  # equal for NULL conversations too
     messages = messages.select(conv, "conv_id", F.coalesce("turn", F.lit(-1)).cast("long").alias("turn"),
                                "role", "text", "tool_calls", "tool_call_id")
-    calls = (messages.select("conv", "conv_id", "turn", F.posexplode("tool_calls").alias("index", "call"))
-             .select("conv", "conv_id", "turn", F.col("index").cast("long").alias("index"), F.col("call.id").alias("call_id"),
-                     F.col("call.name").alias("name"), F.col("call.arguments").alias("arguments"))
-             .where("call_id IS NOT NULL"))
-    first = F.min_by(F.struct("conv_id", "turn", "index", "name", "arguments"), F.struct("turn", "index", "name", "arguments"))
-    calls = calls.groupBy("conv", "call_id").agg(first.alias("call")).select("conv", "call_id", "call.*")
+    # A call without an id goes by its place and content, behind a quote that no reference can hold; its copies are counted.
+    stand_in = F.concat(F.lit('"'), F.to_json(F.struct("turn", "index", "call")))
+    calls = (messages.select("conv", "conv_id", "turn", F.posexplode("tool_calls").alias("index", "call")).where("call IS NOT NULL")
+             .select("conv", "conv_id", "turn", F.col("index").cast("long").alias("index"),
+                     F.coalesce("call.id", stand_in).alias("call_id"), F.col("call.id").isNull().alias("no_id"),
+                     F.col("call.name").alias("name"), F.col("call.arguments").alias("arguments")))
+    first = F.min_by(F.struct("conv_id", "turn", "index", "name", "arguments", "no_id"), F.struct("turn", "index", "name", "arguments"))
+    calls = calls.groupBy("conv", "call_id").agg(first.alias("call"), F.count("*").alias("n")).select(
+        "conv", "call_id", "call.*", F.when(F.col("call.no_id"), F.col("n")).otherwise(1).cast("int").alias("copies"))
     results = (messages.where("role = 'tool' AND tool_call_id IS NOT NULL").groupBy("conv", F.col("tool_call_id").alias("call_id"))
                .agg(F.min_by(F.struct("conv_id", F.col("turn").alias("result_turn"), "text"), F.struct("turn", "text")).alias("result"))
                .select("conv", "call_id", F.col("result.conv_id").alias("of"), "result.result_turn", F.col("result.text").alias("result")))
@@ -130,9 +154,11 @@ def format_tool_calls(messages: DataFrame, schemas: dict[str, dict]) -> DataFram
               .select("conv", F.coalesce("conv_id", "of").alias("conv_id"), F.coalesce("turn", "result_turn").alias("turn"),
                       F.coalesce(F.col("key"), F.struct(F.col("result_turn").alias("turn"), F.lit(0).cast("long").alias("index"),
                                                         F.lit(0).cast("long").alias("behind"))).alias("key"),
-                      F.coalesce("index", F.lit(0)).alias("index"), "call_id", F.lit("tool").alias("role"), "name", "arguments", "result",
-                      F.when(F.col("key").isNull(), "no such call").when(F.col("circular"), "circular reference")
-                      .when(F.col("unknown").isNotNull(), F.concat(F.lit("unknown reference "), "unknown")).alias("error")))
+                      F.coalesce("index", F.lit(0)).alias("index"),
+                      F.when(~F.coalesce("no_id", F.lit(False)), F.col("call_id")).alias("call_id"), F.lit("tool").alias("role"), "name", "arguments", "result",
+                      F.when(F.col("key").isNull(), "no such call").when(F.col("no_id"), "no id").when(F.col("circular"), "circular reference")
+                      .when(F.col("unknown").isNotNull(), F.concat(F.lit("unknown reference "), "unknown")).alias("error"),
+                      F.explode(F.array_repeat(F.lit(0), F.coalesce("copies", F.lit(1)))).alias("copy")).drop("copy"))
     plain = messages.where("role IS NULL OR role <> 'tool' OR tool_call_id IS NULL").select(
         "conv", "conv_id", "turn", F.struct("turn", F.lit(-1).cast("long").alias("index"), F.lit(0).cast("long").alias("behind")).alias("key"),
         F.lit(-1).cast("long").alias("index"), F.lit(None).cast("string").alias("call_id"), "role",
@@ -161,7 +187,7 @@ def _entry(call_id, role, name, arguments, result, error, schemas: dict[str, dic
     """An entry as canonical JSON, and what is wrong with it."""
     call_id, role, name, arguments, result, error = (None if pd.isna(x) else x for x in
                                                      (call_id, role, name, arguments, result, error))
-    if call_id is None or error == "no such call":
+    if call_id is None and error != "no id" or error == "no such call":
         entry = {"role": role, "content": result}
         return canonical(entry if call_id is None else entry | {"tool_call_id": call_id}), error
     try:
