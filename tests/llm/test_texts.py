@@ -157,6 +157,12 @@ def test_segmentations(docs, texts, none):
     assert segmentation.encode(none, pieces.vocabulary_path()).count() == 0
 
 
+@needs_vocabulary
+def test_every_document_is_restored(spark, docs, texts, tmp_path):
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    assert segmentation.encoded_documents(spark, str(tmp_path)).where("restored").count() == len(texts)
+
+
 def test_n_best_and_marginal_probability():
     text = [b"a", b"b", b"ab", b"ba", b" a", b" ", b"aba"]
     known = pieces.with_scores(text, np.log([0.2, 0.1, 0.2, 0.15, 0.1, 0.05, 0.2]), np.arange(7))

@@ -24,6 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -194,18 +195,26 @@ def encode(docs: DataFrame, vocabulary: str, n_best: int = N_BEST) -> DataFrame:
 def decode(encoded: DataFrame, vocabulary: str) -> DataFrame:
     """``encoded`` with the column ``decoded``, the text that ``pieces`` spells."""
     pieces = p.load_pieces(vocabulary)
-    spelled = dict(zip(pieces.ids.tolist(), pieces.text))
+    number = np.zeros(pieces.ids.max() + 1, np.int64)
+    number[pieces.ids] = np.arange(len(pieces.ids))
+    spelled, lengths = pa.array(pieces.text, pa.large_binary()), np.array([len(piece) for piece in pieces.text])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [b"".join(map(spelled.__getitem__, ids or ()))[1:].decode() for ids in batch.column("pieces").to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "decoded"])
+            size = pc.fill_null(pc.list_value_length(batch.column("pieces")), 0).to_numpy()
+            used = number[batch.column("pieces").flatten().to_numpy()]
+            bounds = np.append(0, np.cumsum(lengths[used]))[np.append(0, np.cumsum(size))]
+            letters = np.frombuffer(spelled.take(pa.array(used)).buffers()[2] or b"", np.uint8)[:bounds[-1]]
+            spaces = bounds[:-1][size > 0]  # the one before each text
+            texts = b.strings(np.delete(letters, spaces), np.diff(bounds) - (size > 0)).cast(pa.string())
+            yield pa.RecordBatch.from_arrays([*batch.columns, texts], [*batch.schema.names, "decoded"])
 
     encoded = encoded.drop("decoded")
     return encoded.mapInArrow(run, b.with_columns(encoded, {"decoded": "string"}))
 
 
 def encoded_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The three best segmentations of every document."""
+    """The three best segmentations of every document, and whether the best decodes to its text (NULL as an empty one)."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
-    return encode(docs, p.vocabulary_path()).drop("text")
+    decoded = decode(encode(docs, p.vocabulary_path()), p.vocabulary_path())
+    return decoded.withColumn("restored", F.col("decoded") == F.coalesce("text", F.lit(""))).drop("text", "decoded")
