@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from conftest import assert_same_rows, canon_rows, duck
+from comparison import assert_same_rows, canon_rows, duck
 from tierforge.plans import deliveries as dv
 from tierforge.streaming import sales_stream
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows, duck
+from comparison import assert_same_rows, duck
 from tierforge.plans import drilldowns as dd
 from tierforge.plans import pipeline, quality
 

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from conftest import canon_rows
+from comparison import canon_rows
 from tierforge.operators.checks import FAIL, INFO, WARN, MetricCheck, RepeatedKeyCheck, RowCheck, run_checks
 from tierforge.operators.dedupe import latest_per_key, superseded_rows
 from tierforge.operators.joins import orphans

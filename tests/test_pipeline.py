@@ -8,7 +8,7 @@ import tempfile
 
 import pyarrow.parquet as pq
 
-from conftest import assert_same_rows, canon_rows, duck
+from comparison import assert_same_rows, canon_rows, duck
 from tierforge.plans import deliveries, gold, pipeline, reports
 from tierforge.schemas import FEEDS
 
