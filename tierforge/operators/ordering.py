@@ -11,14 +11,17 @@ one range partition.
 ``next_in_group`` builds on it: once rows carry their global position ``g``,
 the next row of the same group is row ``g + 1`` when it has the same group
 values, found by an equi-join on a unique key (no skew whatever the groups).
+
+``running_totals`` adds columns up over a whole table in the same way: within
+each range partition first, then over one sum per partition.
 """
 
 from __future__ import annotations
 
-import threading
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -32,8 +35,9 @@ _OFFSET = "__offset"
 _POS_BITS = 33  # monotonically_increasing_id keeps the row number in the low 33 bits
 
 
-_scopes: list[list[str]] = []
-_scopes_lock = threading.Lock()
+# The folders written in the innermost open scope of the running job. Threads that a
+# job starts through ``plans.common.run_concurrently`` belong to its scope.
+_scope: ContextVar[list[str] | None] = ContextVar("scratch_scope", default=None)
 
 
 @contextmanager
@@ -41,16 +45,15 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Deletes, on exit, the scratch folders that ``materialize`` wrote inside the scope.
 
     Use it around a job whose final tables are written before the scope ends;
-    DataFrames still reading the scratch data must not outlive it.
+    DataFrames still reading the scratch data must not outlive it. Other jobs of
+    the same process keep their folders.
     """
     created: list[str] = []
-    with _scopes_lock:
-        _scopes.append(created)
+    outer = _scope.set(created)
     try:
         yield
     finally:
-        with _scopes_lock:
-            _scopes.remove(created)
+        _scope.reset(outer)
         jvm = spark.sparkContext._jvm
         conf = spark.sparkContext._jsc.hadoopConfiguration()
         for path in created:
@@ -67,9 +70,9 @@ def materialize(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     path = f"{checkpoint_dir(spark).rstrip('/')}/tierforge-{uuid.uuid4().hex}"
     df.write.parquet(path)
-    with _scopes_lock:
-        if _scopes:
-            _scopes[-1].append(path)
+    created = _scope.get()
+    if created is not None:
+        created.append(path)
     return spark.read.parquet(path)
 
 
@@ -88,6 +91,21 @@ def sequence_key(df: DataFrame, order: Sequence[Column], name: str) -> DataFrame
     return numbered.drop(_MID, _PID, _OFFSET)
 
 
+def running_totals(df: DataFrame, order: Sequence[Column], totals: Mapping[str, str]) -> DataFrame:
+    """Adds, for each ``name: value`` of ``totals``, the sum of ``value`` over all rows up to
+    and including this one in ``order``; ``order`` should be total, values not NULL."""
+    ranged = materialize(df.repartitionByRange(*order).withColumn(_PID, F.spark_partition_id()))
+    sums = ranged.groupBy(_PID).agg(*[F.sum(value).alias(name) for name, value in totals.items()])
+    # One row per partition: the running sum runs over a handful of rows.
+    before = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sums.select(_PID, *[F.coalesce(F.sum(name).over(before), F.lit(0)).alias(f"__before_{name}")
+                                  for name in totals])
+    within = Window.partitionBy(_PID).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    added = {name: F.sum(value).over(within) + F.col(f"__before_{name}") for name, value in totals.items()}
+    return (ranged.join(F.broadcast(offsets), _PID).withColumns(added)
+            .drop(_PID, *[f"__before_{name}" for name in totals]))
+
+
 def next_in_group(df: DataFrame, group: Sequence[str], order: Sequence[Column],
                   value: str, name: str) -> DataFrame:
     """Adds ``name`` = ``value`` of the next row of the same group in ``order``

@@ -43,12 +43,14 @@ def run_concurrently(jobs: dict[str, Callable[[], R]]) -> dict[str, R]:
 
     Spark schedules jobs submitted from several threads side by side, so
     independent table writes share the cluster instead of queueing. The first
-    error is raised after every job has finished.
+    error is raised after every job has finished. The jobs run in the caller's
+    context, so scratch data they write belongs to the caller's scope.
     """
     from concurrent.futures import ThreadPoolExecutor
+    from contextvars import copy_context
 
     if len(jobs) <= 1:
         return {name: job() for name, job in jobs.items()}
     with ThreadPoolExecutor(max_workers=min(len(jobs), 6)) as pool:
-        futures = {name: pool.submit(job) for name, job in jobs.items()}
+        futures = {name: pool.submit(copy_context().run, job) for name, job in jobs.items()}
         return {name: f.result() for name, f in futures.items()}
