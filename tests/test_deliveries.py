@@ -12,7 +12,10 @@ import pytest
 
 from comparison import assert_same_rows, canon_rows, duck
 from tierforge.plans import deliveries as dv
-from tierforge.streaming import sales_stream
+from tierforge.plans import pipeline
+from tierforge.schemas import FEEDS
+from tierforge.sources.tables import Warehouse
+from tierforge.streaming import feed_stream
 
 CASES = [
     (dv.feed_line_status, dv.FEED_LINE_STATUS_SQL),
@@ -24,8 +27,11 @@ CASES = [
     (dv.apply_product_deliveries, dv.APPLY_PRODUCT_DELIVERIES_SQL),
     (dv.customer_history_scd2, dv.CUSTOMER_HISTORY_SCD2_SQL),
     (dv.customer_change_feed, dv.CUSTOMER_CHANGE_FEED_SQL),
-    (sales_stream.stream_sales_append, dv.STREAM_SALES_APPEND_SQL),
+    (feed_stream.stream_sales_append, dv.STREAM_SALES_APPEND_SQL),
     (dv.sales_with_deliveries, dv.SALES_WITH_DELIVERIES_SQL),
+    (dv.delivered_erp_rows, dv.DELIVERED_ERP_ROWS_SQL),
+    (dv.star_with_deliveries, dv.STAR_WITH_DELIVERIES_SQL),
+    (pipeline.refresh_from_delivered_files, dv.REFRESH_FROM_DELIVERED_FILES_SQL),
 ]
 
 
@@ -72,12 +78,12 @@ def test_stream_restart_neither_loses_nor_repeats(spark, sf001):
     half = len(names) // 2
     for n in names[:half]:
         os.link(os.path.join(staging, n), os.path.join(feed_dir, n))
-    first = sales_stream.stream_sales_append(spark, source).count()
+    first = feed_stream.stream_sales_append(spark, source).count()
     # The rest arrives; a restarted query continues from its checkpoint.
     for n in names[half:]:
         os.link(os.path.join(staging, n), os.path.join(feed_dir, n))
-    rows = sales_stream.stream_sales_append(spark, source).collect()
-    again = sales_stream.stream_sales_append(spark, source).collect()
+    rows = feed_stream.stream_sales_append(spark, source).collect()
+    again = feed_stream.stream_sales_append(spark, source).collect()
     want = duck(sf001).execute(dv.STREAM_SALES_APPEND_SQL).fetchall()
     assert 0 < first < len(rows)
     assert canon_rows(rows) == canon_rows(want)
@@ -90,30 +96,101 @@ def test_stream_follows_a_replaced_file(spark, sf0001):
     table = pq.read_table(os.path.join(sf0001, "feed_lines.parquet"))
     last = max(table.column("delivered_at").to_pylist())
     pq.write_table(table.filter([d != last for d in table.column("delivered_at").to_pylist()]), file)
-    first = sales_stream.stream_sales_append(spark, source).collect()
+    first = feed_stream.stream_sales_append(spark, source).collect()
     pq.write_table(table, file)
-    rows = sales_stream.stream_sales_append(spark, source).collect()
+    rows = feed_stream.stream_sales_append(spark, source).collect()
     assert len(first) < len(rows)
     assert canon_rows(rows) == canon_rows(duck(sf0001).execute(dv.STREAM_SALES_APPEND_SQL).fetchall())
 
 
+def _deliver(folder: str, part: int, path: str, lines: list[str], first_id: int, header: bool = True) -> None:
+    """Adds made-up lines of one delivered file to the feed lines, delivered on day ``part`` of the month."""
+    os.makedirs(folder, exist_ok=True)
+    lines = ["header\r", *lines] if header else lines
+    first = 1 if header else 2
+    pq.write_table(pa.table({
+        "line_id": pa.array(range(first_id, first_id + len(lines)), pa.int64()),
+        "delivered_at": pa.array([dt.datetime(2025, 10, part)] * len(lines), pa.timestamp("us")),
+        "file_path": [path] * len(lines),
+        "line_no": pa.array(range(first, first + len(lines)), pa.int32()),
+        "line": lines}), os.path.join(folder, f"part-{part}.parquet"))
+
+
+def test_a_refused_file_may_come_in_parts(spark):
+    source = tempfile.mkdtemp(prefix="stream-parts-")
+    folder = os.path.join(source, "feed_lines.parquet")
+    path, line = "incoming/2025-10-01/crm/sales_details_0.csv", "SO1,AB-1,7,20250101,20250105,20250110,20,2,10\r"
+    _deliver(folder, 1, path, [line, *["bad\r"] * 6], 100)
+    assert [r.line_id for r in feed_stream.stream_sales_append(spark, source).collect()] == [101]
+    _deliver(folder, 2, path, ["bad\r"] * 6, 200, header=False)
+    assert feed_stream.stream_sales_append(spark, source).collect() == []
+
+
+def test_erp_rows_are_appended_once(spark):
+    source = tempfile.mkdtemp(prefix="erp-append-")
+    folder = os.path.join(source, "feed_lines.parquet")
+    _deliver(folder, 1, "incoming/2025-10-01/erp/LOC_A101_0.csv", ["KC-1,DE", "KC-1,DE", ",", "KC-2"], 100)
+    first = [(101, "erp_loc_a101", "KC1", "Germany"), (102, "erp_loc_a101", "KC1", "Germany"), (103, "erp_loc_a101", None, "Unknown")]
+
+    def rows():
+        return sorted((r.line_id, r.table_name, r.id, r.cntry or r.gen or r.cat) for r in dv.delivered_erp_rows(spark, source).collect())
+
+    assert rows() == first
+    assert rows() == first
+    _deliver(folder, 2, "incoming/2025-10-02/erp/CUST_AZ12_0.csv", ["NASKC1,2040-01-01, f"], 200)
+    _deliver(folder, 3, "incoming/2025-10-03/erp/PX_CAT_G1V2_0.csv", ["A_B,Tools,Saws,Yes", *["bad"] * 11], 300)
+    assert rows() == [*first, (201, "erp_cust_az12", "KC1", "Female")]
+
+
+def test_loaded_rows_appear_in_the_bronze_tables(spark, sf0001):
+    for _ in range(2):
+        loads = dv.load_bronze_feeds(spark, sf0001).collect()
+        for feed in FEEDS:
+            given = spark.read.parquet(f"{sf0001}/{feed.table}.parquet").count()
+            table = spark.table(f"bronze.{feed.table}")
+            assert table.count() == given + sum(r.rows_loaded for r in loads if r.feed == feed.name)
+            assert [(f.name, f.dataType) for f in table.schema] == [(f.name, f.dataType) for f in feed.schema]
+
+
+def test_published_star_holds_every_key_of_its_fact(spark, sf0001):
+    first = canon_rows(dv.star_with_deliveries(spark, sf0001).collect())
+    for key, table in (("customer_key", "dim_customers"), ("product_key", "dim_products")):
+        fact = spark.table("gold.latest_fact_sales").where(f"{key} IS NOT NULL")
+        assert fact.count() > 0
+        assert fact.join(spark.table(f"gold.latest_{table}"), key, "left_anti").isEmpty()
+    dv.apply_deliveries(spark, sf0001)
+    assert spark.table("silver.latest_crm_sales_details").count() == dv.sales_with_deliveries(spark, sf0001).count()
+    assert canon_rows(dv.star_with_deliveries(spark, sf0001).collect()) == first
+
+
+def test_refresh_from_files_loads_what_it_can(spark):
+    # Made-up files: the first sales file is refused, the second loads, four feeds are missing.
+    source = tempfile.mkdtemp(prefix="refresh-files-")
+    folder = os.path.join(source, "feed_lines.parquet")
+    sale = "SO1,P1,1,20250101,20250103,20250105,6,2,3\r"
+    _deliver(folder, 1, "incoming/2025-10-01/crm/sales_details_0.csv", [sale, *["bad\r"] * 11], 100)
+    _deliver(folder, 2, "incoming/2025-10-02/crm/sales_details_0.csv", [sale, sale], 200)
+    _deliver(folder, 3, "incoming/2025-10-03/crm/cust_info_0.csv", ["1,KC1, Ann,Lee,M,F,2024-01-01\r"], 300)
+    checks = [canon_rows(pipeline.refresh_from_delivered_files(spark, source).collect()) for _ in range(2)]
+    assert checks[0] == checks[1] and len(checks[0]) == 36
+    assert {f.table: spark.table(f"bronze.{f.table}").count() for f in FEEDS} == {
+        "crm_cust_info": 1, "crm_prd_info": 0, "crm_sales_details": 2, "erp_cust_az12": 0, "erp_loc_a101": 0, "erp_px_cat_g1v2": 0}
+    assert spark.table("gold.fact_sales").where("customer_key = 1 AND product_key IS NULL").count() == 2
+    warehouse = Warehouse(spark, f"{Warehouse.for_source(spark, source).root}/from_files")
+    refused = warehouse.read("audit", "refused_files").collect()
+    assert [(r.file_path, r.error) for r in refused] == [
+        ("incoming/2025-10-01/crm/sales_details_0.csv", "11 bad lines exceed the limit of 10")]
+
+
 def test_stream_keeps_the_first_copy_of_a_line(spark):
     # Made-up deliveries: the first line comes again in the second file, twice.
     source = tempfile.mkdtemp(prefix="stream-copies-")
     folder = os.path.join(source, "feed_lines.parquet")
-    os.makedirs(folder)
     line = "SO1,AB-1,7,20250101,20250105,20250110,20,2,10\r"
     other = "SO2,AB-1,7,20250101,20250105,20250110,30,3,10\r"
     for day, lines in ((1, [line]), (2, [line, other, line])):
-        at = dt.datetime(2025, 10, day)
-        path = f"incoming/2025-10-0{day}/crm/sales_details_0.csv"
-        pq.write_table(pa.table({
-            "line_id": pa.array([100 * day + n for n in range(len(lines) + 1)], pa.int64()),
-            "delivered_at": pa.array([at] * (len(lines) + 1), pa.timestamp("us")),
-            "file_path": [path] * (len(lines) + 1),
-            "line_no": pa.array(range(1, len(lines) + 2), pa.int32()),
-            "line": ["header\r", *lines]}), os.path.join(folder, f"part-{day}.parquet"))
-        rows = sales_stream.stream_sales_append(spark, source).collect()
+        _deliver(folder, day, f"incoming/2025-10-0{day}/crm/sales_details_0.csv", lines, 100 * day)
+        rows = feed_stream.stream_sales_append(spark, source).collect()
         want = [(101, "SO1", 20)] if day == 1 else [(101, "SO1", 20), (202, "SO2", 30)]
         assert sorted((r.line_id, r.sls_ord_num, r.sls_sales) for r in rows) == want
 
@@ -124,10 +201,10 @@ def test_stream_over_many_micro_batches(spark, sf001):
     feed_dir = os.path.join(source, "feed_lines.parquet")
     os.makedirs(feed_dir)
     _split_by_delivery(sf001, feed_dir)
-    wh = sales_stream.Warehouse.for_source(spark, source)
+    wh = Warehouse.for_source(spark, source)
     # One delivery file per micro-batch: re-sent lines meet their first copy
     # in the table, not within a batch.
-    sales_stream.run_sales_stream(spark, source, wh, max_files_per_trigger=1)
-    rows = sales_stream.stream_sales_append(spark, source).collect()
+    feed_stream.run_sales_stream(spark, source, wh, max_files_per_trigger=1)
+    rows = feed_stream.stream_sales_append(spark, source).collect()
     want = duck(sf001).execute(dv.STREAM_SALES_APPEND_SQL).fetchall()
     assert canon_rows(rows) == canon_rows(want)

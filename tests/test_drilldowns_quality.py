@@ -47,6 +47,13 @@ def test_matches_sql_on_odd_rows(spark, odd_dir, fn, sql):
     assert_same_rows(fn(spark, odd_dir), duck(odd_dir), sql)
 
 
+def test_reasons_for_order_dates(spark):
+    raw = spark.createDataFrame([(n,) for n in (None, 0, 2024, 20241301, 18991231, 20240131)], "sls_order_dt int")
+    found = dd.order_date_range_rows_of(raw.selectExpr("'SO1' AS sls_ord_num", "sls_order_dt")).collect()
+    assert {r.raw_order_dt: r.reason for r in found} == {
+        None: "missing", 0: "zero", 2024: "bad_length", 20241301: "not_a_date", 18991231: "out_of_range"}
+
+
 def test_suites_have_expected_severities(spark, sf001):
     silver_rows = pipeline.check_silver_quality(spark, sf001).collect()
     gold_rows = pipeline.check_gold_quality(spark, sf001).collect()

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
+from threading import Event
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -13,9 +15,10 @@ from comparison import canon_rows
 from tierforge.operators.checks import FAIL, INFO, WARN, MetricCheck, RepeatedKeyCheck, RowCheck, run_checks
 from tierforge.operators.dedupe import latest_per_key, superseded_rows
 from tierforge.operators.joins import orphans
-from tierforge.operators.ordering import next_in_group, sequence_key
+from tierforge.operators.ordering import materialize, next_in_group, running_totals, scratch_scope, sequence_key
 from tierforge.operators.profile import approx_column_distincts, column_profile
 from tierforge.plans import gold, pipeline, quality, silver
+from tierforge.plans.common import run_concurrently
 
 rows_strategy = st.lists(
     st.tuples(st.one_of(st.none(), st.integers(0, 5)), st.one_of(st.none(), st.sampled_from("abc")),
@@ -44,6 +47,36 @@ def test_next_in_group_matches_lead(spark, rows, parts):
     assert canon_rows(got) == canon_rows(want)
 
 
+@settings(max_examples=10, deadline=None, suppress_health_check=list(HealthCheck))
+@given(values=st.lists(st.integers(-5, 50), max_size=40), parts=st.integers(1, 6))
+def test_running_totals_match_a_window(spark, values, parts):
+    df = spark.createDataFrame(list(enumerate(values)), "id long, v long").repartition(parts)
+    got = running_totals(df, [F.col("v").desc(), F.col("id")], {"total": "v"}).collect()
+    want = df.withColumn("total", F.sum("v").over(Window.orderBy(F.desc("v"), "id").rowsBetween(Window.unboundedPreceding, 0)))
+    assert canon_rows(got) == canon_rows(want.collect())
+
+
+def test_a_finished_job_keeps_the_scratch_data_of_others(spark):
+    opened, written = Event(), Event()
+
+    def other() -> int:
+        opened.wait()
+        kept = materialize(spark.range(7))
+        written.set()
+        closed.wait()
+        return kept.count()
+
+    closed = Event()
+    with ThreadPoolExecutor(1) as pool:
+        result = pool.submit(other)
+        with scratch_scope(spark):
+            run_concurrently({"a": lambda: materialize(spark.range(3)), "b": lambda: materialize(spark.range(3))})
+            opened.set()
+            written.wait()
+        closed.set()
+        assert result.result() == 7
+
+
 def test_dedupe_keeps_newest_and_lists_the_rest(spark):
     # Made-up customer rows: one id with two dates and a NULL date, an exact
     # repeat of the newest row, a tie on date, and a NULL id.

@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 from comparison import assert_same_rows, canon_rows, duck
 from tierforge.plans import deliveries, gold, pipeline, reports
 from tierforge.schemas import FEEDS
+from tierforge.sources.tables import Warehouse
 
 TABLES = ["crm_cust_info", "crm_prd_info", "crm_sales_details", "erp_cust_az12",
           "erp_loc_a101", "erp_px_cat_g1v2", "feed_lines"]
@@ -99,6 +100,25 @@ def test_reports_follow_a_changed_extract(spark, sf0001):
     assert_same_rows(after, duck(extract), reports.MONTHLY_SALES_SQL)
 
 
+def test_gold_names_follow_a_silver_reload(spark, sf0001):
+    extract = _copy_extract(sf0001)
+    pipeline.publish_gold_views(spark, extract)
+    sales = pq.read_table(os.path.join(extract, "crm_sales_details.parquet"))
+    pq.write_table(sales.slice(0, 10), os.path.join(extract, "crm_sales_details.parquet"))
+    pipeline.load_silver_layer(spark, extract)
+    assert_same_rows(spark.table("gold.fact_sales"), duck(extract), gold.FACT_SALES_SQL)
+
+
+def test_dimension_keys_survive_a_broken_first_build(spark, sf0001):
+    extract = _copy_extract(sf0001)
+    warehouse = Warehouse.for_source(spark, extract)
+    # A build that broke off leaves a version without the mark of a finished one.
+    os.makedirs(os.path.join(warehouse.path("gold", "key_registry").removeprefix("file:"), "version-0", "_temporary"))
+    assert not warehouse.exists("gold", "key_registry")
+    assert deliveries.incremental_dimension_keys(spark, extract).count() > 0
+    assert warehouse.exists("gold", "key_registry")
+
+
 def test_dimension_keys_stay_fixed(spark, sf0001):
     extract = _copy_extract(sf0001)
     first = {(r.dimension, r.natural_key): r.surrogate_key

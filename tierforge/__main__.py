@@ -13,7 +13,7 @@ import sys
 from tierforge.config import AS_OF_CONF, WAREHOUSE_CONF
 from tierforge.plans import deliveries, drilldowns, pipeline, quality, reports, silver
 from tierforge.session import build_session
-from tierforge.streaming import sales_stream
+from tierforge.streaming import feed_stream
 
 JOBS = {
     "load_bronze_feeds": deliveries.load_bronze_feeds,
@@ -28,7 +28,7 @@ JOBS = {
     "apply_deliveries": deliveries.apply_deliveries,
     "customer_history_scd2": deliveries.customer_history_scd2,
     "incremental_dimension_keys": deliveries.incremental_dimension_keys,
-    "stream_sales_append": sales_stream.stream_sales_append,
+    "stream_sales_append": feed_stream.stream_sales_append,
     "top_customers": reports.top_customers,
     "monthly_sales": reports.monthly_sales,
     "category_performance": reports.category_performance,

@@ -3,37 +3,43 @@
 Deliveries arrive as raw text lines (``feed_lines``: one row per file line).
 Every line is classified against its feed's bronze schema
 (``sources.feeds``). A file with more than ``MAX_BAD_LINES`` bad lines is
-refused as a whole.
+refused as a whole. The jobs that load or merge take each new line in once
+(``streaming.feed_stream``) and go on from the lines taken in.
 
 Merges are computed set-wise, not file by file: the winning row per key is the
 last one in delivery order, picked with a ``row_number() == 1`` window that
-Spark limits map-side, so a hot key never gathers in one task. Every write is
-an overwrite of the job's own table, or of the partitions of the files it
-applies, so a restart or a rerun applies each file exactly once.
+Spark limits map-side, so a hot key never gathers in one task. A restart or a
+rerun applies each file exactly once.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tierforge.operators.dedupe import latest_per_key
 from tierforge.operators.ordering import scratch_scope, sequence_key
-from tierforge.plans import silver
-from tierforge.plans.common import bronze, run_as_of, run_concurrently, ts_literal
-from tierforge.schemas import FEED_BY_NAME, FEEDS
-from tierforge.sources.feeds import classify_lines, file_bad_counts, typed_rows
-from tierforge.sources.tables import Warehouse, read_source
+from tierforge.plans import gold, quality, silver
+from tierforge.plans.common import bronze, run_as_of, run_concurrently, ts_literal, union_all
+from tierforge.plans.layers import current_silver, extract_fingerprint, rules_digest, write_star
+from tierforge.schemas import BRONZE, BRONZE_TABLES, FEED_BY_NAME, FEED_BY_TABLE, FEEDS
+from tierforge.sources.feeds import (
+    MAX_BAD_LINES, classify_lines, earliest_copies, file_bad_counts, of_accepted_files, refusal, typed_rows, typed_sql)
+from tierforge.sources.tables import Warehouse, read_source, source_fingerprint
+from tierforge.streaming.feed_stream import delivered_lines, delivered_lines_path, run_sales_stream
 
-MAX_BAD_LINES = 10
 LATE_DAYS = 30
 LINE_META = ("line_id", "delivered_at", "file_path", "line_no")
 
 CUSTOMER_ATTRS = ("cst_key", "cst_firstname", "cst_lastname", "cst_marital_status", "cst_gndr")
 CUSTOMER_COLS = ("cst_id", *CUSTOMER_ATTRS, "cst_create_date")
 
+# Silver and gold tables with the deliveries merged in have the usual names behind this prefix.
+LATEST = "latest_"
+
 
 def read_feed_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_source(spark, source_dir, "feed_lines")
@@ -57,63 +63,46 @@ def feed_reject_rows(feed_lines: DataFrame) -> DataFrame:
 
 
 def file_outcomes(classified: DataFrame) -> DataFrame:
-    """Per file, in load order, with the bronze load's status.
+    """Every file with the status that the bronze load gives it.
 
-    A file with more than ``MAX_BAD_LINES`` bad lines is FAILED and every later
-    file is SKIPPED. The window runs over one row per file, not per line.
+    The first refused file, in order of delivery and feed, is FAILED and every later
+    file is SKIPPED.
     """
-    files = file_bad_counts(classified).withColumn("__feed_rank", _feed_rank())
-    order = Window.orderBy("delivered_at", "__feed_rank", "file_path")
-    refused = (F.col("bad_lines") > MAX_BAD_LINES).cast("int")
-    earlier_refused = F.max(refused).over(order.rowsBetween(Window.unboundedPreceding, -1))
-    status = (F.when(F.coalesce(earlier_refused, F.lit(0)) == 1, "SKIPPED")
-              .when(refused == 1, "FAILED").otherwise("LOADED"))
-    loaded = F.col("status") == "LOADED"
+    files = file_bad_counts(classified).withColumn("place", F.struct("delivered_at", _feed_rank().alias("feed"), "file_path"))
+    error = refusal(F.col("bad_lines"))
+    stop = files.where(error.isNotNull()).agg(F.min("place")).scalar()
+    status = F.when(F.col("place") > stop, "SKIPPED").when(F.col("place") == stop, "FAILED").otherwise("LOADED")
     return (files.withColumn("status", status)
-            .withColumn("rows_loaded", F.when(loaded, F.col("ok_lines")).otherwise(0).cast("long"))
-            .withColumn("rows_rejected",
-                        F.when(F.col("status") != "SKIPPED", F.col("bad_lines")).cast("long"))
-            .withColumn("error", F.when(F.col("status") == "FAILED", F.concat(
-                F.col("bad_lines").cast("string"),
-                F.lit(f" bad lines exceed the limit of {MAX_BAD_LINES}"))))
-            .drop("__feed_rank"))
-
-
-def accepted_files(classified: DataFrame) -> DataFrame:
-    """Files with at most ``MAX_BAD_LINES`` bad lines (a refused file does not stop later ones)."""
-    return (file_bad_counts(classified).where(F.col("bad_lines") <= MAX_BAD_LINES)
-            .select("file_path"))
+            .withColumn("rows_loaded", F.when(F.col("status") == "LOADED", F.col("ok_lines")).otherwise(0))
+            .withColumn("rows_rejected", F.when(F.col("status") != "SKIPPED", F.col("bad_lines")))
+            .withColumn("error", F.when(F.col("status") == "FAILED", error))
+            .drop("place"))
 
 
 def accepted_rows(classified: DataFrame, feed_name: str) -> DataFrame:
     """Typed rows of the ok lines of accepted files of one feed, with line metadata."""
     lines = classified.where(F.col("feed") == feed_name)
-    kept = lines.join(accepted_files(lines), "file_path", "left_semi")
-    return typed_rows(kept, FEED_BY_NAME[feed_name], extra=list(LINE_META))
+    return typed_rows(of_accepted_files(lines), FEED_BY_NAME[feed_name], extra=list(LINE_META))
 
 
 def load_bronze(spark: SparkSession, source_dir: str) -> DataFrame:
     """Appends the ok lines of each loaded file to its feed's bronze table.
 
-    Bronze delivery tables are partitioned by source file and written with
-    dynamic partition overwrite, so a rerun replaces a file's rows instead of
-    adding them twice. The per-file outcome is kept in ``audit/feed_loads``.
+    New lines are taken in once. The view ``bronze.<table>`` shows the extract's rows
+    and those of the loaded files, which ``audit/feed_loads`` names with the outcome
+    of every file; so no run can load a file twice.
     """
     wh = Warehouse.for_source(spark, source_dir)
-    # Classified once, reused by the outcome table and the six feed writes.
-    classified = classify_lines(read_feed_lines(spark, source_dir)).persist()
-    outcomes = wh.overwrite(file_outcomes(classified), "audit", "feed_loads")
-    loaded = outcomes.where(F.col("status") == "LOADED").select("file_path")
-
-    def load(feed):
-        lines = classified.where(F.col("feed") == feed.name).join(loaded, "file_path", "left_semi")
-        rows = typed_rows(lines, feed, extra=["file_path"]).withColumnRenamed(
-            "file_path", "source_file")
-        return lambda: wh.overwrite_partitions(rows, "bronze", f"{feed.table}_deliveries",
-                                               ["source_file"])
-
-    run_concurrently({feed.name: load(feed) for feed in FEEDS})
-    classified.unpersist()
+    lines = delivered_lines_path(spark, source_dir)
+    outcomes = wh.overwrite(file_outcomes(spark.read.parquet(lines)), "audit", "feed_loads")
+    loaded = f"SELECT file_path FROM parquet.`{wh.current_path('audit', 'feed_loads')}` WHERE status = 'LOADED'"
+    for feed in FEEDS:
+        own = ", ".join(f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in feed.schema)
+        wh.register_query("bronze", feed.table, f"""
+            SELECT {own} FROM parquet.`{source_dir.rstrip('/')}/{feed.table}.parquet`
+            UNION ALL
+            SELECT {typed_sql(feed)} FROM parquet.`{lines}`
+            WHERE feed = '{feed.name}' AND status = 'ok' AND file_path IN ({loaded})""")
     return (outcomes.orderBy("delivered_at", _feed_rank(), "file_path")
             .select("file_path", "feed", "delivered_at", "rows_loaded", "rows_rejected", "status"))
 
@@ -153,13 +142,8 @@ def delivered_sales_rows(feed_lines: DataFrame,
     the same delivery and a smaller line_id) has the same text. Late lines
     are kept however old their order date.
     """
-    classified = classify_lines(feed_lines)
-    lines = classified.where(F.col("feed") == "sales_details")
-    kept_files = lines.join(accepted_files(lines), "file_path", "left_semi")
-    ok = kept_files.where(F.col("status") == "ok")
-    firsts = first_occurrences(ok, ("text",)).select("first_line_id")
-    unique = ok.join(firsts, ok["line_id"] == firsts["first_line_id"], "left_semi")
-    typed = typed_rows(unique, FEED_BY_NAME["sales_details"], extra=list(keep))
+    lines = classify_lines(feed_lines).where(F.col("feed") == "sales_details")
+    typed = typed_rows(earliest_copies(of_accepted_files(lines)), FEED_BY_NAME["sales_details"], extra=list(keep))
     return silver.cleanse_sales(typed, keep=keep)
 
 
@@ -303,53 +287,114 @@ def _customer_inputs(spark: SparkSession, source_dir: str) -> tuple[DataFrame, D
     return snapshot, delivered_customers(classified)
 
 
+# Silver and the star with all deliveries merged in --------------------------------
+
+
+def erp_line_rows(lines: DataFrame, as_of: _dt.datetime) -> DataFrame:
+    """Cleansed rows of the good lines of the three ERP feeds, one column set for all."""
+    keep = ("line_id", "delivered_at", "file_path")
+
+    def typed(table: str) -> DataFrame:
+        return typed_rows(lines, FEED_BY_TABLE[table], extra=list(keep))
+
+    cleansed = {
+        "erp_cust_az12": silver.cleanse_demographics(typed("erp_cust_az12"), as_of, keep).withColumnRenamed("cid", "id"),
+        "erp_loc_a101": silver.cleanse_locations(typed("erp_loc_a101"), keep).withColumnRenamed("cid", "id"),
+        "erp_px_cat_g1v2": typed("erp_px_cat_g1v2"),
+    }
+    values = {"id": "string", "bdate": "date", "gen": "string", "cntry": "string", "cat": "string", "subcat": "string",
+              "maintenance": "string"}
+    return union_all([rows.select(*keep, F.lit(table).alias("table_name"), *[
+        F.col(name) if name in rows.columns else F.lit(None).cast(kind).alias(name) for name, kind in values.items()])
+        for table, rows in cleansed.items()])
+
+
+def delivered_erp_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Appends new delivered ERP rows to silver, cleansed; returns all of them with their source file.
+
+    Rows are keyed by line, so a rerun, or a run after one that broke off, adds only
+    the lines that are missing. Files that turn out to have too many bad lines
+    are left out when the table is read.
+    """
+    wh = Warehouse.for_source(spark, source_dir)
+    as_of = run_as_of(spark, None)
+    table = f"delivered_erp_{rules_digest()}_{as_of:%Y%m%d%H%M%S}"
+    lines = delivered_lines(spark, source_dir).where(F.col("feed").isin([f.name for f in FEEDS if f.source_system == "erp"]))
+    accepted = of_accepted_files(lines)
+    rows = erp_line_rows(accepted, as_of)
+
+    def written() -> DataFrame:
+        return spark.read.schema(rows.schema).parquet(wh.path("silver", table))
+
+    new = rows.join(written().select("line_id"), "line_id", "left_anti") if wh.exists("silver", table) else rows
+    wh.append(new.select(*rows.columns), "silver", table)
+    return written().join(accepted.select("line_id"), "line_id", "left_semi").select(*rows.columns)
+
+
 def apply_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
     """Merges the delivered files into silver; returns the merged customers.
 
-    Writes: merged customers and product versions (overwrite), delivered sales
-    and ERP rows (partition per source file, dynamic overwrite), and the list of
-    applied and refused files. Re-applying gives the same tables.
+    ``silver.latest_<table>`` shows each silver table with the deliveries merged in:
+    customers and product versions upserted, sales (re-sent lines dropped) and ERP
+    rows appended. ``audit/applied_files`` lists applied and refused files.
+    Re-applying gives the same tables.
     """
-    with scratch_scope(spark):
-        return _apply_deliveries(spark, source_dir)
+    return _merged_silver(spark, source_dir)["crm_cust_info"].select(*CUSTOMER_COLS, "last_delivery")
 
 
-def _apply_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
+def _merged_silver(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    """Writes and registers the silver tables with the deliveries merged in; returns them by bronze name."""
     wh = Warehouse.for_source(spark, source_dir)
     as_of = run_as_of(spark, None)
-    lines = read_feed_lines(spark, source_dir)
-    classified = classify_lines(lines).persist()
-    snapshot = silver.silver_rows(spark, source_dir, "crm_cust_info")
-    customers = applied_customers_rows(snapshot, delivered_customers(classified))
     stamp = ts_literal(as_of).alias(silver.AUDIT_COL)
-    sales = (delivered_sales_rows(lines, keep=("file_path",)).select("*", stamp)
-             .withColumnRenamed("file_path", "source_file"))
-    products = applied_products(spark, source_dir, classified, as_of)
-    writes = {
-        "customers": lambda: wh.overwrite(customers, "silver", "customers_applied"),
-        "products": lambda: wh.overwrite(products, "silver", "products_applied"),
-        "sales": lambda: wh.overwrite_partitions(sales, "silver", "sales_delivered",
-                                                 ["source_file"]),
-    }
-    erp = {
-        "CUST_AZ12": ("demographics_delivered",
-                      lambda df: silver.cleanse_demographics(df, as_of, keep=("file_path",))),
-        "LOC_A101": ("locations_delivered",
-                     lambda df: silver.cleanse_locations(df, keep=("file_path",))),
-        "PX_CAT_G1V2": ("categories_delivered",
-                        lambda df: df.select("file_path", "id", "cat", "subcat", "maintenance")),
-    }
-    for feed_name, (table, rule) in erp.items():
-        rows = rule(accepted_rows(classified, feed_name)).select("*", stamp).withColumnRenamed(
-            "file_path", "source_file")
-        writes[feed_name] = (lambda r, t: lambda: wh.overwrite_partitions(
-            r, "silver", t, ["source_file"]))(rows, table)
-    applied = file_bad_counts(classified).withColumn(
-        "applied", F.col("bad_lines") <= MAX_BAD_LINES)
-    writes["applied_files"] = lambda: wh.overwrite(applied, "audit", "applied_files")
-    done = run_concurrently(writes)
-    classified.unpersist()
-    return done["customers"]
+    snapshot = current_silver(spark, source_dir).tables()
+    lines = delivered_lines(spark, source_dir)
+    customers = applied_customers_rows(snapshot["crm_cust_info"], delivered_customers(lines)).select("*", stamp)
+    sales = run_sales_stream(spark, source_dir, wh)
+    erp = delivered_erp_rows(spark, source_dir)
+    added = {"crm_sales_details": sales.select("*", stamp), **{
+        table: erp.where(F.col("table_name") == table).withColumnRenamed("id", BRONZE[table].fieldNames()[0]).select("*", stamp)
+        for table in BRONZE_TABLES if table.startswith("erp_")}}
+    files = file_bad_counts(lines).withColumn("applied", F.col("bad_lines") <= MAX_BAD_LINES)
+
+    def append(table: str) -> DataFrame:
+        columns = [*snapshot[table].columns, "delivered_at"]
+        new = wh.overwrite(added[table].select(*columns), "silver", f"delivered_{table}")
+        both = [f"SELECT {', '.join(snapshot[table].columns)}, {at} FROM parquet.`{wh.current_path('silver', name)}`"
+                for name, at in ((table, "CAST(NULL AS TIMESTAMP_NTZ) AS delivered_at"), (f"delivered_{table}", "delivered_at"))]
+        wh.register_query("silver", f"{LATEST}{table}", " UNION ALL ".join(both))
+        return snapshot[table].withColumn("delivered_at", F.lit(None).cast("timestamp_ntz")).unionByName(new)
+
+    with scratch_scope(spark):
+        products = applied_products(spark, source_dir, lines, as_of)
+        merged = run_concurrently({
+            "crm_cust_info": lambda: wh.overwrite(customers, "silver", f"{LATEST}crm_cust_info"),
+            "crm_prd_info": lambda: wh.overwrite(products, "silver", f"{LATEST}crm_prd_info"),
+            "files": lambda: wh.overwrite(files, "audit", "applied_files"),
+            **{table: partial(append, table) for table in added}})
+    for table in ("crm_cust_info", "crm_prd_info"):
+        wh.register("silver", f"{LATEST}{table}")
+    return {table: merged[table] for table in BRONZE_TABLES}
+
+
+def star_with_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Builds the star over silver with all deliveries merged in; returns its fact with natural keys.
+
+    The star is published as ``gold.latest_dim_customers``, ``gold.latest_dim_products``
+    and ``gold.latest_fact_sales``, and kept until the extract or the deliveries change.
+    """
+    wh = Warehouse.for_source(spark, source_dir)
+    fingerprint = source_fingerprint(spark, source_dir, ["feed_lines"], extra=extract_fingerprint(spark, source_dir))
+    if not wh.is_current("latest", fingerprint):
+        wh.mark_built("latest", "")
+        write_star(wh, _merged_silver(spark, source_dir), prefix=LATEST, keep=("delivered_at",))
+        wh.mark_built("latest", fingerprint)
+    customers, products, fact = (spark.table(wh.register("gold", f"{LATEST}{name}"))
+                                 for name in ("dim_customers", "dim_products", "fact_sales"))
+    return (fact.join(customers.select("customer_key", "customer_id", "country"), "customer_key", "left")
+            .join(products.select("product_key", "product_id", "category"), "product_key", "left")
+            .select("order_number", "customer_id", "country", "product_id", "category", "order_date", "shipping_date",
+                    "due_date", "sales_amount", "quantity", "price", "delivered_at"))
 
 
 def applied_products(spark: SparkSession, source_dir: str, classified: DataFrame,
@@ -362,10 +407,9 @@ def applied_products(spark: SparkSession, source_dir: str, classified: DataFrame
 def apply_product_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
     """Writes silver product versions with the delivered versions merged in."""
     wh = Warehouse.for_source(spark, source_dir)
-    classified = classify_lines(read_feed_lines(spark, source_dir))
     with scratch_scope(spark):
-        rows = applied_products(spark, source_dir, classified, run_as_of(spark, None))
-        return wh.overwrite(rows, "silver", "products_applied")
+        rows = applied_products(spark, source_dir, delivered_lines(spark, source_dir), run_as_of(spark, None))
+        return wh.overwrite(rows, "silver", f"{LATEST}crm_prd_info")
 
 
 def customer_history_scd2(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -422,7 +466,7 @@ def incremental_dimension_keys(spark: SparkSession, source_dir: str) -> DataFram
     """
     wh = Warehouse.for_source(spark, source_dir)
     existing = wh.read("gold", "key_registry") if wh.exists("gold", "key_registry") else None
-    classified = classify_lines(read_feed_lines(spark, source_dir))
+    classified = delivered_lines(spark, source_dir)
     cust_snapshot = silver.silver_rows(spark, source_dir, "crm_cust_info").select(
         F.col("cst_id").cast("string").alias("natural_key"), F.col("cst_id").alias("__order"))
     cust_delivered = delivered_customers(classified).select(
@@ -651,3 +695,46 @@ SELECT sls_ord_num, sls_prd_key, sls_cust_id, sls_order_dt, sls_ship_dt, sls_due
        sls_quantity, sls_price, 'delivery', delivered_at
 FROM ({STREAM_SALES_APPEND_SQL})
 """
+
+def _typed_lines_sql(table: str) -> str:
+    """Accepted lines of one feed with the bronze columns and line_id, delivered_at and file_path."""
+    columns = ", ".join(f"CAST(nullif(f[{i}], '') AS {f.dataType.simpleString().replace('_ntz', '')}) AS {f.name}"
+                        for i, f in enumerate(BRONZE[table], 1))
+    return (f"SELECT line_id, delivered_at, file_path, {columns} FROM ({ACCEPTED_LINES_SQL})"
+            f" WHERE feed = '{FEED_BY_TABLE[table].name}'")
+
+
+_LINE_SQL = "line_id, delivered_at, file_path,"
+
+DELIVERED_ERP_ROWS_SQL = f"""
+SELECT {_LINE_SQL} 'erp_cust_az12' AS table_name, cid AS id, bdate, gen, NULL AS cntry, NULL AS cat, NULL AS subcat,
+       NULL AS maintenance
+FROM ({silver.demographics_cleansed_sql(f"({_typed_lines_sql('erp_cust_az12')})", _LINE_SQL)})
+UNION ALL
+SELECT {_LINE_SQL} 'erp_loc_a101', cid, NULL, NULL, cntry, NULL, NULL, NULL
+FROM ({silver.locations_cleansed_sql(f"({_typed_lines_sql('erp_loc_a101')})", _LINE_SQL)})
+UNION ALL
+SELECT {_LINE_SQL} 'erp_px_cat_g1v2', id, NULL, NULL, NULL, cat, subcat, maintenance
+FROM ({_typed_lines_sql('erp_px_cat_g1v2')})
+"""
+
+_LATEST_CTES = gold.star_ctes(
+    APPLY_DELIVERIES_SQL, APPLY_PRODUCT_DELIVERIES_SQL, SALES_WITH_DELIVERIES_SQL,
+    f"SELECT cid, bdate, gen FROM ({silver.SILVER_DEMOGRAPHICS_SQL})"
+    f" UNION ALL SELECT id, bdate, gen FROM ({DELIVERED_ERP_ROWS_SQL}) WHERE table_name = 'erp_cust_az12'",
+    f"SELECT cid, cntry FROM ({silver.SILVER_LOCATIONS_SQL})"
+    f" UNION ALL SELECT id, cntry FROM ({DELIVERED_ERP_ROWS_SQL}) WHERE table_name = 'erp_loc_a101'",
+    f"SELECT id, cat, subcat, maintenance FROM ({silver.SILVER_CATEGORIES_SQL})"
+    f" UNION ALL SELECT id, cat, subcat, maintenance FROM ({DELIVERED_ERP_ROWS_SQL}) WHERE table_name = 'erp_px_cat_g1v2'")
+
+STAR_WITH_DELIVERIES_SQL = f"""WITH {_LATEST_CTES}
+SELECT f.sls_ord_num AS order_number, c.customer_id, c.country, p.product_id, p.category, f.sls_order_dt AS order_date,
+       f.sls_ship_dt AS shipping_date, f.sls_due_dt AS due_date, f.sls_sales AS sales_amount, f.sls_quantity AS quantity,
+       f.sls_price AS price, f.delivered_at
+FROM fl f LEFT JOIN dc c ON c.customer_key = f.customer_key LEFT JOIN dp p ON p.product_key = f.product_key
+"""
+
+REFRESH_FROM_DELIVERED_FILES_SQL = f"""
+WITH {', '.join(f'{table} AS ({_typed_lines_sql(table)})' for table in BRONZE_TABLES)}
+SELECT * FROM ({quality.FULL_REFRESH_SQL})
+"""

@@ -54,10 +54,10 @@ def order_date_range_rows_of(raw_sales: DataFrame) -> DataFrame:
     raw = F.col("raw_order_dt")
     cleansed = F.col("sls_order_dt")
     outside = (cleansed < F.lit(ORDER_DATE_MIN)) | (cleansed > F.lit(ORDER_DATE_MAX))
-    # A value of 8 digits that is no calendar date is malformed too.
     reason = (F.when(raw.isNull(), "missing")
               .when(raw == 0, "zero")
-              .when((F.length(raw.cast("string")) != 8) | cleansed.isNull(), "bad_length")
+              .when(F.length(raw.cast("string")) != 8, "bad_length")
+              .when(cleansed.isNull(), "not_a_date")
               .otherwise("out_of_range"))
     paired = raw_sales.select("sls_ord_num", F.col("sls_order_dt").alias("raw_order_dt"),
                               int_to_date("sls_order_dt", guard=True).alias("sls_order_dt"))
@@ -246,7 +246,8 @@ ORDER_DATE_RANGE_ROWS_SQL = """
 SELECT sls_ord_num, raw_order_dt, sls_order_dt,
        CASE WHEN raw_order_dt IS NULL THEN 'missing'
             WHEN raw_order_dt = 0 THEN 'zero'
-            WHEN length(CAST(raw_order_dt AS VARCHAR)) <> 8 OR sls_order_dt IS NULL THEN 'bad_length'
+            WHEN length(CAST(raw_order_dt AS VARCHAR)) <> 8 THEN 'bad_length'
+            WHEN sls_order_dt IS NULL THEN 'not_a_date'
             ELSE 'out_of_range' END AS reason
 FROM (
   SELECT sls_ord_num, sls_order_dt AS raw_order_dt,

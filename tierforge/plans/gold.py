@@ -88,8 +88,8 @@ def fact_lookup(sales: DataFrame, dim_products: DataFrame,
 
 
 def fact_sales_rows(sales: DataFrame, dim_products: DataFrame,
-                    dim_customers: DataFrame) -> DataFrame:
-    """Every silver sales line with both surrogate keys looked up."""
+                    dim_customers: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Every silver sales line with both surrogate keys looked up; ``keep`` names more of its columns."""
     return fact_lookup(sales, dim_products, dim_customers).select(
         F.col("sls_ord_num").alias("order_number"), "product_key", "customer_key",
         F.col("sls_order_dt").alias("order_date"),
@@ -97,7 +97,7 @@ def fact_sales_rows(sales: DataFrame, dim_products: DataFrame,
         F.col("sls_due_dt").alias("due_date"),
         F.col("sls_sales").alias("sales_amount"),
         F.col("sls_quantity").alias("quantity"),
-        F.col("sls_price").alias("price"))
+        F.col("sls_price").alias("price"), *keep)
 
 
 @dataclass
@@ -158,13 +158,15 @@ def fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
 # registered under their own names. ``STAR_CTES`` names every layer so that
 # report statements can build on it.
 
-STAR_CTES = f"""
-sc AS ({silver.SILVER_CUSTOMERS_SQL}),
-sp AS ({silver.SILVER_PRODUCTS_SQL}),
-ss AS ({silver.SILVER_SALES_SQL}),
-sd AS ({silver.SILVER_DEMOGRAPHICS_SQL}),
-sl AS ({silver.SILVER_LOCATIONS_SQL}),
-sg AS ({silver.SILVER_CATEGORIES_SQL}),
+def star_ctes(customers: str, products: str, sales: str, demographics: str, locations: str, categories: str) -> str:
+    """The star over six silver statements."""
+    return f"""
+sc AS ({customers}),
+sp AS ({products}),
+ss AS ({sales}),
+sd AS ({demographics}),
+sl AS ({locations}),
+sg AS ({categories}),
 dc AS (
   SELECT row_number() OVER (ORDER BY customer_id ASC NULLS FIRST, customer_number ASC NULLS FIRST,
            first_name ASC NULLS FIRST, last_name ASC NULLS FIRST, country ASC NULLS FIRST,
@@ -201,6 +203,10 @@ fs AS (
   FROM fl)
 """
 
+
+STAR_CTES = star_ctes(silver.SILVER_CUSTOMERS_SQL, silver.SILVER_PRODUCTS_SQL, silver.SILVER_SALES_SQL,
+                      silver.SILVER_DEMOGRAPHICS_SQL, silver.SILVER_LOCATIONS_SQL, silver.SILVER_CATEGORIES_SQL)
+
 DIM_CUSTOMERS_SQL = f"WITH {STAR_CTES} SELECT * FROM dc"
 DIM_PRODUCTS_SQL = f"WITH {STAR_CTES} SELECT * FROM dp"
 FACT_SALES_SQL = f"WITH {STAR_CTES} SELECT * FROM fs"

@@ -14,6 +14,7 @@ from __future__ import annotations
 import datetime as _dt
 import time
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from pyspark.sql import types as T
 
 from tierforge.plans import gold, silver
 from tierforge.operators.ordering import scratch_scope
-from tierforge.plans.common import run_as_of, run_concurrently
+from tierforge.plans.common import bronze, run_as_of, run_concurrently
 from tierforge.schemas import BRONZE_TABLES, source_system
 from tierforge.sources.tables import Warehouse, source_fingerprint
 
@@ -75,21 +76,28 @@ class SilverLoad:
 
 def run_silver_load(spark: SparkSession, source_dir: str,
                     as_of: _dt.datetime | None = None) -> SilverLoad:
-    """Rebuilds the six silver tables, CRM first, then ERP; logs each table."""
-    wh = Warehouse.for_source(spark, source_dir)
-    wh.create_namespaces()
+    """Rebuilds the six silver tables of an extract."""
     stamp = run_as_of(spark, as_of)
-    fingerprint = extract_fingerprint(spark, source_dir, stamp)
+    return load_silver(Warehouse.for_source(spark, source_dir), lambda table: bronze(spark, source_dir, table),
+                       stamp, extract_fingerprint(spark, source_dir, stamp))
+
+
+def load_silver(wh: Warehouse, read: Callable[[str], DataFrame], stamp: _dt.datetime, fingerprint: str) -> SilverLoad:
+    """Rebuilds the six silver tables from the bronze tables that ``read`` returns, CRM first,
+    then ERP; logs each table."""
+    spark = wh.spark
+    wh.create_namespaces()
     run_id = uuid.uuid4().hex
     audit: list[tuple] = []
     wh.mark_built("silver", "")
-    wh.mark_built("gold", "")
+    if not wh.is_current("gold", fingerprint):
+        wh.mark_built("gold", "")
     try:
         for table in BRONZE_TABLES:
             started = time.monotonic()
             try:
                 with scratch_scope(spark):
-                    rows = silver.silver_rows(spark, source_dir, table, stamp)
+                    rows = silver.SILVER_MODELS[table](read(table), stamp)
                     obs = Observation(f"silver_{table}_{run_id}")
                     wh.overwrite(rows.observe(obs, F.count(F.lit(1)).alias("rows")),
                                  "silver", table)
@@ -108,6 +116,16 @@ def run_silver_load(spark: SparkSession, source_dir: str,
     return SilverLoad(wh, run_id, audit, fingerprint)
 
 
+def reload_silver(spark: SparkSession, source_dir: str) -> SilverLoad:
+    """Rebuilds silver, and the star too if one is published that no longer matches, so that
+    the names in ``gold`` always show what silver holds."""
+    load = run_silver_load(spark, source_dir)
+    wh = load.warehouse
+    if wh.exists("gold", "fact_sales") and not wh.is_current("gold", load.fingerprint):
+        publish_star(spark, load)
+    return load
+
+
 def current_silver(spark: SparkSession, source_dir: str) -> SilverLoad:
     """The warehouse's silver tables, loaded first unless already built from this extract."""
     wh = Warehouse.for_source(spark, source_dir)
@@ -119,33 +137,34 @@ def current_silver(spark: SparkSession, source_dir: str) -> SilverLoad:
     return run_silver_load(spark, source_dir)
 
 
-def publish_star(spark: SparkSession, load: SilverLoad) -> dict[str, DataFrame]:
-    """Builds the star from written silver tables, writes and registers it.
+def publish_star(spark: SparkSession, load: SilverLoad) -> gold.Star:
+    """Builds the star from written silver tables, writes and registers it."""
+    wh = load.warehouse
+    wh.mark_built("gold", "")
+    star = write_star(wh, load.tables())
+    wh.mark_built("gold", load.fingerprint)
+    return star
+
+
+def write_star(wh: Warehouse, t: dict[str, DataFrame], prefix: str = "", keep: tuple[str, ...] = ()) -> gold.Star:
+    """Writes the star of six silver tables and registers it under ``prefix`` and its names.
 
     Dimensions are written first; the fact is then built from the written
-    dimensions, so its keys always match the published ones.
+    dimensions, so its keys always match the published ones. ``keep`` names columns
+    of the sales lines that the fact has besides its own.
     """
-    wh = load.warehouse
-    wh.mark_built("gold", "")
-    t = load.tables()
-    with scratch_scope(spark):
-        return _write_star(spark, wh, t, load.fingerprint)
-
-
-def _write_star(spark: SparkSession, wh: Warehouse, t: dict[str, DataFrame],
-                fingerprint: str) -> dict[str, DataFrame]:
-    dims = run_concurrently({
-        "dim_customers": lambda: wh.overwrite(gold.dim_customers_rows(
-            t["crm_cust_info"], t["erp_cust_az12"], t["erp_loc_a101"]), "gold", "dim_customers"),
-        "dim_products": lambda: wh.overwrite(gold.dim_products_rows(
-            t["crm_prd_info"], t["erp_px_cat_g1v2"]), "gold", "dim_products"),
-    })
-    dc, dp = dims["dim_customers"], dims["dim_products"]
-    fact = wh.overwrite(gold.fact_sales_rows(t["crm_sales_details"], dp, dc), "gold", "fact_sales")
+    with scratch_scope(wh.spark):
+        dims = run_concurrently({
+            "dim_customers": lambda: wh.overwrite(gold.dim_customers_rows(
+                t["crm_cust_info"], t["erp_cust_az12"], t["erp_loc_a101"]), "gold", f"{prefix}dim_customers"),
+            "dim_products": lambda: wh.overwrite(gold.dim_products_rows(
+                t["crm_prd_info"], t["erp_px_cat_g1v2"]), "gold", f"{prefix}dim_products"),
+        })
+        dc, dp = dims["dim_customers"], dims["dim_products"]
+        fact = wh.overwrite(gold.fact_sales_rows(t["crm_sales_details"], dp, dc, keep), "gold", f"{prefix}fact_sales")
     for name in GOLD_TABLES:
-        wh.register("gold", name)
-    wh.mark_built("gold", fingerprint)
-    return {"dim_customers": dc, "dim_products": dp, "fact_sales": fact}
+        wh.register("gold", f"{prefix}{name}")
+    return gold.Star(dc, dp, fact)
 
 
 def current_star(spark: SparkSession, source_dir: str) -> gold.Star:
@@ -158,8 +177,3 @@ def current_star(spark: SparkSession, source_dir: str) -> gold.Star:
         for name in GOLD_TABLES:
             wh.register("gold", name)
     return gold.Star(*(wh.read("gold", name) for name in GOLD_TABLES))
-
-
-def published_star(spark: SparkSession) -> gold.Star:
-    return gold.Star(spark.table("gold.dim_customers"), spark.table("gold.dim_products"),
-                     spark.table("gold.fact_sales"))

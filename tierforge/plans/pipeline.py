@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -22,31 +23,32 @@ from tierforge.operators.profile import column_profile as _profile
 from tierforge.operators.profile import text_conformance
 from tierforge.plans import gold, quality, silver
 from tierforge.plans.layers import (
-    GOLD_TABLES, current_silver, current_star, publish_star, published_star, run_silver_load)
+    GOLD_TABLES, SilverLoad, current_silver, current_star, load_silver, publish_star, reload_silver, rules_digest,
+    run_silver_load)
 from tierforge.plans.common import bronze, run_as_of, run_concurrently, union_all
-from tierforge.schemas import BRONZE, BRONZE_TABLES, FEEDS, TEXT_LIMIT
+from tierforge.schemas import BRONZE, BRONZE_TABLES, FEEDS, TEXT_LIMIT, Feed
 from tierforge.sources.csv import read_feed
-from tierforge.sources.tables import Warehouse, read_source
+from tierforge.sources.feeds import of_accepted_files, refused_files, typed_rows
+from tierforge.sources.tables import Warehouse, read_source, source_fingerprint
+from tierforge.streaming.feed_stream import delivered_lines
 
 
 def load_silver_layer(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rebuilds silver from the extract; one row per table with the rows written."""
-    load = run_silver_load(spark, source_dir)
+    load = reload_silver(spark, source_dir)
     return load.audit_frame().select("table_name", "rows").withColumnRenamed(
         "rows", "row_count")
 
 
 def load_run_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Run log of a silver load: rows, duration, status and error per table."""
-    load = run_silver_load(spark, source_dir)
+    load = reload_silver(spark, source_dir)
     return load.audit_frame().drop("run_id")
 
 
 def build_gold_star(spark: SparkSession, source_dir: str) -> DataFrame:
     """Builds and publishes the star from current silver; one row per gold table with its size."""
-    load = current_silver(spark, source_dir)
-    publish_star(spark, load)
-    return row_counts({name: spark.table(f"gold.{name}") for name in GOLD_TABLES})
+    return row_counts(publish_star(spark, current_silver(spark, source_dir)).tables())
 
 
 def _record_suite(wh: Warehouse, layer: str, results: DataFrame) -> DataFrame:
@@ -94,7 +96,10 @@ def full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     the gold suite runs on the published star. Returns the 36 check rows with
     their layer; they are also kept in ``audit/check_results``.
     """
-    load = run_silver_load(spark, source_dir)
+    return _finish_refresh(spark, run_silver_load(spark, source_dir))
+
+
+def _finish_refresh(spark: SparkSession, load: SilverLoad) -> DataFrame:
     wh = load.warehouse
     silver_checks = quality.silver_results(load.tables(), run_as_of(spark, None)).select(
         F.lit("silver").alias("layer"), "*")
@@ -102,12 +107,37 @@ def full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
         "star": lambda: publish_star(spark, load),
         "silver": lambda: wh.overwrite(silver_checks, "audit", "silver_refresh_checks"),
     })
-    gold_checks = quality.gold_results(published_star(spark)).select(
+    gold_checks = quality.gold_results(done["star"]).select(
         F.lit("gold").alias("layer"), "*")
     written = wh.overwrite(union_all([done["silver"], gold_checks]), "audit", "check_results")
     return quality.in_report_order(written)
 
 
+def refresh_from_delivered_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    """From the delivered files alone to a checked star; returns the check rows like ``full_refresh``.
+
+    The extract's own tables play no part. Each bronze table holds the good lines of its
+    feed's files. A refused file adds nothing and is listed with its error in
+    ``audit/refused_files``; later files still load, and a feed without good lines
+    gives an empty table. The tables have a warehouse of their own, ``from_files``.
+    """
+    wh = Warehouse(spark, f"{Warehouse.for_source(spark, source_dir).root}/from_files")
+    lines = delivered_lines(spark, source_dir)
+    good = of_accepted_files(lines)
+
+    def write(feed: Feed) -> DataFrame:
+        return wh.overwrite(typed_rows(good, feed), "bronze", feed.table)
+
+    tables = run_concurrently({
+        "refused": lambda: wh.overwrite(refused_files(lines), "audit", "refused_files"),
+        **{feed.table: partial(write, feed) for feed in FEEDS}})
+    for feed in FEEDS:
+        wh.register("bronze", feed.table)
+    as_of = run_as_of(spark, None)
+    fingerprint = source_fingerprint(spark, source_dir, ["feed_lines"], extra=f"rules={rules_digest()};as_of={as_of}")
+    return _finish_refresh(spark, load_silver(wh, tables.__getitem__, as_of, fingerprint))
+
+
 def load_bronze_from_files(spark: SparkSession, feed_dir: str, extract_dir: str,
                            max_errors: int = 10) -> DataFrame:
     """Turns the feed files under ``feed_dir`` into a new extract, CRM first, then ERP.
@@ -196,7 +226,7 @@ def publish_gold_views(spark: SparkSession, source_dir: str) -> DataFrame:
     """Exposes the current star as SQL views in ``gold``; one row per view with its size.
 
     The views are the same that every other job defines when it builds the star, so
-    they stay in place and always show the last build.
+    they stay in place and always show the last build. A silver load renews them.
     """
     current_star(spark, source_dir)
     return spark.sql(" UNION ALL ".join(

@@ -292,13 +292,18 @@ SILVER_SALES_SQL = f"""
 SELECT *, {AS_OF_SQL} AS dwh_create_date FROM ({sales_cleansed_sql("crm_sales_details")})
 """
 
-SILVER_DEMOGRAPHICS_SQL = f"""
-SELECT CASE WHEN starts_with(upper(trim(cid, ' ')), 'NA') THEN substr(cid, 4) ELSE cid END AS cid,
+def demographics_cleansed_sql(source: str, keep: str = "") -> str:
+    """Column rules of silver demographics over a relation with the bronze columns."""
+    return f"""
+SELECT {keep} CASE WHEN starts_with(upper(trim(cid, ' ')), 'NA') THEN substr(cid, 4) ELSE cid END AS cid,
        CASE WHEN bdate > DATE '2026-01-01' THEN NULL ELSE bdate END AS bdate,
        CASE WHEN upper(trim(gen, ' ')) IN ('F', 'FEMALE') THEN 'Female'
-            WHEN upper(trim(gen, ' ')) IN ('M', 'MALE') THEN 'Male' ELSE 'Unknown' END AS gen,
-       {AS_OF_SQL} AS dwh_create_date
-FROM erp_cust_az12
+            WHEN upper(trim(gen, ' ')) IN ('M', 'MALE') THEN 'Male' ELSE 'Unknown' END AS gen
+FROM {source}"""
+
+
+SILVER_DEMOGRAPHICS_SQL = f"""
+SELECT *, {AS_OF_SQL} AS dwh_create_date FROM ({demographics_cleansed_sql("erp_cust_az12")})
 """
 
 PROPER_CASE_SQL = """array_to_string(list_transform(range(1, length(rtrim(cntry, ' ')) + 1),
@@ -311,9 +316,13 @@ COUNTRY_SQL = f"""CASE WHEN cntry IS NULL OR trim(cntry, ' ') = '' THEN 'Unknown
             WHEN upper(trim(cntry, ' ')) IN ('US', 'USA', 'UNITED STATES') THEN 'United States'
             ELSE {PROPER_CASE_SQL} END"""
 
+def locations_cleansed_sql(source: str, keep: str = "") -> str:
+    """Column rules of silver locations over a relation with the bronze columns."""
+    return f"SELECT {keep} replace(cid, '-', '') AS cid, {COUNTRY_SQL} AS cntry FROM {source}"
+
+
 SILVER_LOCATIONS_SQL = f"""
-SELECT replace(cid, '-', '') AS cid, {COUNTRY_SQL} AS cntry, {AS_OF_SQL} AS dwh_create_date
-FROM erp_loc_a101
+SELECT *, {AS_OF_SQL} AS dwh_create_date FROM ({locations_cleansed_sql("erp_loc_a101")})
 """
 
 SILVER_CATEGORIES_SQL = f"""

@@ -21,6 +21,9 @@ from pyspark.sql import types as T
 
 from tierforge.schemas import FEEDS, TEXT_LIMIT, Feed
 
+# A file with more bad lines is refused as a whole.
+MAX_BAD_LINES = 10
+
 FIELD_COUNT = "field_count"
 TYPE = "type"
 TOO_LONG = "too_long"
@@ -50,23 +53,16 @@ def _field(arr: Column, i: int) -> Column:
     return F.when(v != "", v)
 
 
-def _to_ts(v: Column) -> Column:
-    with_time = F.when(F.length(v) == 10, F.concat(v, F.lit(" 00:00:00"))).otherwise(v)
-    return F.try_to_timestamp(with_time, F.lit("yyyy-MM-dd HH:mm:ss")).cast("timestamp_ntz")
-
-
 def _typed(v: Column, dtype: T.DataType) -> Column:
-    if isinstance(dtype, (T.LongType, T.IntegerType)):
+    if isinstance(dtype, (T.LongType, T.IntegerType, T.TimestampNTZType)):
         return v.try_cast(dtype)
     if isinstance(dtype, T.DateType):
         return F.try_to_date(v, "yyyy-MM-dd")
-    if isinstance(dtype, (T.TimestampNTZType, T.TimestampType)):
-        return _to_ts(v)
     return v
 
 
 _TYPE_CODES = {T.LongType: "bigint", T.IntegerType: "int", T.DateType: "date",
-               T.TimestampNTZType: "timestamp", T.TimestampType: "timestamp",
+               T.TimestampNTZType: "timestamp",
                T.StringType: "text"}
 
 
@@ -82,7 +78,7 @@ def _field_fault(value: Column, code: Column) -> Column:
     fits = (F.when(code == "bigint", is_int & v.try_cast("bigint").isNotNull())
             .when(code == "int", is_int & v.try_cast("int").isNotNull())
             .when(code == "date", v.rlike(_DATE_RE) & F.try_to_date(v, "yyyy-MM-dd").isNotNull())
-            .when(code == "timestamp", v.rlike(_TS_RE) & _to_ts(v).isNotNull())
+            .when(code == "timestamp", v.rlike(_TS_RE) & v.try_cast("timestamp_ntz").isNotNull())
             .otherwise(F.length(v) <= TEXT_LIMIT))
     kind = F.when(code == "text", F.lit(TOO_LONG)).otherwise(F.lit(TYPE))
     return F.when(v.isNotNull() & ~fits, kind)
@@ -106,6 +102,12 @@ def typed_columns(feed: Feed, arr: Column) -> list[Column]:
             for i, f in enumerate(feed.schema.fields)]
 
 
+def typed_sql(feed: Feed) -> str:
+    """The same columns as SQL over the column ``text``."""
+    return ", ".join(f"try_cast(nullif(get(split(text, ',', -1), {i}), '') AS {f.dataType.simpleString()}) AS {f.name}"
+                     for i, f in enumerate(feed.schema))
+
+
 def classify_lines(feed_lines: DataFrame) -> DataFrame:
     """Every data line of every known feed with its fault reason.
 
@@ -134,6 +136,33 @@ def file_bad_counts(classified: DataFrame) -> DataFrame:
                  F.count_if(F.col("status") == "bad").cast("long").alias("bad_lines")))
 
 
+def refusal(bad_lines: Column) -> Column:
+    """The error of a file with too many bad lines, else NULL."""
+    return F.when(bad_lines > MAX_BAD_LINES, F.concat(
+        bad_lines.cast("string"), F.lit(f" bad lines exceed the limit of {MAX_BAD_LINES}")))
+
+
+def refused_files(lines: DataFrame) -> DataFrame:
+    """Every file with too many bad lines, with its error."""
+    return file_bad_counts(lines).withColumn("error", refusal(F.col("bad_lines"))).where(F.col("error").isNotNull())
+
+
+def of_accepted_files(lines: DataFrame) -> DataFrame:
+    """The good lines of every file with at most ``MAX_BAD_LINES`` bad ones."""
+    refused = (lines.where(F.col("reason").isNotNull()).groupBy("file_path").count()
+               .where(F.col("count") > MAX_BAD_LINES))
+    return lines.where(F.col("reason").isNull()).join(refused, "file_path", "left_anti")
+
+
+def earliest_copies(lines: DataFrame) -> DataFrame:
+    """One line per text: the one delivered first, then the smallest line_id.
+
+    A text repeated a million times reaches the shuffle once per map task.
+    """
+    kept = lines.groupBy("text").agg(F.min_by("line_id", F.struct("delivered_at", "line_id")).alias("line_id"))
+    return lines.join(kept.select("line_id"), "line_id", "left_semi")
+
+
 def typed_rows(classified: DataFrame, feed: Feed, extra: list[str] | None = None) -> DataFrame:
     """Accepted lines of one feed as typed bronze rows (plus ``extra`` line columns)."""
     extra = extra or []

@@ -20,9 +20,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from tierforge.config import warehouse_for_source
+from tierforge.schemas import GOLD, SILVER
 
 LAYERS = ("bronze", "silver", "gold")
 _VERSION = "version-"
+_SCHEMAS = {"silver": SILVER, "gold": GOLD}
 
 # Catalog tables this process pointed at a folder, per session: (session, name) -> folder.
 _REGISTERED: dict[tuple[int, str], str] = {}
@@ -63,40 +65,35 @@ class Warehouse:
         return f"{self.root}/{layer}/{table}"
 
     def exists(self, layer: str, table: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        hconf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        p = jvm.org.apache.hadoop.fs.Path(self.path(layer, table))
-        return p.getFileSystem(hconf).exists(p)
+        """True once the table has a finished version, or finished appends."""
+        return self._finished(layer, table) is not None
 
-    def current_path(self, layer: str, table: str) -> str:
-        """The newest finished version, or the table's own folder if it has no versions."""
+    def _finished(self, layer: str, table: str) -> str | None:
         folder, fs = self._hadoop_path(layer, table)
         if not fs.exists(folder):
-            return self.path(layer, table)
+            return None
         names = sorted((f.getPath().getName() for f in fs.listStatus(folder)
                         if f.getPath().getName().startswith(_VERSION)), reverse=True)
-        for name in names:
-            finished, _ = self._hadoop_path(layer, f"{table}/{name}/_SUCCESS")
+        for name in [*(f"{table}/{version}" for version in names), table]:
+            finished, _ = self._hadoop_path(layer, f"{name}/_SUCCESS")
             if fs.exists(finished):
-                return self.path(layer, f"{table}/{name}")
-        return self.path(layer, table)
+                return self.path(layer, name)
+        return None
+
+    def current_path(self, layer: str, table: str) -> str:
+        """The newest finished version, or the table's own folder if it has no versions."""
+        return self._finished(layer, table) or self.path(layer, table)
 
     def read(self, layer: str, table: str) -> DataFrame:
-        return self.spark.read.parquet(self.current_path(layer, table))
+        schema = _SCHEMAS.get(layer, {}).get(table)
+        reader = self.spark.read.schema(schema) if schema else self.spark.read
+        return reader.parquet(self.current_path(layer, table))
 
-    def overwrite(self, df: DataFrame, layer: str, table: str,
-                  partition_by: list[str] | None = None) -> DataFrame:
+    def overwrite(self, df: DataFrame, layer: str, table: str) -> DataFrame:
         """Makes ``df`` the table's current version and returns it as written."""
         path = self.path(layer, f"{table}/{_VERSION}{time.time_ns():020d}-{uuid.uuid4().hex[:8]}")
-        writer = df.write.partitionBy(*partition_by) if partition_by else df.write
-        writer.parquet(path)
-        return self.spark.read.parquet(path)
-
-    def overwrite_partitions(self, df: DataFrame, layer: str, table: str,
-                             partition_by: list[str]) -> None:
-        """Replaces only the partitions present in ``df`` (idempotent re-apply)."""
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*partition_by).parquet(self.path(layer, table)))
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
 
     def append(self, df: DataFrame, layer: str, table: str) -> None:
         df.write.mode("append").parquet(self.path(layer, table))
@@ -150,6 +147,15 @@ class Warehouse:
         _REGISTERED[key] = location
         return name
 
+    def register_query(self, layer: str, table: str, query: str) -> str:
+        """Makes ``layer.table`` a view of a SQL query."""
+        name = f"{layer}.{table}"
+        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {layer}")
+        drop_external_table(self.spark, name)
+        self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
+        _REGISTERED.pop((id(self.spark), name), None)
+        return name
+
 
 def drop_external_table(spark: SparkSession, name: str) -> None:
     """Drops the catalog's external table called ``name``, if any (never the data files)."""
