@@ -39,8 +39,8 @@ class Spans(NamedTuple):
 
 
 def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of all texts, and the position where each begins (with the end as last entry)."""
-    texts = pc.fill_null(texts.cast(pa.large_string()), "")
+    """The bytes of all texts (or binary values), and the position where each begins (with the end as last entry)."""
+    texts = pc.fill_null(texts.cast(pa.large_binary()), b"")
     if not len(texts):
         return np.zeros(0, np.uint8), np.zeros(1, np.int64)
     _, offsets, data = texts.buffers()
