@@ -65,10 +65,10 @@ def test_words_are_kept_within_bounds():
 
     words = WordTokens(encode, limit=500)
     for _ in range(2):
-        ids, size = words.of(pa.array([b"one", b"", b"three", b"one"], pa.binary()))
+        ids, size = words.of(np.array([0, 1, 2, 0]), pa.array([b"one", b"", b"three"], pa.binary()))
         assert ids.tolist() == [0, 1, 2, 0, 1, 2, 3, 4, 0, 1, 2] and size.tolist() == [3, 0, 5, 3]
     assert seen == ["one", "", "three"]
-    words.of(pa.array([b"four"], pa.binary()))
+    words.of(np.array([0]), pa.array([b"four"], pa.binary()))
     assert len(words.known) == 4
-    words.of(pa.array([b"one"], pa.binary()))
+    words.of(np.array([0]), pa.array([b"one"], pa.binary()))
     assert len(words.known) == 1

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import collections
 import itertools
 import math
@@ -114,9 +115,10 @@ def test_bucket_boundaries_are_the_best():
 
 
 def test_batches_hold_every_token_within_budget(spark):
-    lengths = [(i, n) for i, n in enumerate([0, 1, 5, 5, 5, 7, 30, 250, 64, 64])] + [(5, 7)]
-    rows = packing.pack(spark.createDataFrame(lengths, "doc_id long, n_tokens long"), 64, 128, 3).collect()
-    assert sum(r.n_tokens for r in rows) == sum(n for _, n in lengths)
+    lengths = [(i, 0, n, 7 * i) for i, n in enumerate([0, 1, 5, 5, 5, 7, 30, 64, 64, 64])] + [(5, 0, 7, 1), (5, 0, 7, 1)]
+    table = spark.createDataFrame(lengths, "doc_id long, part long, n_tokens long, order long")
+    rows = packing.deal(table, budget=128, buckets=3).collect()
+    assert sorted((r.doc_id, r.n_tokens) for r in rows) == sorted((i, n) for i, _, n, _ in lengths)
     batches_ = collections.defaultdict(list)
     for r in rows:
         if r.n_tokens:
@@ -124,30 +126,28 @@ def test_batches_hold_every_token_within_budget(spark):
             batches_[r.padded_length, r.batch].append(r.slot)
     for (padded, _), slots in batches_.items():
         assert sorted(slots) == list(range(len(slots))) and len(slots) * padded <= 128
-    assert packing.pack(spark.createDataFrame([], "doc_id long, n_tokens long")).count() == 0
+    assert packing.deal(table.limit(0)).count() == 0
 
 
 @needs_vocabulary
-def test_token_counts(texts):
-    import tiktoken
-
-    encode = tiktoken.Encoding("test", pat_str=packing.SPLIT_PATTERN, mergeable_ranks=packing.read_ranks(packing.ranks_path()),
-                               special_tokens={}).encode_ordinary
-    assert packing.count_tokens(pa.array(texts), encode).tolist() == [len(encode(t or "")) for t in texts]
-    texts = [*texts, "a\u3000 b", "c"]
-    assert packing.token_ids(pa.array(texts), encode).to_pylist() == [encode(t or "") for t in texts]
+def test_tokens(texts):
+    words = packing.tokenizer(packing.read_ranks(packing.ranks_path()))
+    for _ in range(2):
+        assert packing.token_ids(pa.array(texts), words).to_pylist() == [words.encode(t or "") for t in texts]
+        texts = [*texts, "a\u3000 b", "c"]
 
 
 @needs_vocabulary
 def test_batches_hold_the_texts(spark, texts):
     texts = [*texts, "river stone " * 3000]
-    spelled = {rank: token for token, rank in packing.read_ranks(packing.ranks_path()).items()}
+    spelled = {int(rank): base64.b64decode(token) for token, rank in map(bytes.split, packing.read_ranks(packing.ranks_path()).splitlines())}
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = collections.defaultdict(bytes)
     for row in sorted(packing.pack_texts(docs, packing.ranks_path()).collect(), key=lambda r: r.part):
         assert len(row.tokens) == row.n_tokens <= packing.MAX_LENGTH
         found[row.doc_id] += b"".join(map(spelled.get, row.tokens))
     assert {i: text.decode() for i, text in found.items()} == {i: text or "" for i, text in enumerate(texts)}
+    assert packing.pack_texts(docs.limit(0), packing.ranks_path()).collect() == []
 
 
 @needs_vocabulary

@@ -104,7 +104,7 @@ class BytePairs:
         """The tokens of all texts in a row, and where those of each text begin (with the end as last entry)."""
         data, bounds = b.utf8(texts)
         found = b.words(data, bounds)
-        ids, size = self.words.of(b.word_strings(data, found))
+        ids, size = self.words.of(*b.encoded(b.word_strings(data, found)))
         return ids, np.concatenate([[0], np.cumsum(b.sums(size, found.per_text))]).astype(np.int64)
 
     def decode(self, ids: np.ndarray, bounds: np.ndarray) -> pa.Array:

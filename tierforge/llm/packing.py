@@ -16,7 +16,7 @@ rows that share an id, NULL included, spread over all cells.
 
 Tokens are those of a byte-level BPE tokenizer. Its tokens never reach
 from a character into white space behind it, so each distinct word is encoded once
-per batch, and frequent short ones once per task.
+per worker process.
 """
 
 from __future__ import annotations
@@ -33,6 +33,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tierforge.llm import batches as b
+from tierforge.llm.word_tokens import WordTokens
 from tierforge.operators.ordering import materialize
 
 MAX_LENGTH = 2048
@@ -49,12 +50,21 @@ def ranks_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
-def read_ranks(path: str) -> dict[bytes, int]:
+def read_ranks(path: str) -> bytes:
     with open(path, "rb") as file:
-        return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
+        return file.read()
 
 
-def token_ids(texts: pa.Array, encode) -> pa.ListArray:
+@lru_cache(1)
+def tokenizer(ranks: bytes) -> WordTokens:
+    """The tokenizer of a worker process with the words it has met, kept for its next tasks."""
+    import tiktoken
+
+    known = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
+    return WordTokens(tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=known, special_tokens={}).encode_ordinary)
+
+
+def token_ids(texts: pa.Array, words: WordTokens) -> pa.ListArray:
     """The tokens of each text."""
     data, bounds = b.utf8(texts)
     space = b.IS_SPACE[data]
@@ -62,42 +72,29 @@ def token_ids(texts: pa.Array, encode) -> pa.ListArray:
     starts[1:] = space[1:] & ~space[:-1]
     starts[bounds[:-1][bounds[1:] > bounds[:-1]]] = True
     start = np.flatnonzero(starts)
-    ids, distinct = b.encoded(b.strings(data, np.diff(start, append=len(data))))
-    distinct = distinct.cast(pa.string())
-    units = pa.array([encode(unit) for unit in distinct.to_pylist()], pa.list_(pa.int32()))
+    codes, distinct = b.encoded(b.strings(data, np.diff(start, append=len(data))))
     per_text = np.diff(np.searchsorted(start, bounds))
-    found = units.take(pa.array(ids))
-    ends = found.offsets.to_numpy()[np.concatenate([[0], np.cumsum(per_text)])]
-    tokens = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), found.values)
+    ids, size = words.of(codes, distinct)
+    ends = np.concatenate([[0], np.cumsum(b.sums(size, per_text))])
+    tokens = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids))
     # Other white space at the end of a unit belongs to the same run as the space behind it.
-    unsure = pc.match_substring_regex(distinct, _OTHER_SPACE).to_numpy(zero_copy_only=False)
-    again = np.flatnonzero(b.sums(unsure[ids], per_text)) if len(distinct) else np.zeros(0, np.int64)
+    unsure = pc.match_substring_regex(distinct.cast(pa.string()), _OTHER_SPACE).to_numpy(zero_copy_only=False)
+    again = np.flatnonzero(b.sums(unsure[codes], per_text)) if unsure.any() else np.zeros(0, np.int64)
     if not len(again):
         return tokens
     place = np.arange(len(texts))
     place[again] = len(texts) + np.arange(len(again))
-    whole = pa.array([encode(texts[int(k)].as_py()) for k in again], tokens.type)
+    whole = pa.array([words.encode(texts[int(k)].as_py()) for k in again], tokens.type)
     return pa.concat_arrays([tokens, whole]).take(pa.array(place))
 
 
-def count_tokens(texts: pa.Array, encode) -> np.ndarray:
-    """Number of tokens of each text."""
-    return pc.list_value_length(token_ids(texts, encode)).to_numpy().astype(np.int64)
-
-
-def token_sequences(docs: DataFrame, ranks: dict[bytes, int], max_length: int = MAX_LENGTH) -> DataFrame:
-    """The tokens of every row in parts of at most ``max_length``: ``doc_id``, ``part``, ``n_tokens`` and ``tokens``."""
+def token_sequences(docs: DataFrame, ranks: bytes, max_length: int = MAX_LENGTH) -> DataFrame:
+    """The tokens of every row in parts of at most ``max_length``: ``doc_id``, ``part``, ``n_tokens`` and ``tokens``.
+    ``ranks`` is the content of a file of token ranks."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        import tiktoken
-
-        whole = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
-        word = lru_cache(1 << 17)(whole)
-
-        def encode(text: str) -> list[int]:
-            return (word if len(text) <= 32 else whole)(text)
-
+        words = tokenizer(ranks)
         for batch in b.steps(batches, "text"):
-            tokens = token_ids(batch.column("text"), encode)
+            tokens = token_ids(batch.column("text"), words)
             bounds = tokens.offsets.to_numpy()
             parts = np.maximum(-(-np.diff(bounds) // max_length), 1)
             part = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
@@ -166,14 +163,6 @@ def deal(parts: DataFrame, budget: int = TOKEN_BUDGET, buckets: int = BUCKETS) -
     return packed.unionByName(nothing)
 
 
-def pack(lengths: DataFrame, max_length: int = MAX_LENGTH, budget: int = TOKEN_BUDGET, buckets: int = BUCKETS) -> DataFrame:
-    """Plans the batches for texts of which only ``doc_id`` and ``n_tokens`` are known, see ``deal``."""
-    last = F.greatest(F.ceil(F.col("n_tokens") / max_length) - 1, F.lit(0))
-    parts = (lengths.select("doc_id", "n_tokens", F.explode(F.sequence(F.lit(0).cast("long"), last)).alias("part"))
-             .withColumn("n_tokens", F.least(F.lit(max_length), F.col("n_tokens") - F.col("part") * max_length)))
-    return deal(parts.withColumn("order", F.xxhash64("doc_id", "part")), budget, buckets)
-
-
 def pack_texts(docs: DataFrame, ranks: str) -> DataFrame:
     """Encodes every text and deals its tokens into batches, see ``deal``. ``ranks`` is a file of token ranks."""
     parts = token_sequences(docs, read_ranks(ranks)).withColumn("order", F.xxhash64("doc_id", "part", "tokens"))

@@ -13,9 +13,7 @@ from collections.abc import Callable, Iterable
 import numpy as np
 import pyarrow as pa
 
-from tierforge.llm import batches as b
-
-LIMIT = 160 << 20
+LIMIT = 96 << 20
 WORD_COST = 150  # bytes of Python objects that a word takes besides its own
 
 
@@ -42,9 +40,8 @@ class WordTokens:
                 self.cost += WORD_COST + 5 * len(word)
         return np.array(places, np.int64)
 
-    def of(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The tokens of all words in a row, and how many each word has."""
-        codes, distinct = b.encoded(words)
+    def of(self, codes: np.ndarray, distinct: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The tokens of all words in a row, and how many each word has. Words are given as numbers of distinct ones."""
         places = self._places(distinct.to_pylist())
         ends = np.frombuffer(self.ends, np.int64)
         first, size = ends[places][codes], (ends[places + 1] - ends[places])[codes]
