@@ -8,6 +8,7 @@ import itertools
 import math
 import os
 import re
+import time
 import zlib
 
 import numpy as np
@@ -76,6 +77,17 @@ def test_personal_data(spark, none):
     assert private_data.redact(none).count() == 0
 
 
+def test_very_long_texts(spark):
+    # Made-up texts: a megabyte of numbers, 100,000 addresses, and neighbours that overlap.
+    numbers = " , ".join(str(k * 7919 % 100_000) for k in range(130_000))
+    addresses = " ".join(f"é{k} ann{k}@ex.org" for k in range(100_000))
+    table = spark.createDataFrame([(1, numbers), (2, addresses)], "doc_id long, text string").repartition(2)
+    started = time.monotonic()
+    hidden = {r.doc_id: r.text for r in private_data.redact(table).collect()}
+    assert time.monotonic() - started < 60
+    assert hidden == {1: numbers, 2: " ".join(f"é{k} [EMAIL]" for k in range(100_000))}
+
+
 def test_added_kinds_and_redaction(spark):
     rows = [(1, "my account DE89 3704 0044 0532 0130 00."), (2, "account DE88 3704 0044 0532 0130 00."),
             (3, "call 555 123-4567 or a@b.cd"), (4, "part 555 123-4567")]
@@ -163,6 +175,25 @@ def test_every_document_is_restored(spark, docs, texts, tmp_path):
     assert segmentation.encoded_documents(spark, str(tmp_path)).where("restored").count() == len(texts)
 
 
+def test_search_through_equal_letters():
+    rng = np.random.default_rng(4)
+    text = [b"a", b"aa", b"aaa", b"aaaa", b"b", b"ab"]
+    known = pieces.with_scores(text, np.log(rng.dirichlet(np.ones(6))), np.arange(6))
+    numbers = {t: i for i, t in enumerate(text)}
+
+    def every(rest):
+        return [0.0] if not rest else [known.log_prob[numbers[t]] + score for t in text if rest.startswith(t)
+                                       for score in every(rest[len(t):])]
+
+    for _ in range(40):
+        word = bytes(rng.choice([97, 97, 97, 98], rng.integers(1, 11)).tolist())
+        found = [score for score, _ in segmentation.next_best(word, known, numbers, 4)]
+        assert np.allclose(found, sorted(every(word), reverse=True)[:4])
+    started = time.monotonic()
+    assert len(segmentation.next_best(b"a" * 20_000, known, numbers, 3)) == 3
+    assert time.monotonic() - started < 20
+
+
 def test_n_best_and_marginal_probability():
     text = [b"a", b"b", b"ab", b"ba", b" a", b" ", b"aba"]
     known = pieces.with_scores(text, np.log([0.2, 0.1, 0.2, 0.15, 0.1, 0.05, 0.2]), np.arange(7))

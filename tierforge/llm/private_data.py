@@ -19,7 +19,8 @@ accounts inside another span are dropped.
 
 Everything is built-in SQL functions. Positions are code points, with the end
 exclusive. The patterns neither step back nor start again inside a run of
-characters, so very long runs of digits take linear time. A NULL text has no
+characters, and no step for a match looks at the whole text or copies all spans before, so
+texts of many megabytes, and with very many matches, take about linear time. A NULL text has no
 spans.
 """
 
@@ -33,6 +34,9 @@ from pyspark.sql import functions as F
 THRESHOLD = 0.5
 CONTEXT_CHARS = 40
 CONTEXT_SCORE = 0.3
+GROUP = 64  # numbers that are added up one by one
+CONTEXT_MATCHES = CONTEXT_CHARS // 2  # matches take at least two characters
+CHUNK = 1000  # characters of a text that are looked at to cut a piece out
 
 
 @dataclass(frozen=True)
@@ -91,6 +95,24 @@ KINDS = BASE_KINDS + ADDED_KINDS
 _SPAN = "struct<start: int, order: int, kind: string, end: int, value: string, score: double>"
 
 
+def _let(name: str, value: str, result: str) -> str:
+    """SQL for ``result``, in which ``name`` stands for ``value``, evaluated once."""
+    return f"transform(array({value}), {name} -> {result})[0]"
+
+
+def _running(numbers: str, first: str, combine: str) -> str:
+    """SQL for the array of what the numbers before each number come to.
+
+    ``combine`` takes the result so far, a, and the next number, b. Spark copies the result at every step
+    of an aggregation, so numbers are combined in groups, and the groups' results likewise.
+    """
+    group, groups = f"slice(numbers, g * {GROUP} + 1, {GROUP})", f"sequence(0, size(numbers) div {GROUP})"
+    onwards = f"(found, b) -> concat(found, transform(array(found[size(found) - 1]), a -> {combine}))"
+    totals = f"transform({groups}, g -> aggregate({group}, {first}, (a, b) -> {combine}))"
+    return _let("numbers", numbers, _let("starts", f"aggregate({totals}, array({first}), {onwards})", f"""flatten(transform({groups},
+        g -> slice(aggregate({group}, array(starts[g]), {onwards}), 1, size({group}))))"""))
+
+
 def _proposed(kind: Kind) -> str:
     """SQL for the spans of one kind in ``text`` that pass its check.
 
@@ -98,23 +120,31 @@ def _proposed(kind: Kind) -> str:
     lengths gives the positions.
     """
     pattern = f"r'{kind.pattern}'"
-    group, step = (0, "length(x.value)") if kind.step is None else (1, kind.step)
-    return f"""
-        CASE WHEN {kind.needs} THEN filter(aggregate(
-            zip_with(split(text, {pattern}, -1), regexp_extract_all(text, {pattern}, {group}),
-                     (gap, m) -> struct(length(gap) AS gap, m AS value)),
-            struct(0 AS at, CAST(array() AS array<{_SPAN}>) AS found),
-            (s, x) -> CASE WHEN x.value IS NULL THEN s ELSE struct(
-                s.at + x.gap + {step} AS at,
-                concat(s.found, array(struct(
-                    s.at + x.gap AS start, {KINDS.index(kind)} AS order, '{kind.name}' AS kind,
-                    s.at + x.gap + length(x.value) AS end, x.value AS value,
-                    {kind.score}D + CASE WHEN substring(text, greatest(s.at + x.gap - {CONTEXT_CHARS}, 0) + 1,
-                                                        least(s.at + x.gap, {CONTEXT_CHARS}))
-                                              RLIKE '(?i)(?:{kind.context})' THEN {CONTEXT_SCORE}D ELSE 0D END AS score)))
-                AS found) END,
-            s -> s.found), x -> {kind.check.format(m="x.value")})
-        ELSE CAST(array() AS array<{_SPAN}>) END"""
+    group, passed = (0, "x.value") if kind.step is None else (1, f"left(x.value, {kind.step})")
+    matches = (f"zip_with(split(text, {pattern}, -1), regexp_extract_all(text, {pattern}, {group}),"
+               " (gap, m) -> struct(gap AS gap, m AS value))")
+    lengths = f"transform(matches, x -> length(x.gap) + coalesce(length({passed}), 0))"
+    placed = "transform(matches, (x, i) -> struct(before[i] + length(x.gap) AS start, i AS i, x.value AS value))"
+    context = f"""array_join(transform(slice(matches, greatest(m.i - {CONTEXT_MATCHES}, 0) + 1, least(m.i, {CONTEXT_MATCHES})),
+        x -> right(x.gap, {CONTEXT_CHARS}) || {passed}), '') || right(matches[m.i].gap, {CONTEXT_CHARS})"""
+    spans = f"""transform(filter({placed}, x -> x.value IS NOT NULL AND {kind.check.format(m="x.value")}), m -> struct(
+        m.start AS start, {KINDS.index(kind)} AS order, '{kind.name}' AS kind, m.start + length(m.value) AS end, m.value AS value,
+        {kind.score}D + CASE WHEN right({context}, {CONTEXT_CHARS}) RLIKE '(?i)(?:{kind.context})'
+                             THEN {CONTEXT_SCORE}D ELSE 0D END AS score))"""
+    found = _let("matches", matches, _let("before", _running(lengths, "0", "a + b"), spans))
+    return f"CASE WHEN {kind.needs} THEN {found} ELSE CAST(array() AS array<{_SPAN}>) END"
+
+
+def _without_overlaps(spans: str) -> str:
+    """SQL for sorted spans without the added kinds' that overlap one of a base kind.
+
+    Such a base span starts before and ends behind the added one's start, or starts before its end.
+    """
+    base, far = f"x.order < {len(BASE_KINDS)}", str((1 << 31) - 1)
+    reach = _running(f"transform(spans, x -> CASE WHEN {base} THEN x.end ELSE 0 END)", "0", "greatest(a, b)")
+    following = _running(f"reverse(transform(spans, x -> CASE WHEN {base} THEN x.start ELSE {far} END))", far, "least(a, b)")
+    return _let("spans", spans, _let("reach", reach, _let("following", f"reverse({following})", f"""filter(spans,
+        (x, i) -> {base} OR (x.start >= reach[i] AND x.end <= following[i]))""")))
 
 
 def find_spans(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
@@ -124,23 +154,28 @@ def find_spans(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """
     base = ", ".join(_proposed(kind) for kind in BASE_KINDS)
     added = ", ".join(_proposed(kind) for kind in ADDED_KINDS)
+    both = f"sort_array(concat(spans, filter(__added, a -> a.score >= {threshold}D)))"
     return (docs.withColumns({"spans": F.expr(f"concat({base})"), "__added": F.expr(f"concat({added})")})
-            .withColumn("spans", F.expr(f"""
-                CASE WHEN size(spans) + size(__added) > 0 THEN array_sort(concat(spans, filter(__added, a ->
-                    a.score >= {threshold}D AND NOT exists(spans, b -> b.start < a.end AND a.start < b.end))))
-                ELSE array() END"""))
+            .withColumn("spans", F.expr(f"CASE WHEN size(__added) > 0 THEN {_without_overlaps(both)} ELSE sort_array(spans) END"))
             .drop("__added"))
 
 
 def redact(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """``docs`` with every span in ``text`` replaced by its kind in brackets."""
-    hidden = F.expr("""
-        CASE WHEN size(spans) > 0 THEN aggregate(spans, struct(0 AS at, CAST(array() AS array<string>) AS pieces),
-            (s, x) -> CASE WHEN x.end <= s.at THEN s ELSE struct(x.end AS at, concat(s.pieces, array(
-                substring(text, s.at + 1, greatest(x.start - s.at, 0)), '[' || upper(x.kind) || ']')) AS pieces) END,
-            s -> array_join(s.pieces, '') || substring(text, s.at + 1))
-        ELSE text END""")
-    return find_spans(docs, threshold).withColumn("text", hidden).drop("spans")
+    """``docs`` with every span in ``text`` replaced by its kind in brackets.
+
+    What lies between spans is cut out of short chunks of the text.
+    """
+    end = "struct(length(text) AS start, 0 AS order, '' AS kind, length(text) + 1 AS end, '' AS value, 0D AS score)"
+    first, last = f"done[i] div {CHUNK}", f"greatest(x.start - 1, done[i]) div {CHUNK}"
+    between = (f"substring(array_join(slice(chunks, int({first}) + 1, int({last} - {first}) + 1), ''),"
+               f" done[i] % {CHUNK} + 1, greatest(x.start - done[i], 0))")
+    pieces = f"""transform(hidden, (x, i) -> CASE WHEN x.end <= done[i] THEN ''
+        ELSE {between} || CASE WHEN x.kind = '' THEN '' ELSE '[' || upper(x.kind) || ']' END END)"""
+    text = _let("hidden", f"concat(spans, array({end}))", _let(
+        "done", _running("transform(hidden, x -> x.end)", "0", "greatest(a, b)"), _let(
+            "chunks", f"regexp_extract_all(text, '(?s).{{1,{CHUNK}}}', 0)", f"array_join({pieces}, '')")))
+    return (find_spans(docs, threshold).withColumn("text", F.expr(f"CASE WHEN size(spans) > 0 THEN {text} ELSE text END"))
+            .drop("spans"))
 
 
 def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:

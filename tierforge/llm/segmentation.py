@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import heapq
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -72,7 +73,11 @@ def best_paths(column: p.Column, log_prob: np.ndarray) -> tuple[np.ndarray, np.n
 
 
 def next_best(text: bytes, pieces: p.Pieces, numbers: dict[bytes, int], n: int) -> list[tuple[float, list[int]]]:
-    """The ``n`` best segmentations of a string, best first, by backward A-star search."""
+    """The ``n`` best segmentations of a string, best first, by backward A-star search.
+
+    The ``n`` best use at most ``n`` different ends from any position on, the best ones, so the
+    search leaves each position ``n`` times at most.
+    """
     widest = max(pieces.by_length)
     into = [[(start, numbers[text[start:t]]) for start in range(max(t - widest, 0), t) if text[start:t] in numbers]
             for t in range(len(text) + 1)]
@@ -80,10 +85,15 @@ def next_best(text: bytes, pieces: p.Pieces, numbers: dict[bytes, int], n: int)
     prefix = [0.0] + [-np.inf] * len(text)
     for t in range(1, len(text) + 1):
         prefix[t] = max(prefix[start] + log_prob(piece) for start, piece in into[t])
-    # Entries: minus the score of the best whole path with this end, its start, score of the end, and its pieces.
-    queue, found = [(-prefix[-1], len(text), 0.0, ())], []
+    # Entries: minus the score of the best whole path with this end, its start, a serial number that
+    # settles ties, score of the end, and its pieces.
+    queue, found, left = [(-prefix[-1], len(text), 0, 0.0, ())], [], [0] * (len(text) + 1)
+    serial = count(1)
     while queue and len(found) < n:
-        total, at, score, end = heapq.heappop(queue)
+        total, at, _, score, end = heapq.heappop(queue)
+        left[at] += 1
+        if left[at] > n:
+            continue
         if at == 0:
             path = []
             while end:
@@ -93,7 +103,7 @@ def next_best(text: bytes, pieces: p.Pieces, numbers: dict[bytes, int], n: int)
             continue
         for start, piece in into[at]:
             longer = score + log_prob(piece)
-            heapq.heappush(queue, (-(prefix[start] + longer), start, longer, (piece, end)))
+            heapq.heappush(queue, (-(prefix[start] + longer), start, next(serial), longer, (piece, end)))
     return found
 
 
