@@ -33,6 +33,7 @@ from tierforge.llm import batches as b
 from tierforge.llm import pieces as p
 
 N_BEST = 3
+DECODED_AT_ONCE = 500  # texts whose pieces are held as numpy arrays
 ENCODED = {
     "score": "double", "pieces": "array<int>",
     "alternatives": "array<struct<score: double, changes: array<struct<start: int, end: int, pieces: array<int>>>>>",
@@ -210,7 +211,7 @@ def decode(encoded: DataFrame, vocabulary: str) -> DataFrame:
     spelled, lengths = pa.array(pieces.text, pa.large_binary()), np.array([len(piece) for piece in pieces.text])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (whole.slice(at, DECODED_AT_ONCE) for whole in batches for at in range(0, whole.num_rows, DECODED_AT_ONCE)):
             size = pc.fill_null(pc.list_value_length(batch.column("pieces")), 0).to_numpy()
             used = number[batch.column("pieces").flatten().to_numpy()]
             bounds = np.append(0, np.cumsum(lengths[used]))[np.append(0, np.cumsum(size))]
