@@ -13,7 +13,8 @@ import pytest
 from comparison import assert_same_rows, canon_rows, duck
 from tierforge.plans import deliveries as dv
 from tierforge.plans import pipeline
-from tierforge.schemas import FEEDS
+from tierforge.schemas import FEED_BY_TABLE, FEEDS
+from tierforge.sources.feeds import MAX_BAD_LINES, classify_lines
 from tierforge.sources.tables import Warehouse
 from tierforge.streaming import feed_stream
 
@@ -21,6 +22,7 @@ CASES = [
     (dv.feed_line_status, dv.FEED_LINE_STATUS_SQL),
     (dv.feed_reject_lines, dv.FEED_REJECT_LINES_SQL),
     (dv.load_bronze_feeds, dv.LOAD_BRONZE_FEEDS_SQL),
+    (dv.recover_rejected_lines, dv.RECOVER_REJECTED_LINES_SQL),
     (dv.resent_delivery_lines, dv.RESENT_DELIVERY_LINES_SQL),
     (dv.late_delivered_sales, dv.LATE_DELIVERED_SALES_SQL),
     (dv.apply_deliveries, dv.APPLY_DELIVERIES_SQL),
@@ -208,3 +210,31 @@ def test_stream_over_many_micro_batches(spark, sf001):
     rows = feed_stream.stream_sales_append(spark, source).collect()
     want = duck(sf001).execute(dv.STREAM_SALES_APPEND_SQL).fetchall()
     assert canon_rows(rows) == canon_rows(want)
+
+
+def test_lines_recovered_from_refused_files_and_quotes(spark):
+    feed = FEED_BY_TABLE["erp_loc_a101"].name  # made-up lines of two columns
+    long = "x" * 50
+    quoted = {'a,"b, c"\r': ["a", "b, c"], '"a","say ""hi"", b"': ["a", 'say "hi", b'], f'"{long}",""': [long, None],
+              f'a,"{long}"': ["a", long]}
+    bad = ['a,"b, c', 'a,"b, c"d', 'a,b"c,d"', 'a,"b",c', f'"{long}x",b', 'a,"' + '""' * 60000 + '"', "a,b,c"]
+    refused = ["a,b", 'a"b,"c"', "a,b", "a,"]
+    lines = [f"/in/{feed}_1.csv\t{text}" for text in [*quoted, *bad[:4]]]
+    lines += [f"/in/{feed}_2.csv\t{text}" for text in [*refused, *bad, *["a"] * MAX_BAD_LINES]]
+    day = dt.datetime(2025, 3, 1)
+    made = spark.createDataFrame([(i, day, *line.split("\t"), i + 2) for i, line in enumerate(lines)],
+                                 "line_id long, delivered_at timestamp_ntz, file_path string, line string, line_no int")
+    got = {r.line_id: (r.cause, r.field_values) for r in dv.recovered_line_rows(classify_lines(made)).collect()}
+    want = {i: ("quoted_field", values) for i, values in enumerate(quoted.values())}
+    want |= {8 + i: ("refused_file", values) for i, values in enumerate([["a", "b"], ['a"b', '"c"'], ["a", "b"], ["a", None]])}
+    assert got == want
+
+
+def test_recovered_lines_show_once_in_bronze(spark, sf0001):
+    loaded = {r.feed: r.n for r in dv.load_bronze_feeds(spark, sf0001).groupBy("feed").agg({"rows_loaded": "sum"}).toDF("feed", "n").collect()}
+    dv.recover_rejected_lines(spark, sf0001)
+    recovered = {r.feed: r["count"] for r in dv.recover_rejected_lines(spark, sf0001).groupBy("feed").count().collect()}
+    assert recovered
+    for feed in FEEDS:
+        given = spark.read.parquet(f"{sf0001}/{feed.table}.parquet").count()
+        assert spark.table(f"bronze.{feed.table}").count() == given + loaded.get(feed.name, 0) + recovered.get(feed.name, 0)

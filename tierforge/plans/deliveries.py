@@ -27,9 +27,10 @@ from tierforge.plans.common import bronze, run_as_of, run_concurrently, ts_liter
 from tierforge.plans.layers import current_silver, extract_fingerprint, rules_digest, write_star
 from tierforge.schemas import BRONZE, BRONZE_TABLES, FEED_BY_NAME, FEED_BY_TABLE, FEEDS
 from tierforge.sources.feeds import (
-    MAX_BAD_LINES, classify_lines, earliest_copies, file_bad_counts, of_accepted_files, refusal, typed_rows, typed_sql)
+    MAX_BAD_LINES, classify_lines, codes_of_feed, earliest_copies, fault_reason, fields, file_bad_counts, of_accepted_files,
+    quoted_fields, refusal, refused_files, typed_rows, typed_sql)
 from tierforge.sources.tables import Warehouse, read_source, source_fingerprint
-from tierforge.streaming.feed_stream import delivered_lines, delivered_lines_path, run_sales_stream
+from tierforge.streaming.feed_stream import LINES_SCHEMA, delivered_lines, delivered_lines_path, run_sales_stream
 
 LATE_DAYS = 30
 LINE_META = ("line_id", "delivered_at", "file_path", "line_no")
@@ -39,6 +40,8 @@ CUSTOMER_COLS = ("cst_id", *CUSTOMER_ATTRS, "cst_create_date")
 
 # Silver and gold tables with the deliveries merged in have the usual names behind this prefix.
 LATEST = "latest_"
+# Bronze table of the lines that loads left behind and that are good all the same.
+RECOVERED = "recovered_lines"
 
 
 def read_feed_lines(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -95,18 +98,66 @@ def load_bronze(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = Warehouse.for_source(spark, source_dir)
     lines = delivered_lines_path(spark, source_dir)
     outcomes = wh.overwrite(file_outcomes(spark.read.parquet(lines)), "audit", "feed_loads")
-    loaded = f"SELECT file_path FROM parquet.`{wh.current_path('audit', 'feed_loads')}` WHERE status = 'LOADED'"
-    for feed in FEEDS:
-        own = ", ".join(f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in feed.schema)
-        wh.register_query("bronze", feed.table, f"""
-            SELECT {own} FROM parquet.`{source_dir.rstrip('/')}/{feed.table}.parquet`
-            UNION ALL
-            SELECT {typed_sql(feed)} FROM parquet.`{lines}`
-            WHERE feed = '{feed.name}' AND status = 'ok' AND file_path IN ({loaded})""")
+    publish_bronze(wh, source_dir, lines)
     return (outcomes.orderBy("delivered_at", _feed_rank(), "file_path")
             .select("file_path", "feed", "delivered_at", "rows_loaded", "rows_rejected", "status"))
 
 
+def publish_bronze(wh: Warehouse, source_dir: str, lines: str) -> None:
+    """Makes ``bronze.<table>`` show the extract's rows, those of loaded files, and recovered ones.
+
+    Loaded files have few bad lines, and recovered lines are bad or of other files, so
+    no line shows twice. ``lines`` is the folder of the delivered lines.
+    """
+    for feed in FEEDS:
+        own = ", ".join(f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in feed.schema)
+        parts = [f"SELECT {own} FROM parquet.`{source_dir.rstrip('/')}/{feed.table}.parquet`"]
+        if wh.exists("audit", "feed_loads"):
+            parts.append(f"""
+                SELECT {typed_sql(feed)} FROM parquet.`{lines}`
+                WHERE feed = '{feed.name}' AND status = 'ok' AND file_path IN (
+                    SELECT file_path FROM parquet.`{wh.current_path('audit', 'feed_loads')}` WHERE status = 'LOADED')""")
+        if wh.exists("bronze", RECOVERED):
+            parts.append(f"SELECT {typed_sql(feed, 'field_values')} FROM parquet.`{wh.current_path('bronze', RECOVERED)}`"
+                         f" WHERE feed = '{feed.name}'")
+        wh.register_query("bronze", feed.table, " UNION ALL ".join(parts))
+
+
+# Recovered lines ----------------------------------------------------------------
+
+
+def recovered_line_rows(lines: DataFrame) -> DataFrame:
+    """Good lines that a bronze load leaves behind, with their fields as text.
+
+    These are the good lines of refused files, and bad lines of any file that are good
+    once double quotes may enclose fields. Re-sent lines are kept.
+    """
+    refused = refused_files(lines).select("file_path").distinct()
+    good = (lines.where(F.col("reason").isNull()).join(refused, "file_path", "left_semi")
+            .select("*", F.lit("refused_file").alias("cause"), fields(F.col("text")).alias("found")))
+    quoted = (lines.where(F.col("reason").isNotNull() & F.contains("text", F.lit('"')))
+              .select("*", F.lit("quoted_field").alias("cause"), quoted_fields(F.col("text")).alias("found"))
+              .where(F.col("found").isNotNull() & fault_reason(F.col("found"), codes_of_feed(F.col("feed"))).isNull()))
+    values = F.transform("found", lambda v: F.when(v != "", v))
+    return good.unionByName(quoted).select("line_id", "delivered_at", "file_path", "feed", "cause", values.alias("field_values"))
+
+
+def recover_rejected_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Adds the good lines that bronze loads left behind to ``bronze.<table>`` and returns them.
+
+    Lines that stay bad are kept in ``bronze/unrecovered_lines``. Each run finds all
+    recovered lines anew and replaces the last run's, so none is added twice.
+    """
+    wh = Warehouse.for_source(spark, source_dir)
+    path = delivered_lines_path(spark, source_dir)
+    lines = spark.read.schema(LINES_SCHEMA).parquet(path)
+    recovered = wh.overwrite(recovered_line_rows(lines), "bronze", RECOVERED)
+    bad = lines.where(F.col("reason").isNotNull()).join(recovered.select("line_id"), "line_id", "left_anti")
+    wh.overwrite(bad.select("line_id", "delivered_at", "file_path", "line_no", "line", "reason"), "bronze", "unrecovered_lines")
+    publish_bronze(wh, source_dir, path)
+    return recovered
+
+
 # Re-sent lines ---------------------------------------------------------------
 
 
@@ -535,6 +586,28 @@ SELECT line_id, delivered_at, file_path, line_no, line, reason
 FROM ({CLASSIFIED_LINES_SQL}) WHERE reason IS NOT NULL
 """
 
+# Bad lines split anew with double quotes around fields; ``joined`` differs from the line if a quote is not closed.
+_QUOTED_LINES_SQL = """
+SELECT * EXCLUDE (f), list_transform(found, lambda x: CASE WHEN starts_with(x, ',"')
+         THEN replace(substr(x, 3, length(x) - 3), '""', '"') ELSE substr(x, 2) END) AS f
+FROM (SELECT *, regexp_extract_all(',' || text, ',("([^"]|"")*"|[^",][^,]*|)') AS found FROM ({bad}))
+WHERE array_to_string(found, '') = ',' || text
+"""
+
+RECOVER_REJECTED_LINES_SQL = f"""
+WITH c AS ({CLASSIFIED_LINES_SQL}),
+r AS (
+  SELECT *, 'refused_file' AS cause FROM c
+  WHERE reason IS NULL AND file_path IN (SELECT file_path FROM c WHERE reason IS NOT NULL GROUP BY file_path
+                                         HAVING count(*) > {MAX_BAD_LINES})
+  UNION ALL BY NAME
+  SELECT *, 'quoted_field' AS cause FROM (
+    SELECT *, {_type_list_sql()} AS t FROM ({_QUOTED_LINES_SQL.format(bad="SELECT * FROM c WHERE reason IS NOT NULL")}))
+  WHERE len(f) = len(t) AND len(list_filter(list_transform(range(1, len(t) + 1), lambda i: {_FIELD_FAULT_SQL}),
+                                            lambda x: x IS NOT NULL)) = 0)
+SELECT line_id, delivered_at, file_path, feed, cause, list_transform(f, lambda x: nullif(x, '')) AS field_values FROM r
+"""
+
 _FEED_ORDER_SQL = "CASE feed " + " ".join(
     f"WHEN '{f.name}' THEN {i}" for i, f in enumerate(FEEDS)) + " END"
 

@@ -30,6 +30,7 @@ TOO_LONG = "too_long"
 
 _INT_RE = r"\A-?[0-9]+\z"
 _DATE_RE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_QUOTABLE_RE = rf',(?:"[^"]*+(?:""[^"]*+){{0,{TEXT_LIMIT}}}+"|(?!")[^,]*+)(?=,|\z)'
 _TS_RE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?\z"
 
 
@@ -47,6 +48,21 @@ def fields(text: Column) -> Column:
     return F.split(text, ",", -1)
 
 
+def quoted_fields(text: Column) -> Column:
+    """The fields if double quotes can enclose them, without the quotes around them.
+
+    An enclosed field may hold commas, and two quotes stand for one. NULL if a field that
+    starts with a quote does not end with one before the next comma or the line's end,
+    or holds more quotes than a field may have characters.
+    """
+    marked = F.concat(F.lit(","), text)  # so that every field starts behind a comma
+    found = F.regexp_extract_all(marked, F.lit(_QUOTABLE_RE), F.lit(0))
+    inner = F.transform(found, lambda f: F.when(
+        F.startswith(f, F.lit(',"')), F.replace(F.substring(f, F.lit(3), F.length(f) - 3), F.lit('""'), F.lit('"')))
+        .otherwise(F.substring(f, F.lit(2), F.length(f))))
+    return F.when(F.array_join(found, "") == marked, inner)
+
+
 def _field(arr: Column, i: int) -> Column:
     """Field ``i`` (0-based) as text, NULL when empty or absent."""
     v = F.get(arr, i)
@@ -102,12 +118,17 @@ def typed_columns(feed: Feed, arr: Column) -> list[Column]:
             for i, f in enumerate(feed.schema.fields)]
 
 
-def typed_sql(feed: Feed) -> str:
-    """The same columns as SQL over the column ``text``."""
-    return ", ".join(f"try_cast(nullif(get(split(text, ',', -1), {i}), '') AS {f.dataType.simpleString()}) AS {f.name}"
+def typed_sql(feed: Feed, values: str = "split(text, ',', -1)") -> str:
+    """The same columns as SQL over the column ``text``, or over an array of fields."""
+    return ", ".join(f"try_cast(nullif(get({values}, {i}), '') AS {f.dataType.simpleString()}) AS {f.name}"
                      for i, f in enumerate(feed.schema))
 
 
+def codes_of_feed(feed: Column) -> Column:
+    """The type codes of the named feed's columns."""
+    return F.create_map(*[x for f in FEEDS for x in (F.lit(f.name), F.array(*[F.lit(c) for c in type_codes(f)]))])[feed]
+
+
 def classify_lines(feed_lines: DataFrame) -> DataFrame:
     """Every data line of every known feed with its fault reason.
 
@@ -117,14 +138,12 @@ def classify_lines(feed_lines: DataFrame) -> DataFrame:
     """
     feed = feed_name(F.col("file_path"))
     text = line_text(F.col("line"))
-    codes = F.create_map(*[x for f in FEEDS
-                           for x in (F.lit(f.name), F.array(*[F.lit(c) for c in type_codes(f)]))])
     base = (feed_lines
             .select("line_id", "delivered_at", "file_path", "line_no", "line",
                     feed.alias("feed"), text.alias("text"))
             .where((F.col("line_no") != 1) & (F.col("text") != "")
                    & F.col("feed").isin(*[f.name for f in FEEDS])))
-    reason = fault_reason(fields(F.col("text")), codes[F.col("feed")])
+    reason = fault_reason(fields(F.col("text")), codes_of_feed(F.col("feed")))
     return (base.withColumn("reason", reason)
             .withColumn("status", F.when(F.col("reason").isNull(), "ok").otherwise("bad")))
 
