@@ -95,6 +95,13 @@ def test_rows_of_one_id_spread_over_buckets(spark):
     assert sum(a != b for a, b in zip(nulls, nulls[1:])) > 100
 
 
+def test_shards_keep_columns_of_any_name(spark):
+    rows = spark.range(50).selectExpr("id AS doc_id", "'t' AS text", "id + 1 AS bucket", "id + 2 AS Start", "id + 3 AS _bucket")
+    written = shards.write_shards(rows, scratch_path(spark, "test"), 3, bucket_bytes=20)
+    assert written.columns == ["doc_id", "text", "bucket", "Start", "_bucket", "slot", "shard"]
+    assert sorted(tuple(r)[:5] for r in written.collect()) == [(i, "t", i + 1, i + 2, i + 3) for i in range(50)]
+
+
 def test_top_k(spark):
     rng = np.random.default_rng(4)
     rows = [(i, [float(x) for x in rng.normal(0, 1, 12)]) for i in range(200)]

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from tierforge.config import scratch_path
 from tierforge.llm import batches as b
+from tierforge.operators.ordering import running_totals, scratch_scope
 
 BUCKET_BYTES = 32 << 20
 SHARDS = 8
@@ -33,6 +34,14 @@ def text_bytes(text: Column) -> Column:
     return F.coalesce(F.octet_length(text), F.lit(0)).cast("long")
 
 
+def _unused(name: str, docs: DataFrame) -> str:
+    """A column name that ``docs`` does not have."""
+    taken = {column.lower() for column in docs.columns}
+    while name in taken:
+        name = f"_{name}"
+    return name
+
+
 def write_shards(docs: DataFrame, path: str, shards: int = SHARDS, seed: int = SEED,
                  bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
     """Writes all rows in random order to ``path``, a folder ``shard=N`` for each shard, and reads them back.
@@ -40,30 +49,30 @@ def write_shards(docs: DataFrame, path: str, shards: int = SHARDS, seed: int = S
     Adds ``shard`` and ``slot``, the row's place in its shard from 0; columns of
     these names are replaced.
     """
-    docs = docs.drop("shard", "slot", "bucket")
-    total = docs.agg(F.sum(text_bytes(F.col("text")) + 1)).first()[0] or 0
-    n_buckets = total // bucket_bytes + 1
-    docs = docs.withColumn("bucket", F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(n_buckets)))
-    rows = np.zeros(n_buckets + 1, np.int64)
-    for bucket, n in docs.groupBy("bucket").count().collect():  # one number for each bucket of ``bucket_bytes``
-        rows[bucket + 1] = n
-    places = np.cumsum(rows)
-    cuts = places[-1] * np.arange(shards + 1) // shards
-
-    def shuffle(key: tuple, bucket: pa.Table) -> pa.Table:
-        number = key[0].as_py()
-        by_id = pc.sort_indices(bucket, [("doc_id", "ascending"), ("text", "ascending")]).to_numpy()
+    docs, spark = docs.drop("shard", "slot"), docs.sparkSession
+    bucket, start = _unused("bucket", docs), _unused("start", docs)
+    size, n_rows = docs.agg(F.coalesce(F.sum(text_bytes(F.col("text")) + 1), F.lit(0)), F.count("*")).first()
+    cuts = n_rows * np.arange(shards + 1) // shards
+
+    def shuffle(key: tuple, rows: pa.Table) -> pa.Table:
+        number, first = (part.as_py() for part in key)
+        by_id = pc.sort_indices(rows, [("doc_id", "ascending"), ("text", "ascending")]).to_numpy()
         order = by_id[np.random.default_rng([seed, number]).permutation(len(by_id))]
-        place = places[number] + np.arange(len(order))
+        place = first + np.arange(len(order))
         shard = np.searchsorted(cuts, place, "right") - 1
-        return (bucket.drop_columns(["bucket"]).take(pa.array(order))
+        return (rows.drop_columns([bucket, start]).take(pa.array(order))
                 .append_column("slot", pa.array(place - cuts[shard]))
                 .append_column("shard", pa.array(shard.astype(np.int32))))
 
-    schema = b.with_columns(docs.drop("bucket"), {"slot": "long", "shard": "int"})
-    shuffled = docs.groupBy("bucket").applyInArrow(shuffle, schema)
-    shuffled.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
-    return docs.sparkSession.read.schema(schema).parquet(path)
+    schema = b.with_columns(docs, {"slot": "long", "shard": "int"})
+    scattered = docs.withColumn(bucket, F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(size // bucket_bytes + 1)))
+    with scratch_scope(spark):
+        rows = running_totals(scattered.groupBy(bucket).agg(F.count("*").alias("rows")), [F.col(bucket)], {"end": "rows"})
+        starts = rows.select(bucket, (F.col("end") - F.col("rows")).alias(start))
+        shuffled = (scattered.join(starts, bucket).select(*scattered.columns, start)
+                    .groupBy(bucket, start).applyInArrow(shuffle, schema))
+        shuffled.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+    return spark.read.schema(schema).parquet(path)
 
 
 def shuffled_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
