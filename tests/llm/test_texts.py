@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import collections
+import functools
 import itertools
 import math
 import os
@@ -223,7 +224,20 @@ def test_language_model(docs, texts, none):
     count = collections.Counter(w for i, t in tokens.items() if zlib.crc32(str(i).encode()) % 7 != 2 for w in t)
     n, v = sum(count.values()), len(count)
     assert len(rows) == len(texts)
+    known = pieces.load_pieces(pieces.vocabulary_path())
+    weight = {text: math.exp(score) for text, score in zip(known.text, known.log_prob)}
+    longest = max(map(len, weight))
+
+    @functools.cache
+    def all_cuts(word):  # probability of all ways to cut a word; short words only, long ones would underflow
+        reach, word = [1.0], b" " + word.encode()
+        for end in range(1, len(word) + 1):
+            reach.append(sum(reach[k] * weight.get(word[k:end], 0) for k in range(max(end - longest, 0), end)))
+        return reach[-1]
+
     for r in rows:
+        if max(map(len, tokens[r.doc_id])) < 50:
+            assert math.isclose(r.vocabulary_score, sum(math.log10(all_cuts(w)) for w in tokens[r.doc_id][:-1]), rel_tol=1e-9, abs_tol=1e-12)
         base = sum(math.log10((count[w] + 1) / (n + v + 1)) for w in tokens[r.doc_id])
         assert math.isclose(r.base_score, base, rel_tol=1e-9) and r.train_tokens == n
         assert (r.n_tokens, r.n_known) == (len(tokens[r.doc_id]), sum(count[w] > 0 for w in tokens[r.doc_id])) and r.score < 0

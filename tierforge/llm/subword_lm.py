@@ -16,15 +16,17 @@ words plus that of its end, and each distinct word is computed once:
 
 1. Texts are cut into chunks of bounded size, each with a dictionary of its
    words; a text becomes the numbers of its words.
-2. Chunk dictionaries are grouped by word into counts over all training texts.
-   Beside each word stand the chunks that use it.
-3. Every distinct word gets its lattice probability, and the results go back to
-   the chunks that asked for the word, where texts add them up.
+2. Chunk dictionaries are added up by word into counts over all training texts.
+3. Every distinct word gets its lattice probability. A join by word takes it back to
+   the chunk dictionaries, so a frequent word is many rows there and never one long
+   list, and texts add up the values of their chunk's dictionary.
 
 So no task holds more than a chunk and its dictionary, however large the
 vocabulary of the corpus grows. Only the expected counts of the pieces, one
 number for each entry of the vocabulary, pass through the driver.
 
+``vocabulary_score`` is the same sum over the words of a text with the vocabulary's
+own scores as weights, without whole words as pieces and without an end.
 ``base_score`` is the usual word model with add-one smoothing, for comparison.
 NULL and empty texts consist of their end only. Words are lower-cased (A-Z).
 """
@@ -133,36 +135,28 @@ def fit(words: DataFrame, pieces: p.Pieces, iterations: int) -> tuple[p.Pieces,
     return pieces, end
 
 
-def _answers(words: DataFrame, pieces: p.Pieces, end: float, totals: Totals) -> DataFrame:
-    """For each chunk, its words' places with their counts and log-probabilities, many words to a row."""
+def _scored(words: DataFrame, own: p.Pieces, fitted: p.Pieces, end: float, totals: Totals) -> DataFrame:
+    """Every word with its log-probability in the model, and with the vocabulary's own scores."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, start, size = _spaced(batch.column("word"))
-            log_prob = np.empty(batch.num_rows)
-            for column in p.columns(data, start, size, pieces):
-                log_prob[column.of] = p.forward(column, pieces.log_prob)[-1]
-            count = batch.column("count").to_numpy()
-            log_prob = np.logaddexp(totals.whole(count), totals.spelled() + log_prob + end)
-            uses = batch.column("uses")
-            word = np.repeat(np.arange(batch.num_rows), np.diff(uses.offsets.to_numpy()))
-            uses = uses.flatten()
-            chunk, place = uses.field("chunk").to_numpy(), uses.field("place").to_numpy()
-            order = np.argsort(chunk, kind="stable")
-            groups = np.split(order, np.flatnonzero(np.diff(chunk[order])) + 1)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([chunk[g[0]] for g in groups], pa.int64()),
-                 *(pa.array([column[g].tobytes() for g in groups], pa.binary())
-                   for column in (place, count[word], log_prob[word]))], ["chunk", "places", "counts", "scores"])
+            log_prob, unfitted = np.empty((2, batch.num_rows))
+            for column in p.columns(data, start, size, fitted):
+                log_prob[column.of] = p.forward(column, fitted.log_prob)[-1]
+                unfitted[column.of] = p.forward(column, own.log_prob)[-1]
+            log_prob = np.logaddexp(totals.whole(batch.column("count").to_numpy()), totals.spelled() + log_prob + end)
+            yield pa.RecordBatch.from_arrays([batch.column("word"), batch.column("count"), pa.array(log_prob), pa.array(unfitted)],
+                                             ["word", "count", "log_prob", "unfitted"])
 
-    return words.mapInArrow(run, "chunk long, places binary, counts binary, scores binary")
+    return words.mapInArrow(run, "word binary, count long, log_prob double, unfitted double")
 
 
 def score_texts(docs: DataFrame, held_out: Column, vocabulary: str, iterations: int = ITERATIONS) -> DataFrame:
     """Scores every row of ``docs`` with a model learned from the rows where ``held_out`` is false.
 
     Returns ``doc_id``, ``held_out``, ``n_tokens``, ``n_known`` (tokens seen in
-    training), ``train_tokens``, and the log10 probabilities ``base_score`` and
-    ``score``. ``vocabulary`` is a SentencePiece file.
+    training), ``train_tokens``, and the log10 probabilities ``base_score``, ``score``
+    and ``vocabulary_score``. ``vocabulary`` is a SentencePiece file.
     """
     spark = docs.sparkSession
     work = scratch_path(spark, "subword-lm")
@@ -170,7 +164,7 @@ def score_texts(docs: DataFrame, held_out: Column, vocabulary: str, iterations:
     _chunked(docs).write.option("compression", "zstd").parquet(f"{work}/chunks")
     chunks = spark.read.parquet(f"{work}/chunks")
     (chunks.where("word IS NOT NULL").groupBy("word")
-     .agg(F.sum("count").alias("count"), F.collect_list(F.struct("chunk", "place")).alias("uses"))
+     .agg(F.sum("count").alias("count"))
      .write.option("compression", "zstd").parquet(f"{work}/words"))
     words, texts = spark.read.parquet(f"{work}/words"), chunks.where("words IS NOT NULL")
 
@@ -178,13 +172,14 @@ def score_texts(docs: DataFrame, held_out: Column, vocabulary: str, iterations:
     tokens, distinct, once, twice = words.agg(
         F.coalesce(F.sum("count"), F.lit(0)), *(F.count_if(F.expr(f"count {x}")) for x in ("> 0", "= 1", "= 2"))).first()
     totals = Totals(n_texts, tokens + n_texts, distinct + (n_texts > 0), (once + 1) / (once + 2 * twice + 2))
-    pieces, end = fit(words.where("count > 0").select("word"), p.load_pieces(vocabulary), iterations)
+    own = p.load_pieces(vocabulary)
+    fitted, end = fit(words.where("count > 0").select("word"), own, iterations)
+    answers = (chunks.where("word IS NOT NULL").select("word", F.col("chunk").alias("of"), "place")
+               .join(_scored(words, own, fitted, end, totals), "word").drop("word"))
 
     def add_up(texts: pa.Table, answers: pa.Table) -> pa.Table:
-        places, counts, scores = (np.frombuffer(b"".join(answers[name].to_pylist()), kind) for name, kind in
-                                  (("places", np.int32), ("counts", np.int64), ("scores", np.float64)))
-        count, score = np.zeros(len(places), np.int64), np.zeros(len(places))
-        count[places], score[places] = counts, scores
+        by_place = np.argsort(answers["place"].to_numpy())
+        count, score, unfitted = (answers[name].to_numpy()[by_place] for name in ("count", "log_prob", "unfitted"))
         numbers = [_unpacked(packed) for packed in texts["words"].to_pylist()]
         per_text = np.array([len(x) for x in numbers], np.int64)
         ids = np.concatenate(numbers) if numbers else np.zeros(0, np.int64)
@@ -195,12 +190,13 @@ def score_texts(docs: DataFrame, held_out: Column, vocabulary: str, iterations:
             "n_known": b.sums((count > 0)[ids], per_text) + (totals.texts > 0),
             "train_tokens": np.full(len(per_text), totals.tokens),
             "base_score": base - n_tokens * np.log10(totals.tokens + totals.distinct + 1),
-            "score": (b.sums(score[ids], per_text) + np.log((totals.texts + 1) / (totals.tokens + 1))) / _LN10})
+            "score": (b.sums(score[ids], per_text) + np.log((totals.texts + 1) / (totals.tokens + 1))) / _LN10,
+            "vocabulary_score": b.sums(unfitted[ids], per_text) / _LN10})
 
     return (texts.select("chunk", "doc_id", "held_out", "words").groupBy("chunk")
-            .cogroup(_answers(words, pieces, end, totals).groupBy("chunk"))
+            .cogroup(answers.groupBy("of"))
             .applyInArrow(add_up, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long,"
-                                  " base_score double, score double"))
+                                  " base_score double, score double, vocabulary_score double"))
 
 
 def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
