@@ -9,6 +9,7 @@ import tempfile
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from comparison import assert_same_rows, canon_rows, duck
 from tierforge.plans import deliveries as dv
@@ -154,6 +155,20 @@ def test_loaded_rows_appear_in_the_bronze_tables(spark, sf0001):
             assert [(f.name, f.dataType) for f in table.schema] == [(f.name, f.dataType) for f in feed.schema]
 
 
+def test_two_runs_take_in_the_same_files_at_once(spark, sf0001, tmp_path):
+    wh = Warehouse(spark, str(tmp_path))
+
+    @F.udf("string")
+    def overtaken(text):  # another run finishes the micro-batch that this one is working on
+        for commits in tmp_path.glob("_streams/*/commits"):
+            (commits / "0").write_text("v1\n{}")
+        return text
+
+    target = feed_stream.append_stream(spark, sf0001, wh, "bronze", "lines", feed_stream.LINES_SCHEMA,
+                                       lambda lines: classify_lines(lines).withColumn("text", overtaken("text")))
+    assert spark.read.parquet(target).count() == dv.feed_line_status(spark, sf0001).count()
+
+
 def test_published_star_holds_every_key_of_its_fact(spark, sf0001):
     first = canon_rows(dv.star_with_deliveries(spark, sf0001).collect())
     for key, table in (("customer_key", "dim_customers"), ("product_key", "dim_products")):
