@@ -122,6 +122,24 @@ def test_top_k(spark):
     assert nearest.top_k(table.where("vec_id < 0"), F.lit(True), 5).count() == 0
 
 
+def test_top_k_over_many_blocks(spark, monkeypatch):
+    for name, size in {"QUERY_BLOCK": 3, "ROW_BLOCK": 40, "AT_ONCE": 2, "ROWS_AT_ONCE": 7}.items():
+        monkeypatch.setattr(nearest, name, size)
+    vectors = np.random.default_rng(5).integers(-2, 3, (100, 4))  # many ties
+    table = spark.createDataFrame([(i, [float(x) for x in v]) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = nearest.top_k(table, F.col("vec_id") % 10 == 0, 3)
+    # A row that holds a whole block makes batches that grow with the number of blocks.
+    assert "collect_list" not in found._jdf.queryExecution().toString()
+    scores = 256 ** 2 * vectors @ vectors.T
+    assert {tuple(r) for r in found.collect()} == {
+        (i, rank, j, -score) for i in range(0, 100, 10)
+        for rank, (score, j) in enumerate(sorted((-int(scores[i, j]), j) for j in range(100) if j != i)[:3], 1)}
+    rows = vectors.astype(float)
+    query, row, score = nearest.best_rows(rows, np.arange(100), rows, np.arange(100), 3)
+    assert list(zip(query, row, score)) == [(i, j, -s) for i in range(100) for s, j in sorted(
+        (-int(vectors[i] @ vectors[j]), j) for j in range(100) if j != i)[:3]]
+
+
 def test_top_k_of_repeated_query_ids(spark):
     rows = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (0, [0.0, 1.0]), *[(i, [float(i), float(9 - i)]) for i in range(1, 9)]]
     table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")

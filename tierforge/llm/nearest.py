@@ -7,13 +7,14 @@ statistics give a lower bound of their distance. As the inner product is
 ``(|q|^2 + |x|^2 - distance^2) / 2``, a lower bound of the distance is an upper
 bound of the score: the inner product of the scaled statistics. Pairs whose
 bound cannot reach the best ``k`` found so far drop out after few segments, the
-next after more; the rest are computed exactly. Rows stay or drop out for a whole group of queries, which keeps every
-step a product of matrices.
+next after more; the rest are computed exactly. Rows stay or drop out for a whole
+group of queries, which keeps every step a product of matrices.
 
-Queries and rows are dealt into blocks, and every query block meets every row
-block in a task of its own, which returns ``k`` rows per query. Nothing is
-broadcast. Components are rounded down to integers after scaling, so scores are
-exact and ties are real; they go to the smaller id.
+Queries and rows are dealt into blocks of bounded size, and every query block meets
+every row block in a group of its own, which returns ``k`` rows per query. So the memory
+of a task does not depend on the number of vectors. Nothing is broadcast. Components
+are rounded down to integers after scaling, so scores are exact and ties are real;
+they go to the smaller id.
 
 Vectors that are NULL or hold a NULL or non-finite component take no part.
 Shorter vectors count as ending in zeros. Rows with the query's own id are no
@@ -24,16 +25,14 @@ query of its own with its own ``k`` results and ranks from 1 under that id.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 SEGMENTS = (8, 32)
-QUERY_BLOCK, ROW_BLOCK = 1 << 10, 1 << 13
-AT_ONCE = 128  # queries of a block whose bounds are held at once
+QUERY_BLOCK, ROW_BLOCK = 1 << 13, 1 << 14
+AT_ONCE, ROWS_AT_ONCE = 128, 1 << 13  # queries and rows of a group whose bounds are held at once
 SCALE = 256
 
 
@@ -55,40 +54,39 @@ def best_rows(queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarray, row_
     found = []
     for at in range(0, len(queries), AT_ONCE):
         some, ids = queries[at:at + AT_ONCE], query_ids[at:at + AT_ONCE]
-        left = np.arange(len(rows))  # rows that may still be among the best of a query
-        least = np.full(len(some), -np.inf)
-        for of_queries, of_rows in levels:
-            bound = of_queries[at:at + AT_ONCE] @ of_rows[left].T
-            bound[ids[:, None] == row_ids[left]] = -np.inf
-            if len(left) > k:
-                first = np.argpartition(-bound, k - 1, axis=1)[:, :k]
-                exact = np.einsum("qd,qkd->qk", some, rows[left[first]]).astype(float)
-                exact[np.isneginf(np.take_along_axis(bound, first, axis=1))] = -np.inf
-                least = np.maximum(least, exact.min(axis=1) - slack)
-            left = left[(bound >= least[:, None]).any(axis=0)]
-        score = some @ rows[left].T
-        query, row = np.nonzero((score >= least[:, None]) & (ids[:, None] != row_ids[left]))
-        score, row = score[query, row].astype(np.int64), left[row]
-        order = np.lexsort((row_ids[row], -score, query))
-        query, row, score = query[order], row[order], score[order]
-        best = np.arange(len(query)) - np.searchsorted(query, query) < k
-        found.append((at + query[best], row[best], score[best]))
+        least = np.full(len(some), -np.inf)  # what a row must score to be among the best of a query
+        query = row = score = np.zeros(0, np.int64)
+        for start in range(0, len(rows), ROWS_AT_ONCE):
+            left = np.arange(start, min(start + ROWS_AT_ONCE, len(rows)))  # rows that may still be among the best of a query
+            for of_queries, of_rows in levels:
+                bound = of_queries[at:at + AT_ONCE] @ of_rows[left].T
+                bound[ids[:, None] == row_ids[left]] = -np.inf
+                if start == 0 and len(left) > k:
+                    first = np.argpartition(-bound, k - 1, axis=1)[:, :k]
+                    exact = np.einsum("qd,qkd->qk", some, rows[left[first]]).astype(float)
+                    exact[np.isneginf(np.take_along_axis(bound, first, axis=1))] = -np.inf
+                    least = np.maximum(least, exact.min(axis=1) - slack)
+                left = left[(bound >= least[:, None]).any(axis=0)]
+            scores = some @ rows[left].T
+            new_query, new_row = np.nonzero((scores >= least[:, None]) & (ids[:, None] != row_ids[left]))
+            score = np.concatenate([score, scores[new_query, new_row].astype(np.int64)])
+            query, row = np.concatenate([query, new_query]), np.concatenate([row, left[new_row]])
+            order = np.lexsort((row_ids[row], -score, query))
+            query, row, score = query[order], row[order], score[order]
+            place = np.arange(len(query)) - np.searchsorted(query, query)
+            last = place == k - 1
+            least[query[last]] = np.maximum(least[query[last]], score[last] - slack)
+            query, row, score = query[place < k], row[place < k], score[place < k]
+        found.append((at + query, row, score))
     return tuple(np.concatenate(part) for part in zip(*found))
 
 
-def _blocks(vectors: DataFrame, rows: int) -> tuple[DataFrame, int]:
-    """The vectors in blocks of about ``rows``: one row with all ids and all components for each block."""
-    n_blocks = vectors.count() // rows + 1
-    return (vectors.groupBy(F.pmod(F.xxhash64("id", F.lit(rows)), F.lit(n_blocks)).alias("block"))
-            .agg(F.collect_list(F.struct(*vectors.columns)).alias("held")), n_blocks)
-
-
-def _matrix(held: pa.StructArray) -> tuple[np.ndarray, np.ndarray]:
-    parts = held.field("parts")
+def _matrix(vectors: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    parts = vectors["parts"].combine_chunks()
     size = np.diff(parts.offsets.to_numpy())
-    matrix = np.zeros((len(held), max(size, default=0)))
+    matrix = np.zeros((len(vectors), max(size, default=0)))
     matrix[np.arange(matrix.shape[1]) < size[:, None]] = parts.flatten().to_numpy()
-    return held.field("id").to_numpy(), matrix
+    return vectors["id"].to_numpy(), matrix
 
 
 def top_k(vectors: DataFrame, is_query: Column, k: int) -> DataFrame:
@@ -99,25 +97,29 @@ def top_k(vectors: DataFrame, is_query: Column, k: int) -> DataFrame:
     whole = F.expr("forall(embedding, x -> x IS NOT NULL AND NOT isnan(x) AND abs(x) < double('Infinity'))")
     vectors = vectors.where(F.col("vec_id").isNotNull() & whole)
     parts = F.transform("embedding", lambda x: F.floor(x.cast("double") * SCALE).cast("double")).alias("parts")
-    rows, n_blocks = _blocks(vectors.select(F.col("vec_id").alias("id"), parts), ROW_BLOCK)
-    asked = vectors.where(is_query).select(F.col("vec_id").alias("id"), parts).distinct()
-    queries, _ = _blocks(asked.withColumn("vector", F.xxhash64("parts")), QUERY_BLOCK)
-    queries = queries.select(F.col("held").alias("queries"), F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))).alias("block"))
-    pairs = queries.repartition(n_blocks, "block").join(rows, "block").select("queries", "held")
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for n in range(batch.num_rows):
-                ids, matrix = _matrix(batch.column("queries")[n].values)
-                row_ids, row_matrix = _matrix(batch.column("held")[n].values)
-                width = max(matrix.shape[1], row_matrix.shape[1])
-                matrix, row_matrix = (np.pad(m, ((0, 0), (0, width - m.shape[1]))) for m in (matrix, row_matrix))
-                query, row, score = best_rows(matrix, ids, row_matrix, row_ids, k)
-                vector = batch.column("queries")[n].values.field("vector").take(pa.array(query))
-                yield pa.RecordBatch.from_arrays([pa.array(ids[query]), vector, pa.array(row_ids[row]), pa.array(score)],
-                                                 ["query_id", "vector", "vec_id", "score"])
-
-    found = pairs.mapInArrow(run, "query_id long, vector long, vec_id long, score long")
+    rows = vectors.select(F.col("vec_id").alias("id"), parts)
+    asked = vectors.where(is_query).select(F.col("vec_id").alias("id"), parts).distinct().withColumn("vector", F.xxhash64("parts"))
+    n_rows, n_asked = rows.count() // ROW_BLOCK + 1, asked.count() // QUERY_BLOCK + 1
+
+    def dealt(held: DataFrame, own: str, n_own: int, other: str, n_other: int) -> DataFrame:
+        """Each row once for every group that its block takes part in."""
+        block = F.pmod(F.xxhash64("id", F.lit(n_own)), F.lit(n_own)).cast("int").alias(own)  # both sides need equal types
+        return (held.select("*", block, F.explode(F.sequence(F.lit(0), F.lit(n_other - 1))).alias(other))
+                .repartition(n_rows * n_asked, "row_block", "query_block").groupBy("row_block", "query_block"))
+
+    def run(queries: pa.Table, held: pa.Table) -> pa.Table:
+        (ids, matrix), (row_ids, row_matrix) = _matrix(queries), _matrix(held)
+        width = max(matrix.shape[1], row_matrix.shape[1])
+        matrix, row_matrix = (np.pad(m, ((0, 0), (0, width - m.shape[1]))) for m in (matrix, row_matrix))
+        if not len(ids):
+            return found_schema.empty_table()
+        query, row, score = best_rows(matrix, ids, row_matrix, row_ids, k)
+        return pa.table([ids[query], queries["vector"].to_numpy()[query], row_ids[row], score], schema=found_schema)
+
+    found_schema = pa.schema([(name, pa.int64()) for name in ("query_id", "vector", "vec_id", "score")])
+    found = dealt(asked, "query_block", n_asked, "row_block", n_rows).cogroup(
+        dealt(rows, "row_block", n_rows, "query_block", n_asked)).applyInArrow(
+        run, "query_id long, vector long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id", "vector").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
