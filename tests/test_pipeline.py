@@ -28,6 +28,7 @@ def test_runs_match_sql(spark, sf001):
 
 def test_published_star_is_queryable_by_sql(spark, sf001):
     con = duck(sf001)
+    spark.sql("DROP NAMESPACE IF EXISTS gold CASCADE")  # views that other jobs of the session have published
     pipeline.build_gold_star(spark, sf001)
     assert_same_rows(spark.sql("SELECT * FROM gold.dim_customers"), con, gold.DIM_CUSTOMERS_SQL)
     assert_same_rows(spark.sql("SELECT * FROM gold.fact_sales"), con, gold.FACT_SALES_SQL)
