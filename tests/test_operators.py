@@ -19,6 +19,7 @@ from tierforge.operators.ordering import materialize, next_in_group, running_tot
 from tierforge.operators.profile import approx_column_distincts, column_profile
 from tierforge.plans import gold, pipeline, quality, silver
 from tierforge.plans.common import run_concurrently
+from tierforge.schemas import SILVER
 
 rows_strategy = st.lists(
     st.tuples(st.one_of(st.none(), st.integers(0, 5)), st.one_of(st.none(), st.sampled_from("abc")),
@@ -197,3 +198,13 @@ def test_each_raw_product_key_has_one_open_version(spark, odd_dir):
         F.count_if(F.col("raw_start_dt").isNull()).alias("undated"))
     assert per_key.where("undated = 0 AND open != 1").count() == 0
     assert per_key.agg(F.sum("n")).first()[0] == raw.count()
+
+
+def test_customer_tables_are_not_broadcast(spark, monkeypatch):
+    # Small enough here to be broadcast by size: so would be large tables that compress well.
+    joined = []
+    monkeypatch.setattr(gold, "sequence_key", lambda rows, order, name: joined.append(rows) or rows.withColumn(name, F.lit(1)))
+    customers, demographics, locations = (spark.createDataFrame([], SILVER[name]) for name in (
+        "crm_cust_info", "erp_cust_az12", "erp_loc_a101"))
+    gold.dim_customers_rows(customers, demographics, locations)
+    assert "Broadcast" not in joined[0]._jdf.queryExecution().sparkPlan().toString()

@@ -38,8 +38,9 @@ def dim_customers_rows(customers: DataFrame, demographics: DataFrame,
                             F.col("gen").alias("__erp_gen"))
     loc = locations.select(key_norm("cid").alias("__l_key"), "cntry")
     c = customers.withColumn("__c_key", key_norm("cst_key"))
-    joined = (c.join(d, F.col("__c_key") == F.col("__d_key"), "left")
-              .join(loc, F.col("__c_key") == F.col("__l_key"), "left"))
+    # All three grow with the customers: none is broadcast, however small its compressed files are.
+    joined = (c.join(d.hint("merge"), F.col("__c_key") == F.col("__d_key"), "left")
+              .join(loc.hint("merge"), F.col("__c_key") == F.col("__l_key"), "left"))
     rows = joined.select(
         F.col("cst_id").alias("customer_id"),
         F.col("cst_key").alias("customer_number"),
