@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from comparison import canon_rows
 from tierforge.operators.checks import FAIL, INFO, WARN, MetricCheck, RepeatedKeyCheck, RowCheck, run_checks
 from tierforge.operators.dedupe import latest_per_key, superseded_rows
-from tierforge.operators.joins import orphans
+from tierforge.operators.joins import lookup, orphans
 from tierforge.operators.ordering import materialize, next_in_group, running_totals, scratch_scope, sequence_key
 from tierforge.operators.profile import approx_column_distincts, column_profile
 from tierforge.plans import gold, pipeline, quality, silver
@@ -200,6 +200,31 @@ def test_each_raw_product_key_has_one_open_version(spark, odd_dir):
     assert per_key.agg(F.sum("n")).first()[0] == raw.count()
 
 
+def test_lookup_is_a_left_join(spark):
+    rows = spark.createDataFrame([(1, "a"), (1, "a"), (1, "b"), (2, "c"), (None, "d")], "key long, v string")
+    table = spark.createDataFrame([(1, "x"), (1, "y"), (3, "z"), (None, "n")], "key long, name string")
+    assert canon_rows(lookup(rows, table, "key").select("key", "v", "name").collect()) == canon_rows(
+        [(1, v, name) for v in "aab" for name in "xy"] + [(2, "c", None), (None, "d", None)])
+
+
+def test_no_task_gets_all_sales_of_a_customer(spark):
+    sales = spark.range(0, 20_000, 1, 4).select(
+        F.col("id").cast("string").alias("sls_ord_num"), F.lit("A").alias("sls_prd_key"), F.lit(7).cast("long").alias("sls_cust_id"))
+    products = spark.createDataFrame([(1, "A")], "product_key long, product_number string")
+    customers = spark.createDataFrame([(1, 7)], "customer_key long, customer_id long")
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        tasks = gold.fact_lookup(sales, products, customers).groupBy(F.spark_partition_id(), "customer_key").count().collect()
+    finally:
+        spark.conf.set(limit, before)
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert sum(row["count"] for row in tasks) == 20_000 and {row["customer_key"] for row in tasks} == {1}
+    assert max(row["count"] for row in tasks) < 12_000
+
+
 def test_customer_tables_are_not_broadcast(spark, monkeypatch):
     # Small enough here to be broadcast by size: so would be large tables that compress well.
     joined = []

@@ -2,9 +2,9 @@
 
 Dimensions are numbered 1..N by ``sequence_key`` (range partition, checkpoint,
 broadcast partition offsets), never by a single-partition window. The fact
-looks both surrogate keys up by plain joins on two-column key maps; adaptive
-execution splits a customer or product that holds a large share of the lines. Unmatched lines keep a NULL key; repeated dimension rows
-multiply lines, as the source data dictates.
+looks both surrogate keys up in two-column key maps; a customer that holds a large
+share of the lines is spread over several tasks. Unmatched lines keep a NULL key;
+repeated dimension rows multiply lines, as the source data dictates.
 
 String join keys compare upper-cased with trailing spaces ignored
 (``key_norm``), as the source system's collation does.
@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierforge.functions import key_norm, prefer
+from tierforge.operators.joins import lookup
 from tierforge.operators.ordering import sequence_key
 from tierforge.plans import silver
 from tierforge.schemas import GOLD
@@ -81,11 +82,10 @@ def fact_lookup(sales: DataFrame, dim_products: DataFrame,
                 dim_customers: DataFrame) -> DataFrame:
     """Silver sales columns plus ``product_key`` and ``customer_key``."""
     p = dim_products.select(key_norm("product_number").alias("__p_key"), "product_key")
-    c = dim_customers.select(F.col("customer_id").alias("__c_id"), "customer_key")
+    c = dim_customers.select(F.col("customer_id").alias("sls_cust_id"), "customer_key")
     s = sales.withColumn("__s_pkey", key_norm("sls_prd_key"))
-    with_keys = (s.join(p, F.col("__s_pkey") == F.col("__p_key"), "left")
-                 .join(c, F.col("sls_cust_id") == F.col("__c_id"), "left"))
-    return with_keys.drop("__s_pkey", "__p_key", "__c_id")
+    with_product = s.join(p, F.col("__s_pkey") == F.col("__p_key"), "left").drop("__s_pkey", "__p_key")
+    return lookup(with_product, c, "sls_cust_id")
 
 
 def fact_sales_rows(sales: DataFrame, dim_products: DataFrame,
