@@ -47,6 +47,13 @@ def test_cube_counts_anew_at_each_level(spark):
     assert found(fin.sales_cube_rows(fact.limit(0), products, customers)) == []
 
 
+def test_cube_copies_no_orders_or_customers_for_subtotals(spark):
+    fact, products, customers = (spark.createDataFrame([], schema) for schema in (FACT, PRODUCTS, CUSTOMERS))
+    plan = fin.sales_cube_rows(fact, products, customers)._jdf.queryExecution().optimizedPlan().toString()
+    copied = [line for line in plan.splitlines() if "Expand" in line]
+    assert copied and not any(f"{name}#" in line for line in copied for name in ("order_number", "customer_id"))
+
+
 def test_reconciliation_explains_every_difference(spark):
     names = BRONZE["crm_sales_details"].fieldNames()
     raw = spark.createDataFrame([

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tierforge.functions import key_norm
+from tierforge.operators.joins import lookup
 from tierforge.operators.ordering import materialize
 from tierforge.plans import gold, silver
-from tierforge.plans.common import bronze, union_all
+from tierforge.plans.common import bronze
 from tierforge.plans.deliveries import SALES_WITH_DELIVERIES_SQL, sales_with_deliveries_rows
 from tierforge.plans.layers import current_star
 from tierforge.streaming.feed_stream import stream_sales_append
@@ -28,31 +31,58 @@ def _or_zero(value: str) -> Column:
 # Subtotals ---------------------------------------------------------------------
 
 
+def _subtotal(summed_over: list[str]) -> int:
+    """``grouping_id()`` of the cube's subtotals over these columns."""
+    levels = list(CUBE_LEVELS)
+    return sum(1 << (len(levels) - 1 - levels.index(level)) for level in summed_over)
+
+
+def distinct_parts(rows: DataFrame, value: str) -> DataFrame:
+    """Distinct counts of ``value`` in every subtotal of the cube, as parts that add up.
+
+    In each subtotal a value counts at the first of its rows and nowhere else. So column
+    ``<value>_<id>`` summed over the rows of a subtotal with that ``grouping_id()`` is its
+    distinct count, and no row is copied for any subtotal. The orders that start with each
+    level in turn put the rows of every subtotal next to each other.
+    """
+    levels = list(CUBE_LEVELS)
+    found = rows.where(F.col(value).isNotNull()).select(value, *levels).distinct()
+    for start in range(len(levels)):
+        order = levels[start:] + levels[:start]
+        by_order = Window.partitionBy(value).orderBy(*order)
+        firsts = {_subtotal(order[n:]): ~F.struct(*order[:n]).eqNullSafe(F.lag(F.struct(*order[:n])).over(by_order))
+                  for n in range(1, len(order))}
+        if start == 0:
+            firsts |= {_subtotal(levels): F.row_number().over(by_order) == 1, _subtotal([]): F.lit(True)}
+        found = found.withColumns({f"{value}_{subtotal}": first for subtotal, first in firsts.items()})
+    return found.groupBy(*levels).agg(*[
+        F.count_if(name).alias(name) for name in found.columns if name not in (value, *levels)])
+
+
 def sales_cube_rows(fact: DataFrame, dim_products: DataFrame, dim_customers: DataFrame) -> DataFrame:
     """Lines, orders, customers and sales by year, category and country, and for every subtotal over them.
 
-    Lines are first reduced to one row per order, customer and combination. Each
-    distinct count then has a cube of its own: one cube for all would copy every row
-    once for each of them and each subtotal.
+    Everything is first reduced to one row per combination, distinct counts too
+    (``distinct_parts``); only these few rows go through the cube.
     """
     levels = list(CUBE_LEVELS)
-    cells = materialize(
-        fact.join(dim_products.select("product_key", "category"), "product_key", "left")
-        .join(dim_customers.select("customer_key", "customer_id", "country"), "customer_key", "left")
-        .groupBy(F.year("order_date").alias("year"), "category", "country", "order_number", "customer_id")
-        .agg(F.count(F.lit(1)).alias("lines"), F.sum("sales_amount").alias("total_sales")))
-    flags = [(F.grouping(level) == 1).alias(flag) for level, flag in CUBE_LEVELS.items()]
-    measures = ["lines", "orders", "customers", "total_sales"]
-
-    def cube(rows: DataFrame, **found: Column) -> DataFrame:
-        return rows.cube(*levels).agg(*flags, *[
-            found.get(name, F.max(F.lit(None))).cast("long").alias(name) for name in measures])
-
-    parts = union_all([
-        cube(cells, lines=F.sum("lines"), total_sales=F.sum("total_sales")),
-        cube(cells, orders=F.count_distinct("order_number")),
-        cube(cells.select(*levels, "customer_id").distinct(), customers=F.count_distinct("customer_id"))])
-    return parts.groupBy(*levels, *CUBE_LEVELS.values()).agg(*[F.sum(name).alias(name) for name in measures])
+    lines = fact.select(F.year("order_date").alias("year"), "order_number", "product_key", "customer_key", "sales_amount")
+    named = materialize(
+        lookup(lines.join(dim_products.select("product_key", "category"), "product_key", "left").drop("product_key"),
+               dim_customers.select("customer_key", "customer_id", "country"), "customer_key")
+        .select(*levels, "order_number", "customer_id", "sales_amount"))
+    sums = named.groupBy(*levels).agg(F.count(F.lit(1)).alias("lines"), F.sum("sales_amount").alias("total_sales"))
+    parts = [sums, distinct_parts(named, "order_number"), distinct_parts(named, "customer_id")]
+    cells = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+
+    def distinct(value: str) -> Column:
+        subtotals = range(2 ** len(levels))
+        return F.coalesce(*[F.when(F.grouping_id() == n, F.sum(f"{value}_{n}")) for n in subtotals], F.lit(0)).cast("long")
+
+    return cells.cube(*levels).agg(
+        *[(F.grouping(level) == 1).alias(flag) for level, flag in CUBE_LEVELS.items()],
+        F.sum("lines").alias("lines"), distinct("order_number").alias("orders"), distinct("customer_id").alias("customers"),
+        F.sum("total_sales").alias("total_sales"))
 
 
 # Reconciliation ------------------------------------------------------------------
